@@ -17,8 +17,14 @@ def normal_tail(z: str) -> str:
 
 def student_tail(t: str, dof: str) -> str:
     """The probability that Student's t with ``dof`` degrees of freedom lies further from zero than ``t``."""
-    as_normal = f"(abs({t}) * (1 - 0.25D / {dof}) / sqrt(1 + {t} * {t} / (2 * {dof})))"
-    beta = f"java_method('{_SPECIAL}.Beta', 'regularizedBeta', {dof} / ({dof} + {t} * {t}), {dof} / 2, 0.5D)"
+    square = f"({t} * {t})"
+    as_normal = f"(abs({t}) * (1 - 0.25D / {dof}) / sqrt(1 + {square} / (2 * {dof})))"
+    # The last two branches are equal on paper; each keeps the digits that the other would round away.
     return f"""CASE WHEN {t} IS NULL OR {dof} IS NULL THEN NULL
                     WHEN {dof} > {_NEARLY_NORMAL_DOF} THEN {normal_tail(as_normal)}
-                    ELSE double({beta}) END"""
+                    WHEN {square} < 1 THEN 1 - {_regularized_beta(f"{square} / ({dof} + {square})", "0.5D", f"{dof} / 2")}
+                    ELSE {_regularized_beta(f"{dof} / ({dof} + {square})", f"{dof} / 2", "0.5D")} END"""
+
+
+def _regularized_beta(x: str, a: str, b: str) -> str:
+    return f"double(java_method('{_SPECIAL}.Beta', 'regularizedBeta', {x}, {a}, {b}))"

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from liftwatch.functions import named
@@ -40,14 +41,13 @@ class Propensity:
         # Half an example of each outcome keeps the fit finite when history is empty or one-sided.
         prior = grid(examples.sparkSession, "label double, weight double", [0.0, 1.0], [0.5])
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", predictionCol="score", regParam=0.001, tol=1e-4
-        )
+        regression = LogisticRegression(weightCol="weight", regParam=0.001)
         return Pipeline(stages=[assembler, regression]).fit(materialize(including(folded, prior).fillna(0)))
 
     def score(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """Each user's outcome, the model's probability of it as ``score``, and the baseline feature."""
-        return model.transform(examples).select("user_id", self.outcome, "score", self.baseline)
+        score = vector_to_array("probability")[1].alias("score")
+        return model.transform(examples).select("user_id", self.outcome, score, self.baseline)
 
     def quality(self, scored: DataFrame) -> DataFrame:
         """The exact area under the ROC curve of the score and of the baseline; null without both outcomes."""

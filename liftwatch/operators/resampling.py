@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from liftwatch import kernels
 from liftwatch.functions import double, named
 from liftwatch.operators.comparisons import experiment_summary
-from liftwatch.operators.frames import BROADCAST_ROWS, grid, including
+from liftwatch.operators.frames import BROADCAST_ROWS, including
 from liftwatch.operators.inference import ROUNDING, arm_moments, welch_from_moments
 from liftwatch.operators.ranking import with_ranks
 from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR, Pair, count_cells, in_pairs
@@ -232,25 +232,26 @@ def detection_rates(
     level: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
-    """The power of the five tests and of the bootstrap: how often each finds the effect in samples of each size.
+    """How often each of the five tests and the bootstrap calls samples of each size significant.
 
-    All methods judge the same samples, so their differences are not sampling luck. ``std_error`` is the binomial one
-    of ``detection_rate``.
+    ``detection_rate`` is that share for the true arms. ``false_alarm_rate`` is the same after each sample's units are
+    dealt to the arms by coin tosses, and exposes a method that only seems sensitive because it errs more often than
+    ``level``. All methods judge the same samples.
     """
-    trial = ["sample_size", "iteration"]
-    samples = materialize(population.samples(sample_sizes, trials, seed))
-    expected = grid(samples.sparkSession, "sample_size int, iteration int", sample_sizes, range(trials))
-    tests = experiment_summary(samples, level, by=trial).select("test", "metric", "sample_size", "significant")
-    intervals = bootstrap_interval(samples, replicates, level, seed, trial, expected).selectExpr(
-        "'bootstrap' AS test", "'global_ctr' AS metric", "sample_size", "significant"
+    control, treatment = population.pair
+    coin = f"xxhash64({seed:d}L, sample_size, iteration, exp_group, user_id) < 0"
+    samples = materialize(population.samples(sample_sizes, trials, seed)).selectExpr(
+        "* EXCEPT (exp_group)",
+        f"stack(2, true, exp_group, false, IF({coin}, {control:d}, {treatment:d})) AS (true_arms, exp_group)",
     )
-    return (
-        tests.union(intervals)
-        .groupBy("test", "metric", "sample_size")
-        .agg(*named(trials="count(*)", detections="count_if(significant)"))
-        .selectExpr(
-            "*",
-            "detections / trials AS detection_rate",
-            "sqrt(detection_rate * (1 - detection_rate) / trials) AS std_error",
-        )
+    trial = ["true_arms", "sample_size", "iteration"]
+    tests = experiment_summary(samples, level, by=trial).select("test", "metric", *trial, "significant")
+    intervals = bootstrap_interval(samples, replicates, level, seed, trial).selectExpr(
+        "'bootstrap' AS test", "'global_ctr' AS metric", *trial, "significant"
+    )
+    rates = named(
+        trials="count_if(true_arms)",
+        detection_rate="count_if(true_arms AND significant) / count_if(true_arms)",
+        false_alarm_rate="count_if(NOT true_arms AND significant) / count_if(NOT true_arms)",
     )
+    return tests.union(intervals).groupBy("test", "metric", "sample_size").agg(*rates)
