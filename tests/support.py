@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -53,7 +55,9 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
         table = folder / name
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, tables.get(name, [])), table / f"{len(list(table.iterdir())):04d}.parquet")
+            # Written under a hidden name first, so that a running stream never sees half a file.
+            pq.write_table(arrow_table(name, tables.get(name, [])), table / "_arriving")
+            (table / "_arriving").rename(table / f"{len(list(table.iterdir())):04d}.parquet")
     return str(folder)
 
 
@@ -115,3 +119,21 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job's process."""
+
+
+@contextmanager
+def stopping(owner: object, step: str, at_call: int) -> Iterator[None]:
+    """Make the given call of a function raise :class:`Stopped` instead of running."""
+    original, calls = getattr(owner, step), itertools.count(1)
+
+    def interrupted(*arguments, **keywords):
+        if next(calls) == at_call:
+            raise Stopped(step)
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, step, interrupted):
+        yield
