@@ -99,9 +99,8 @@ def build_parser() -> argparse.ArgumentParser:
         types = typing.get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                required = parameter.default is parameter.empty
-                presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_OPTIONS[types[parameter.name]])
+                flag, reading = f"--{parameter.name.replace('_', '-')}", _OPTIONS[types[parameter.name]]
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
     return parser
 
 

@@ -19,11 +19,13 @@ def student_tail(t: str, dof: str) -> str:
     """The probability that Student's t with ``dof`` degrees of freedom lies further from zero than ``t``."""
     square = f"({t} * {t})"
     as_normal = f"(abs({t}) * (1 - 0.25D / {dof}) / sqrt(1 + {square} / (2 * {dof})))"
-    # The last two branches are equal on paper; each keeps the digits that the other would round away.
+    # These two are equal on paper; each keeps the digits that the other would lose.
+    near_zero = "1 - " + _regularized_beta(f"{square} / ({dof} + {square})", "0.5D", f"{dof} / 2")
+    far_out = _regularized_beta(f"{dof} / ({dof} + {square})", f"{dof} / 2", "0.5D")
     return f"""CASE WHEN {t} IS NULL OR {dof} IS NULL THEN NULL
                     WHEN {dof} > {_NEARLY_NORMAL_DOF} THEN {normal_tail(as_normal)}
-                    WHEN {square} < 1 THEN 1 - {_regularized_beta(f"{square} / ({dof} + {square})", "0.5D", f"{dof} / 2")}
-                    ELSE {_regularized_beta(f"{dof} / ({dof} + {square})", f"{dof} / 2", "0.5D")} END"""
+                    WHEN {square} < 1 THEN {near_zero}
+                    ELSE {far_out} END"""
 
 
 def _regularized_beta(x: str, a: str, b: str) -> str:

@@ -61,7 +61,8 @@ class _Mixture:
                 return current
             return _clipped(totals[f"{group}_likes"] / totals[f"{group}_views"])
 
-        return _Mixture(self.users, rate("low", self.low_ctr), rate("high", self.high_ctr), totals.high_users / self.users)
+        high_share = totals.high_users / self.users
+        return _Mixture(self.users, rate("low", self.low_ctr), rate("high", self.high_ctr), high_share)
 
 
 def fit_mixture(units: DataFrame, iterations: int = 30) -> DataFrame:

@@ -96,7 +96,11 @@ def return_examples(feed: DataFrame, messages: DataFrame, period: Period) -> Dat
         )
         .where(period.holds_date("date"))
         .selectExpr(
-            "*",
+            "user_id",
+            "date",
+            "returned",
+            "active_yesterday",
+            "week_days",
             "ln(active_days / (known_days - active_days + 2)) AS habit",
             "int(known_days <= 7) AS is_newcomer",
             "floor(log2(1 + views + likes + messages)) AS intensity",

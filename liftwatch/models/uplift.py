@@ -25,9 +25,8 @@ def uplift_examples(feed: DataFrame, messages: DataFrame, period: Period, pair:
     control, treatment = pair
     during = period.holds("time")
     arm = f"IF({during} AND exp_group IN ({control:d}, {treatment:d}), exp_group, NULL)"
-    rows = events(feed, Period(period.previous().start, period.stop)).unionByName(
-        events(messages, period.previous()).selectExpr("user_id", "time", "true AS is_message"), allowMissingColumns=True
-    )
+    sent = events(messages, period.previous()).selectExpr("user_id", "time", "true AS is_message")
+    rows = events(feed, Period(period.previous().start, period.stop)).unionByName(sent, allowMissingColumns=True)
     users = rows.groupBy("user_id").agg(
         *named(
             lowest_arm=f"min({arm})",
@@ -72,7 +71,8 @@ def cross_fitted_uplift(examples: DataFrame, folds: int = 10, seed: int = 0) ->
     for row in sums.collect():
         products[row.fold, row.place] = row.products
     slopes = np.array([_effect_slopes(np.delete(products, fold, axis=0).sum(axis=0)) for fold in range(folds)])
-    uplift = " + ".join(f"array({', '.join(map(double, slope))})[fold] * {name}" for name, slope in zip(inputs, slopes.T))
+    own_slopes = [f"array({', '.join(map(double, by_fold))})[fold]" for by_fold in slopes.T]
+    uplift = " + ".join(f"{slope} * {name}" for slope, name in zip(own_slopes, inputs))
     return rows.selectExpr(*examples.columns, f"{uplift} AS uplift")
 
 

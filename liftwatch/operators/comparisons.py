@@ -3,27 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
-from liftwatch.functions import double, named
+from liftwatch.functions import named
 from liftwatch.operators.frames import attach, grid, including, metric_series
 from liftwatch.operators.inference import WELCH_COLUMNS, mann_whitney, welch_ttest, with_verdict
 from liftwatch.operators.ranking import exact_quantile, value_counts, with_ranks
 from liftwatch.operators.units import (
     GLOBAL_CTR,
-    IS_CONTROL,
-    IS_TREATMENT,
     PAIR,
     PAIR_SCHEMA,
     Pair,
     assign_buckets,
-    global_ctr,
-    in_pairs,
     linearized_likes,
+    side_by_side,
     smoothed_ctr,
 )
+from liftwatch.scratch import materialize
 
 _VERDICT_COLUMNS = ("metric", "n_control", "n_treatment", "statistic", "p_value")
 
@@ -32,8 +29,7 @@ def welch_by_metric(
     paired: DataFrame, metrics: Sequence[str], by: Sequence[str] = PAIR, expected: DataFrame | None = None
 ) -> DataFrame:
     """Welch's test on several columns in one pass, with a row for each ``metric``."""
-    values = metric_series(including(paired, expected), _labels(by), metrics)
-    return welch_ttest(values, "value", [*by, "metric"])
+    return welch_ttest(_values(paired, metrics, by, expected), "value", [*by, "metric"])
 
 
 def smoothed_ttest(
@@ -48,10 +44,12 @@ def linearized_comparison(paired: DataFrame, by: Sequence[str] = PAIR, expected:
     return welch_by_metric(linearized_likes(paired, by), ["ctr", "linearized_likes"], by, expected)
 
 
-def bucket_tests(paired_buckets: DataFrame, by: Sequence[str] = PAIR, expected: DataFrame | None = None) -> DataFrame:
-    """Both tests on ``bucket_ctr``, each bucket being one observation."""
-    values = metric_series(including(paired_buckets, expected), _labels(by), ["bucket_ctr"])
-    return _side_by_side(values, values, by)
+def bucket_tests(
+    paired: DataFrame, buckets: int = 50, by: Sequence[str] = PAIR, expected: DataFrame | None = None
+) -> DataFrame:
+    """Both tests on the overall CTR of hash buckets of users, each bucket being one observation."""
+    values = materialize(_values(_bucket_ctr(paired, buckets, by), ["bucket_ctr"], by, expected))
+    return _both_tests(values, values, by)
 
 
 def experiment_summary(
@@ -66,16 +64,10 @@ def experiment_summary(
 
     Several steps read ``paired``, so pass a stored or materialized table.
     """
-    labels = _labels(by)
-
-    def values(rows: DataFrame, *metrics: str) -> DataFrame:
-        return metric_series(including(rows, expected), labels, metrics)
-
-    per_bucket = assign_buckets(paired, buckets).groupBy(*labels, "bucket").agg(*named(bucket_ctr=GLOBAL_CTR))
-    bucket_values = values(per_bucket, "bucket_ctr")
-    for_means = values(smoothed_ctr(paired, alpha, by), "ctr", "smoothed_ctr").union(bucket_values)
-    for_ranks = values(paired, "ctr").union(bucket_values)
-    return with_verdict(_side_by_side(for_means, for_ranks, by), level)
+    bucket_values = _values(_bucket_ctr(paired, buckets, by), ["bucket_ctr"], by, expected)
+    for_means = _values(smoothed_ctr(paired, alpha, by), ["ctr", "smoothed_ctr"], by, expected).union(bucket_values)
+    for_ranks = _values(paired, ["ctr"], by, expected).union(bucket_values)
+    return with_verdict(_both_tests(for_means, for_ranks, by), level)
 
 
 def quantile_effects(units: DataFrame, pairs: Sequence[Pair], metric: str = "ctr") -> DataFrame:
@@ -86,20 +78,11 @@ def quantile_effects(units: DataFrame, pairs: Sequence[Pair], metric: str = "ctr
         with_ranks(value_counts(units, metric, ["exp_group"]), ["exp_group"])
         .groupBy("exp_group")
         .agg(*named(deciles=f"map({picks})"))
-        .selectExpr("exp_group", "explode(deciles) AS (decile, quantile)")
+        .selectExpr("exp_group", "explode(deciles) AS (decile, q)")
     )
     expected = grid(units.sparkSession, f"{PAIR_SCHEMA}, decile int", pairs, deciles)
-    return (
-        including(in_pairs(quantiles, pairs), expected)
-        .groupBy(*PAIR, "decile")
-        .agg(
-            *named(
-                q_control=f"max(IF({IS_CONTROL}, quantile, NULL))",
-                q_treatment=f"max(IF({IS_TREATMENT}, quantile, NULL))",
-            )
-        )
-        .selectExpr("*", "q_control - q_treatment AS difference")
-    )
+    compared = side_by_side(quantiles, pairs, ["q"], ["decile"], expected)
+    return compared.selectExpr("*", "q_control - q_treatment AS difference")
 
 
 def covariate_adjusted_ttest(
@@ -109,7 +92,7 @@ def covariate_adjusted_ttest(
 
     ``theta`` is the slope of the outcome on the covariate over both arms, and 0 if the covariate does not vary.
     """
-    rows = including(paired, expected)
+    rows = including(materialize(paired), expected)
     slope = f"try_divide(covar_pop({covariate}, {outcome}), var_pop({covariate}))"
     fits = rows.groupBy(*by).agg(
         *named(theta=f"IF(min({covariate}) < max({covariate}), {slope}, 0)", centre=f"avg({covariate})")
@@ -118,36 +101,20 @@ def covariate_adjusted_ttest(
     return welch_ttest(adjusted, "adjusted", [*by, "theta"]).select(*by, "theta", *WELCH_COLUMNS)
 
 
-def detectable_effect(units: DataFrame, level: float = 0.05, power: float = 0.8, change: float = 0.01) -> DataFrame:
-    """What an experiment on two arms like each of these could detect.
-
-    ``std_error`` is that of the arm's overall CTR by the delta method, ``detectable_effect`` the smallest absolute
-    change found with the given power, and ``users_needed`` the arm size for finding the relative ``change``.
-    """
-    normal = NormalDist()
-    multiplier = round(normal.inv_cdf(1 - level / 2) + normal.inv_cdf(power), 6)
-    arms = (
-        attach(units, global_ctr(units), ["exp_group"])
-        .groupBy("exp_group", "global_ctr")
-        .agg(*named(users="count(*)", total_views="sum(views)", squares="sum(pow(likes - global_ctr * views, 2))"))
-        .where("users > 1 AND total_views > 0")
-    )
-    return arms.selectExpr(
-        "exp_group",
-        "users",
-        "global_ctr",
-        "sqrt(users / (users - 1) * squares) / total_views AS std_error",
-        f"{double(multiplier)} * sqrt(2) * std_error AS detectable_effect",
-        f"users * pow(try_divide(detectable_effect, {double(change)} * global_ctr), 2) AS users_needed",
-    )
-
-
 def _labels(by: Sequence[str]) -> list[str]:
     """The columns that say which test and which side a value belongs to."""
     return list(dict.fromkeys([*by, *PAIR, "exp_group"]))
 
 
-def _side_by_side(for_means: DataFrame, for_ranks: DataFrame, by: Sequence[str]) -> DataFrame:
+def _values(paired: DataFrame, metrics: Sequence[str], by: Sequence[str], expected: DataFrame | None) -> DataFrame:
+    return metric_series(including(paired, expected), _labels(by), metrics)
+
+
+def _bucket_ctr(paired: DataFrame, buckets: int, by: Sequence[str]) -> DataFrame:
+    return assign_buckets(paired, buckets).groupBy(*_labels(by), "bucket").agg(*named(bucket_ctr=GLOBAL_CTR))
+
+
+def _both_tests(for_means: DataFrame, for_ranks: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [*by, "metric"]
     means = welch_ttest(for_means, "value", keys).selectExpr(*by, "'welch' AS test", *_VERDICT_COLUMNS)
     ranks = mann_whitney(for_ranks, "value", keys).selectExpr(*by, "'mann_whitney' AS test", *_VERDICT_COLUMNS)

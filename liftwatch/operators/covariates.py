@@ -13,7 +13,7 @@ from liftwatch.periods import Period
 
 
 def counts_with_history(feed: DataFrame, period: Period, arms: Iterable[int]) -> DataFrame:
-    """Per unit and ``metric`` (views, likes): the count ``during`` the period and in the equally long one ``before``."""
+    """Per unit and ``metric`` (views, likes): the count ``during`` the period and in the one ``before`` it."""
     now = period.holds("time")
     return (
         arm_events(feed, Period(period.previous().start, period.stop), arms)
@@ -37,13 +37,18 @@ def counts_with_history(feed: DataFrame, period: Period, arms: Iterable[int]) ->
     )
 
 
+def with_exposure_day(daily_units: DataFrame) -> DataFrame:
+    """Add ``exposure_day``: the days since the unit's first date in the table."""
+    entered = "min(date) OVER (PARTITION BY exp_group, user_id)"
+    return daily_units.selectExpr("*", f"datediff(date, {entered}) AS exposure_day")
+
+
 def guardrail_outcomes(feed: DataFrame, messages: DataFrame, period: Period, arms: Iterable[int]) -> DataFrame:
     """Per unit: ``messages_sent`` in the period, and whether the user ``returned`` to the app in the following one."""
     afterwards = period.following()
-    outcomes = (
-        app_events(feed.where(afterwards.holds("time")), messages, Period(period.start, afterwards.stop))
-        .groupBy("user_id")
-        .agg(*named(messages_sent=f"count_if({period.holds('time')})", returned=f"max(int({afterwards.holds('time')}))"))
+    rows = app_events(feed.where(afterwards.holds("time")), messages, Period(period.start, afterwards.stop))
+    outcomes = rows.groupBy("user_id").agg(
+        *named(messages_sent=f"count_if({period.holds('time')})", returned=f"max(int({afterwards.holds('time')}))")
     )
     units = arm_events(feed, period, arms).select("exp_group", "user_id").distinct()
     return units.join(outcomes, "user_id", "left").fillna(0)
@@ -52,7 +57,7 @@ def guardrail_outcomes(feed: DataFrame, messages: DataFrame, period: Period, arm
 def unit_segments(
     feed: DataFrame, messages: DataFrame, period: Period, arms: Iterable[int], heavy_views: int = 20
 ) -> DataFrame:
-    """Each unit's ``ctr`` with its ``segment`` in three ``dimension`` s, for the units that have views.
+    """Each unit's ``ctr`` with its ``segment`` in each ``dimension``, for the units that have views.
 
     ``os`` is the system with more of the unit's rows, ``messenger`` says whether the user had ever sent a message when
     the period began, and ``prior_views`` grades their reading, in any arm, in the equally long period before.

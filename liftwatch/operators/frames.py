@@ -30,14 +30,22 @@ def including(rows: DataFrame, expected: DataFrame | None) -> DataFrame:
     return rows if expected is None else rows.unionByName(expected, allowMissingColumns=True)
 
 
-def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the figures of its group; a null key is a group like any other.
+def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
+    """Have the next join broadcast a frame of at most ``size`` narrow rows if that is safe, and else shuffle."""
+    return F.broadcast(frame) if size <= BROADCAST_ROWS else frame.hint("merge")
 
-    There is no hint: adaptive execution broadcasts the figures when their measured size allows it, and otherwise
-    splits the partitions of hot groups.
+
+def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], size: int | None = None) -> DataFrame:
+    """Join rows to the figures of their group, of which there may be few and huge ones; null is a group too.
+
+    The figures are broadcast if they are small: by ``size``, a known bound on their rows, or else by Spark's own
+    measurement. Otherwise Spark splits the hot groups' partitions, which it only does when no later step relies on
+    their layout; hence the join key of its own.
     """
     key = F.struct(*by).alias("_group")
     figures = per_group.select(key, *(name for name in per_group.columns if name not in by))
+    if size is not None:
+        figures = broadcast_if_small(figures, size)
     return rows.select("*", key).join(figures, "_group").drop("_group")
 
 

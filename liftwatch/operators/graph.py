@@ -59,14 +59,17 @@ def nearest_origins(links: DataFrame, origins: DataFrame, chunk_links: int = CHU
     """
     with scratch_tables(links.sparkSession) as keep:
         arcs = keep(links.selectExpr("stack(2, source, target, target, source) AS (source, target)"))
-        routes = keep(origins.select("user_id").distinct().selectExpr("*", "0 AS hops", "user_id AS origin", "true AS new"))
+        routes = keep(origins.selectExpr("user_id", "0 AS hops", "user_id AS origin", "true AS new").distinct())
+        carrying = _with_new_routes(arcs, routes)
         while True:
-            routes = keep(_extended(routes, arcs, chunk_links))
+            routes = keep(_best_routes(routes, carrying, chunk_links))
             (frontier,) = routes.where("new").selectExpr("min(hops)").first()
             if frontier is None:
                 return materialize(routes.drop("new"))
             settled = routes.where(f"hops <= {frontier}").selectExpr("user_id AS target")
-            arcs = keep(arcs.join(settled, "target", "left_anti").hint("rebalance"))
+            arcs = keep(arcs.join(settled, "target", "left_anti"))
+            # What remains is packed into full chunks, so that the last long chains are not cut at every link.
+            carrying = _with_new_routes(arcs, routes).coalesce(arcs.count() // chunk_links + 1)
 
 
 def _leaders(links: DataFrame, lottery: int, chunk_links: int) -> DataFrame:
@@ -94,10 +97,13 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _extended(routes: DataFrame, arcs: DataFrame, chunk_links: int) -> DataFrame:
-    """Each user's best route after extending the ``new`` ones. A known route wins a tie, so it does not count as new."""
-    fresh = routes.where("new").selectExpr("user_id AS source", "hops", "origin")
-    offers = arcs.join(fresh, "source", "left").mapInArrow(
+def _with_new_routes(arcs: DataFrame, routes: DataFrame) -> DataFrame:
+    return arcs.join(routes.where("new").selectExpr("user_id AS source", "hops", "origin"), "source", "left")
+
+
+def _best_routes(routes: DataFrame, carrying: DataFrame, chunk_links: int) -> DataFrame:
+    """Each user's best route after extending the ``new`` ones. A known route wins a tie, and so is not new again."""
+    offers = carrying.mapInArrow(
         lambda batches: kernels.local_routes(batches, chunk_links), "user_id bigint, hops int, origin bigint"
     )
     return (

@@ -15,6 +15,7 @@ _SLACK = "1e-9"
 
 # NumPy's "auto" rule: the finer of the Sturges and Freedman-Diaconis widths, but at most 2 * sqrt(n) of the latter.
 _AUTO_WIDTH = "least(span / (log2(n) + 1), greatest(2 * iqr / cbrt(n), span / (2 * sqrt(n))))"
+_AUTO_BINS = f"ceil(span / {_AUTO_WIDTH} - {_SLACK})"
 
 
 def histogram(
@@ -45,9 +46,7 @@ def histogram(
                 iqr=f"{interpolated_quantile(0.75)} - {interpolated_quantile(0.25)}",
             )
         )
-        .selectExpr(
-            *scale, "lowest", "span", f"int(IF(span = 0, 1, {bins or f'ceil(span / {_AUTO_WIDTH} - {_SLACK})'})) AS bins"
-        )
+        .selectExpr(*scale, "lowest", "span", f"int(IF(span = 0, 1, {bins or _AUTO_BINS})) AS bins")
     )
     filled = (
         attach(ranked, layouts, scale)

@@ -14,7 +14,7 @@ from liftwatch.functions import double, named
 from liftwatch.functions.tails import normal_tail, student_tail
 from liftwatch.operators.frames import including
 from liftwatch.operators.ranking import value_counts, with_ranks
-from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR
+from liftwatch.operators.units import IS_CONTROL, PAIR, ROLES
 
 # Values that differ by less than this share of their size differ by rounding only, and count as constant.
 ROUNDING = 1e-12
@@ -25,7 +25,7 @@ WELCH_COLUMNS = ("n_control", "n_treatment", "mean_control", "mean_treatment", "
 def arm_moments(paired: DataFrame, metric: str, by: Sequence[str] = PAIR) -> DataFrame:
     """``n_``, ``mean_`` and sample ``var_`` of the ``control`` and of the ``treatment`` values."""
     moments = {}
-    for role, member in (("control", IS_CONTROL), ("treatment", IS_TREATMENT)):
+    for role, member in ROLES.items():
         value = f"IF({member}, double({metric}), NULL)"
         constant = f"count({value}) > 1 AND max({value}) - min({value}) <= {ROUNDING} * abs(max({value}))"
         moments[f"n_{role}"] = f"count({value})"

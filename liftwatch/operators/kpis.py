@@ -30,8 +30,13 @@ def feed_kpis_yesterday(feed: DataFrame, as_of: Moment) -> DataFrame:
     return feed_kpis(feed, Period.days_before(as_of, 1))
 
 
-def feed_engagement(user_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each date with feed events: its totals, likes per liker and views per viewer."""
+def daily_readers(feed: DataFrame, period: Period) -> DataFrame:
+    """The ``views`` and ``likes`` of each user on each date on which they have feed events."""
+    return events(feed, period).groupBy("date", "user_id").agg(*named(views=VIEWS, likes=LIKES))
+
+
+def feed_engagement(readers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each date of :func:`daily_readers`: its totals, likes per liker and views per viewer."""
     figures = named(
         likes="sum(likes)",
         views="sum(views)",
@@ -39,7 +44,7 @@ def feed_engagement(user_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         likes_per_user="try_divide(sum(likes), count_if(likes > 0))",
         views_per_user="try_divide(sum(views), count_if(views > 0))",
     )
-    return user_days.where("used_feed").groupBy(*by, "date").agg(*figures)
+    return readers.groupBy(*by, "date").agg(*figures)
 
 
 def daily_conversations(messages: DataFrame, period: Period) -> DataFrame:
@@ -59,10 +64,10 @@ def message_engagement(conversations: DataFrame, by: Sequence[str] = ()) -> Data
 
 
 def app_metrics(
-    user_days: DataFrame, conversations: DataFrame, by: Sequence[str] = (), require_both: bool = True
+    readers: DataFrame, conversations: DataFrame, by: Sequence[str] = (), require_both: bool = True
 ) -> DataFrame:
     """Both services' engagement side by side; a date that one of them lacks is dropped or gets zero counts."""
-    feed, messenger = feed_engagement(user_days, by), message_engagement(conversations, by)
+    feed, messenger = feed_engagement(readers, by), message_engagement(conversations, by)
     joined = feed.join(messenger, [*by, "date"], "inner" if require_both else "full")
     return joined.fillna(0, ["likes", "views", "messages_sent"])
 
@@ -114,7 +119,7 @@ def period_changes(daily: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def top_viewers(feed: DataFrame, period: Period, top: int = 10) -> DataFrame:
     """Each date's heaviest viewers, smaller ids first on ties, and what the date's CTR would be without each."""
-    users = events(feed, period).groupBy("date", "user_id").agg(*named(views=VIEWS, likes=LIKES))
+    users = daily_readers(feed, period)
     days = users.groupBy("date").agg(*named(day_views="sum(views)", day_likes="sum(likes)"))
     # Spark applies a limit on row_number within each input partition before it gathers a date.
     leaders = (

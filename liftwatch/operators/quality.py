@@ -33,7 +33,7 @@ def audit_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def load_summary(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     """What a load stored and set aside, per ``status`` and date."""
-    rows = loaded.selectExpr("'loaded' AS status", "user_id", "time").union(quarantined.select("status", "user_id", "time"))
+    rows = loaded.selectExpr("*", "'loaded' AS status").unionByName(quarantined, allowMissingColumns=True)
     figures = named(row_count="count(*)", users=USERS, first_time="min(time)", last_time="max(time)")
     return rows.groupBy("status", *named(date=utc_date("time"))).agg(*figures)
 
@@ -53,8 +53,6 @@ def _audit(log: DataFrame, service: str, checks: Mapping[str, str]) -> DataFrame
         )
     )
     faults = {name: f"sum(IF({checks.get(name, 'false')}, copies, 0))" for name in _FAULTS}
-    return (
-        distinct_rows.groupBy(*named(date=utc_date("time")))
-        .agg(*named(row_count="sum(copies)", **faults, repeated="sum(copies - 1)", late="sum(late)", ahead="sum(ahead)"))
-        .selectExpr(f"'{service}' AS service", "*")
-    )
+    figures = named(row_count="sum(copies)", **faults, repeated="sum(copies - 1)", late="sum(late)", ahead="sum(ahead)")
+    days = distinct_rows.groupBy(*named(date=utc_date("time"))).agg(*figures)
+    return days.selectExpr(f"'{service}' AS service", "*")

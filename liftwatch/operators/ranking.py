@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftwatch.functions import double, named
-from liftwatch.operators.frames import attach
 from liftwatch.scratch import materialize
 
 
@@ -30,19 +30,30 @@ def with_ranks(weighted: DataFrame, by: Sequence[str], order: Sequence[str] = ("
     """
     # The checkpoint pins the sampled range boundaries, so both readers and any retried task see the same ranges.
     ranges = materialize(weighted.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range"))
-    group, part = ", ".join(by), [*by, "_range"]
-    offsets = (
-        ranges.groupBy(*part)
+    part = ", ".join([*by, "_range"])
+    so_far = f"OVER (PARTITION BY {part} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    ranked = ranges.selectExpr(
+        "*", f"sum(weight) {so_far} - weight AS below", f"sum(weight) OVER (PARTITION BY {part}) AS total"
+    )
+    if ranges.rdd.getNumPartitions() <= 1:
+        return ranked.drop("_range")
+    group = f"PARTITION BY {', '.join(by)}"
+    shifts = (
+        ranges.groupBy(*by, "_range")
         .agg(*named(size="sum(weight)"))
         .selectExpr(
-            *part,
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY _range) - size AS _offset",
-            f"sum(size) OVER (PARTITION BY {group}) AS total",
+            f"struct({part}) AS _part",
+            f"sum(size) OVER ({group} ORDER BY _range) - size AS _earlier",
+            f"sum(size) OVER ({group}) - size AS _elsewhere",
         )
+        .where("_elsewhere > 0")
+    )
+    # Only a range's first and last group can go on elsewhere, so at most two rows per range are broadcast.
+    return (
+        ranked.selectExpr("*", f"struct({part}) AS _part")
+        .join(F.broadcast(shifts), "_part", "left")
+        .selectExpr(*weighted.columns, "below + nvl(_earlier, 0) AS below", "total + nvl(_elsewhere, 0) AS total")
     )
-    in_range = f"PARTITION BY {', '.join(part)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    ranked = ranges.selectExpr("*", f"sum(weight) OVER ({in_range}) - weight AS _within")
-    return attach(ranked, offsets, part).selectExpr(*weighted.columns, "_offset + _within AS below", "total")
 
 
 def value_at(position: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from liftwatch.functions import double, named
 from liftwatch.functions.tails import normal_tail
 from liftwatch.operators.comparisons import welch_by_metric
 from liftwatch.operators.events import LIKES, VIEWS, with_ctr
-from liftwatch.operators.frames import including
+from liftwatch.operators.frames import attach, including
 from liftwatch.operators.inference import benjamini_hochberg, with_verdict
 from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR, arm_events, linearized_likes
 from liftwatch.periods import ALL_TIME, DAY, Period, as_utc
+from liftwatch.scratch import materialize
 
 SCORECARD_METRICS = ("views", "likes", "ctr", "linearized_likes")
 
@@ -23,66 +25,67 @@ _PROBLEM = """CASE WHEN start_date IS NULL THEN 'no_start_date'
 _LAST_DATE = f"coalesce(end_date, DATE '{date.max}')"
 
 
-def usable_experiments(experiments: DataFrame) -> DataFrame:
-    """Those with a start and two different arms. One without an end is still running."""
-    return experiments.where(f"{_PROBLEM} IS NULL")
+@dataclass(frozen=True)
+class Register:
+    """The ``usable`` experiments, which have a start and two different arms; one without an end is still running.
 
+    ``period`` holds them all, so that the rest of the log need not be read.
+    """
 
-def unusable_experiments(experiments: DataFrame) -> DataFrame:
-    """The others, with the ``problem`` that their owner has to fix."""
-    return experiments.selectExpr("*", f"{_PROBLEM} AS problem").where("problem IS NOT NULL")
+    usable: DataFrame
+    size: int
+    period: Period
 
+    @classmethod
+    def of(cls, experiments: DataFrame) -> Register:
+        usable = experiments.where(f"{_PROBLEM} IS NULL")
+        size, first, last = usable.selectExpr("count(*)", "min(start_date)", f"max({_LAST_DATE})").first()
+        if not size:
+            return cls(usable, size, ALL_TIME)
+        return cls(usable, size, Period(as_utc(first), None if last == date.max else as_utc(last) + DAY))
 
-def covered_period(experiments: DataFrame) -> Period:
-    """A period that holds all usable experiments, so that the rest of the log need not be read."""
-    first, last = usable_experiments(experiments).selectExpr("min(start_date)", f"max({_LAST_DATE})").first()
-    if first is None:
-        return ALL_TIME
-    return Period(as_utc(first), None if last == date.max else as_utc(last) + DAY)
+
+def unusable_experiments(experiments: DataFrame) -> DataFrame:
+    """The entries that are left out of a :class:`Register`, with the ``problem`` that their owner has to fix."""
+    return experiments.selectExpr("*", f"{_PROBLEM} AS problem").where("problem IS NOT NULL")
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """The units of every usable experiment, labelled with its pair: ``views``, ``likes``, ``ctr``, ``first_seen``.
+def experiment_days(feed: DataFrame, register: Register) -> DataFrame:
+    """Each unit's ``views``, ``likes`` and ``first_seen`` per date, once for every experiment that holds it.
 
-    Events are reduced to user-days before they are copied to the experiments that overlap there.
+    Events are reduced before they are copied to the experiments that overlap.
     """
     days = (
-        arm_events(feed, period)
+        arm_events(feed, register.period)
         .groupBy("exp_group", "user_id", "date")
         .agg(*named(views=VIEWS, likes=LIKES, first_seen="min(time)"))
     )
-    arms = usable_experiments(experiments).selectExpr("*", "stack(2, control_group, treatment_group) AS exp_group")
-    return with_ctr(
-        days.join(arms, "exp_group")
-        .where(f"date BETWEEN start_date AND {_LAST_DATE}")
-        .groupBy("experiment_id", *PAIR, "exp_group", "user_id")
-        .agg(*named(views="sum(views)", likes="sum(likes)", first_seen="min(first_seen)"))
-    )
+    arms = register.usable.selectExpr("*", "stack(2, control_group, treatment_group) AS exp_group")
+    return attach(days, arms, ["exp_group"], 2 * register.size).where(f"date BETWEEN start_date AND {_LAST_DATE}")
 
 
-def scorecard(units: DataFrame, experiments: DataFrame, level: float = 0.05) -> DataFrame:
-    """Welch's test on four metrics per usable experiment, judged after adjusting for the number of tests."""
+def scorecard(feed: DataFrame, register: Register, level: float = 0.05) -> DataFrame:
+    """Welch's test on four metrics per experiment, judged after adjusting for the number of tests."""
     by = ["experiment_id"]
-    expected = usable_experiments(experiments).select(*by)
-    tests = welch_by_metric(linearized_likes(units, by), SCORECARD_METRICS, by, expected)
+    days = experiment_days(feed, register).groupBy(*by, *PAIR, "exp_group", "user_id")
+    units = materialize(days.agg(*named(views="sum(views)", likes="sum(likes)")).drop("user_id"))
+    tests = welch_by_metric(linearized_likes(with_ctr(units), by), SCORECARD_METRICS, by, register.usable.select(*by))
     return with_verdict(benjamini_hochberg(tests), level, "adjusted_p")
 
 
-def sample_ratio(units: DataFrame, experiments: DataFrame, level: float = 0.05) -> DataFrame:
-    """A chi-square test of each usable experiment's arm sizes against an even split, and the users in both arms."""
-    users = units.groupBy("experiment_id", "user_id").agg(
-        *named(control=f"bool_or({IS_CONTROL})", treatment=f"bool_or({IS_TREATMENT})")
+def sample_ratio(feed: DataFrame, register: Register, level: float = 0.05) -> DataFrame:
+    """A chi-square test of each experiment's arm sizes against an even split, and the users in both arms."""
+    memberships = named(control=f"bool_or({IS_CONTROL})", treatment=f"bool_or({IS_TREATMENT})")
+    users = experiment_days(feed, register).groupBy("experiment_id", "user_id").agg(*memberships)
+    sizes = named(
+        n_control="count_if(control)",
+        n_treatment="count_if(treatment)",
+        users_in_both="count_if(control AND treatment)",
     )
     return (
-        including(users, usable_experiments(experiments).select("experiment_id"))
+        including(users, register.usable.select("experiment_id"))
         .groupBy("experiment_id")
-        .agg(
-            *named(
-                n_control="count_if(control)",
-                n_treatment="count_if(treatment)",
-                users_in_both="count_if(control AND treatment)",
-            )
-        )
+        .agg(*sizes)
         .selectExpr("*", "try_divide(pow(n_control - n_treatment, 2), n_control + n_treatment) AS chi_square")
         .selectExpr("*", f"{normal_tail('sqrt(chi_square)')} AS p_value")
         .selectExpr("*", f"p_value <= {double(level)} AS mismatch")

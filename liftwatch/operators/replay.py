@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from liftwatch.functions import named
 from liftwatch.functions.clock import bin_start, later_by, utc_date
-from liftwatch.operators.events import LIKES, VIEWS, events, with_ctr
-from liftwatch.operators.frames import including
+from liftwatch.operators.events import LIKES, USERS, VIEWS, events, with_ctr
+from liftwatch.operators.frames import attach, broadcast_if_small, including
 from liftwatch.operators.series import ON_KNOWN_SYSTEM, as_series, with_slice
 from liftwatch.periods import ALL_TIME, QUARTER_HOUR, Period
 
+_REPORT = ("scheduled_at", "attempt_id", "date")
+_WAS_SEEN = "received_at < started_at"
+
 
 def successful_attempts(job_runs: DataFrame, job: str) -> DataFrame:
     """A job's successes, each with the ``run_date`` on which its run was due."""
@@ -27,10 +30,28 @@ def last_attempts(attempts: DataFrame) -> DataFrame:
 
 def kpis_as_seen(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     """For each attempt, the feed's figures of the ``date`` before its run as they stood when it started."""
-    reports = attempts.selectExpr("scheduled_at", "attempt_id", "date_sub(run_date, 1) AS date", "started_at")
-    seen = events(feed, _days_read(attempts)).join(reports, "date").where("received_at < started_at")
-    figures = named(views=VIEWS, likes=LIKES, dau="count(DISTINCT user_id)")
-    return with_ctr(including(seen, reports).groupBy("scheduled_at", "attempt_id", "date").agg(*figures))
+    seen = including(_reported_events(feed, attempts).where(_WAS_SEEN), _with_reported_date(attempts))
+    return with_ctr(seen.groupBy(*_REPORT).agg(*named(views=VIEWS, likes=LIKES, dau=USERS)))
+
+
+def restatements(feed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per attempt and count: what it ``reported``, the ``current`` value, and the ``missed_share`` that came later."""
+    per_user = named(
+        views=VIEWS,
+        likes=LIKES,
+        views_seen=f"count_if(action = 'view' AND {_WAS_SEEN})",
+        likes_seen=f"count_if(action = 'like' AND {_WAS_SEEN})",
+        user_seen=f"max(bigint({_WAS_SEEN}))",
+    )
+    counts = "stack(3, 'views', views_seen, views, 'likes', likes_seen, likes, 'dau', user_seen, 1L)"
+    return (
+        _reported_events(feed, attempts)
+        .groupBy(*_REPORT, "user_id")
+        .agg(*per_user)
+        .selectExpr(*_REPORT, f"{counts} AS (metric, seen, total)")
+        .groupBy(*_REPORT, "metric")
+        .agg(*named(reported="sum(seen)", current="sum(total)", missed_share="1 - try_divide(sum(seen), sum(total))"))
+    )
 
 
 def series_as_seen(feed: DataFrame, messages: DataFrame, attempts: DataFrame, newest: int) -> DataFrame:
@@ -39,13 +60,13 @@ def series_as_seen(feed: DataFrame, messages: DataFrame, attempts: DataFrame, ne
     A row matters to some two hundred attempts. Instead of being copied to each, the logs are reduced once to the
     successive states of every bin, and each attempt picks the state that was current when it started.
     """
-    period = _days_read(attempts)
+    count, period = _extent(attempts)
     feed_rows = with_slice(events(feed, period).where(ON_KNOWN_SYSTEM))
     rows = feed_rows.unionByName(with_slice(events(messages, period)), allowMissingColumns=True)
-    states = _bin_states(_with_arrival(rows, attempts))
+    states = _bin_states(_with_arrival(rows, attempts, count))
     days = attempts.selectExpr("*", "stack(2, date_sub(run_date, 1), run_date) AS date")
     bins = (
-        states.join(days, "date")
+        attach(states, days, ["date"], 2 * count)
         .where("arrival < started_at AND (next_arrival IS NULL OR next_arrival >= started_at)")
         .where(f"{later_by('ts', QUARTER_HOUR)} <= scheduled_at")
         .selectExpr("*", "row_number() OVER (PARTITION BY attempt_id, slice ORDER BY ts DESC) AS age")
@@ -54,13 +75,23 @@ def series_as_seen(feed: DataFrame, messages: DataFrame, attempts: DataFrame, ne
     return as_series(with_ctr(bins), by=["attempt_id"])
 
 
-def _days_read(attempts: DataFrame) -> Period:
-    """The days that any of the attempts reads, so that the rest of the logs can be skipped."""
-    first, last = attempts.selectExpr("min(run_date)", "max(run_date)").first()
-    return ALL_TIME if first is None else Period.days(first, last).reaching_back(1)
+def _with_reported_date(attempts: DataFrame) -> DataFrame:
+    return attempts.selectExpr("*", "date_sub(run_date, 1) AS date")
+
+
+def _reported_events(feed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The events of each attempt's reported date, whenever they arrived."""
+    count, period = _extent(attempts)
+    return attach(events(feed, period), _with_reported_date(attempts), ["date"], count)
+
+
+def _extent(attempts: DataFrame) -> tuple[int, Period]:
+    """How many attempts there are, and the days that they read, so that the rest of the logs can be skipped."""
+    count, first, last = attempts.selectExpr("count(*)", "min(run_date)", "max(run_date)").first()
+    return count, Period.days(first, last).reaching_back(1) if count else ALL_TIME
 
 
-def _with_arrival(rows: DataFrame, attempts: DataFrame) -> DataFrame:
+def _with_arrival(rows: DataFrame, attempts: DataFrame, count: int) -> DataFrame:
     """Add ``arrival``: ``received_at`` moved back to the last attempt's start in its quarter hour, or to the quarter.
 
     No attempt starts between the two, so the same attempts see the row, but few distinct values remain.
@@ -73,7 +104,7 @@ def _with_arrival(rows: DataFrame, attempts: DataFrame) -> DataFrame:
     after_start = "received_at >= started_at AND (next_start IS NULL OR received_at < next_start)"
     return (
         rows.selectExpr("*", f"{bin_start('received_at', QUARTER_HOUR)} AS received_quarter")
-        .join(starts, F.expr(f"received_quarter = quarter AND {after_start}"), "left")
+        .join(broadcast_if_small(starts, count), F.expr(f"received_quarter = quarter AND {after_start}"), "left")
         .selectExpr(*rows.columns, "coalesce(started_at, received_quarter) AS arrival")
     )
 

@@ -6,19 +6,18 @@ survive reordering, repartitioning and retried tasks. Nothing here costs users t
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from liftwatch import kernels
 from liftwatch.functions import double, named
 from liftwatch.operators.comparisons import experiment_summary
-from liftwatch.operators.frames import BROADCAST_ROWS, including
+from liftwatch.operators.frames import broadcast_if_small, including
 from liftwatch.operators.inference import ROUNDING, arm_moments, welch_from_moments
 from liftwatch.operators.ranking import with_ranks
-from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR, Pair, count_cells, in_pairs
+from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR, ROLES, Pair, count_cells, in_pairs
 from liftwatch.scratch import materialize
 
 # Cells are drawn in square tiles of views by likes, so no task holds more than the square of this at once.
@@ -42,7 +41,9 @@ def _weighted_totals(
         f"xxhash64({seed:d}L, {', '.join(tile)}) AS seed",
     )
     schema = cells.selectExpr(*by, "0 AS draw", *(f"double({name}) AS {name}" for name in measures)).schema
-    return tiled.groupBy(*tile).applyInArrow(
+    # Spark would size this stage by its few input bytes, not by the many draws that each of them stands for.
+    spread = tiled.repartition(cells.sparkSession.sparkContext.defaultParallelism, *tile)
+    return spread.groupBy(*tile).applyInArrow(
         lambda rows: kernels.weighted_totals(rows, by, measures, weights, draws), schema
     )
 
@@ -51,7 +52,7 @@ def _ctr_difference(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both arms' total likes and views, their CTRs and the ``difference``."""
     sums = {
         f"{count}_{role}": f"sum(IF({member}, bigint({count}), 0))"
-        for role, member in (("control", IS_CONTROL), ("treatment", IS_TREATMENT))
+        for role, member in ROLES.items()
         for count in ("likes", "views")
     }
     return (
@@ -73,7 +74,8 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0, b
     cell rather than per user.
     """
     arm = [*by, "exp_group"]
-    tiles = _weighted_totals(count_cells(units, arm), arm, ["likes", "views"], kernels.poisson_weights, replicates, seed)
+    cells = count_cells(units, arm)
+    tiles = _weighted_totals(cells, arm, ["likes", "views"], kernels.poisson_weights, replicates, seed)
     totals = named(likes="sum(bigint(likes))", views="sum(bigint(views))", ctr="try_divide(sum(likes), sum(views))")
     return tiles.groupBy(*arm, *named(replicate="draw")).agg(*totals)
 
@@ -114,47 +116,48 @@ def bootstrap_interval(
 
 @dataclass(frozen=True)
 class Population:
-    """The units with a CTR of two arms, numbered from 0 within each arm so that they can be drawn by number."""
+    """The units with a CTR of two arms, ready to be drawn by number: control's are even and treatment's odd."""
 
     numbered: DataFrame
     pair: Pair
-    sizes: Mapping[int, int]
+    sizes: tuple[int, int]
 
     @classmethod
     def of(cls, units: DataFrame, pair: Pair) -> Population:
-        members = in_pairs(units, [pair]).where("ctr IS NOT NULL").selectExpr(*units.columns, "1L AS weight")
-        ranked = with_ranks(members, ["exp_group"], ["user_id"])
-        numbered = materialize(ranked.selectExpr(*units.columns, "below AS position"))
-        counted = dict(numbered.groupBy("exp_group").count().collect())
-        return cls(numbered, pair, {arm: counted.get(arm, 0) for arm in pair})
+        members = in_pairs(units, [pair]).where("ctr IS NOT NULL")
+        ranked = with_ranks(members.selectExpr("*", "1L AS weight"), ["exp_group"], ["user_id"])
+        numbered = materialize(ranked.selectExpr(*members.columns, f"2 * below + int({IS_TREATMENT}) AS number"))
+        sizes = numbered.selectExpr(f"count_if({IS_CONTROL})", f"count_if({IS_TREATMENT})").first()
+        return cls(numbered, pair, tuple(sizes))
 
     def feasible(self, sample_size: int) -> int:
         """``sample_size`` if both arms have that many units, else half of the smaller arm."""
-        smallest = min(self.sizes.values())
-        return sample_size if smallest >= sample_size else smallest // 2
+        return sample_size if min(self.sizes) >= sample_size else min(self.sizes) // 2
 
     def samples(self, sample_sizes: Sequence[int], iterations: int, seed: int = 0) -> DataFrame:
         """For each ``sample_size`` and ``iteration``, exactly that many units of each arm, without replacement.
 
-        Positions are drawn first and then looked up, so the cost follows the size of the samples, not of the arms.
+        Numbers are drawn first and then looked up, so the cost follows the size of the samples, not of the arms.
         """
-        if any(not 0 < size <= min(self.sizes.values()) for size in sample_sizes):
-            raise ValueError(f"cannot draw {list(sample_sizes)} units from arms of sizes {dict(self.sizes)}")
-        arms = ", ".join(f"{arm:d}, {size:d}L" for arm, size in self.sizes.items())
+        if any(not 0 < size <= min(self.sizes) for size in sample_sizes):
+            raise ValueError(f"cannot draw {list(sample_sizes)} units from arms of sizes {self.sizes}")
         sizes = ", ".join(f"{size:d}" for size in sample_sizes)
         requests = (
             self.numbered.sparkSession.range(iterations)
             .selectExpr("int(id) AS iteration", f"explode(CAST(array({sizes}) AS array<int>)) AS sample_size")
-            .selectExpr("*", f"stack(2, {arms}) AS (exp_group, population)")
-            .selectExpr("*", f"xxhash64({seed:d}L, iteration, sample_size, exp_group) AS seed")
+            .selectExpr("*", f"posexplode(array({self.sizes[0]}L, {self.sizes[1]}L)) AS (side, population)")
+            .selectExpr("*", f"xxhash64({seed:d}L, iteration, sample_size, side) AS seed")
         )
         per_batch = max(1, _POSITIONS_PER_BATCH // max(sample_sizes, default=1))
-        drawn = requests.mapInArrow(
-            lambda batches: kernels.sample_positions(batches, per_batch),
-            f"{requests.schema.toDDL()}, positions array<bigint>",
-        ).selectExpr("sample_size", "iteration", "exp_group", "explode(positions) AS position")
-        units = F.broadcast(self.numbered) if sum(self.sizes.values()) <= BROADCAST_ROWS else self.numbered
-        return in_pairs(drawn.join(units, ["exp_group", "position"]).drop("position"), [self.pair])
+        drawn = (
+            requests.mapInArrow(
+                lambda batches: kernels.sample_positions(batches, per_batch),
+                f"{requests.schema.toDDL()}, positions array<bigint>",
+            )
+            .selectExpr("sample_size", "iteration", "side", "explode(positions) AS position")
+            .selectExpr("sample_size", "iteration", "2 * position + side AS number")
+        )
+        return drawn.join(broadcast_if_small(self.numbered, sum(self.sizes)), "number").drop("number")
 
 
 def aa_pvalues(population: Population, sample_size: int = 500, iterations: int = 10_000, seed: int = 0) -> DataFrame:
@@ -218,7 +221,7 @@ def resplit_pvalues(users: DataFrame, splits: int = 1000, seed: int = 0) -> Data
     moments = {
         f"{moment}_{role}": f"max(IF(role = '{role}', {moment}, NULL))"
         for moment in ("n", "mean", "var")
-        for role in ("control", "treatment")
+        for role in ROLES
     }
     keys = ["metric", "split", "users"]
     return welch_from_moments(side_moments.groupBy(*keys).agg(*named(**moments))).select(*keys, "p_value")

@@ -85,7 +85,7 @@ def approximate_quantiles(
 
 
 def arrival_delays(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ``delay`` in seconds of every row that has a time, with its ``service`` and the hour ``ts`` of its arrival."""
+    """The ``delay`` in seconds of every row that has a time, with its ``service`` and hour of arrival ``ts``."""
     columns = (f"{bin_start('received_at', HOUR)} AS ts", f"{seconds_between('time', 'received_at')} AS delay")
     feed_rows = feed.where("time IS NOT NULL").selectExpr("'feed' AS service", *columns)
     return feed_rows.union(messages.where("time IS NOT NULL").selectExpr("'message' AS service", *columns))

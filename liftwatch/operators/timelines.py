@@ -101,7 +101,8 @@ def reply_waits(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
     The reply is the recipient's earliest message back that is strictly later and no more than ``within`` later. Both
     directions share one timeline, *up* being from the smaller id to the greater, which replaces a self-join.
     """
-    moments = (
+    slot = ["low", "high", "slot"]
+    moments = materialize(
         events(messages)
         .where("user_id != receiver_id")
         .groupBy(*named(low="least(user_id, receiver_id)", high="greatest(user_id, receiver_id)", slot=_SLOT), "time")
@@ -111,7 +112,6 @@ def reply_waits(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
     strictly_later = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     later_slots = f"OVER (PARTITION BY low, high ORDER BY slot {strictly_later})"
     later_in_slot = f"OVER (PARTITION BY low, high, slot ORDER BY time {strictly_later})"
-    slot = ["low", "high", "slot"]
     beyond = (
         moments.groupBy(*slot)
         .agg(*named(up_time="min(up_time)", down_time="min(down_time)"))

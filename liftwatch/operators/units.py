@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from liftwatch.functions import double, named
 from liftwatch.functions.hashing import hash_bucket
 from liftwatch.operators.events import LIKES, VIEWS, events, with_ctr
-from liftwatch.operators.frames import attach
+from liftwatch.operators.frames import attach, including
 from liftwatch.operators.ranking import exact_quantile, value_counts, with_ranks
 from liftwatch.periods import Period
+from liftwatch.scratch import materialize
 
 Pair = tuple[int, int]
 
@@ -23,6 +24,7 @@ PAIR = ("control_group", "treatment_group")
 PAIR_SCHEMA = "control_group int, treatment_group int"
 IS_CONTROL = "exp_group = control_group"
 IS_TREATMENT = "exp_group = treatment_group"
+ROLES = {"control": IS_CONTROL, "treatment": IS_TREATMENT}
 GLOBAL_CTR = "try_divide(sum(likes), sum(views))"
 
 
@@ -42,9 +44,9 @@ def user_ctr(feed: DataFrame, period: Period, arms: Iterable[int] | None = None,
     return with_ctr(units.agg(*named(views=VIEWS, likes=LIKES)))
 
 
-def arm_sizes(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def arm_sizes(units: DataFrame) -> DataFrame:
     """Each arm's size, totals and CTR, to see whether the split is balanced."""
-    return units.groupBy(*by, "exp_group").agg(
+    return units.groupBy("exp_group").agg(
         *named(
             users="count(*)",
             users_with_ctr="count(ctr)",
@@ -78,6 +80,18 @@ def in_pairs(rows: DataFrame, pairs: Iterable[Pair]) -> DataFrame:
     return labelled.where(f"{IS_CONTROL} OR {IS_TREATMENT}")
 
 
+def side_by_side(
+    per_arm: DataFrame,
+    pairs: Iterable[Pair],
+    figures: Sequence[str],
+    by: Sequence[str] = (),
+    expected: DataFrame | None = None,
+) -> DataFrame:
+    """Turn a row per arm into a row per pair, with each figure as ``<name>_control`` and ``<name>_treatment``."""
+    picks = {f"{name}_{role}": f"max(IF({member}, {name}, NULL))" for name in figures for role, member in ROLES.items()}
+    return including(in_pairs(per_arm, pairs), expected).groupBy(*PAIR, *by).agg(*named(**picks))
+
+
 def linearized_likes(paired: DataFrame, by: Sequence[str] = PAIR) -> DataFrame:
     """Add ``linearized_likes``: likes beyond those that the control arm's CTR predicts from the unit's views.
 
@@ -95,6 +109,19 @@ def linearized_likes(paired: DataFrame, by: Sequence[str] = PAIR) -> DataFrame:
     return attach(paired, control, by).selectExpr(*paired.columns, f"{excess} AS linearized_likes")
 
 
+def capped_units(paired: DataFrame, level: float = 0.99) -> DataFrame:
+    """Scale the counts of the heaviest units down to ``cap``, the pair's ``level`` quantile of views plus likes.
+
+    Nobody is dropped and every unit keeps its CTR, but a single robot can no longer drown the comparison.
+    """
+    sized = paired.selectExpr("*", "views + likes AS actions")
+    caps = with_ranks(value_counts(sized, "actions", PAIR), PAIR).groupBy(*PAIR).agg(*named(cap=exact_quantile(level)))
+    scale = "IF(actions > cap, cap / actions, 1)"
+    return attach(sized, caps, PAIR).selectExpr(
+        *PAIR, "exp_group", "user_id", "cap", f"views * {scale} AS views", f"likes * {scale} AS likes"
+    )
+
+
 def assign_buckets(users: DataFrame, buckets: int = 50) -> DataFrame:
     """Add a ``bucket`` that depends on the user's id alone."""
     return users.selectExpr("*", f"{hash_bucket('user_id', buckets)} AS bucket")
@@ -127,5 +154,5 @@ def running_units(feed: DataFrame, period: Period, arms: Iterable[int]) -> DataF
         "date AS since",
         f"coalesce(date_sub(lead(date) {by_date}, 1), DATE '{period.last_date}') AS through",
     )
-    days = totals.selectExpr("*", "explode(sequence(0, datediff(through, since))) AS day")
+    days = materialize(totals).selectExpr("*", "explode(sequence(0, datediff(through, since))) AS day")
     return days.selectExpr("date_add(since, day) AS date", "exp_group", "user_id", "views", "likes")

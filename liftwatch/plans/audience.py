@@ -12,26 +12,50 @@ from liftwatch.plans.defaults import AS_OF
 from liftwatch.sources.tables import Warehouse
 
 
+def first_entry(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """The date on which each user first used the feed, and first sent a message."""
+    return audience.first_entry(*Warehouse(spark, data).logs(), Period.until(as_of))
+
+
 def user_service(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each user has so far used the feed, the messenger or both."""
-    return audience.user_service(audience.first_entry(*Warehouse(spark, data).logs(), Period.until(as_of)))
+    return audience.user_service(first_entry(spark, data, as_of=as_of))
+
+
+def dau_by_service(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Each day's active users, split by which services they have ever used."""
+    active = audience.user_days(*Warehouse(spark, data).logs(), Period.days_before(as_of, days))
+    return audience.dau_by_service(active, user_service(spark, data, as_of=as_of))
 
 
 def user_days(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 8) -> DataFrame:
     """Who was active on which day, in which service, and whether also on the day before."""
     period = Period.days_before(as_of, days)
-    active = audience.with_retained(audience.user_days(*Warehouse(spark, data).logs(), period.reaching_back(1)))
+    active = audience.with_retained(_active_since_eve(spark, data, period))
     return active.where(period.holds_date("date")).select("user_id", "date", "used_feed", "used_messenger", "retained")
 
 
+def daily_retention(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Each day's active users, and how many of them had been active the day before."""
+    period = Period.days_before(as_of, days)
+    return audience.daily_retention(_active_since_eve(spark, data, period)).where(period.holds_date("date"))
+
+
+def audience_flow(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Active, retained, new and lost users for the days that have data."""
+    period = Period.days_before(as_of, days)
+    return audience.audience_flow(_active_since_eve(spark, data, period), period)
+
+
 def audience_flow_calendar(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 28) -> DataFrame:
     """Active, retained, new and lost users for every calendar day, including days without any data."""
-    return _flow(spark, data, Period.days_before(as_of, days), fill_gaps=True)
+    period = Period.days_before(as_of, days)
+    return audience.audience_flow(_active_since_eve(spark, data, period), period, fill_gaps=True)
 
 
 def flow_series(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """The stacked bars of the week's audience chart."""
-    return audience.flow_series(_flow(spark, data, Period.days_before(as_of, days), fill_gaps=False))
+    return audience.flow_series(audience_flow(spark, data, as_of=as_of, days=days))
 
 
 def cross_service_adoption(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
@@ -62,6 +86,6 @@ def user_sessions(spark: SparkSession, data: str, *, gap_minutes: int = 30) -> D
     return timelines.sessions(*Warehouse(spark, data).logs(), gap=timedelta(minutes=gap_minutes))
 
 
-def _flow(spark: SparkSession, data: str, period: Period, fill_gaps: bool) -> DataFrame:
-    active = audience.user_days(*Warehouse(spark, data).logs(), period.reaching_back(1))
-    return audience.audience_flow(active, period, fill_gaps)
+def _active_since_eve(spark: SparkSession, data: str, period: Period) -> DataFrame:
+    """The user-days of the period and of the day before it, which its first day is compared with."""
+    return audience.user_days(*Warehouse(spark, data).logs(), period.reaching_back(1))

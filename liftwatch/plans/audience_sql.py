@@ -15,11 +15,24 @@ flow AS (
            retain - lag(dau, 1, 0) OVER (ORDER BY date) AS gone
     FROM user_days WHERE date >= DATE '2023-01-07' GROUP BY date QUALIFY date {REPORT_WEEK}
 ),
+audiences AS (
+    SELECT date, count(*) FILTER (label = 'both') AS dau_both, count(*) FILTER (label = 'feed') AS dau_feed,
+           count(*) FILTER (label = 'message') AS dau_message
+    FROM active JOIN entries USING (user_id) WHERE date {REPORT_WEEK} GROUP BY date
+),
 services AS (SELECT unnest(['feed', 'message', 'app']) AS service),
 visits AS (SELECT service, user_id, date FROM app UNION SELECT 'app', user_id, date FROM app)"""
 
 USER_SERVICE = f"WITH {AUDIENCE} SELECT user_id, label AS service FROM entries"
 
+FIRST_ENTRY = f"WITH {AUDIENCE} SELECT user_id, first_feed, first_message FROM entries"
+
+DAU_BY_SERVICE = f"WITH {AUDIENCE} FROM audiences"
+
+DAILY_RETENTION = f"WITH {AUDIENCE} SELECT date, dau, retain FROM flow"
+
+AUDIENCE_FLOW = f"WITH {AUDIENCE} FROM flow"
+
 USER_DAYS = f"""WITH {AUDIENCE}
 SELECT user_id, date, bool_or(service = 'feed') AS used_feed, bool_or(service = 'message') AS used_messenger, retained
 FROM user_days JOIN app USING (user_id, date)

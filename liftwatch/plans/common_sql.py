@@ -45,7 +45,8 @@ def units(dates: str, *by: str) -> str:
 
 def _integral(function: str, upper: str, steps: int = 4000) -> str:
     """Simpson's rule for a function of ``x`` from 0 to ``upper``."""
-    heights = f"list_transform(list_transform(range({steps + 1}), lambda i: i * {upper} / {steps}), lambda x: {function})"
+    points = f"list_transform(range({steps + 1}), lambda i: i * {upper} / {steps})"
+    heights = f"list_transform({points}, lambda x: {function})"
     weight = f"CASE WHEN i IN (1, {steps + 1}) THEN 1 WHEN i % 2 = 0 THEN 4 ELSE 2 END"
     return f"(list_sum(list_transform({heights}, lambda y, i: y * {weight})) * {upper} / {3 * steps})"
 

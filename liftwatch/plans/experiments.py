@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwatch.operators import comparisons, covariates, inference, resampling
+from liftwatch.operators import comparisons, covariates, inference, ratios, resampling
 from liftwatch.operators import units as unit_tables
 from liftwatch.operators.events import SYSTEMS
 from liftwatch.operators.frames import grid
@@ -88,6 +88,11 @@ def user_ctr(spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK
     return _units(spark, data, period)
 
 
+def global_ctr(spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK) -> DataFrame:
+    """Every arm's total likes over its total views."""
+    return unit_tables.global_ctr(_units(spark, data, period))
+
+
 def smoothed_ctr(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pair: Pair = MAIN_PAIR, alpha: float = 5
 ) -> DataFrame:
@@ -158,6 +163,84 @@ def bootstrap_intervals(
     return resampling.bootstrap_interval(paired, replicates, level, seed, expected=grid(spark, PAIR_SCHEMA, pairs))
 
 
+def ctr_lift_intervals(
+    spark: SparkSession,
+    data: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = PAIRS,
+    level: float = 0.05,
+) -> DataFrame:
+    """By what share the treatment changed overall CTR, with a confidence interval that needs no resampling."""
+    return ratios.lift_intervals(materialize(_units(spark, data, period, arms_of(pairs))), pairs, level)
+
+
+def experiment_summary(
+    spark: SparkSession,
+    data: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = PAIRS,
+    level: float = 0.05,
+) -> DataFrame:
+    """The five verdicts on CTR for several pairs of arms at once, without writing anything."""
+    paired = materialize(_paired(spark, data, period, pairs))
+    return comparisons.experiment_summary(paired, level, expected=grid(spark, PAIR_SCHEMA, pairs))
+
+
+def welch_ttest(
+    spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
+) -> DataFrame:
+    """Test whether the arms differ in mean user CTR."""
+    return inference.welch_ttest(_paired(spark, data, period, pairs), "ctr", expected=grid(spark, PAIR_SCHEMA, pairs))
+
+
+def mann_whitney(
+    spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
+) -> DataFrame:
+    """Test whether one arm's users tend to have the higher CTR, whatever the means."""
+    return inference.mann_whitney(_paired(spark, data, period, pairs), "ctr", expected=grid(spark, PAIR_SCHEMA, pairs))
+
+
+def smoothed_ttest(
+    spark: SparkSession,
+    data: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = PAIRS,
+    alpha: float = 5,
+) -> DataFrame:
+    """Test whether the arms differ in mean smoothed CTR."""
+    paired = materialize(_paired(spark, data, period, pairs))
+    return comparisons.smoothed_ttest(paired, alpha, expected=grid(spark, PAIR_SCHEMA, pairs))
+
+
+def bucket_tests(
+    spark: SparkSession,
+    data: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = PAIRS,
+    buckets: int = 50,
+) -> DataFrame:
+    """Test whether the arms differ in overall CTR, by means and by ranks of their buckets of users."""
+    paired = _paired(spark, data, period, pairs)
+    return comparisons.bucket_tests(paired, buckets, expected=grid(spark, PAIR_SCHEMA, pairs))
+
+
+def capped_linearized_test(
+    spark: SparkSession,
+    data: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = PAIRS,
+    cap_level: float = 0.99,
+) -> DataFrame:
+    """The test on linearized likes with the heaviest users weighted down, for logs in which robots hide the effect."""
+    capped = materialize(unit_tables.capped_units(materialize(_paired(spark, data, period, pairs)), cap_level))
+    return inference.welch_ttest(unit_tables.linearized_likes(capped), "linearized_likes", [*PAIR, "cap"])
+
+
 def welch_ttest_by_day(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
@@ -167,6 +250,15 @@ def welch_ttest_by_day(
     return inference.welch_ttest(in_pairs(units.where("views > 0"), pairs), "ctr", [*PAIR, "date"])
 
 
+def welch_ttest_by_exposure(
+    spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
+) -> DataFrame:
+    """A CTR test for each ``exposure_day`` since a user's first day in the arm; an effect that fades is novelty."""
+    days = unit_tables.user_ctr(Warehouse(spark, data).feed(), period, arms_of(pairs), by=["date"])
+    exposed = covariates.with_exposure_day(days).where("views > 0")
+    return inference.welch_ttest(in_pairs(exposed, pairs), "ctr", [*PAIR, "exposure_day"])
+
+
 def mann_whitney_by_os(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
@@ -201,6 +293,19 @@ def cumulative_experiment_test(
     return inference.welch_ttest(unit_tables.linearized_likes(so_far, by), "linearized_likes", by, expected)
 
 
+def sequential_experiment_test(
+    spark: SparkSession,
+    data: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = PAIRS,
+    typical_effect: float = 0.01,
+) -> DataFrame:
+    """A daily test of overall CTR that allows stopping the experiment on the first day it is significant."""
+    so_far = unit_tables.running_units(Warehouse(spark, data).feed(), period, arms_of(pairs))
+    return ratios.sequential_test(so_far, pairs, typical_effect)
+
+
 def preperiod_adjusted_test(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
@@ -215,7 +320,8 @@ def guardrail_tests(
 ) -> DataFrame:
     """Test what a feed experiment must not harm: messages sent, and coming back afterwards."""
     outcomes = in_pairs(covariates.guardrail_outcomes(*Warehouse(spark, data).logs(), period, arms_of(pairs)), pairs)
-    return comparisons.welch_by_metric(outcomes, ["messages_sent", "returned"], expected=grid(spark, PAIR_SCHEMA, pairs))
+    expected = grid(spark, PAIR_SCHEMA, pairs)
+    return comparisons.welch_by_metric(outcomes, ["messages_sent", "returned"], expected=expected)
 
 
 def segment_effects(

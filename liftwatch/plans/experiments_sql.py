@@ -48,6 +48,24 @@ def _linearized(by: str) -> str:
     return f"likes - sum(likes) {control} / nullif(sum(views) {control}, 0) * views"
 
 
+def _overall_ctrs(paired: str, by: str) -> str:
+    """Both arms' total likes over total views, each with its delta-method variance."""
+    return f"""(
+    SELECT {by}, max(rate) FILTER (is_control) AS control, max(rate) FILTER (NOT is_control) AS treatment,
+           max(variance) FILTER (is_control) AS control_variance,
+           max(variance) FILTER (NOT is_control) AS treatment_variance
+    FROM (
+        SELECT {by}, is_control, rate, var_samp(likes - rate * views) / count(*) / avg(views) ^ 2 AS variance
+        FROM (
+            SELECT *, sum(likes) OVER arm / nullif(sum(views) OVER arm, 0) AS rate
+            FROM {paired} WINDOW arm AS (PARTITION BY {by}, is_control)
+        )
+        GROUP BY ALL HAVING variance IS NOT NULL
+    )
+    GROUP BY ALL
+)"""
+
+
 def _histogram(values: str, scale: str) -> str:
     return f"""
 , binned AS (SELECT exp_group, {scale} AS scale, value FROM {values} WHERE value IS NOT NULL),
@@ -93,26 +111,55 @@ LINEARIZED_HISTOGRAM = _WITH + _histogram(
     "(SELECT exp_group, linearized_likes AS value FROM paired WHERE control_group = 0)", "exp_group"
 )
 
-AB_EXPERIMENT_ANALYSIS = f"""{_WITH},
-tested AS (
-    SELECT *, exp_group = 1 AS is_control
-    FROM (
-        SELECT exp_group, 'ctr' AS metric, ctr AS value FROM units
-        UNION ALL SELECT exp_group, 'smoothed_ctr', smoothed_ctr FROM smoothed
-        UNION ALL SELECT exp_group, 'bucket_ctr', bucket_ctr FROM buckets
-    ) WHERE exp_group IN (1, 2)
+GLOBAL_CTR = f"{_WITH} SELECT DISTINCT exp_group, global_ctr FROM smoothed"
+
+_FIVE_TESTS = f"""{_WITH},
+observations AS (
+    SELECT exp_group, 'ctr' AS metric, ctr AS value FROM units
+    UNION ALL SELECT exp_group, 'smoothed_ctr', smoothed_ctr FROM smoothed
+    UNION ALL SELECT exp_group, 'bucket_ctr', bucket_ctr FROM buckets
+),
+tests AS (SELECT *, unnest(['ctr', 'smoothed_ctr', 'bucket_ctr']) AS metric FROM {PAIRS}),
+means AS {welch(_paired("observations"), "tests", f"{PAIR}, metric")},
+ranks AS {mann_whitney(_paired("observations"), "(FROM tests WHERE metric != 'smoothed_ctr')", f"{PAIR}, metric")},
+verdicts AS (
+    SELECT {PAIR}, test, metric, n_control, n_treatment, statistic, p_value, p_value <= 0.05 AS significant
+    FROM (SELECT 'welch' AS test, * FROM means UNION ALL BY NAME SELECT 'mann_whitney' AS test, * FROM ranks)
+)"""
+
+EXPERIMENT_SUMMARY = f"{_FIVE_TESTS} FROM verdicts"
+
+AB_EXPERIMENT_ANALYSIS = f"{_FIVE_TESTS} SELECT * EXCLUDE ({PAIR}) FROM verdicts WHERE control_group = 1"
+
+WELCH_TTEST = f"{_FIVE_TESTS} SELECT * EXCLUDE (metric) FROM means WHERE metric = 'ctr'"
+
+MANN_WHITNEY = f"{_FIVE_TESTS} SELECT * EXCLUDE (metric) FROM ranks WHERE metric = 'ctr'"
+
+SMOOTHED_TTEST = f"{_FIVE_TESTS} SELECT * EXCLUDE (metric) FROM means WHERE metric = 'smoothed_ctr'"
+
+BUCKET_TESTS = f"{_FIVE_TESTS} SELECT * EXCLUDE (significant) FROM verdicts WHERE metric = 'bucket_ctr'"
+
+CAPPED_LINEARIZED_TEST = f"""{_WITH},
+caps AS (SELECT {PAIR}, list_sort(list(views + likes))[99 * count(*) // 100 + 1] AS cap FROM paired GROUP BY ALL),
+capped AS (
+    SELECT * REPLACE (views * scale AS views, likes * scale AS likes)
+    FROM (SELECT *, IF(views + likes > cap, cap / (views + likes), 1) AS scale FROM paired JOIN caps USING ({PAIR}))
 )
-SELECT test, metric, n_control, n_treatment, statistic, p_value, p_value <= 0.05 AS significant
+FROM {welch(f"(SELECT *, {_linearized(PAIR)} AS value FROM capped)", "caps", f"{PAIR}, cap")}"""
+
+CTR_LIFT_INTERVALS = f"""{_WITH}
+SELECT {PAIR}, control AS global_ctr_control, treatment AS global_ctr_treatment, ratio - 1 AS lift,
+       lift - 1.959963984540054 * error AS ci_low, lift + 1.959963984540054 * error AS ci_high
 FROM (
-    SELECT 'welch' AS test, *
-    FROM {welch("tested", "(SELECT unnest(['ctr', 'smoothed_ctr', 'bucket_ctr']) AS metric)", "metric")}
-    UNION ALL BY NAME
-    SELECT 'mann_whitney' AS test, *
-    FROM {mann_whitney("tested", "(SELECT unnest(['ctr', 'bucket_ctr']) AS metric)", "metric")}
+    SELECT *, treatment / nullif(control, 0) AS ratio,
+           sqrt(treatment_variance / control ^ 2 + control_variance * treatment ^ 2 / control ^ 4) AS error
+    FROM {_overall_ctrs("paired", PAIR)}
 )"""
 
 LINEARIZED_LIKES_ANALYSIS = f"""{_WITH},
-tested AS (SELECT *, unnest(['ctr', 'linearized_likes']) AS metric, unnest([ctr, linearized_likes]) AS value FROM paired),
+tested AS (
+    SELECT *, unnest(['ctr', 'linearized_likes']) AS metric, unnest([ctr, linearized_likes]) AS value FROM paired
+),
 tests AS (SELECT *, unnest(['ctr', 'linearized_likes']) AS metric FROM {PAIRS})
 FROM {welch("tested", "tests", f"{PAIR}, metric")}"""
 
@@ -140,15 +187,37 @@ FROM (SELECT *, unnest(range(1, 10)) AS decile FROM {PAIRS})
 LEFT JOIN arms control ON control.exp_group = control_group
 LEFT JOIN arms treatment ON treatment.exp_group = treatment_group"""
 
-CUMULATIVE_EXPERIMENT_TEST = f"""{_WITH},
+_SO_FAR = f"""{_WITH},
 days AS (SELECT DATE '2023-01-01' + day::INT AS date FROM range(7) days(day)),
 so_far AS (
     SELECT days.date, exp_group, user_id, {COUNTS}
     FROM days JOIN feed ON feed.date BETWEEN DATE '2023-01-01' AND days.date GROUP BY ALL
-),
+)"""
+
+CUMULATIVE_EXPERIMENT_TEST = f"""{_SO_FAR},
 tested AS (SELECT *, {_linearized(f"{PAIR}, date")} AS value FROM {_paired("so_far")})
 FROM {welch("tested", f"(FROM {PAIRS}, days)", f"{PAIR}, date")}"""
 
+SEQUENTIAL_EXPERIMENT_TEST = f"""{_SO_FAR},
+looks AS (
+    SELECT *, control - treatment AS difference, sqrt(control_variance + treatment_variance) AS std_error,
+           nullif(std_error, 0) AS narrow, sqrt(std_error ^ 2 + 0.01 ^ 2) AS wide,
+           wide / narrow * exp(((difference / wide) ^ 2 - (difference / narrow) ^ 2) / 2) AS odds_of_no_effect
+    FROM {_overall_ctrs(_paired("so_far"), f"{PAIR}, date")}
+)
+SELECT {PAIR}, date, difference, std_error,
+       min(IF(odds_of_no_effect > 1, 1, odds_of_no_effect)) OVER (PARTITION BY {PAIR} ORDER BY date) AS p_value
+FROM looks"""
+
+WELCH_TTEST_BY_EXPOSURE = f"""{_WITH},
+daily AS {units(EXPERIMENT_WEEK, "date")},
+entries AS (SELECT exp_group, user_id, min(date) AS entered FROM daily GROUP BY ALL),
+tested AS (
+    SELECT *, ctr AS value, (date - entered)::INT AS exposure_day
+    FROM {_paired("daily")} JOIN entries USING (exp_group, user_id) WHERE views > 0
+)
+FROM {welch("tested", f"(SELECT DISTINCT {PAIR}, exposure_day FROM tested)", f"{PAIR}, exposure_day")}"""
+
 PREPERIOD_ADJUSTED_TEST = f"""{_WITH},
 counts AS (
     SELECT {PAIR}, is_control, unnest(['views', 'likes']) AS metric, unnest([paired.views, paired.likes]) AS y,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftwatch import files
 from liftwatch.operators import quality
 from liftwatch.operators.events import with_ctr
-from liftwatch.operators.registry import unusable_experiments
+from liftwatch.operators.registry import Register, unusable_experiments
 from liftwatch.periods import Period
 from liftwatch.plans.defaults import AS_OF, DELIVERY_CUTS
 from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits, FirstEntries, deliveries
@@ -106,10 +106,10 @@ def experiment_units_upsert(
     tables, run = Warehouse(spark, data), RunOutput(spark, output)
     feed, experiments = tables.feed(), tables.table("experiments")
     run.save("unusable_experiments", unusable_experiments(experiments))
-    table = ExperimentUnits(spark, files.child(run.folder, "experiment_units"))
+    register, table = Register.of(experiments), ExperimentUnits(spark, files.child(run.folder, "experiment_units"))
     for delivery, arrived in deliveries(cuts):
-        table.apply(feed.where(arrived), experiments, delivery)
-    return with_ctr(table.read())
+        table.apply(feed.where(arrived), register, delivery)
+    return with_ctr(table.read().drop("role", "last_delivery"))
 
 
 def _load(

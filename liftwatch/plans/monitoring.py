@@ -46,6 +46,19 @@ def anomaly_alert_run(
     return verdicts
 
 
+def scan_anomalies(
+    spark: SparkSession,
+    data: str,
+    *,
+    as_of: datetime = AS_OF,
+    periods: int = 5,
+    width: float = 3,
+    fill_gaps: bool = False,
+) -> DataFrame:
+    """The verdicts that an alert run would reach, without publishing anything."""
+    return anomalies.scan_anomalies(*Warehouse(spark, data).logs(), as_of, periods, width, fill_gaps)
+
+
 def feed_intraday(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The feed's figures per system and closed quarter hour, from yesterday's midnight on."""
     return series.feed_intraday(Warehouse(spark, data).feed(), Period.closed_bins(as_of))

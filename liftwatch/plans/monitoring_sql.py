@@ -11,7 +11,8 @@ MESSAGE_BIN = "count(DISTINCT user_id) AS active_users, count(*) AS msg_sent"
 
 _RECENT = f"ts >= TIMESTAMP '2023-01-14' AND ts < {AS_OF}"
 _MONITORED = """(
-    FROM (SELECT unnest(['ios', 'android']) AS slice), (SELECT unnest(['active_users', 'likes', 'views', 'ctr']) AS metric)
+    SELECT slice, unnest(['active_users', 'likes', 'views', 'ctr']) AS metric
+    FROM (VALUES ('ios'), ('android')) systems(slice)
     UNION ALL VALUES ('messenger', 'active_users'), ('messenger', 'msg_sent')
 )"""
 _REASON = """CASE WHEN value IS NULL THEN 'no_value' WHEN low IS NULL THEN 'no_band'
@@ -58,6 +59,8 @@ FEED_INTRADAY = f"{_WITH} SELECT os, ts, {FEED_BIN} FROM feed WHERE os IN ('iOS'
 
 MESSAGE_INTRADAY = f"{_WITH} SELECT ts, {MESSAGE_BIN} FROM messages WHERE {_RECENT} GROUP BY ALL"
 
+SCAN_ANOMALIES = f"{_WITH} SELECT *, reason != 'ok' AS is_alert FROM newest"
+
 ANOMALY_ALERT_RUN = f"""{_WITH}
 SELECT *, reason != 'ok' AS is_alert,
        IF(is_alert,
@@ -91,14 +94,14 @@ FROM {judged("filled")}"""
 
 SEASONAL_ANOMALIES = f"""{_WITH},
 quartiles AS (
-    SELECT recent.*, count(old.value) AS history, quantile_cont(old.value, 0.25) AS a, quantile_cont(old.value, 0.75) AS b
+    SELECT recent.*, count(old.value) AS history,
+           IF(history >= 5, quantile_cont(old.value, 0.25), NULL) AS a, quantile_cont(old.value, 0.75) AS b
     FROM recent LEFT JOIN series old
       ON (old.slice, old.metric, old.ts::TIME) = (recent.slice, recent.metric, recent.ts::TIME)
      AND recent.ts::DATE - old.ts::DATE BETWEEN 1 AND 14
     GROUP BY ALL
 )
-SELECT * EXCLUDE (a, b), IF(history >= 5, a - 3 * (b - a), NULL) AS low, IF(history >= 5, b + 3 * (b - a), NULL) AS high,
-       {_REASON}
+SELECT * EXCLUDE (a, b), a - 3 * (b - a) AS low, b + 3 * (b - a) AS high, {_REASON}
 FROM quartiles"""
 
 ALERT_EPISODES = f"""{_WITH},
@@ -111,7 +114,9 @@ FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY slice ORDER BY ts) A
 GROUP BY slice, episode"""
 
 ALERT_RULE_BACKTEST = f"""{_WITH},
-rules AS (FROM monitor_rules JOIN {_MONITORED} USING (slice, metric) WHERE periods >= 1 AND isfinite(width) AND width >= 0),
+rules AS (
+    FROM monitor_rules JOIN {_MONITORED} USING (slice, metric) WHERE periods >= 1 AND isfinite(width) AND width >= 0
+),
 raw AS (
     SELECT *, IF(count(value) OVER earlier = periods, quantile_cont(value, 0.25) OVER earlier, NULL) AS a,
            quantile_cont(value, 0.75) OVER earlier AS b

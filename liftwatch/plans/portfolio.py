@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.operators import registry
-from liftwatch.scratch import materialize
+from liftwatch.operators.registry import Register
 from liftwatch.session import concurrently
 from liftwatch.sinks.runs import LATEST, RunOutput
 from liftwatch.sources.tables import Warehouse
@@ -20,19 +20,14 @@ def experiment_scorecard(
     """
     tables, run = Warehouse(spark, data), RunOutput(spark, output, run_id)
     feed, experiments = tables.feed(), tables.table("experiments")
-
-    def scorecard() -> DataFrame:
-        units = materialize(registry.experiment_units(feed, experiments, registry.covered_period(experiments)))
-        return run.save("scorecard", registry.scorecard(units, experiments, level))
-
     return concurrently(
-        spark, scorecard, lambda: run.save("unusable_experiments", registry.unusable_experiments(experiments))
+        spark,
+        lambda: run.save("scorecard", registry.scorecard(feed, Register.of(experiments), level)),
+        lambda: run.save("unusable_experiments", registry.unusable_experiments(experiments)),
     )[0]
 
 
 def sample_ratio_check(spark: SparkSession, data: str, *, level: float = 0.05) -> DataFrame:
     """Flag the experiments whose arms differ in size by more than chance, and count the users they share."""
     tables = Warehouse(spark, data)
-    experiments = tables.table("experiments")
-    units = registry.experiment_units(tables.feed(), experiments, registry.covered_period(experiments))
-    return registry.sample_ratio(units, experiments, level)
+    return registry.sample_ratio(tables.feed(), Register.of(tables.table("experiments")), level)

@@ -6,7 +6,8 @@ _METRICS = "unnest(['views', 'likes', 'ctr', 'linearized_likes']) AS metric"
 
 EXPERIMENT_SCORECARD = f"""WITH {LOGS}, {REGISTERED},
 controls AS (
-    SELECT experiment_id, sum(likes) / nullif(sum(views), 0) AS g FROM units WHERE exp_group = control_group GROUP BY ALL
+    SELECT experiment_id, sum(likes) / nullif(sum(views), 0) AS g
+    FROM units WHERE exp_group = control_group GROUP BY ALL
 ),
 tested AS (
     SELECT experiment_id, exp_group = control_group AS is_control,

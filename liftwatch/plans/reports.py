@@ -53,7 +53,7 @@ def daily_app_report(
     week_days = user_days.where(week.holds_date("date"))
     metrics, active, flow, adoption = _materialize_all(
         spark,
-        kpis.app_metrics(week_days, kpis.daily_conversations(messages, week)),
+        kpis.app_metrics(week_days.where("used_feed"), kpis.daily_conversations(messages, week)),
         audience.dau_by_service(week_days, audience.user_service(entries)),
         audience.audience_flow(user_days, week),
         audience.cross_service_adoption(entries, week),
@@ -87,7 +87,7 @@ def app_report_by_os(
     feed, messages = Warehouse(spark, data).logs()
     systems = materialize(kpis.current_systems(feed, as_of))
     metrics = kpis.app_metrics(
-        kpis.with_system(audience.user_days(feed, messages, week), systems),
+        kpis.with_system(kpis.daily_readers(feed, week), systems),
         kpis.with_system(kpis.daily_conversations(messages, week), systems),
         by=["os"],
         require_both=False,
@@ -104,13 +104,46 @@ def outbox_publish_retries(spark: SparkSession, data: str, *, output: str | None
     written. Returns the reports that the outbox then holds.
     """
     tables, outbox = Warehouse(spark, data), _outbox(spark, output)
-    attempts = replay.last_attempts(replay.successful_attempts(tables.table("job_runs"), "feed_report"))
-    reports = replay.kpis_as_seen(tables.feed(), materialize(attempts))
+    reports = replay.kpis_as_seen(tables.feed(), _standing_feed_reports(tables))
     run_id = scheduled_run_id_sql("feed_replay", "scheduled_at")
     outbox.publish_runs("replayed_report", texts.feed_summary(reports).selectExpr("*", f"{run_id} AS run_id"))
     return outbox.read("replayed_report", reports.schema.toDDL()).drop("run_id")
 
 
+def report_restatements(spark: SparkSession, data: str) -> DataFrame:
+    """Each published feed figure beside its value today, to see how far late rows have left the reports behind."""
+    tables = Warehouse(spark, data)
+    return replay.restatements(tables.feed(), _standing_feed_reports(tables))
+
+
+def feed_kpis_yesterday(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Yesterday's views, likes, CTR and active users of the feed."""
+    return kpis.feed_kpis_yesterday(Warehouse(spark, data).feed(), as_of)
+
+
+def feed_kpis(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Each day's views, likes, CTR and active users of the feed."""
+    return kpis.feed_kpis(Warehouse(spark, data).feed(), Period.days_before(as_of, days))
+
+
+def feed_engagement(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Each day's likes and views, in total and per user who liked or viewed."""
+    return kpis.feed_engagement(kpis.daily_readers(Warehouse(spark, data).feed(), Period.days_before(as_of, days)))
+
+
+def message_engagement(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """Each day's messages, in total, per sender and per recipient."""
+    week = Period.days_before(as_of, days)
+    return kpis.message_engagement(kpis.daily_conversations(Warehouse(spark, data).messages(), week))
+
+
+def app_metrics(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """The engagement of both services side by side, for the days on which both have data."""
+    week = Period.days_before(as_of, days)
+    feed, messages = Warehouse(spark, data).logs()
+    return kpis.app_metrics(kpis.daily_readers(feed, week), kpis.daily_conversations(messages, week))
+
+
 def feed_kpi_slices(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """The week's feed figures by day, system and arm with every subtotal, for a dashboard to filter."""
     return kpis.kpi_slices(Warehouse(spark, data).feed(), Period.days_before(as_of, days))
@@ -134,6 +167,10 @@ def message_reply_times(spark: SparkSession, data: str) -> DataFrame:
     return timelines.daily_reply_times(timelines.reply_waits(Warehouse(spark, data).messages()))
 
 
+def _standing_feed_reports(tables: Warehouse) -> DataFrame:
+    return materialize(replay.last_attempts(replay.successful_attempts(tables.table("job_runs"), "feed_report")))
+
+
 def _outbox(spark: SparkSession, output: str | None) -> Outbox:
     return Outbox(spark, output_folder(spark, output))
 

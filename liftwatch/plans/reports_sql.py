@@ -14,7 +14,8 @@ _ENGAGEMENT = f"""{LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr,
 
 
 def _long(table: str, *metrics: str) -> str:
-    return f"SELECT date, unnest({list(metrics)}) AS metric, unnest([{', '.join(metrics)}])::DOUBLE AS value FROM {table}"
+    values = ", ".join(metrics)
+    return f"SELECT date, unnest({list(metrics)}) AS metric, unnest([{values}])::DOUBLE AS value FROM {table}"
 
 
 DAILY_FEED_REPORT = f"""WITH {LOGS}
@@ -25,15 +26,21 @@ SELECT date, {_KPIS},
           NULL) AS summary
 FROM feed WHERE date {REPORT_WEEK} GROUP BY date"""
 
+FEED_KPIS = f"WITH {LOGS} SELECT date, {_KPIS} FROM feed WHERE date {REPORT_WEEK} GROUP BY date"
+
+FEED_KPIS_YESTERDAY = f"{FEED_KPIS} HAVING date = DATE '2023-01-14'"
+
+_WEEK = f"SELECT date, {_ENGAGEMENT} FROM app WHERE date {REPORT_WEEK} GROUP BY date"
+
+FEED_ENGAGEMENT = f"""WITH {LOGS}
+SELECT date, likes, views, ctr, likes_per_user, views_per_user FROM ({_WEEK} HAVING min(service) = 'feed')"""
+
+MESSAGE_ENGAGEMENT = f"WITH {LOGS} SELECT date, COLUMNS('^messages') FROM ({_WEEK} HAVING max(service) = 'message')"
+
+APP_METRICS = f"WITH {LOGS} {_WEEK} HAVING count(DISTINCT service) = 2"
+
 DAILY_APP_REPORT = f"""WITH {AUDIENCE},
-engagement AS (
-    SELECT date, {_ENGAGEMENT} FROM app WHERE date {REPORT_WEEK} GROUP BY date HAVING count(DISTINCT service) = 2
-),
-audiences AS (
-    SELECT date, count(*) FILTER (label = 'both') AS dau_both, count(*) FILTER (label = 'feed') AS dau_feed,
-           count(*) FILTER (label = 'message') AS dau_message
-    FROM active JOIN entries USING (user_id) WHERE date {REPORT_WEEK} GROUP BY date
-),
+engagement AS ({APP_METRICS}),
 adoption AS (
     SELECT greatest(first_feed, first_message) AS date, count(*) AS user_cnt
     FROM entries WHERE label = 'both' AND (first_feed = DATE '2023-01-14' OR first_message {REPORT_WEEK}) GROUP BY ALL
@@ -59,14 +66,27 @@ SELECT *, IF(date = max(date) OVER (PARTITION BY os),
              NULL) AS summary
 FROM engagement"""
 
-OUTBOX_PUBLISH_RETRIES = f"""WITH {LOGS},
+_PUBLISHED = f"""WITH {LOGS},
 standing AS (
     SELECT make_timestamp(epoch_us(scheduled_at)) AS due, attempt_id, make_timestamp(epoch_us(started_at)) AS began
     FROM job_runs WHERE job = 'feed_report' AND status = 'success'
     QUALIFY row_number() OVER (PARTITION BY scheduled_at ORDER BY started_at DESC, attempt_id DESC) = 1
-)
-SELECT due AS scheduled_at, attempt_id, due::DATE - 1 AS date, {_KPIS}
-FROM standing LEFT JOIN feed ON feed.date = due::DATE - 1 AND received_at < began GROUP BY due, attempt_id"""
+),
+published AS (
+    SELECT due AS scheduled_at, attempt_id, due::DATE - 1 AS date, {_KPIS}
+    FROM standing LEFT JOIN feed ON feed.date = due::DATE - 1 AND received_at < began GROUP BY due, attempt_id
+)"""
+
+OUTBOX_PUBLISH_RETRIES = f"{_PUBLISHED} FROM published"
+
+REPORT_RESTATEMENTS = f"""{_PUBLISHED}
+SELECT *, (current - reported) / nullif(current, 0) AS missed_share
+FROM (
+    SELECT scheduled_at, attempt_id, date, unnest(['views', 'likes', 'dau']) AS metric,
+           unnest([published.views, published.likes, published.dau]) AS reported,
+           unnest([today.views, today.likes, today.dau]) AS current
+    FROM published JOIN (SELECT date, {_KPIS} FROM feed GROUP BY date) today USING (date)
+)"""
 
 FEED_KPI_SLICES = f"""WITH {LOGS}
 SELECT grouping(date) = 1 AS all_dates, grouping(os) = 1 AS all_os, grouping(exp_group) = 1 AS all_arms,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.operators.quality import line_summary
+from liftwatch.operators.registry import Register
 from liftwatch.sinks.incremental import DailyKpis
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.partitions import read_stored
@@ -72,7 +73,8 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep the size and CTR of both arms of every registered experiment current while it runs."""
     tables, run = Warehouse(spark, data), _run(spark, output, every)
-    await_all(upkeep.monitor_experiments(tables.stream("feed_actions", max_files), tables.table("experiments"), run))
+    register = Register.of(tables.table("experiments"))
+    await_all(upkeep.monitor_experiments(tables.stream("feed_actions", max_files), register, run))
     return upkeep.stored_arms(spark, run)
 
 

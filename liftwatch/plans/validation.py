@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.functions import named
-from liftwatch.operators import comparisons, resampling, timelines
+from liftwatch.operators import ratios, resampling, timelines
 from liftwatch.operators.events import LIKES, VIEWS, events
 from liftwatch.operators.histograms import histogram
 from liftwatch.operators.resampling import Population
-from liftwatch.operators.units import Pair, arm_sizes, user_ctr
+from liftwatch.operators.units import ROLES, Pair, arm_sizes, user_ctr
 from liftwatch.periods import Period
 from liftwatch.plans.defaults import EXPERIMENT_WEEK, MAIN_PAIR, QUIET_WEEK, UNTREATED_PAIR
 from liftwatch.session import concurrently
@@ -54,7 +54,7 @@ def aa_split_validation(
     counts = {
         f"{prefix}_{role}": f"{arms[arm][column] if arm in arms else 0}L"
         for prefix, column in (("users", "users"), ("n", "users_with_ctr"))
-        for role, arm in zip(("control", "treatment"), pair)
+        for role, arm in zip(ROLES, pair)
     }
     summary = resampling.aa_false_positive_rate(pvalues, level).select(
         *named(**counts, iterations=f"{iterations:d}", sample_size=f"{size:d}"), "false_positive_rate"
@@ -92,7 +92,8 @@ def aa_resplit_calibration(
 ) -> DataFrame:
     """How often the plain and the linearized test cry wolf when all users are split anew at random."""
     users = events(Warehouse(spark, data).feed(), period).groupBy("user_id").agg(*named(views=VIEWS, likes=LIKES))
-    rates = resampling.aa_false_positive_rate(resampling.resplit_pvalues(users, splits, seed), level, ["metric", "users"])
+    pvalues = resampling.resplit_pvalues(users, splits, seed)
+    rates = resampling.aa_false_positive_rate(pvalues, level, ["metric", "users"])
     return rates.selectExpr("metric", "users", f"{splits:d} AS splits", "false_positive_rate")
 
 
@@ -125,7 +126,7 @@ def experiment_detectable_effect(
     change: float = 0.01,
 ) -> DataFrame:
     """For planning: the least CTR change that each arm could reveal, and the users needed for a relative ``change``."""
-    return comparisons.detectable_effect(user_ctr(Warehouse(spark, data).feed(), period), level, power, change)
+    return ratios.detectable_effect(user_ctr(Warehouse(spark, data).feed(), period), level, power, change)
 
 
 def sensitivity_study(
@@ -134,15 +135,15 @@ def sensitivity_study(
     *,
     period: Period = EXPERIMENT_WEEK,
     pair: Pair = MAIN_PAIR,
-    sample_sizes: Sequence[int] = (100, 300, 1000, 2000),
+    sample_sizes: Sequence[int] = (100, 400, 1600),
     trials: int = 50,
     level: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
     """How often each of the five tests and the bootstrap finds the treatment as samples grow, for choosing among them.
 
-    A size that an arm cannot supply is replaced by half of the smaller arm.
+    Sizes stop at half of the smaller arm, beyond which the trials would mostly repeat each other.
     """
     population = Population.of(user_ctr(Warehouse(spark, data).feed(), period, pair), pair)
-    sizes = sorted({population.feasible(size) for size in sample_sizes} - {0, 1})
+    sizes = sorted({min(size, min(population.sizes) // 2) for size in sample_sizes} - {0, 1})
     return resampling.detection_rates(population, sizes, trials, level=level, seed=seed)

@@ -29,7 +29,8 @@ def scratch_root(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and once, for the several steps that read it."""
     scratch_root(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, without which a join back to the frame's own source can fail.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 @contextmanager

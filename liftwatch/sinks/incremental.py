@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from liftwatch import files
 from liftwatch.functions import named
 from liftwatch.operators.events import LIKES, USERS, VIEWS, app_events, events
-from liftwatch.operators.registry import experiment_units
-from liftwatch.operators.units import GLOBAL_CTR
+from liftwatch.operators.registry import Register, experiment_days
+from liftwatch.operators.units import GLOBAL_CTR, IS_CONTROL
 from liftwatch.periods import ALL_TIME, Moment, Period, as_utc
+from liftwatch.scratch import materialize
 from liftwatch.sinks.merged import MergedTable
-from liftwatch.sinks.partitions import read_stored, upsert_partitions, write_partition
+from liftwatch.sinks.partitions import read_stored, replace_partitions, upsert_summaries
 
 
 def deliveries(cuts: Sequence[Moment]) -> Iterator[tuple[int, str]]:
@@ -39,27 +40,20 @@ class DailyKpis:
     spark: SparkSession
     folder: str
 
-    _FIGURES = (
-        "date date, views bigint, likes bigint, ctr double, dau bigint, "
-        "first_delivery int, last_delivery int, last_received timestamp"
-    )
+    @property
+    def path(self) -> str:
+        return files.child(self.folder, "daily_kpis")
 
     def apply(self, feed: DataFrame, delivery: int) -> None:
-        ledger_path = files.child(self.folder, "daily_kpis_ledger")
-        counts = (
-            events(feed)
-            .groupBy("date", "user_id")
-            .agg(*named(views=VIEWS, likes=LIKES, last_received="max(received_at)"))
-            .selectExpr("*", "trunc(date, 'week') AS week")
-        )
-        touched = write_partition(counts, ledger_path, "delivery", delivery, ["week"]).select("week", "date").distinct()
-        dates = touched.selectExpr("unix_date(week) AS week", "unix_date(date) AS date").collect()
-        if not dates:
+        per_user = named(views=VIEWS, likes=LIKES, last_received="max(received_at)", delivery=f"{delivery:d}")
+        counts = materialize(events(feed).groupBy("date", "user_id").agg(*per_user))
+        ledger = f"{self.path}_ledger"
+        dates = counts.select("date").distinct().selectExpr("string(date)").collect()
+        touched = [files.child(ledger, f"date={day}") for (day,) in dates]
+        if not touched:
             return
-        ledger = read_stored(self.spark, ledger_path, f"{counts.schema.toDDL()}, delivery int")
-        for column in ("week", "date"):
-            days = ", ".join(f"date_from_unix_date({day})" for day in {row[column] for row in dates})
-            ledger = ledger.where(f"{column} IN ({days})")
+        replace_partitions(counts.hint("rebalance", "date"), ledger, "date", "delivery")
+        entries = self.spark.read.schema(counts.schema).option("basePath", ledger).parquet(*touched)
         figures = named(
             views="sum(views)",
             likes="sum(likes)",
@@ -69,10 +63,14 @@ class DailyKpis:
             last_delivery="max(delivery)",
             last_received="max(last_received)",
         )
-        upsert_partitions(ledger.groupBy("date").agg(*figures), files.child(self.folder, "daily_kpis"), "date")
+        upsert_summaries(entries.groupBy("date").agg(*figures), self.path, "date")
 
     def read(self) -> DataFrame:
-        return read_stored(self.spark, files.child(self.folder, "daily_kpis"), self._FIGURES)
+        schema = (
+            "date date, views bigint, likes bigint, ctr double, dau bigint, "
+            "first_delivery int, last_delivery int, last_received timestamp"
+        )
+        return read_stored(self.spark, self.path, schema)
 
 
 class FirstEntries(MergedTable):
@@ -89,10 +87,14 @@ class FirstEntries(MergedTable):
 
 
 class ExperimentUnits(MergedTable):
-    """The counts so far of every unit of every usable experiment."""
+    """The counts so far of every unit of every usable experiment, and the last delivery that changed them."""
 
-    schema = "experiment_id bigint, exp_group int, user_id bigint, views bigint, likes bigint, first_seen timestamp"
-    combine = {"views": "sum", "likes": "sum", "first_seen": "min"}
+    schema = (
+        "experiment_id bigint, role string, exp_group int, user_id bigint, "
+        "views bigint, likes bigint, first_seen timestamp, last_delivery int"
+    )
+    combine = {"views": "sum", "likes": "sum", "first_seen": "min", "last_delivery": "max"}
 
-    def apply(self, feed: DataFrame, experiments: DataFrame, delivery: int) -> None:
-        self.merge(experiment_units(feed, experiments), delivery)
+    def apply(self, feed: DataFrame, register: Register, delivery: int) -> None:
+        labels = named(role=f"IF({IS_CONTROL}, 'control', 'treatment')", last_delivery=f"{delivery:d}")
+        self.merge(experiment_days(feed, register).select("*", *labels), delivery)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch import files
+from liftwatch.functions.clock import utc_date
 from liftwatch.operators.events import events
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
@@ -68,7 +69,10 @@ class LogStore:
         return lines
 
     def _store(self, table: str, rows: DataFrame, load_id: object) -> DataFrame:
-        return write_partition(events(rows), files.child(self.folder, table), "load_id", load_id, split_by=["date"])
+        """A log lies in order of arrival, so only the few rows of other dates are shuffled, to spare tiny files."""
+        dated, on_its_day = events(rows), f"date <=> {utc_date('received_at')}"
+        arranged = dated.where(on_its_day).union(dated.where(f"NOT {on_its_day}").hint("rebalance", "date"))
+        return write_partition(arranged, files.child(self.folder, table), "load_id", load_id, split_by=["date"])
 
     def _quarantine(self, table: str, rows: DataFrame, load_id: object) -> DataFrame:
         return write_partition(rows, files.child(self.folder, "quarantine", table), "load_id", load_id)

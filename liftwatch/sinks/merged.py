@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import ClassVar
+from collections.abc import Mapping, Sequence
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from liftwatch import files
 from liftwatch.functions import named
-from liftwatch.sinks.partitions import read_stored
+from liftwatch.operators.frames import grid
 
-# The version before the current one stays for readers that are still scanning it.
-_VERSIONS_KEPT = 2
+
+class _Part(NamedTuple):
+    """A committed folder, named ``<number>-<whole|changes>-<delivery>-<unique suffix>``."""
+
+    name: str
+
+    @property
+    def is_whole(self) -> bool:
+        return self.name.split("-")[1] == "whole"
+
+    @property
+    def delivery(self) -> str:
+        return "-".join(self.name.split("-")[2:-1])
 
 
 class MergedTable:
@@ -21,48 +31,66 @@ class MergedTable:
 
     Subclasses declare ``schema`` and, in ``combine``, the aggregate of every column that is not part of the key.
 
-    A merge writes the next version into a new folder and then creates an empty marker that names the folder and the
-    delivery. Only marked folders count, so a stop at any point leaves the previous version intact, and a delivery
-    that has a marker is not merged again. One writer at a time is assumed. Outdated versions are removed by the
-    object that wrote them; those of earlier runs are left to the storage's retention policy.
+    A merge writes a new folder and then an empty marker of the same name. Only marked folders count, so a stop at any
+    point leaves the table as it was, and a delivery that has a marker is not merged again. Every ``rewrite_every``-th
+    folder holds the whole table. Those between hold only their delivery's changes, so that the small batches of a
+    stream do not each cost a rewrite.
+
+    There must be one writer at a time, and an object sees the table as it found it plus its own merges. It removes
+    the outdated folders that it wrote itself, and leaves those of earlier runs to the storage's retention policy.
     """
 
     schema: ClassVar[str]
     combine: ClassVar[Mapping[str, str]]
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 1) -> None:
         self.spark = spark
         self.path = path
+        self.rewrite_every = rewrite_every
         self._markers = files.child(path, "_merged")
+        self._parts = [_Part(name) for name in files.names_in(spark, self._markers)]
         self._written: list[files.OwnFolder] = []
 
     def read(self) -> DataFrame:
-        """The current version; no rows before the first merge."""
-        versions = self._versions()
-        return read_stored(self.spark, files.child(self.path, versions[-1] if versions else "_empty"), self.schema)
+        """The table's rows; none before the first merge."""
+        parts = self._current()
+        return self._combined(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
     def has(self, delivery: object) -> bool:
-        """Whether the delivery has been merged."""
-        return any(name.partition("-")[2].rpartition("-")[0] == str(delivery) for name in self._versions())
+        return any(part.delivery == str(delivery) for part in self._parts)
+
+    def last_written(self) -> DataFrame:
+        """Rows that include every key changed by the latest merge, found without reading the whole table."""
+        return self._rows(self._parts[-1:])
 
     def merge(self, changes: DataFrame, delivery: object) -> None:
         """Combine ``changes`` with the stored rows, unless that delivery is already in."""
         if self.has(delivery):
             return
-        columns = StructType.fromDDL(self.schema).names
-        rows = self._combined(changes.select(*columns).unionByName(self.read()))
-        version = files.OwnFolder(self.spark, self.path, f"{len(self._versions()):010d}-{delivery}")
-        rows.write.mode("append").parquet(version.path)
-        files.create_marker(self.spark, files.child(self._markers, version.name))
-        self._written.append(version)
-        while len(self._written) > _VERSIONS_KEPT:
+        current = self._current()
+        whole = len(current) >= self.rewrite_every
+        stored = self._rows(current if whole else [])
+        name = f"{len(self._parts):010d}-{'whole' if whole else 'changes'}-{delivery}"
+        folder = files.OwnFolder(self.spark, self.path, name)
+        self._combined(stored.union(changes.select(*stored.columns))).write.mode("append").parquet(folder.path)
+        files.create_marker(self.spark, files.child(self._markers, folder.name))
+        self._parts.append(_Part(folder.name))
+        self._written.append(folder)
+        # The folders that were current until now stay, for readers that are still scanning them.
+        while current and self._written[0].name < current[0].name:
             self._written.pop(0).remove()
 
-    def _versions(self) -> list[str]:
-        """The marked folders, oldest first, each named ``<number>-<delivery>-<unique suffix>``."""
-        return files.names_in(self.spark, self._markers)
+    def _current(self) -> list[_Part]:
+        """The last whole folder and the changes since."""
+        start = max((index for index, part in enumerate(self._parts) if part.is_whole), default=0)
+        return self._parts[start:]
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return grid(self.spark, self.schema, [])
+        return self.spark.read.schema(self.schema).parquet(*(files.child(self.path, part.name) for part in parts))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        """The next version, from the stored and the delivered rows together."""
+        """One row per key, from stored and delivered rows together."""
         keys = [name for name in rows.columns if name not in self.combine]
         return rows.groupBy(*keys).agg(*named(**{name: f"{how}({name})" for name, how in self.combine.items()}))

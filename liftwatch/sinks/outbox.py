@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftwatch import files
 from liftwatch.functions.clock import micros_into, utc_date
 from liftwatch.periods import DAY, Moment, as_utc
-from liftwatch.sinks.partitions import read_stored, upsert_partitions
+from liftwatch.sinks.partitions import read_stored, upsert_summaries
 
 _JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
@@ -49,11 +49,11 @@ class Outbox:
         contents = self.spark.range(1, numPartitions=1).select(F.lit(list(items)).alias("items"))
         records = [_records(frame, item) for item, frame in {"contents": contents, **items}.items()]
         rows = reduce(DataFrame.union, records).withColumn("run_id", F.lit(files.checked_label(run_id)))
-        upsert_partitions(rows, self.path, "run_id")
+        upsert_summaries(rows, self.path, "run_id")
 
     def publish_runs(self, item: str, frame: DataFrame) -> None:
         """Publish many runs of one item each in a single write; ``frame`` names them in its ``run_id`` column."""
-        upsert_partitions(_records(frame, item, "run_id"), self.path, "run_id")
+        upsert_summaries(_records(frame, item, "run_id"), self.path, "run_id")
 
     def rows(self) -> DataFrame:
         return read_stored(self.spark, self.path, "run_id string, item string, payload string")

@@ -5,33 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from liftwatch import files
+from liftwatch.operators.frames import grid
 
 
 def write_partition(frame: DataFrame, table: str, key: str, value: object, split_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the content of the partition ``key=value``, even if it is empty, and return the stored rows."""
     path = files.child(table, f"{key}={files.checked_label(value)}")
-    # Rebalancing gives each sub-folder files of a sensible size, and a crowded one as many writers as it needs.
-    rows = frame.hint("rebalance", *split_by) if split_by else frame
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def upsert_partitions(frame: DataFrame, table: str, *keys: str) -> None:
-    """Insert or replace the partitions that ``frame`` has rows for; meant for a few summary rows per key.
+def replace_partitions(frame: DataFrame, table: str, *keys: str) -> None:
+    """Insert or replace the partitions that ``frame`` has rows for.
 
-    Each partition is one file, staged out of sight and moved in only after every task has succeeded.
+    Their files are staged out of sight and moved in only after every task has succeeded.
     """
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table)
+
+
+def upsert_summaries(frame: DataFrame, table: str, *keys: str) -> None:
+    """:func:`replace_partitions` for a few rows per key; each partition is one file, so it appears all at once."""
     writers = frame.sparkSession.sparkContext.defaultParallelism
-    writer = frame.repartition(writers, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*keys).parquet(table)
+    replace_partitions(frame.repartition(writers, F.xxhash64(*keys)), table, *keys)
 
 
 def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The given columns of a stored table; no rows if nothing has been written yet."""
-    columns = StructType.fromDDL(schema)
+    no_rows = grid(spark, schema, [])
     if not files.exists(spark, table):
-        return spark.createDataFrame([], columns).limit(0)
-    return spark.read.schema(columns).parquet(table).select(*columns.names)
+        return no_rows
+    return spark.read.schema(schema).parquet(table).select(*no_rows.columns)

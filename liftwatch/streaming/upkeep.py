@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftwatch.functions import named
-from liftwatch.operators.events import app_events, with_ctr
-from liftwatch.operators.frames import attach
-from liftwatch.operators.registry import experiment_units
-from liftwatch.operators.units import IS_CONTROL, arm_sizes
+from liftwatch.operators.events import CTR, app_events
+from liftwatch.operators.frames import broadcast_if_small
+from liftwatch.operators.registry import Register
+from liftwatch.operators.units import GLOBAL_CTR
 from liftwatch.scratch import materialize
 from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.merged import MergedTable
-from liftwatch.sinks.partitions import read_stored, upsert_partitions
+from liftwatch.sinks.partitions import read_stored, upsert_summaries
 from liftwatch.sources.lines import parse_lines
 from liftwatch.streaming.runner import StreamRun
 
-_ARM = ("experiment_id", "role", "exp_group")
+_BATCHES_PER_REWRITE = 20
+_SALTS = 4096
+
 _ARMS_SCHEMA = (
     "experiment_id bigint, role string, exp_group int, "
     "users bigint, views bigint, likes bigint, global_ctr double, mean_ctr double"
@@ -37,21 +39,24 @@ def ingest_lines(lines: DataFrame, run: StreamRun) -> StreamingQuery:
     def route(batch: DataFrame, batch_id: int) -> None:
         store.store_lines(parse_lines(batch), f"stream-{batch_id}")
 
-    # Streaming deduplication has no map-side step. Doing it per input split first spreads a flood of one line's copies.
-    per_split = lines.selectExpr("*", "spark_partition_id() AS split").dropDuplicates(["line_id", "split"])
-    return run.start(per_split.drop("split").dropDuplicates(["line_id"]).writeStream.foreachBatch(route), "lines")
+    # Streaming deduplication has no map-side step, so a flood of one line's copies is first thinned out under a salt.
+    thinned = lines.selectExpr("*", f"int(rand() * {_SALTS}) AS salt").dropDuplicates(["line_id", "salt"]).drop("salt")
+    return run.start(thinned.dropDuplicates(["line_id"]).writeStream.foreachBatch(route), "lines")
 
 
-def monitor_experiments(feed: DataFrame, experiments: DataFrame, run: StreamRun) -> StreamingQuery:
+def monitor_experiments(feed: DataFrame, register: Register, run: StreamRun) -> StreamingQuery:
     """Add each batch to the stored :class:`ExperimentUnits`, and refresh the figures of the arms that it touches."""
-    units = ExperimentUnits(feed.sparkSession, run.path("experiment_units"))
+    units = ExperimentUnits(feed.sparkSession, run.path("experiment_units"), _BATCHES_PER_REWRITE)
+    arm = ["experiment_id", "role"]
+    figures = named(
+        users="count(*)", views="sum(views)", likes="sum(likes)", global_ctr=GLOBAL_CTR, mean_ctr=f"avg({CTR})"
+    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(experiment_units(batch, experiments))
-        units.merge(changes, batch_id)
-        touched = changes.selectExpr("*", f"IF({IS_CONTROL}, 'control', 'treatment') AS role").select(*_ARM).distinct()
-        arms = attach(arm_sizes(with_ctr(units.read()), ["experiment_id"]), touched, ["experiment_id", "exp_group"])
-        upsert_partitions(arms, run.path("experiment_arms"), "experiment_id", "role")
+        units.apply(batch, register, batch_id)
+        touched = units.last_written().where(f"last_delivery = {batch_id}").select(*arm).distinct()
+        changed = units.read().join(broadcast_if_small(touched, 2 * register.size), arm, "left_semi")
+        upsert_summaries(changed.groupBy(*arm, "exp_group").agg(*figures), run.path("experiment_arms"), *arm)
 
     return run.start(feed.writeStream.foreachBatch(refresh), "experiment_arms")
 
@@ -72,7 +77,7 @@ def track_adoption(feed: DataFrame, messages: DataFrame, run: StreamRun) -> Stre
         first_message_time="min(IF(service = 'message', time, NULL))",
     )
     users = app_events(feed, messages).groupBy("user_id").agg(*firsts)
-    table = _Adopters(feed.sparkSession, run.path("adopters"))
+    table = _Adopters(feed.sparkSession, run.path("adopters"), _BATCHES_PER_REWRITE)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # The state is only saved if the batch is computed, which a merge that is already in would not do.

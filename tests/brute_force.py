@@ -12,7 +12,8 @@ from tests.support import run_sql
 
 def unit_counts(data: str, dates: str, arm: int) -> tuple[np.ndarray, np.ndarray]:
     """The views and the likes of an arm's units."""
-    units = run_sql(data, f"WITH {common_sql.LOGS} FROM {common_sql.units(dates)} WHERE exp_group = {arm} ORDER BY user_id")
+    query = f"WITH {common_sql.LOGS} FROM {common_sql.units(dates)} WHERE exp_group = {arm} ORDER BY user_id"
+    units = run_sql(data, query)
     return units["views"].to_numpy(), units["likes"].to_numpy()
 
 

@@ -88,7 +88,7 @@ def _line(draw: random.Random, line_id: int) -> tuple:
         "reciever_id": either(USERS, [1e3]),
     }
     text = json.dumps({name: value for name, value in fields.items() if draw.random() < 0.9})
-    payload = draw.choices([text, f" {text}\n", text[:-1], text * 2, f"[{text}]", "", "null", None], [30, 3, *[1] * 6])[0]
+    payload = draw.choice([*[text] * 30, *[f" {text}\n"] * 3, text[:-1], text * 2, f"[{text}]", "", "null", None])
     service = draw.choices(["feed", "message", "Feed", ""], [10, 8, 1, 1])[0]
     return line_id, service, as_utc("2023-01-16") + draw.randrange(8) * 2 * QUARTER_HOUR + draw.choice(_EDGES), payload
 

@@ -74,7 +74,8 @@ def run_sql(data: str, sql: str) -> pa.Table:
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with timestamps as UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    plain = zip(table.column_names, kinds)
     return table.cast(pa.schema(plain)).to_pylist()
 
 

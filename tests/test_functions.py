@@ -27,7 +27,7 @@ def test_a_week_ends_with_the_day_before_the_run():
     assert week.previous().stop == week.start and week.following().start == week.stop
 
 
-@pytest.mark.parametrize(("as_of", "stop"), [("11:00:00", "11:00"), ("11:14:59.999999", "11:00"), ("00:05:00", "00:00")])
+@pytest.mark.parametrize(("as_of", "stop"), [("11:00", "11:00"), ("11:14:59.999999", "11:00"), ("00:05", "00:00")])
 def test_the_open_bin_is_left_out(as_of, stop):
     assert Period.closed_bins(f"2023-01-15 {as_of}") == Period(as_utc("2023-01-14"), as_utc(f"2023-01-15 {stop}"))
 
@@ -57,7 +57,8 @@ def test_buckets_follow_the_standard_hash(spark, kind, size, buckets):
     limit = 2 ** (8 * size - 1)
     ids = [-limit, *range(-300, 300), limit - 1]
     found = grid(spark, f"id {kind}", ids).selectExpr("id", f"{hash_bucket('id', buckets)} AS bucket")
-    assert tuples(found) == [(i, xxhash.xxh64_intdigest(i.to_bytes(size, "little", signed=True)) % buckets) for i in ids]
+    hashes = [xxhash.xxh64_intdigest(number.to_bytes(size, "little", signed=True)) for number in ids]
+    assert tuples(found) == [(number, digest % buckets) for number, digest in zip(ids, hashes)]
 
 
 @pytest.mark.parametrize(

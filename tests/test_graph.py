@@ -12,6 +12,8 @@ from liftwatch.plans import network
 from liftwatch.plans.common_sql import AS_OF, EXPERIMENT_WEEK, LOGS
 from tests.support import AS_IF_LARGE, run_sql, settings, tuples
 
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+
 
 def search(links, origins):
     """Each reachable user's distance and smallest origin at that distance."""
@@ -68,7 +70,7 @@ def test_spillover_hops(spark, data):
 @pytest.mark.parametrize("chunk_links", [1, graph.CHUNK_LINKS])
 def test_components_do_not_depend_on_what_a_task_sees(spark, chunk_links):
     links = tangle(400)
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+    with settings(spark, {**AS_IF_LARGE, **TINY_BATCHES}):
         found = graph.connected_components(grid(spark, "source bigint, target bigint", links), chunk_links)
     assert tuples(found) == components(links)
 
@@ -77,6 +79,6 @@ def test_components_do_not_depend_on_what_a_task_sees(spark, chunk_links):
 def test_distances_do_not_depend_on_what_a_task_sees(spark, chain_length, chunk_links):
     links, origins = tangle(chain_length), [1000, 2**63 - 1, 9999, *range(-150, 150, 20)]
     frames = grid(spark, "source bigint, target bigint", links), grid(spark, "user_id bigint", origins * 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **TINY_BATCHES}):
         found = graph.nearest_origins(*frames, chunk_links)
     assert tuples(found) == sorted((user, *route) for user, route in search(links, origins).items())

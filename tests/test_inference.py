@@ -77,7 +77,8 @@ def test_swapping_the_arms_mirrors_the_statistics(worked_example):
 def test_degenerate_arms(spark, control, treatment, welch_p, rank_p):
     paired, expected = two_arms(spark, control, treatment), grid(spark, PAIR_SCHEMA, PAIR)
     assert outcome(inference.welch_ttest(paired, "x", expected=expected), "p_value") == [welch_p]
-    assert outcome(inference.mann_whitney(paired, "x", expected=expected), "p_value") == pytest.approx([rank_p], abs=1e-6)
+    ranks = inference.mann_whitney(paired, "x", expected=expected)
+    assert outcome(ranks, "p_value") == pytest.approx([rank_p], abs=1e-6)
 
 
 def test_rank_sums_across_many_ranges_count_every_pair(spark):
@@ -100,9 +101,11 @@ def test_only_ranks_notice_two_humps_around_the_same_mean(spark):
 
 
 def test_similar_buckets_are_not_significant(spark):
-    buckets = two_arms(spark, [0.1, 0.2, 0.3, 0.4], [0.15, 0.25, 0.35, 0.5]).withColumnRenamed("x", "bucket_ctr")
-    verdicts = inference.with_verdict(comparisons.bucket_tests(buckets), 0.05)
-    assert tuples(verdicts.select("test", "significant")) == [("mann_whitney", False), ("welch", False)]
+    rows = [(1 + user % 2, user, 10, user % 7) for user in range(700)]
+    alike = in_pairs(grid(spark, "exp_group int, user_id bigint, views bigint, likes bigint", rows), PAIR)
+    verdicts = inference.with_verdict(comparisons.bucket_tests(alike, buckets=10), 0.05)
+    found = tuples(verdicts.select("test", "n_control", "significant"))
+    assert found == [("mann_whitney", 10, False), ("welch", 10, False)]
 
 
 def test_benjamini_hochberg_handles_ties_and_missing_tests(spark):

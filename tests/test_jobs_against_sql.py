@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from liftwatch.cli import JOBS
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from liftwatch.session import concurrently
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
 
 def plain_sql(name: str) -> str | None:
@@ -15,20 +16,23 @@ def plain_sql(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-EXACT_JOBS = [name for name in JOBS if plain_sql(name)]
+@pytest.fixture(scope="module")
+def spread_out(spark):
+    """A session that runs small inputs with the plans of large ones."""
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_realistic_logs(spark, sample_data, name):
-    assert_same_rows(JOBS[name](spark, sample_data), run_sql(sample_data, plain_sql(name)))
+@pytest.mark.parametrize("name", [name for name in JOBS if plain_sql(name)])
+def test_on_realistic_awkward_and_empty_tables(spark, spread_out, sample_data, awkward_data, empty_data, name):
+    def check(session, data):
+        assert_same_rows(JOBS[name](session, data), run_sql(data, plain_sql(name)))
 
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows_with_the_plans_of_large_inputs(spark, awkward_data, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_same_rows(JOBS[name](spark, awkward_data), run_sql(awkward_data, plain_sql(name)))
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(JOBS[name](spark, empty_data), run_sql(empty_data, plain_sql(name)))
+    concurrently(
+        spark,
+        lambda: check(spark, sample_data),
+        lambda: check(spread_out, awkward_data),
+        lambda: check(spark, empty_data),
+    )

@@ -38,7 +38,8 @@ def binomial_arms(data):
 
 
 def unit_frame(spark, arms):
-    return grid(spark, UNIT_COUNTS, [(arm, *unit) for arm, members in arms.items() for unit in [*members, (0, 0), (1, 2)]])
+    unusable = [(0, 0), (1, 2)]
+    return grid(spark, UNIT_COUNTS, [(arm, *unit) for arm, members in arms.items() for unit in members + unusable])
 
 
 def log_likelihood(members, rate, strength):
@@ -155,20 +156,23 @@ def test_uplift_is_as_accurate_as_knowing_the_system(spark, large_data, tmp_path
         large_data,
         f"""SELECT user_id, any_value(exp_group) AS exp_group, any_value(ctr) AS ctr,
                    user_id IN (SELECT user_id FROM feed WHERE os = 'iOS' AND date {EXPERIMENT_WEEK}) AS on_ios
-            FROM {units(EXPERIMENT_WEEK)} WHERE exp_group IN (1, 2) GROUP BY user_id HAVING count(*) = 1 AND sum(views) > 0""",
+            FROM {units(EXPERIMENT_WEEK)} WHERE exp_group IN (1, 2)
+            GROUP BY user_id HAVING count(*) = 1 AND sum(views) > 0""",
     )
     found = learning.treatment_uplift_model(spark, large_data, output=str(tmp_path)).toPandas()
     users = found.merge(truth, on=["user_id", "exp_group", "ctr"])
     assert len(users) == len(found) == len(truth)
     gain = 2 * (users.ctr - users.ctr.mean()) * np.where(users.exp_group == 2, 1, -1)
-    model, baseline = (((guess - gain) ** 2).mean() for guess in (users.uplift, gain.groupby(users.on_ios).transform("mean")))
+    by_system = gain.groupby(users.on_ios).transform("mean")
+    model, baseline = (((guess - gain) ** 2).mean() for guess in (users.uplift, by_system))
     assert model <= 1.005 * baseline
     report = spark.read.parquet(str(tmp_path / "uplift_quality")).drop("run_id")
     assert tuples(report) == [pytest.approx((len(users), model, baseline))]
 
 
 def test_a_users_own_arm_and_ctr_do_not_change_their_uplift(spark, tmp_path):
-    others = [action(user, "2023-01-02", kind, arm=1 + user % 2) for user in range(1, 90) for kind in ["view", "like"][: user % 3]]
+    others = [action(user, "2023-01-02", "view", arm=1 + user % 2) for user in range(1, 60)]
+    others += [action(user, "2023-01-02", "like", arm=1 + user % 2) for user in range(1, 60, 3)]
 
     def uplifts(name, arm, likes):
         own = [action(0, "2023-01-03", kind, arm=arm) for kind in ["view"] + ["like"] * likes]

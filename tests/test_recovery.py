@@ -63,7 +63,7 @@ def test_an_id_cannot_point_outside_its_table(spark, tmp_path, run_id):
 @pytest.mark.parametrize(
     ("job", "module", "last_step"),
     [
-        (ingestion.daily_kpi_upsert, incremental, "upsert_partitions"),
+        (ingestion.daily_kpi_upsert, incremental, "upsert_summaries"),
         (ingestion.first_entry_upsert, files, "create_marker"),
         (ingestion.experiment_units_upsert, files, "create_marker"),
     ],
@@ -96,14 +96,17 @@ def test_deliveries_can_be_merged_in_any_order(spark, awkward_data, tmp_path):
     assert_same_rows(forward.read(), backward.read())
 
 
-def test_a_merge_removes_only_the_outdated_versions_of_its_own_run(spark, tmp_path):
+@pytest.mark.parametrize(("rewrite_every", "days_left"), [(1, "067"), (3, "067"), (7, "01234567")])
+def test_a_merge_removes_only_the_outdated_folders_of_its_own_run(spark, tmp_path, rewrite_every, days_left):
     one = grid(spark, Totals.schema, [(None, 1)])
     Totals(spark, str(tmp_path)).merge(one, "day-0")
-    table = Totals(spark, str(tmp_path))
-    for day in range(5):
+    table = Totals(spark, str(tmp_path), rewrite_every)
+    for day in range(8):
+        earlier_reader = table.read()
         table.merge(one, f"day-{day}")
-    assert tuples(table.read()) == [(None, 5)]
-    assert [folder.name.split("-")[2] for folder in sorted(tmp_path.glob("0*"))] == ["0", "3", "4"]
+        assert tuples(earlier_reader) == [(None, max(day, 1))]
+    assert tuples(Totals(spark, str(tmp_path)).read()) == [(None, 8)]
+    assert "".join(folder.name.split("-")[3] for folder in sorted(tmp_path.glob("0*"))) == days_left
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_block_ends(spark):

@@ -91,7 +91,8 @@ def test_verdicts_on_the_newest_bin(spark, values, reason):
 @pytest.mark.parametrize(("fill_gaps", "judged", "reason"), [(False, "02:00", "ok"), (True, "02:15", "below")])
 def test_an_outage_is_only_seen_if_gaps_are_filled(spark, fill_gaps, judged, reason):
     steady = [message(user, 9, as_utc("2023-01-15") + index * QUARTER_HOUR) for index in range(9) for user in range(3)]
-    verdicts = anomalies.scan_anomalies(feed_log(spark, []), message_log(spark, steady), "2023-01-15 02:31", fill_gaps=fill_gaps)
+    logs = feed_log(spark, []), message_log(spark, steady)
+    verdicts = anomalies.scan_anomalies(*logs, "2023-01-15 02:31", fill_gaps=fill_gaps)
     found = tuples(verdicts.where("metric = 'msg_sent'").select("ts", "reason"))
     assert found == [(datetime.fromisoformat(f"2023-01-15 {judged}"), reason)]
 
@@ -114,7 +115,7 @@ def test_an_alert_run_publishes_messages_and_todays_context_once(spark, tmp_path
 
 
 def test_the_feed_report_publishes_its_text_and_chart_once_per_run(spark, tmp_path):
-    feed = [*[action(1, "2023-01-14 09:00")] * 3, action(2, "2023-01-14 10:00", "like"), action(3, "2023-01-13", "like")]
+    feed = [*[action(1, "2023-01-14")] * 3, action(2, "2023-01-14", "like"), action(3, "2023-01-13", "like")]
     data, outbox = write_tables(tmp_path, feed_actions=feed), Outbox(spark, str(tmp_path))
     for day in (14, 15, 15):
         reports.daily_feed_report(spark, data, as_of=as_utc(f"2023-01-{day} 11:00"), output=outbox.folder)
@@ -129,7 +130,7 @@ def test_the_app_report_publishes_a_summary_and_five_charts(spark, sample_data,
     outbox = Outbox(spark, str(tmp_path))
     for _ in range(2):
         figures = reports.daily_app_report(spark, sample_data, output=outbox.folder)
-    published = outbox.read("audience_flow", "date date, component string, value double").toDF("run_id", *figures.columns)
+    published = outbox.read("audience_flow", CHART.replace("metric", "component")).toDF("run_id", *figures.columns)
     for chart in ("main_metrics", "active_users", "per_user_metrics", "adoption"):
         published = published.union(outbox.read(chart, CHART))
     assert_same_rows(published.drop("run_id"), figures)
@@ -140,7 +141,8 @@ def test_the_app_report_publishes_a_summary_and_five_charts(spark, sample_data,
 def test_each_platform_gets_one_summary(spark, sample_data, tmp_path):
     for _ in range(2):
         reports.app_report_by_os(spark, sample_data, output=str(tmp_path))
-    assert [os for _, os in tuples(Outbox(spark, str(tmp_path)).read("summary", "os string"))] == ["Android", "iOS", "unknown"]
+    summaries = Outbox(spark, str(tmp_path)).read("summary", "os string")
+    assert [os for _, os in tuples(summaries)] == ["Android", "iOS", "unknown"]
 
 
 def stored_tables(spark, folder):
@@ -155,7 +157,8 @@ def test_the_experiment_analysis_stores_the_tables_behind_its_verdicts(spark, sa
     assert_same_rows(stored["buckets"], experiments.bucket_metrics(spark, sample_data))
     assert_same_rows(stored["replicates"], experiments.poisson_bootstrap(spark, sample_data, seed=5))
     tested = {row["metric"]: row["n_control"] + row["n_treatment"] for row in records(verdicts)}
-    assert tuples(stored["user_histograms"].groupBy("metric").sum("count")) == [(m, tested[m]) for m in ("ctr", "smoothed_ctr")]
+    binned = tuples(stored["user_histograms"].groupBy("metric").sum("count"))
+    assert binned == [(metric, tested[metric]) for metric in ("ctr", "smoothed_ctr")]
     drawn = tuples(stored["replicate_histograms"].groupBy("metric").sum("count"))
     assert drawn == [("ctr_control", 2000), ("ctr_treatment", 2000), ("difference", 2000)]
 
@@ -171,8 +174,14 @@ def test_the_linearized_analysis_stores_users_histograms_and_tests(spark, sample
 
 
 def test_unusable_entries_are_reported_with_their_problem(spark, tmp_path):
-    register = [(1, january(1), None, 0, 1), (2, None, None, 0, 1), (3, january(1), None, None, 1), (4, january(1), None, 2, 2)]
-    rules = [(1, "ios", "ctr", 5, 0.0), (2, "iOS", "ctr", 5, 3.0), (3, "ios", "ctr", 0, 3.0), (4, "ios", "ctr", 5, float("nan"))]
+    start = january(1)
+    register = [(1, start, None, 0, 1), (2, None, None, 0, 1), (3, start, None, None, 1), (4, start, None, 2, 2)]
+    rules = [
+        (1, "ios", "ctr", 5, 0.0),
+        (2, "iOS", "ctr", 5, 3.0),
+        (3, "ios", "ctr", 0, 3.0),
+        (4, "ios", "ctr", 5, float("nan")),
+    ]
     data = write_tables(tmp_path / "data", experiments=register, monitor_rules=rules)
     for job in (portfolio.experiment_scorecard, monitoring.alert_rule_backtest):
         job(spark, data, output=str(tmp_path / "output"))

@@ -40,9 +40,9 @@ def expected(job, data):
     [
         (streams.stream_alerts, files, "create_marker"),
         (streams.stream_alerts, Outbox, "publish"),
-        (streams.stream_daily_kpis, incremental, "upsert_partitions"),
+        (streams.stream_daily_kpis, incremental, "upsert_summaries"),
         (streams.stream_line_ingest, logs, "write_partition"),
-        (streams.stream_experiment_monitor, upkeep, "upsert_partitions"),
+        (streams.stream_experiment_monitor, upkeep, "upsert_summaries"),
         (streams.stream_service_adoption, files, "create_marker"),
     ],
     ids=lambda value: getattr(value, "__name__", value),
