@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from liftwatch.functions import named
-from liftwatch.operators.audience import user_days
 from liftwatch.operators.events import app_events, events
 from liftwatch.operators.frames import grid, including, metric_series
 from liftwatch.operators.inference import rank_sums
@@ -23,6 +22,7 @@ from liftwatch.periods import DAY, Period
 from liftwatch.scratch import materialize
 
 _LOOKBACK_DAYS = 28
+_CALENDAR_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class Propensity:
 
 NEXT_DAY_RETURN = Propensity(
     outcome="returned",
-    features=("week_days", "habit", "active_yesterday", "is_newcomer", "intensity", "wrote", "weekend_ahead"),
+    features=("week_days", "habit", "active_yesterday", "is_newcomer", "wrote", "weekend_ahead"),
     baseline="week_days",
 )
 MESSENGER_ADOPTION = Propensity(
@@ -75,38 +75,34 @@ MESSENGER_ADOPTION = Propensity(
 def return_examples(feed: DataFrame, messages: DataFrame, period: Period) -> DataFrame:
     """An example for :data:`NEXT_DAY_RETURN` per user and active ``date`` of the period.
 
-    ``habit`` is the log odds of an active day since the user was first seen in the last four weeks.
+    ``habit`` is the log odds of an active day since the user was first seen in the last four weeks. A user's whole
+    calendar is packed into the bits of one number, so the logs shrink to a row per user in a single shuffle.
     """
-
-    def recent(days: int) -> str:
-        return f"OVER (PARTITION BY user_id ORDER BY day RANGE {days - 1} PRECEDING)"
-
-    in_order = "OVER (PARTITION BY user_id ORDER BY day)"
     span = Period(period.start, period.stop + DAY).reaching_back(_LOOKBACK_DAYS - 1)
+    first, length = f"DATE '{span.first_date}'", len(span.dates())
+    if length > _CALENDAR_BITS:
+        raise ValueError(f"examples can be made for at most {_CALENDAR_BITS - _LOOKBACK_DAYS} days at a time")
+    day_bit = f"shiftleft(1L, datediff(date, {first}))"
     return (
-        user_days(feed, messages, span)
-        .selectExpr("*", "unix_date(date) AS day")
-        .selectExpr(
-            "*",
-            f"lead(day) {in_order} <=> day + 1 AS returned",
-            f"int(lag(day) {in_order} <=> day - 1) AS active_yesterday",
-            f"count(*) {recent(7)} AS week_days",
-            f"count(*) {recent(_LOOKBACK_DAYS)} AS active_days",
-            f"day - min(day) {recent(_LOOKBACK_DAYS)} + 1 AS known_days",
-        )
-        .where(period.holds_date("date"))
+        app_events(feed, messages, span)
+        .groupBy("user_id")
+        .agg(*named(active=f"bit_or({day_bit})", writing=f"bit_or(IF(service = 'message', {day_bit}, 0))"))
+        .selectExpr("*", f"explode(sequence({_LOOKBACK_DAYS - 1}, {length - 2})) AS day")
+        .where("getbit(active, day) = 1")
         .selectExpr(
             "user_id",
-            "date",
-            "returned",
-            "active_yesterday",
-            "week_days",
-            "ln(active_days / (known_days - active_days + 2)) AS habit",
+            f"date_add({first}, day) AS date",
+            "getbit(active, day + 1) = 1 AS returned",
+            f"shiftright(active, day + 1 - {_LOOKBACK_DAYS}) % {2**_LOOKBACK_DAYS} AS recent",
+            f"{_LOOKBACK_DAYS} - bit_count((recent & -recent) - 1) AS known_days",
+            f"bit_count(shiftright(recent, {_LOOKBACK_DAYS - 7})) AS week_days",
+            "ln(bit_count(recent) / (known_days - bit_count(recent) + 2)) AS habit",
+            "getbit(active, day - 1) AS active_yesterday",
             "int(known_days <= 7) AS is_newcomer",
-            "floor(log2(1 + views + likes + messages)) AS intensity",
-            "int(used_messenger) AS wrote",
+            "getbit(writing, day) AS wrote",
             "int(weekday(date) IN (4, 5)) AS weekend_ahead",
         )
+        .drop("recent", "known_days")
     )
 
 
