@@ -26,7 +26,7 @@ from liftwatch.plans import (
     validation,
 )
 from liftwatch.session import get_session
-from liftwatch.sources.schemas import SchemaError
+from liftwatch.sources.database import Split
 
 _MODULES = (
     experiments,
@@ -68,6 +68,12 @@ def _names(text: str) -> dict[str, str]:
     return dict(entry.split("=", 1) for entry in text.split(","))
 
 
+def _split(text: str) -> Split:
+    column, *bounds, readers = text.split(",")
+    low, high = (int(bound) if bound.lstrip("-").isdigit() else date.fromisoformat(bound) for bound in bounds)
+    return Split(column, low, high, int(readers))
+
+
 # How the option for a parameter of each type is read.
 _OPTIONS = {
     int: {"type": int},
@@ -83,6 +89,7 @@ _OPTIONS = {
     Sequence[Pair]: {"type": _pair, "nargs": "+", "metavar": "CONTROL,TREATMENT"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "*", "metavar": "DATE"},
+    Split | None: {"type": _split, "metavar": "COLUMN,LOW,HIGH,READERS"},
     Mapping[str, str] | None: {"type": _names, "metavar": "DECLARED=OWN,..."},
 }
 
@@ -91,8 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftwatch", description="Run a job on the app's feed and message logs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        purpose, family = (inspect.getdoc(item).replace("``", "") for item in (job, inspect.getmodule(job)))
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose, epilog=family)
         command.add_argument("data", help="folder or catalog database that holds the tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
         command.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
@@ -110,7 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, folder, rows = options.pop("job"), options.pop("save"), options.pop("rows")
     try:
         result = JOBS[name](get_session(f"liftwatch {name}"), **options)
-    except SchemaError as error:
+    except ValueError as error:
         parser.exit(1, f"liftwatch: {error}\n")
     if folder:
         result.write.parquet(folder)

@@ -41,6 +41,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies within the other."""
+    resolved = (_resolve(spark, path) for path in (one, other))
+    outer, inner = sorted(f"{file_system.makeQualified(location).toString()}/" for file_system, location in resolved)
+    return inner.startswith(outer)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     file_system, location = _resolve(spark, folder)

@@ -22,7 +22,10 @@ CTR = "try_divide(likes, views)"
 
 
 def events(log: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """The rows of a log that have a user and a time in the period, with their UTC ``date``."""
+    """The rows of a log that have a user and a time in the period, with their UTC ``date``.
+
+    A log that already has that column is taken to be partitioned by it, and is filtered on it as well.
+    """
     rows = log.where(f"user_id IS NOT NULL AND {period.holds('time')}")
     if "date" in log.columns:
         return rows.where(period.holds_date("date"))

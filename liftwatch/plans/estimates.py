@@ -1,4 +1,8 @@
-"""Cheap estimates with known error, for dashboards that do not need exact figures."""
+"""Cheap estimates with known error, for dashboards that do not need exact figures.
+
+Two of the jobs keep one sketch per date in ``output``. With ``refresh_days`` they read only that many of the latest
+days from the logs and rely on the stored sketches for the rest.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwatch import files
 from liftwatch.operators import sketches
 from liftwatch.operators.audience import AUDIENCE_DAYS
 from liftwatch.operators.units import user_ctr
 from liftwatch.periods import ALL_TIME, Period
 from liftwatch.plans.defaults import AS_OF
-from liftwatch.sinks.runs import LATEST, RunOutput
+from liftwatch.sinks.partitions import read_stored, upsert_summaries
+from liftwatch.sinks.runs import output_folder
 from liftwatch.sources.tables import Warehouse
 
 
@@ -21,14 +27,13 @@ def approx_active_users(
     *,
     as_of: datetime = AS_OF,
     days: int = 28,
+    refresh_days: int | None = None,
     output: str | None = None,
-    run_id: str = LATEST,
 ) -> DataFrame:
     """Store a sketch of each day's feed users per system, and estimate 1-, 7- and 28-day audiences from those."""
-    period = Period.days_before(as_of, days)
-    history = period.reaching_back(max(AUDIENCE_DAYS.values()) - 1)
-    daily = sketches.audience_sketches(Warehouse(spark, data).feed(), history)
-    return sketches.estimate_audiences(RunOutput(spark, output, run_id).save("audience_sketches", daily), period)
+    refreshed = Period.days_before(as_of, refresh_days or days + max(AUDIENCE_DAYS.values()) - 1)
+    fresh = sketches.audience_sketches(Warehouse(spark, data).feed(), refreshed)
+    return sketches.estimate_audiences(_stored(fresh, output, "audience_sketches"), Period.days_before(as_of, days))
 
 
 def approx_retention(
@@ -37,13 +42,12 @@ def approx_retention(
     *,
     as_of: datetime = AS_OF,
     days: int = 28,
+    refresh_days: int | None = None,
     output: str | None = None,
-    run_id: str = LATEST,
 ) -> DataFrame:
     """Store a sketch of each day's users, and estimate the day-to-day retention matrix from those."""
-    period = Period.days_before(as_of, days)
-    daily = sketches.retention_sketches(*Warehouse(spark, data).logs(), period)
-    return sketches.estimate_retention(RunOutput(spark, output, run_id).save("retention_sketches", daily), period)
+    fresh = sketches.retention_sketches(*Warehouse(spark, data).logs(), Period.days_before(as_of, refresh_days or days))
+    return sketches.estimate_retention(_stored(fresh, output, "retention_sketches"), Period.days_before(as_of, days))
 
 
 def approx_ctr_quantiles(spark: SparkSession, data: str, *, rank_error: float = 0.001) -> DataFrame:
@@ -65,3 +69,10 @@ def approx_arrival_delay(spark: SparkSession, data: str, *, rank_error: float =
 def approx_heavy_users(spark: SparkSession, data: str, *, share: float = 0.01) -> DataFrame:
     """The accounts behind at least ``share`` of a day's feed actions or messages, usually robots or spammers."""
     return sketches.heavy_users(*Warehouse(spark, data).logs(), share)
+
+
+def _stored(fresh: DataFrame, output: str | None, table: str) -> DataFrame:
+    """All stored sketches, after the fresh ones have replaced those of their dates."""
+    path = files.child(output_folder(fresh.sparkSession, output), table)
+    upsert_summaries(fresh, path, "date")
+    return read_stored(fresh.sparkSession, path, fresh.schema.toDDL())

@@ -1,4 +1,9 @@
-"""Getting rows into the logs, checking them, and keeping derived tables current as deliveries arrive."""
+"""Getting rows into the logs, checking them, and keeping derived tables current as deliveries arrive.
+
+The upserts divide a log into deliveries at the midnights ``cuts``, by time of arrival, and apply each delivery once.
+With ``open_end`` the rows after the last cut form one too. For a log that is still growing, turn that off and add a cut
+with every run.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +18,11 @@ from liftwatch.operators.events import with_ctr
 from liftwatch.operators.registry import Register, unusable_experiments
 from liftwatch.periods import Period
 from liftwatch.plans.defaults import AS_OF, DELIVERY_CUTS
+from liftwatch.scratch import materialize
 from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits, FirstEntries, deliveries
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.runs import LATEST, RunOutput, output_folder
+from liftwatch.sources.database import Connection, Split, read_query
 from liftwatch.sources.lines import parse_lines
 from liftwatch.sources.tables import TABLES, Warehouse, read_table
 
@@ -25,16 +32,20 @@ def load_feed(
     data: str,
     *,
     source: str | None = None,
+    query: str | None = None,
+    split: Split | None = None,
     columns: Mapping[str, str] | None = None,
     output: str | None = None,
     load_id: str = "full",
 ) -> DataFrame:
     """Store the feed log by date and quarantine its unusable rows; returns what both outputs hold per date.
 
-    ``source`` is a table or folder to read instead of the one in ``data``, and ``columns`` maps declared column names
-    to its own.
+    Instead of the table in ``data`` it can read another table or folder, ``source``, or the result of a ``query`` on
+    the database named in the environment, shared out by ``split``. ``columns`` maps declared names to the source's.
     """
-    return quality.load_summary(*_load(spark, data, "feed_actions", source, columns, output, load_id))
+    store = LogStore(spark, output_folder(spark, output))
+    log = _source_log(store, "feed_actions", data, source, query, split, columns)
+    return quality.load_summary(*store.store_log("feed_actions", log, load_id))
 
 
 def load_messages(
@@ -42,27 +53,35 @@ def load_messages(
     data: str,
     *,
     source: str | None = None,
+    query: str | None = None,
+    split: Split | None = None,
     columns: Mapping[str, str] | None = None,
     output: str | None = None,
     load_id: str = "full",
 ) -> DataFrame:
     """Store the message log by date and quarantine its unusable rows; returns the stored messages.
 
-    ``source`` and ``columns`` work as for the feed. The recipient's column may have either known spelling.
+    The source is chosen as for the feed. The recipient's column may have either known spelling.
     """
-    return _load(spark, data, "message_actions", source, columns, output, load_id)[0]
+    store = LogStore(spark, output_folder(spark, output))
+    log = _source_log(store, "message_actions", data, source, query, split, columns)
+    loaded, _ = store.store_log("message_actions", log, load_id)
+    return loaded
 
 
 def ingest_action_lines(
-    spark: SparkSession, data: str, *, output: str | None = None, load_id: str = "export"
+    spark: SparkSession, data: str, *, output: str | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Parse an export of JSON lines into the two logs, once per line, and quarantine the broken ones.
 
-    Give each export its own ``load_id``. Returns every line's status and typed fields.
+    By default a load is named after its range of line ids, so that a rerun replaces it and the next export does not.
+    Returns every line's status and typed fields.
     """
-    lines = Warehouse(spark, data).table("action_lines").dropDuplicates(["line_id"])
-    parsed = LogStore(spark, output_folder(spark, output)).store_lines(parse_lines(lines), load_id)
-    return parsed.drop("received_at", "payload")
+    lines = Warehouse(spark, data).table("action_lines")
+    if load_id is None:
+        (load_id,) = lines.selectExpr("concat_ws('_', 'lines', min(line_id), max(line_id))").first()
+    store = LogStore(spark, output_folder(spark, output))
+    return store.store_lines(parse_lines(lines.dropDuplicates(["line_id"])), load_id).drop("received_at", "payload")
 
 
 def log_quality_audit(spark: SparkSession, data: str, *, output: str | None = None, run_id: str = LATEST) -> DataFrame:
@@ -71,11 +90,16 @@ def log_quality_audit(spark: SparkSession, data: str, *, output: str | None = No
 
 
 def daily_kpi_upsert(
-    spark: SparkSession, data: str, *, cuts: Sequence[date] = DELIVERY_CUTS, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    cuts: Sequence[date] = DELIVERY_CUTS,
+    open_end: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Bring the stored daily feed figures up to date, delivery by delivery, and return them."""
     feed, table = Warehouse(spark, data).feed(), DailyKpis(spark, output_folder(spark, output))
-    for delivery, arrived in deliveries(cuts):
+    for delivery, arrived in deliveries(cuts, open_end):
         table.apply(feed.where(arrived), delivery)
     return table.read().drop("last_received")
 
@@ -86,18 +110,24 @@ def first_entry_upsert(
     *,
     as_of: datetime = AS_OF,
     cuts: Sequence[date] = DELIVERY_CUTS,
+    open_end: bool = True,
     output: str | None = None,
 ) -> DataFrame:
     """Bring each user's stored first and last active dates up to date, delivery by delivery, and return them."""
     feed, messages = Warehouse(spark, data).logs()
     table = FirstEntries(spark, files.child(output_folder(spark, output), "first_entries"))
-    for delivery, arrived in deliveries(cuts):
+    for delivery, arrived in deliveries(cuts, open_end):
         table.apply(feed.where(arrived), messages.where(arrived), delivery, Period.until(as_of))
     return table.read()
 
 
 def experiment_units_upsert(
-    spark: SparkSession, data: str, *, cuts: Sequence[date] = DELIVERY_CUTS, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    cuts: Sequence[date] = DELIVERY_CUTS,
+    open_end: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Bring the stored per-user counts of all experiments up to date, delivery by delivery, and return them.
 
@@ -107,19 +137,27 @@ def experiment_units_upsert(
     feed, experiments = tables.feed(), tables.table("experiments")
     run.save("unusable_experiments", unusable_experiments(experiments))
     register, table = Register.of(experiments), ExperimentUnits(spark, files.child(run.folder, "experiment_units"))
-    for delivery, arrived in deliveries(cuts):
+    for delivery, arrived in deliveries(cuts, open_end):
         table.apply(feed.where(arrived), register, delivery)
     return with_ctr(table.read().drop("role", "last_delivery"))
 
 
-def _load(
-    spark: SparkSession,
-    data: str,
+def _source_log(
+    store: LogStore,
     table: str,
+    data: str,
     source: str | None,
+    query: str | None,
+    split: Split | None,
     columns: Mapping[str, str] | None,
-    output: str | None,
-    load_id: str,
-) -> tuple[DataFrame, DataFrame]:
-    log = read_table(spark, source or Warehouse(spark, data).source(table), TABLES[table], columns)
-    return LogStore(spark, output_folder(spark, output)).store_log(table, log, load_id)
+) -> DataFrame:
+    spark = store.spark
+    if source and query:
+        raise ValueError("give a source or a query, not both")
+    if query:
+        # Storing takes several passes, and the database should be asked only once.
+        return materialize(read_query(spark, query, Connection.from_environment(), TABLES[table], split, columns))
+    source = source or Warehouse(spark, data).source(table)
+    if files.overlap(spark, source, files.child(store.folder, table)):
+        raise ValueError(f"the load would write over its own source, {source}")
+    return read_table(spark, source, TABLES[table], columns)

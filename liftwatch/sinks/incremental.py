@@ -22,9 +22,11 @@ from liftwatch.sinks.merged import MergedTable
 from liftwatch.sinks.partitions import read_stored, replace_partitions, upsert_summaries
 
 
-def deliveries(cuts: Sequence[Moment]) -> Iterator[tuple[int, str]]:
+def deliveries(cuts: Sequence[Moment], open_end: bool = True) -> Iterator[tuple[int, str]]:
     """Number from 1 the deliveries into which ``cuts`` divide arrival time, each with the SQL that selects its rows."""
-    edges = [None, *sorted(map(as_utc, cuts)), None]
+    edges = [None, *sorted(map(as_utc, cuts))]
+    if open_end:
+        edges.append(None)
     for number, (start, stop) in enumerate(pairwise(edges), start=1):
         yield number, Period(start, stop).holds("received_at")
 
@@ -45,6 +47,20 @@ class DailyKpis:
         return files.child(self.folder, "daily_kpis")
 
     def apply(self, feed: DataFrame, delivery: int) -> None:
+        marker = files.child(self.path, "_applied", f"{delivery:d}")
+        if not files.exists(self.spark, marker):
+            self._refresh(feed, delivery)
+            files.create_marker(self.spark, marker)
+
+    def read(self) -> DataFrame:
+        schema = (
+            "date date, views bigint, likes bigint, ctr double, dau bigint, "
+            "first_delivery int, last_delivery int, last_received timestamp"
+        )
+        return read_stored(self.spark, self.path, schema)
+
+    def _refresh(self, feed: DataFrame, delivery: int) -> None:
+        """Both writes replace what a stopped attempt at the same delivery left behind."""
         per_user = named(views=VIEWS, likes=LIKES, last_received="max(received_at)", delivery=f"{delivery:d}")
         counts = materialize(events(feed).groupBy("date", "user_id").agg(*per_user))
         ledger = f"{self.path}_ledger"
@@ -65,13 +81,6 @@ class DailyKpis:
         )
         upsert_summaries(entries.groupBy("date").agg(*figures), self.path, "date")
 
-    def read(self) -> DataFrame:
-        schema = (
-            "date date, views bigint, likes bigint, ctr double, dau bigint, "
-            "first_delivery int, last_delivery int, last_received timestamp"
-        )
-        return read_stored(self.spark, self.path, schema)
-
 
 class FirstEntries(MergedTable):
     """Each user's first and last active date per service. A late row can move a first date back."""

@@ -42,9 +42,14 @@ class Split:
 
 
 def read_query(
-    spark: SparkSession, query: str, connection: Connection, schema: Schema, split: Split | None = None
+    spark: SparkSession,
+    query: str,
+    connection: Connection,
+    schema: Schema,
+    split: Split | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Let the database answer ``query``, and return the result checked against ``schema``.
+    """Let the database answer ``query``, and return the result checked against ``schema`` like any other source.
 
     Each reader sends the query with its own range as a filter, so the data must hold still during the read.
     """
@@ -58,4 +63,4 @@ def read_query(
         }
     # Read as they are, a database's zoneless timestamps would be taken in each executor's own zone instead of UTC.
     result = spark.read.format("jdbc").option("preferTimestampNTZ", "true").options(**options).load()
-    return conform(result, schema, "the query's result")
+    return conform(result, schema, "the query's result", columns)

@@ -77,6 +77,16 @@ def test_upserts_resume_after_a_stop_within_a_delivery(spark, awkward_data, tmp_
         assert_same_rows(job(spark, awkward_data, output=str(tmp_path)), expected)
 
 
+def test_a_delivery_that_is_still_arriving_waits_for_its_cut(spark, tmp_path):
+    def run(new_rows, cuts):
+        data = write_tables(tmp_path / "data", feed_actions=new_rows)
+        table = ingestion.daily_kpi_upsert(spark, data, cuts=cuts, open_end=False, output=str(tmp_path))
+        return [row[1] for row in tuples(table)]
+
+    assert run([action(1, "2023-01-02 09:00"), action(1, "2023-01-03 09:00")], ["2023-01-03"]) == [1]
+    assert run([action(2, "2023-01-03 18:00")], ["2023-01-03", "2023-01-04"]) == [1, 2]
+
+
 def test_a_late_row_rewrites_its_own_date_only(spark, tmp_path):
     table = DailyKpis(spark, str(tmp_path))
     table.apply(feed_log(spark, [action(1, "2023-01-02"), action(1, "2023-01-03")]), 1)
