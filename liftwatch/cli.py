@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
@@ -94,6 +95,12 @@ _OPTIONS = {
 }
 
 
+def _default_help(default: object) -> str | None:
+    if default is None:
+        return None
+    return f"default: {', '.join(map(str, default)) if isinstance(default, tuple) else default}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftwatch", description="Run a job on the app's feed and message logs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -107,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag, reading = f"--{parameter.name.replace('_', '-')}", _OPTIONS[types[parameter.name]]
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+                command.add_argument(flag, default=parameter.default, help=_default_help(parameter.default), **reading)
     return parser
 
 
@@ -115,9 +122,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     name, folder, rows = options.pop("job"), options.pop("save"), options.pop("rows")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("liftwatch").setLevel(logging.INFO)
     try:
         result = JOBS[name](get_session(f"liftwatch {name}"), **options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"liftwatch: {error}\n")
     if folder:
         result.write.parquet(folder)

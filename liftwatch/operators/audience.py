@@ -29,12 +29,21 @@ def user_days(feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME) -
     return app_events(feed, messages, period).groupBy("user_id", "date").agg(*figures)
 
 
-def first_entry(feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """One row per user: the dates ``first_feed`` and ``first_message``, null for a service they never used."""
+def first_entry(
+    feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME, known: DataFrame | None = None
+) -> DataFrame:
+    """One row per user: the dates ``first_feed`` and ``first_message``, null for a service they never used.
+
+    ``known`` rows of ``user_id, service, first_entry`` stand in for the history before the period.
+    """
+    visits = app_events(feed, messages, period).select("user_id", "service", "date")
+    if known is not None:
+        earlier = known.where(Period.until(period.start).holds_date("first_entry"))
+        visits = visits.union(earlier.select("user_id", "service", "first_entry"))
     firsts = named(
         first_feed="min(IF(service = 'feed', date, NULL))", first_message="min(IF(service = 'message', date, NULL))"
     )
-    return app_events(feed, messages, period).groupBy("user_id").agg(*firsts)
+    return visits.groupBy("user_id").agg(*firsts)
 
 
 def user_service(entries: DataFrame) -> DataFrame:

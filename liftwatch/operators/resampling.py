@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from liftwatch import kernels
 from liftwatch.functions import double, named
 from liftwatch.operators.comparisons import experiment_summary
-from liftwatch.operators.frames import broadcast_if_small, including
+from liftwatch.operators.frames import broadcast_if_small, grid, including
 from liftwatch.operators.inference import ROUNDING, arm_moments, welch_from_moments
 from liftwatch.operators.ranking import with_ranks
 from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR, ROLES, Pair, count_cells, in_pairs
@@ -27,46 +27,6 @@ _TILE_SIDE = 64
 _POSITIONS_PER_BATCH = 250_000
 
 
-def _weighted_totals(
-    cells: DataFrame, by: Sequence[str], measures: Sequence[str], weights: kernels.Weights, draws: int, seed: int
-) -> DataFrame:
-    """Randomly weighted sums of the measures per group, tile and ``draw``; callers add up the tiles."""
-    if draws < 1:
-        raise ValueError("at least one draw is needed")
-    tile = [*by, "views_tile", "likes_tile"]
-    tiled = cells.selectExpr(
-        "*",
-        f"views div {_TILE_SIDE} AS views_tile",
-        f"likes div {_TILE_SIDE} AS likes_tile",
-        f"xxhash64({seed:d}L, {', '.join(tile)}) AS seed",
-    )
-    schema = cells.selectExpr(*by, "0 AS draw", *(f"double({name}) AS {name}" for name in measures)).schema
-    # Spark would size this stage by its few input bytes, not by the many draws that each of them stands for.
-    spread = tiled.repartition(cells.sparkSession.sparkContext.defaultParallelism, *tile)
-    return spread.groupBy(*tile).applyInArrow(
-        lambda rows: kernels.weighted_totals(rows, by, measures, weights, draws), schema
-    )
-
-
-def _ctr_difference(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Both arms' total likes and views, their CTRs and the ``difference``."""
-    sums = {
-        f"{count}_{role}": f"sum(IF({member}, bigint({count}), 0))"
-        for role, member in ROLES.items()
-        for count in ("likes", "views")
-    }
-    return (
-        totals.groupBy(*by)
-        .agg(*named(**sums))
-        .selectExpr(
-            "*",
-            "try_divide(likes_control, views_control) AS ctr_control",
-            "try_divide(likes_treatment, views_treatment) AS ctr_treatment",
-            "ctr_control - ctr_treatment AS difference",
-        )
-    )
-
-
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """Each arm's ``likes``, ``views`` and ``ctr`` per ``replicate``, every unit weighted by a Poisson(1) draw.
 
@@ -83,8 +43,23 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0, b
 def bootstrap_difference(
     paired_draws: DataFrame, by: Sequence[str] = PAIR, expected: DataFrame | None = None
 ) -> DataFrame:
-    """Set the two arms of each replicate side by side, with the ``difference`` of their CTRs."""
-    return _ctr_difference(including(paired_draws, expected), [*by, "replicate"])
+    """Set the two arms' totals of each replicate side by side, with their CTRs and the ``difference`` of those."""
+    sums = {
+        f"{count}_{role}": f"sum(IF({member}, bigint({count}), 0))"
+        for role, member in ROLES.items()
+        for count in ("likes", "views")
+    }
+    return (
+        including(paired_draws, expected)
+        .groupBy(*by, "replicate")
+        .agg(*named(**sums))
+        .selectExpr(
+            "*",
+            "try_divide(likes_control, views_control) AS ctr_control",
+            "try_divide(likes_treatment, views_treatment) AS ctr_treatment",
+            "ctr_control - ctr_treatment AS difference",
+        )
+    )
 
 
 def bootstrap_interval(
@@ -181,50 +156,26 @@ def resplit_pvalues(users: DataFrame, splits: int = 1000, seed: int = 0) -> Data
     Returns ``metric, split, users, p_value``. Both tests follow from a side's sums and sums of products, so the users
     are not visited again once the first side's CTR is known.
     """
-    measures = {
-        "n": "1D",
-        "ctr": "likes / views",
-        "ctr_squared": "pow(likes / views, 2)",
-        "likes_squared": "pow(likes, 2)",
-        "views_squared": "pow(views, 2)",
-        "product": "double(likes) * views",
-    }
-    names = ["likes", "views", *measures]
-    cells = count_cells(users.where("views > 0")).select("*", *named(**measures))
-    tiles = _weighted_totals(cells, [], names, kernels.coin_weights, splits, seed)
-    every_draw = users.sparkSession.range(2 * splits, numPartitions=1).selectExpr("int(id) AS draw")
-    per_split = f"OVER (PARTITION BY draw % {splits})"
-    sides = (
-        including(tiles, every_draw)
-        .groupBy("draw")
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in names}))
-        .selectExpr(
-            "*",
-            f"draw % {splits} AS split",
-            f"IF(draw < {splits}, 'control', 'treatment') AS role",
-            f"bigint(sum(n) {per_split}) AS users",
-            f"max(IF(draw < {splits}, try_divide(likes, views), NULL)) {per_split} AS g",
-        )
-    )
+    # For each metric: the sum of its values, the sum of their squares, and the size of the terms in the latter.
+    sums = """stack(2, 'ctr', ctr, ctr_squared, ctr_squared,
+                       'linearized_likes', likes - g * views,
+                       likes_squared - 2 * g * product + g * g * views_squared,
+                       likes_squared + g * g * views_squared) AS (metric, total, squares, magnitude)"""
     spread = "(squares - try_divide(total * total, n))"
-    side_moments = sides.selectExpr(
-        "*",
-        """stack(2, 'ctr', ctr, ctr_squared, ctr_squared,
-                    'linearized_likes', likes - g * views,
-                    likes_squared - 2 * g * product + g * g * views_squared,
-                    likes_squared + g * g * views_squared) AS (metric, total, squares, magnitude)""",
-    ).selectExpr(
-        "*",
-        "try_divide(total, n) AS mean",
-        f"IF({spread} <= {ROUNDING} * magnitude, 0, try_divide({spread}, n - 1)) AS var",
-    )
     moments = {
-        f"{moment}_{role}": f"max(IF(role = '{role}', {moment}, NULL))"
-        for moment in ("n", "mean", "var")
-        for role in ROLES
+        "n": "n",
+        "mean": "try_divide(total, n)",
+        "var": f"IF({spread} <= {ROUNDING} * magnitude, 0, try_divide({spread}, n - 1))",
     }
-    keys = ["metric", "split", "users"]
-    return welch_from_moments(side_moments.groupBy(*keys).agg(*named(**moments))).select(*keys, "p_value")
+    picks = {f"{name}_{role}": f"max(IF(role = '{role}', {moments[name]}, NULL))" for name in moments for role in ROLES}
+    tests = (
+        _random_sides(users.where("views > 0"), splits, seed)
+        .selectExpr("*", "max(IF(role = 'control', try_divide(likes, views), NULL)) OVER (PARTITION BY split) AS g")
+        .selectExpr("*", sums)
+        .groupBy("metric", "split")
+        .agg(*named(users="bigint(sum(n))", **picks))
+    )
+    return welch_from_moments(tests).select("metric", "split", "users", "p_value")
 
 
 def detection_rates(
@@ -258,3 +209,44 @@ def detection_rates(
         false_alarm_rate="count_if(NOT true_arms AND significant) / count_if(NOT true_arms)",
     )
     return tests.union(intervals).groupBy("test", "metric", "sample_size").agg(*rates)
+
+
+def _random_sides(users: DataFrame, splits: int, seed: int) -> DataFrame:
+    """For each ``split`` and ``role``, the number ``n`` of users on that side and the sums of their measures."""
+    measures = {
+        "n": "1D",
+        "ctr": "likes / views",
+        "ctr_squared": "pow(likes / views, 2)",
+        "likes_squared": "pow(likes, 2)",
+        "views_squared": "pow(views, 2)",
+        "product": "double(likes) * views",
+    }
+    names = ["likes", "views", *measures]
+    cells = count_cells(users).select("*", *named(**measures))
+    tiles = _weighted_totals(cells, [], names, kernels.coin_weights, splits, seed)
+    return (
+        including(tiles, grid(users.sparkSession, "draw int", range(2 * splits)))
+        .groupBy(*named(split=f"draw % {splits:d}", role=f"IF(draw < {splits:d}, 'control', 'treatment')"))
+        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in names}))
+    )
+
+
+def _weighted_totals(
+    cells: DataFrame, by: Sequence[str], measures: Sequence[str], weights: kernels.Weights, draws: int, seed: int
+) -> DataFrame:
+    """Randomly weighted sums of the measures per group, tile and ``draw``; callers add up the tiles."""
+    if draws < 1:
+        raise ValueError("at least one draw is needed")
+    tile = [*by, "views_tile", "likes_tile"]
+    tiled = cells.selectExpr(
+        "*",
+        f"views div {_TILE_SIDE} AS views_tile",
+        f"likes div {_TILE_SIDE} AS likes_tile",
+        f"xxhash64({seed:d}L, {', '.join(tile)}) AS seed",
+    )
+    schema = cells.selectExpr(*by, "0 AS draw", *(f"double({name}) AS {name}" for name in measures)).schema
+    # Spark would size this stage by its few input bytes, not by the many draws that each of them stands for.
+    spread = tiled.repartition(cells.sparkSession.sparkContext.defaultParallelism, *tile)
+    return spread.groupBy(*tile).applyInArrow(
+        lambda rows: kernels.weighted_totals(rows, by, measures, weights, draws), schema
+    )

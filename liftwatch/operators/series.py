@@ -34,9 +34,11 @@ def bin_deadline(every: timedelta = QUARTER_HOUR, lateness: timedelta = LATENESS
     return later_by(bin_start("time", every), every + lateness)
 
 
-def feed_intraday(feed: DataFrame, period: Period = ALL_TIME, every: timedelta = QUARTER_HOUR) -> DataFrame:
-    """``active_users``, ``likes``, ``views`` and ``ctr`` per known system and non-empty bin starting at ``ts``."""
-    bins = events(feed, period).where(ON_KNOWN_SYSTEM).groupBy("os", *named(ts=bin_start("time", every)))
+def feed_intraday(
+    feed: DataFrame, period: Period = ALL_TIME, every: timedelta = QUARTER_HOUR, by: Sequence[str] = ("os",)
+) -> DataFrame:
+    """``active_users``, ``likes``, ``views`` and ``ctr`` on the known systems, per non-empty bin starting at ``ts``."""
+    bins = events(feed, period).where(ON_KNOWN_SYSTEM).groupBy(*by, *named(ts=bin_start("time", every)))
     return with_ctr(bins.agg(*named(active_users=USERS, likes=LIKES, views=VIEWS)))
 
 

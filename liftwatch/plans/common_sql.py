@@ -57,7 +57,10 @@ def normal_tail(z: str) -> str:
 
 def student_tail(t: str, dof: str) -> str:
     area = _integral(f"pow(cos(x), {dof} - 1)", f"atan(abs({t}) / sqrt({dof}))")
-    return f"(1 - 2 * exp(lgamma(({dof} + 1) / 2) - lgamma({dof} / 2)) / sqrt(pi()) * {area})"
+    # The difference of two huge log-gammas loses digits, so its series takes over.
+    series = f"ln({dof} / 2) / 2 - 1 / (4 * {dof}) + 1 / (24 * {dof} ^ 3)"
+    log_scale = f"IF({dof} > 500, {series}, lgamma(({dof} + 1) / 2) - lgamma({dof} / 2))"
+    return f"(1 - 2 * exp({log_scale}) / sqrt(pi()) * {area})"
 
 
 def welch(values: str, groups: str, keys: str) -> str:

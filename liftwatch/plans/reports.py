@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.operators import audience, kpis, replay, texts, timelines
 from liftwatch.operators.frames import metric_series
-from liftwatch.periods import Period
+from liftwatch.periods import Period, as_utc
 from liftwatch.plans.defaults import AS_OF
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
+from liftwatch.sinks.incremental import FirstEntries
 from liftwatch.sinks.outbox import Outbox, scheduled_run_id, scheduled_run_id_sql
 from liftwatch.sinks.runs import output_folder
 from liftwatch.sources.tables import Warehouse
@@ -37,19 +38,28 @@ def daily_feed_report(
 
 
 def daily_app_report(
-    spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = 7,
+    first_entries: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Report on the whole app: publish a summary and five charts on engagement, audience and adoption.
 
-    Returns all charted figures as ``date, metric, value`` rows.
+    Telling which services a user has ever used takes all history. Given ``first_entries``, the path of the table that
+    ``first_entry_upsert`` keeps, only the week is read. Returns all charted figures as ``date, metric, value`` rows.
     """
     week = Period.days_before(as_of, days)
+    since_eve = week.reaching_back(1)
     feed, messages = Warehouse(spark, data).logs()
-    user_days, entries = _materialize_all(
-        spark,
-        audience.user_days(feed, messages, week.reaching_back(1)),
-        audience.first_entry(feed, messages, Period.until(as_of)),
-    )
+    if first_entries:
+        known = FirstEntries.existing(spark, first_entries).read()
+        entries = audience.first_entry(feed, messages, Period(since_eve.start, as_utc(as_of)), known)
+    else:
+        entries = audience.first_entry(feed, messages, Period.until(as_of))
+    user_days, entries = _materialize_all(spark, audience.user_days(feed, messages, since_eve), entries)
     week_days = user_days.where(week.holds_date("date"))
     metrics, active, flow, adoption = _materialize_all(
         spark,

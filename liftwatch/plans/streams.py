@@ -12,7 +12,6 @@ from liftwatch.operators.quality import line_summary
 from liftwatch.operators.registry import Register
 from liftwatch.sinks.incremental import DailyKpis
 from liftwatch.sinks.logs import LogStore
-from liftwatch.sinks.partitions import read_stored
 from liftwatch.sinks.runs import output_folder
 from liftwatch.sources.tables import Warehouse
 from liftwatch.streaming import intraday, upkeep
@@ -47,7 +46,7 @@ def stream_alerts(
     tables, run = Warehouse(spark, data), _run(spark, output, every)
     logs = {"feed": tables.stream("feed_actions", max_files), "message": tables.stream("message_actions", max_files)}
     await_all(*(intraday.stream_alerts(log, service, run, periods, width) for service, log in logs.items()))
-    return intraday.stored_verdicts(spark, run)
+    return intraday.stored_verdicts(run)
 
 
 def stream_daily_kpis(
@@ -75,7 +74,7 @@ def stream_experiment_monitor(
     tables, run = Warehouse(spark, data), _run(spark, output, every)
     register = Register.of(tables.table("experiments"))
     await_all(upkeep.monitor_experiments(tables.stream("feed_actions", max_files), register, run))
-    return upkeep.stored_arms(spark, run)
+    return upkeep.stored_arms(run)
 
 
 def stream_service_adoption(
@@ -85,14 +84,14 @@ def stream_service_adoption(
     tables, run = Warehouse(spark, data), _run(spark, output, every)
     feed, messages = tables.stream("feed_actions", max_files), tables.stream("message_actions", max_files)
     await_all(upkeep.track_adoption(feed, messages, run))
-    return upkeep.stored_adopters(spark, run)
+    return upkeep.stored_adopters(run)
 
 
 def _run(spark: SparkSession, output: str | None, every: str | None) -> StreamRun:
-    return StreamRun(output_folder(spark, output), every)
+    return StreamRun(spark, output_folder(spark, output), every)
 
 
 def _intraday(log: DataFrame, service: str, run: StreamRun) -> DataFrame:
     bins, table = intraday.stream_intraday(log, service), f"{service}_intraday"
     await_all(intraday.append_bins(bins, run, table))
-    return read_stored(log.sparkSession, run.path(table), bins.schema.toDDL())
+    return run.read(table, bins.schema.toDDL())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
-from typing import ClassVar, NamedTuple
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from liftwatch import files
 from liftwatch.functions import named
 from liftwatch.operators.frames import grid
 
+_log = logging.getLogger(__name__)
+
 
 class _Part(NamedTuple):
     """A committed folder, named ``<number>-<whole|changes>-<delivery>-<unique suffix>``."""
@@ -51,6 +54,14 @@ class MergedTable:
         self._parts = [_Part(name) for name in files.names_in(spark, self._markers)]
         self._written: list[files.OwnFolder] = []
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Self:
+        """For readers, to whom a mistyped path must not look like an empty table."""
+        table = cls(spark, path)
+        if not table._parts:
+            raise FileNotFoundError(f"nothing has been merged into {path}")
+        return table
+
     def read(self) -> DataFrame:
         """The table's rows; none before the first merge."""
         parts = self._current()
@@ -66,6 +77,7 @@ class MergedTable:
     def merge(self, changes: DataFrame, delivery: object) -> None:
         """Combine ``changes`` with the stored rows, unless that delivery is already in."""
         if self.has(delivery):
+            _log.info("delivery %s is already in %s", delivery, self.path)
             return
         current = self._current()
         whole = len(current) >= self.rewrite_every
@@ -74,6 +86,7 @@ class MergedTable:
         folder = files.OwnFolder(self.spark, self.path, name)
         self._combined(stored.union(changes.select(*stored.columns))).write.mode("append").parquet(folder.path)
         files.create_marker(self.spark, files.child(self._markers, folder.name))
+        _log.info("merged delivery %s into %s", delivery, self.path)
         self._parts.append(_Part(folder.name))
         self._written.append(folder)
         # The folders that were current until now stay, for readers that are still scanning them.

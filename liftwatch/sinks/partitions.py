@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from liftwatch import files
 from liftwatch.operators.frames import grid
 
+_log = logging.getLogger(__name__)
+
 
 def write_partition(frame: DataFrame, table: str, key: str, value: object, split_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the content of the partition ``key=value``, even if it is empty, and return the stored rows."""
     path = files.child(table, f"{key}={files.checked_label(value)}")
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    _log.info("wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -24,6 +28,7 @@ def replace_partitions(frame: DataFrame, table: str, *keys: str) -> None:
     Their files are staged out of sight and moved in only after every task has succeeded.
     """
     frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table)
+    _log.info("updated %s", table)
 
 
 def upsert_summaries(frame: DataFrame, table: str, *keys: str) -> None:

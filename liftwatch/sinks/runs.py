@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch import files
@@ -10,10 +12,14 @@ from liftwatch.sinks.partitions import write_partition
 
 LATEST = "latest"
 
+_log = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller chose, or a new one in the shared scratch space."""
-    return str(output) if output else files.OwnFolder(spark, scratch_root(spark), "output").path
+    folder = str(output) if output else files.child(scratch_root(spark), files.unique_name("output"))
+    _log.info("writing to %s", folder)
+    return folder
 
 
 class RunOutput:

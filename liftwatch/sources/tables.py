@@ -58,8 +58,10 @@ class Warehouse:
         location = str(self.location)
         if not _is_path(location) and not files.exists(self.spark, location):
             return f"{location}.{name}"
-        with_suffix = files.child(location, f"{name}.parquet")
-        return with_suffix if files.exists(self.spark, with_suffix) else files.child(location, name)
+        for path in (files.child(location, f"{name}.parquet"), files.child(location, name)):
+            if files.exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"{location} has no table {name}")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source(name), TABLES[name])

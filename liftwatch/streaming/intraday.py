@@ -17,7 +17,7 @@ from liftwatch.periods import MICROSECOND, QUARTER_HOUR
 from liftwatch.scratch import materialize
 from liftwatch.sinks.merged import MergedTable
 from liftwatch.sinks.outbox import Outbox
-from liftwatch.sinks.partitions import read_stored, write_partition
+from liftwatch.sinks.partitions import write_partition
 from liftwatch.streaming.runner import StreamRun
 
 _SERIES_SCHEMA = "slice string, metric string, ts timestamp, value double"
@@ -78,9 +78,8 @@ def stream_alerts(log: DataFrame, service: str, run: StreamRun, periods: int = 5
     Each log has its own query, so that a silent messenger cannot hold back the feed's watermark. A batch's verdicts
     and alerts are written under its id and its history is committed last, so a repeated batch replaces itself.
     """
-    spark = log.sparkSession
-    history = _History(spark, run.path("history", service), bins_needed(periods) - 1)
-    outbox = Outbox(spark, run.folder)
+    history = _History(run.spark, run.path("history", service), bins_needed(periods) - 1)
+    outbox = Outbox(run.spark, run.folder)
 
     def judge(bins: DataFrame, batch_id: int) -> None:
         closed = materialize(as_series(with_slice(bins)))
@@ -96,5 +95,5 @@ def stream_alerts(log: DataFrame, service: str, run: StreamRun, periods: int = 5
     return run.start(stream_intraday(log, service).writeStream.foreachBatch(judge), f"{service}_alerts")
 
 
-def stored_verdicts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return read_stored(spark, run.path("verdicts"), f"{_SERIES_SCHEMA}, low double, high double, reason string")
+def stored_verdicts(run: StreamRun) -> DataFrame:
+    return run.read("verdicts", f"{_SERIES_SCHEMA}, low double, high double, reason string")

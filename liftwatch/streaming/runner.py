@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from liftwatch import files
+from liftwatch.sinks.partitions import read_stored
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
 
 
@@ -19,6 +24,7 @@ class StreamRun:
     arrived and end, which suits a scheduler.
     """
 
+    spark: SparkSession
     folder: str
     every: str | None = None
 
@@ -27,7 +33,11 @@ class StreamRun:
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         paced = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        return paced.option("checkpointLocation", self.path("checkpoints", name)).start()
+        with _state_sized_to_fit(self.spark):
+            return paced.option("checkpointLocation", self.path("checkpoints", name)).start()
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        return read_stored(self.spark, self.path(table), schema)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -39,3 +49,19 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_sized_to_fit(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts on a single machine one state partition per core, unless a number was chosen.
+
+    Adaptive execution cannot merge state partitions, and Spark's default of 200 would each be committed in every batch.
+    """
+    if spark.conf.get(_PARTITIONS, None) or not spark.sparkContext.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from liftwatch.functions import named
@@ -14,7 +14,7 @@ from liftwatch.scratch import materialize
 from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.merged import MergedTable
-from liftwatch.sinks.partitions import read_stored, upsert_summaries
+from liftwatch.sinks.partitions import upsert_summaries
 from liftwatch.sources.lines import parse_lines
 from liftwatch.streaming.runner import StreamRun
 
@@ -29,12 +29,12 @@ _ARMS_SCHEMA = (
 
 def keep_daily_kpis(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     """Apply each batch to :class:`DailyKpis` as one delivery."""
-    return run.start(feed.writeStream.foreachBatch(DailyKpis(feed.sparkSession, run.folder).apply), "daily_kpis")
+    return run.start(feed.writeStream.foreachBatch(DailyKpis(run.spark, run.folder).apply), "daily_kpis")
 
 
 def ingest_lines(lines: DataFrame, run: StreamRun) -> StreamingQuery:
     """Take each ``line_id`` once and route it into a :class:`LogStore`. The state holds ids only, never payloads."""
-    store = LogStore(lines.sparkSession, run.folder)
+    store = LogStore(run.spark, run.folder)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         store.store_lines(parse_lines(batch), f"stream-{batch_id}")
@@ -46,7 +46,7 @@ def ingest_lines(lines: DataFrame, run: StreamRun) -> StreamingQuery:
 
 def monitor_experiments(feed: DataFrame, register: Register, run: StreamRun) -> StreamingQuery:
     """Add each batch to the stored :class:`ExperimentUnits`, and refresh the figures of the arms that it touches."""
-    units = ExperimentUnits(feed.sparkSession, run.path("experiment_units"), _BATCHES_PER_REWRITE)
+    units = ExperimentUnits(run.spark, run.path("experiment_units"), _BATCHES_PER_REWRITE)
     arm = ["experiment_id", "role"]
     figures = named(
         users="count(*)", views="sum(views)", likes="sum(likes)", global_ctr=GLOBAL_CTR, mean_ctr=f"avg({CTR})"
@@ -61,8 +61,8 @@ def monitor_experiments(feed: DataFrame, register: Register, run: StreamRun) ->
     return run.start(feed.writeStream.foreachBatch(refresh), "experiment_arms")
 
 
-def stored_arms(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return read_stored(spark, run.path("experiment_arms"), _ARMS_SCHEMA)
+def stored_arms(run: StreamRun) -> DataFrame:
+    return run.read("experiment_arms", _ARMS_SCHEMA)
 
 
 class _Adopters(MergedTable):
@@ -77,7 +77,7 @@ def track_adoption(feed: DataFrame, messages: DataFrame, run: StreamRun) -> Stre
         first_message_time="min(IF(service = 'message', time, NULL))",
     )
     users = app_events(feed, messages).groupBy("user_id").agg(*firsts)
-    table = _Adopters(feed.sparkSession, run.path("adopters"), _BATCHES_PER_REWRITE)
+    table = _Adopters(run.spark, run.path("adopters"), _BATCHES_PER_REWRITE)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # The state is only saved if the batch is computed, which a merge that is already in would not do.
@@ -86,9 +86,10 @@ def track_adoption(feed: DataFrame, messages: DataFrame, run: StreamRun) -> Stre
     return run.start(users.writeStream.outputMode("update").foreachBatch(upsert), "adopters")
 
 
-def stored_adopters(spark: SparkSession, run: StreamRun) -> DataFrame:
+def stored_adopters(run: StreamRun) -> DataFrame:
     """The users of both services, with the moment they ``adopted_at`` and their ``first_service``."""
-    return _Adopters(spark, run.path("adopters")).read().selectExpr(
+    adopters = _Adopters(run.spark, run.path("adopters")).read()
+    return adopters.selectExpr(
         "*",
         "greatest(first_feed_time, first_message_time) AS adopted_at",
         """CASE WHEN first_feed_time < first_message_time THEN 'feed'

@@ -37,3 +37,9 @@ def test_a_malformed_option_is_refused(awkward_data, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["user_ctr", awkward_data, "--period", "2023-01-07..2023-01-01"])
     assert "--period" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["user_ctr", str(tmp_path)])
+    assert "has no table feed_actions" in capsys.readouterr().err

@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
+from liftwatch import Warehouse
 from liftwatch.operators import anomalies, audience, kpis
 from liftwatch.operators.events import with_ctr
 from liftwatch.operators.frames import grid
 from liftwatch.periods import QUARTER_HOUR, Period, as_utc
-from liftwatch.plans import experiments, monitoring, portfolio, reports
+from liftwatch.plans import experiments, ingestion, monitoring, portfolio, reports
 from liftwatch.sinks.outbox import Outbox
 from tests.support import action, assert_same_rows, feed_log, message, message_log, records, tuples, write_tables
 
@@ -138,6 +139,17 @@ def test_the_app_report_publishes_a_summary_and_five_charts(spark, sample_data,
     assert summary.startswith("<b>App on 2023-01-14</b>\nlikes: ")
 
 
+def test_with_stored_first_entries_the_app_report_needs_only_its_week(spark, awkward_data, tmp_path):
+    as_of, eve = as_utc("2023-01-12 11:00"), as_utc("2023-01-04")
+    ingestion.first_entry_upsert(spark, awkward_data, output=str(tmp_path))
+    for name in ("feed_actions", "message_actions"):
+        Warehouse(spark, awkward_data).table(name).where(Period(eve).holds("time")).write.parquet(str(tmp_path / name))
+    report = reports.daily_app_report(spark, str(tmp_path), as_of=as_of, first_entries=str(tmp_path / "first_entries"))
+    assert_same_rows(report, reports.daily_app_report(spark, awkward_data, as_of=as_of))
+    with pytest.raises(FileNotFoundError):
+        reports.daily_app_report(spark, str(tmp_path), first_entries=str(tmp_path / "mistyped"))
+
+
 def test_each_platform_gets_one_summary(spark, sample_data, tmp_path):
     for _ in range(2):
         reports.app_report_by_os(spark, sample_data, output=str(tmp_path))

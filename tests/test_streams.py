@@ -86,7 +86,7 @@ def test_a_stop_after_all_writes_but_before_the_batch_is_recorded(spark, tmp_pat
 
 
 def test_a_running_stream_emits_a_bin_when_a_counted_row_reaches_its_deadline(spark, tmp_path):
-    data, run = write_tables(tmp_path / "data"), StreamRun(str(tmp_path / "output"), every="50 milliseconds")
+    data, run = write_tables(tmp_path / "data"), StreamRun(spark, str(tmp_path / "output"), every="50 milliseconds")
     bins = intraday.stream_intraday(Warehouse(spark, data).stream("message_actions"), "message")
     query = intraday.append_bins(bins, run, "bins")
 
@@ -102,3 +102,11 @@ def test_a_running_stream_emits_a_bin_when_a_counted_row_reaches_its_deadline(sp
         assert after((3, "10:20", "10:20")) == [(datetime(2023, 1, 15, 10), 1, 2)]
     finally:
         query.stop()
+
+
+def test_a_local_stream_keeps_one_state_partition_per_core_by_default(spark, awkward_data, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    streams.stream_service_adoption(session, awkward_data, output=str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoints/*/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
