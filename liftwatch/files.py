@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,10 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def checked_label(label: object) -> str:
     """An id as text that is safe to use in a file name."""
     text = str(label)
@@ -56,6 +62,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, patterns: Sequence[str]) -> list[str]:
+    """The paths below a folder, relative to it, that match one pattern on each level."""
+    file_system, location = _resolve(spark, child(folder, *patterns))
+    paths = (status.getPath().toString() for status in file_system.globStatus(location))
+    return sorted("/".join(path.split("/")[-len(patterns) :]) for path in paths)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if there is one already."""
     file_system, location = _resolve(spark, path)
@@ -63,13 +84,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A folder made under a new, unique name. It is the only kind of path that the library removes."""
+    """A folder made under a new, unique name. It is the only kind of path that the library removes.
+
+    Used in a ``with`` block, it lasts until the block ends.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+    def __init__(self, spark: SparkSession, within: str, prefix: str) -> None:
         self.name = unique_name(prefix)
-        self.path = child(parent, self.name)
+        self.path = child(within, self.name)
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)

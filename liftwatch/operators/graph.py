@@ -2,7 +2,7 @@
 
 Both searches alternate a shuffle with a step in which each task follows the links of its own chunk as far as they
 go. The shuffles alone guarantee the result; the local step spares the many nearly empty passes that long chains would
-otherwise take. A user's links are never gathered in one place, so a robot with millions of contacts does no harm.
+otherwise take. No step builds a list of a user's contacts, and adaptive execution splits the joins on a robot's links.
 """
 
 from __future__ import annotations

@@ -83,7 +83,10 @@ def current_systems(feed: DataFrame, as_of: Moment) -> DataFrame:
 
 
 def with_system(rows: DataFrame, systems: DataFrame) -> DataFrame:
-    """Add the user's ``os`` from :func:`current_systems`, or ``unknown``."""
+    """Add the user's ``os`` from :func:`current_systems`, or ``unknown``.
+
+    Pass materialized ``systems``: only then can adaptive execution split a spammer's conversations among tasks.
+    """
     return rows.join(systems, "user_id", "left").fillna("unknown", "os")
 
 

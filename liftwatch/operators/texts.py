@@ -21,7 +21,7 @@ def feed_summary(kpis: DataFrame, where: str = "true", template: str = FEED_SUMM
 
 
 def app_summary(metrics: DataFrame, by: Sequence[str] = (), template: str = APP_SUMMARY) -> DataFrame:
-    """Add a ``summary`` to the newest of each group's daily rows."""
+    """Add a ``summary`` to the newest of each group's rows, of which there is one per date."""
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     newest = F.expr(f"date = max(date) OVER ({group})")
     return metrics.withColumn("summary", F.when(newest, fill_template(template, ctr=percentage("ctr"))))

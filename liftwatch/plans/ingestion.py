@@ -159,5 +159,5 @@ def _source_log(
         return materialize(read_query(spark, query, Connection.from_environment(), TABLES[table], split, columns))
     source = source or Warehouse(spark, data).source(table)
     if files.overlap(spark, source, files.child(store.folder, table)):
-        raise ValueError(f"the load would write over its own source, {source}")
+        raise ValueError(f"the load would replace its own source, {source}")
     return read_table(spark, source, TABLES[table], columns)

@@ -40,15 +40,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     Loops that join their own output use this rather than :func:`materialize`: a checkpoint inherits its plan's size
     estimate, which such loops inflate without limit, whereas files have a true size for choosing the join.
     """
-    folder = OwnFolder(spark, scratch_root(spark), "loop")
     numbers = itertools.count()
+    with OwnFolder(spark, scratch_root(spark), "loop") as folder:
 
-    def keep(frame: DataFrame) -> DataFrame:
-        path = child(folder.path, str(next(numbers)))
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
+        def keep(frame: DataFrame) -> DataFrame:
+            path = child(folder.path, str(next(numbers)))
+            frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
 
-    try:
         yield keep
-    finally:
-        folder.remove()

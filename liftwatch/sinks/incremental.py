@@ -17,7 +17,6 @@ from liftwatch.operators.events import LIKES, USERS, VIEWS, app_events, events
 from liftwatch.operators.registry import Register, experiment_days
 from liftwatch.operators.units import GLOBAL_CTR, IS_CONTROL
 from liftwatch.periods import ALL_TIME, Moment, Period, as_utc
-from liftwatch.scratch import materialize
 from liftwatch.sinks.merged import MergedTable
 from liftwatch.sinks.partitions import read_stored, replace_partitions, upsert_summaries
 
@@ -62,13 +61,11 @@ class DailyKpis:
     def _refresh(self, feed: DataFrame, delivery: int) -> None:
         """Both writes replace what a stopped attempt at the same delivery left behind."""
         per_user = named(views=VIEWS, likes=LIKES, last_received="max(received_at)", delivery=f"{delivery:d}")
-        counts = materialize(events(feed).groupBy("date", "user_id").agg(*per_user))
-        ledger = f"{self.path}_ledger"
-        dates = counts.select("date").distinct().selectExpr("string(date)").collect()
-        touched = [files.child(ledger, f"date={day}") for (day,) in dates]
-        if not touched:
+        counts, ledger = events(feed).groupBy("date", "user_id").agg(*per_user), f"{self.path}_ledger"
+        written = replace_partitions(counts.hint("rebalance", "date"), ledger, "date", "delivery")
+        if not written:
             return
-        replace_partitions(counts.hint("rebalance", "date"), ledger, "date", "delivery")
+        touched = [files.parent(partition) for partition in written]
         entries = self.spark.read.schema(counts.schema).option("basePath", ledger).parquet(*touched)
         figures = named(
             views="sum(views)",

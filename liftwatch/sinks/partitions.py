@@ -1,9 +1,14 @@
-"""Parquet tables that are written one named partition at a time, never as a whole."""
+"""Parquet tables that are written one named partition at a time, never as a whole.
+
+Replacing a partition destroys nothing: its earlier content is kept in ``_replaced``, beside the table, so that a run
+with the wrong id or input can be undone.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +21,26 @@ _log = logging.getLogger(__name__)
 
 def write_partition(frame: DataFrame, table: str, key: str, value: object, split_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the content of the partition ``key=value``, even if it is empty, and return the stored rows."""
-    path = files.child(table, f"{key}={files.checked_label(value)}")
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    spark, partition = frame.sparkSession, f"{key}={files.checked_label(value)}"
+    path = _vacated(spark, table, partition)
+    frame.write.partitionBy(*split_by).parquet(path)
     _log.info("wrote %s", path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
-def replace_partitions(frame: DataFrame, table: str, *keys: str) -> None:
-    """Insert or replace the partitions that ``frame`` has rows for.
+def replace_partitions(frame: DataFrame, table: str, *keys: str) -> list[str]:
+    """Insert or replace the partitions that ``frame`` has rows for, and return their paths.
 
     Their files are staged out of sight and moved in only after every task has succeeded.
     """
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table)
-    _log.info("updated %s", table)
+    spark = frame.sparkSession
+    with files.OwnFolder(spark, files.child(files.parent(table), "_staging"), "write") as staging:
+        frame.write.mode("append").partitionBy(*keys).parquet(staging.path)
+        partitions = files.matching(spark, staging.path, [f"{key}=*" for key in keys])
+        for partition in partitions:
+            files.move(spark, files.child(staging.path, partition), _vacated(spark, table, partition))
+    _log.info("updated %d partitions of %s", len(partitions), table)
+    return [files.child(table, partition) for partition in partitions]
 
 
 def upsert_summaries(frame: DataFrame, table: str, *keys: str) -> None:
@@ -43,3 +55,13 @@ def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not files.exists(spark, table):
         return no_rows
     return spark.read.schema(schema).parquet(table).select(*no_rows.columns)
+
+
+def _vacated(spark: SparkSession, table: str, partition: str) -> str:
+    """The partition's path, after whatever it held has been put aside."""
+    path = files.child(table, partition)
+    if files.exists(spark, path):
+        folder, _, name = table.rpartition("/")
+        stamp = files.unique_name(f"{datetime.now(UTC):%Y-%m-%dT%H%M%S}")
+        files.move(spark, path, files.child(folder, "_replaced", name, partition, stamp))
+    return path
