@@ -215,6 +215,14 @@ def smoothed_ttest(
     return comparisons.smoothed_ttest(paired, alpha, expected=grid(spark, PAIR_SCHEMA, pairs))
 
 
+def linearized_comparison(
+    spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
+) -> DataFrame:
+    """The tests on plain CTR and on linearized likes side by side, without writing anything."""
+    paired = materialize(_paired(spark, data, period, pairs))
+    return comparisons.linearized_comparison(paired, expected=grid(spark, PAIR_SCHEMA, pairs))
+
+
 def bucket_tests(
     spark: SparkSession,
     data: str,

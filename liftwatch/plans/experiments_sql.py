@@ -163,6 +163,8 @@ tested AS (
 tests AS (SELECT *, unnest(['ctr', 'linearized_likes']) AS metric FROM {PAIRS})
 FROM {welch("tested", "tests", f"{PAIR}, metric")}"""
 
+LINEARIZED_COMPARISON = LINEARIZED_LIKES_ANALYSIS
+
 WELCH_TTEST_BY_DAY = f"""{_WITH},
 daily AS {units("BETWEEN DATE '2022-12-25' AND DATE '2023-01-14'", "date")},
 tested AS (SELECT *, ctr AS value FROM {_paired("daily")} WHERE views > 0)

@@ -22,7 +22,8 @@ _log = logging.getLogger(__name__)
 def write_partition(frame: DataFrame, table: str, key: str, value: object, split_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the content of the partition ``key=value``, even if it is empty, and return the stored rows."""
     spark, partition = frame.sparkSession, f"{key}={files.checked_label(value)}"
-    path = _vacated(spark, table, partition)
+    _put_aside(spark, table, [partition])
+    path = files.child(table, partition)
     frame.write.partitionBy(*split_by).parquet(path)
     _log.info("wrote %s", path)
     return spark.read.schema(frame.schema).parquet(path)
@@ -37,8 +38,7 @@ def replace_partitions(frame: DataFrame, table: str, *keys: str) -> list[str]:
     with files.OwnFolder(spark, files.child(files.parent(table), "_staging"), "write") as staging:
         frame.write.mode("append").partitionBy(*keys).parquet(staging.path)
         partitions = files.matching(spark, staging.path, [f"{key}=*" for key in keys])
-        for partition in partitions:
-            files.move(spark, files.child(staging.path, partition), _vacated(spark, table, partition))
+        _put_aside(spark, table, partitions, replacements=staging.path)
     _log.info("updated %d partitions of %s", len(partitions), table)
     return [files.child(table, partition) for partition in partitions]
 
@@ -57,11 +57,13 @@ def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*no_rows.columns)
 
 
-def _vacated(spark: SparkSession, table: str, partition: str) -> str:
-    """The partition's path, after whatever it held has been put aside."""
-    path = files.child(table, partition)
-    if files.exists(spark, path):
-        folder, _, name = table.rpartition("/")
-        stamp = files.unique_name(f"{datetime.now(UTC):%Y-%m-%dT%H%M%S}")
-        files.move(spark, path, files.child(folder, "_replaced", name, partition, stamp))
-    return path
+def _put_aside(spark: SparkSession, table: str, partitions: Sequence[str], replacements: str | None = None) -> None:
+    """Take partitions out of a table, one by one, each making way for its namesake in ``replacements`` if given."""
+    folder, _, name = table.rpartition("/")
+    kept = files.child(folder, "_replaced", name, files.unique_name(f"{datetime.now(UTC):%Y-%m-%dT%H%M%S}"))
+    for partition in partitions:
+        path = files.child(table, partition)
+        if files.exists(spark, path):
+            files.move(spark, path, files.child(kept, partition))
+        if replacements:
+            files.move(spark, files.child(replacements, partition), path)
