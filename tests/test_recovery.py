@@ -96,6 +96,16 @@ def test_a_late_row_rewrites_its_own_date_only(spark, tmp_path):
     assert tuples(table.read().select("views", "dau", "last_delivery")) == [(1, 1, 1), (3, 2, 2)]
 
 
+def test_a_date_that_a_stop_left_missing_is_restored_by_the_retry(spark, tmp_path):
+    table, late = DailyKpis(spark, str(tmp_path)), feed_log(spark, [action(2, "2023-01-02")])
+    table.apply(feed_log(spark, [action(1, "2023-01-02")]), 1)
+    with stopping(files, "move", at_call=3), pytest.raises(Stopped):
+        table.apply(late, 2)
+    assert table.read().isEmpty()
+    table.apply(late, 2)
+    assert tuples(table.read().select("views", "dau")) == [(2, 2)]
+
+
 def test_deliveries_can_be_merged_in_any_order(spark, awkward_data, tmp_path):
     feed, messages = Warehouse(spark, awkward_data).logs()
     parts = list(deliveries(["2022-12-25", "2023-01-05"]))
