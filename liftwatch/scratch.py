@@ -9,7 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwatch.files import OwnFolder, child
+from liftwatch.files import OwnFolder, child, unique_name
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -33,8 +35,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def stored(frame: DataFrame, name: str = "table") -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table: compact, readable by column, and with a true size for joins."""
+    return _written(frame, child(scratch_root(frame.sparkSession), unique_name(name)))
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that writes a frame and reads it back; the tables last until the block ends.
 
     Loops that join their own output use this rather than :func:`materialize`: a checkpoint inherits its plan's size
@@ -42,10 +49,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     """
     numbers = itertools.count()
     with OwnFolder(spark, scratch_root(spark), "loop") as folder:
+        yield lambda frame: _written(frame, child(folder.path, str(next(numbers))))
 
-        def keep(frame: DataFrame) -> DataFrame:
-            path = child(folder.path, str(next(numbers)))
-            frame.write.parquet(path)
-            return spark.read.schema(frame.schema).parquet(path)
 
-        yield keep
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

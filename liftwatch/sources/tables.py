@@ -66,6 +66,11 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source(name), TABLES[name])
 
+    def unchecked(self, name: str) -> DataFrame:
+        """Any table with all its columns, as it is stored."""
+        source = self.source(name)
+        return self.spark.read.parquet(source) if _is_path(source) else self.spark.table(source)
+
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.source(name), TABLES[name], max_files)
 
