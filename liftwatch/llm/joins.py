@@ -1,0 +1,94 @@
+"""Joins that neither shuffle texts needlessly nor send a huge group to one task."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from liftwatch.functions import named
+from liftwatch.llm.texts import TEXT_HASH
+from liftwatch.scratch import stored
+
+# The most 64-bit words in a sieve, and so the most rows that it broadcasts.
+SIEVE_WORDS = 1 << 22
+
+# The most groups that :func:`join_groups` broadcasts, and the size up to which a group is never worth that.
+HOT_GROUPS = 100_000
+SMALL_GROUP = 100
+
+# Where in a hash the positions of its three bits start.
+_BIT_FIELDS = (40, 46, 52)
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A blocked Bloom filter of bounded size, which passes every wanted 64-bit hash and about 1% of the others.
+
+    Beyond 16 million hashes it grows no more and passes a rising share of the others. That costs time but never
+    changes a result, because an exact step follows every sieve.
+    """
+
+    words: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, wanted: DataFrame, hashed: str) -> Sieve:
+        """The sieve for an expression's values in a stored table."""
+        size = min(wanted.count() // 4 + 1024, SIEVE_WORDS)
+        words = wanted.groupBy(*named(_word=f"pmod({hashed}, {size})")).agg(*named(_bits=f"bit_or({_mask(hashed)})"))
+        return cls(words, size)
+
+    def mark(self, rows: DataFrame, hashed: str) -> DataFrame:
+        """Add ``passes`` to the rows without moving them."""
+        joined = rows.join(F.broadcast(self.words), F.expr(f"_word = pmod({hashed}, {self.size})"), "left")
+        return joined.selectExpr("*", f"({_mask(hashed)} & ~nvl(_bits, 0)) = 0 AS passes").drop("_word", "_bits")
+
+    def to_numpy(self) -> np.ndarray:
+        """The words as an array, for :func:`passing`."""
+        table, bits = self.words.toArrow(), np.zeros(self.size, np.int64)
+        bits[table["_word"].to_numpy()] = table["_bits"].to_numpy()
+        return bits
+
+
+def _mask(hashed: str) -> str:
+    return "(" + " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in _BIT_FIELDS) + ")"
+
+
+def passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The indexes of the signed hashes that pass a sieve."""
+    indexes, words = np.arange(len(hashes)), bits[hashes % len(bits)]
+    for at in _BIT_FIELDS:
+        found = np.flatnonzero((words >> ((hashes >> at) & 63)) & 1)
+        indexes, words, hashes = indexes[found], words[found], hashes[found]
+    return indexes
+
+
+def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to the one row of their group, whose ``size`` column says how many they are.
+
+    A group with over one part in ``HOT_GROUPS`` of all members is broadcast, so its members stay where they are; there
+    cannot be more such groups than that. The others are joined by a shuffle. Both inputs should be stored tables.
+    """
+    (total,) = groups.selectExpr("nvl(sum(size), 0)").first()
+    hot = groups.where(f"size > {max(total // HOT_GROUPS, SMALL_GROUP)}")
+    others = members.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return members.join(F.broadcast(hot), key).unionByName(others.join(groups, key, "left"))
+
+
+def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Filter documents by verdicts of ``doc_id, text_hash, stays``; a row without a verdict stays.
+
+    Of repeated rows, which have a verdict each, one stays at most. Only rows that may have to go are shuffled.
+    """
+    verdicts = verdicts.groupBy(*named(key="struct(doc_id, text_hash)")).agg(*named(stays="any(stays)", rows="count(*)"))
+    going = stored(verdicts.where("NOT stays OR rows > 1"), "verdicts")
+    rows = documents.selectExpr(f"struct(doc_id, {TEXT_HASH} AS text_hash) AS key", "struct(*) AS row")
+    rows = Sieve.of(going, "xxhash64(key)").mark(rows, "xxhash64(key)")
+    kept = rows.where("NOT passes").unionByName(rows.where("passes").join(going, "key", "left_anti"))
+    repeated = going.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.where("passes").dropDuplicates(["key"]).join(repeated, "key", "left_semi"))
+    return kept.select("row.*")
