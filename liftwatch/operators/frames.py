@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftwatch.scratch import materialize
+
 # The most rows of a few fixed-width columns that are broadcast on the strength of a row count.
 BROADCAST_ROWS = 1_000_000
 
+# The most groups that :func:`join_groups` broadcasts, and the size up to which a group is never worth that.
+HOT_GROUPS = 100_000
+SMALL_GROUP = 100
+
 
 def grid(spark: SparkSession, schema: str, *axes: Iterable) -> DataFrame:
     """Every combination of a job's parameters, such as pairs of arms by dates; a tuple fills several columns."""
@@ -38,15 +44,28 @@ def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
 def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], size: int | None = None) -> DataFrame:
     """Join rows to the figures of their group, of which there may be few and huge ones; null is a group too.
 
-    The figures are broadcast if they are small: by ``size``, a known bound on their rows, or else by Spark's own
-    measurement. Otherwise Spark splits the hot groups' partitions, which it only does when no later step relies on
-    their layout; hence the join key of its own.
+    The figures are broadcast if they are few, so that the rows are never shuffled by group. ``size`` is a known bound on
+    their number; without one they are computed now and counted. If they are many, Spark splits the hot groups'
+    partitions, which it only does when no later step relies on their layout; hence the join key of its own.
     """
     key = F.struct(*by).alias("_group")
     figures = per_group.select(key, *(name for name in per_group.columns if name not in by))
-    if size is not None:
-        figures = broadcast_if_small(figures, size)
-    return rows.select("*", key).join(figures, "_group").drop("_group")
+    if size is None:
+        figures = materialize(figures)
+        size = figures.count()
+    return rows.select("*", key).join(broadcast_if_small(figures, size), "_group").drop("_group")
+
+
+def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to the one row of their group, whose ``size`` column says how many they are.
+
+    A group with over one part in ``HOT_GROUPS`` of all members is broadcast, so its members stay where they are; there
+    cannot be more such groups than that. The others are joined by a shuffle. Both inputs should be stored tables.
+    """
+    (total,) = groups.selectExpr("nvl(sum(size), 0)").first()
+    hot = groups.where(f"size > {max(total // HOT_GROUPS, SMALL_GROUP)}")
+    others = members.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return members.join(F.broadcast(hot), key).unionByName(others.join(groups, key, "left"))
 
 
 def metric_series(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

@@ -7,11 +7,14 @@ otherwise take. No step builds a list of a user's contacts, and adaptive executi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from liftwatch import kernels
 from liftwatch.functions import named
 from liftwatch.operators.events import events
+from liftwatch.operators.frames import broadcast_if_small, join_groups
 from liftwatch.periods import Period
 from liftwatch.scratch import materialize, scratch_tables
 
@@ -47,29 +50,33 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
         for leaders in reversed(merges):
             merged = leaders.join(roots.selectExpr("user_id AS leader", "leader AS root"), "leader", "left")
             roots = keep(merged.selectExpr("user_id", "coalesce(root, leader) AS leader"))
-        components = keep(roots.groupBy("leader").agg(*named(component_id="min(user_id)", component_size="count(*)")))
-        return materialize(roots.join(components, "leader").drop("leader"))
+        components = keep(roots.groupBy("leader").agg(*named(component_id="min(user_id)", size="count(*)")))
+        members = join_groups(roots, components, "leader")
+        return materialize(members.selectExpr("user_id", "component_id", "size AS component_size"))
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
     """For every user who can reach one of the ``origins``: the least ``hops``, and the smallest ``origin`` that near.
 
     Routes that improved in one pass are extended in the next. Whoever is no further out than the nearest of those is
-    settled, and the links into settled users are dropped, so the graph shrinks as the search goes on.
+    settled: they are written once and take no further part, and the links into them are dropped. So only the frontier
+    is regrouped, and while it is small the links are not shuffled at all.
     """
     with scratch_tables(links.sparkSession) as keep:
-        arcs = keep(links.selectExpr("stack(2, source, target, target, source) AS (source, target)"))
-        routes = keep(origins.selectExpr("user_id", "0 AS hops", "user_id AS origin", "true AS new").distinct())
-        carrying = _with_new_routes(arcs, routes)
+        arcs = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+        frontier = keep(origins.selectExpr("user_id", "0 AS hops", "user_id AS origin", "true AS new").distinct())
+        settled = []
         while True:
-            routes = keep(_best_routes(routes, carrying, chunk_links))
-            (frontier,) = routes.where("new").selectExpr("min(hops)").first()
-            if frontier is None:
-                return materialize(routes.drop("new"))
-            settled = routes.where(f"hops <= {frontier}").selectExpr("user_id AS target")
-            arcs = keep(arcs.join(settled, "target", "left_anti"))
+            nearest, size = frontier.selectExpr("min(hops) FILTER (WHERE new)", "count(*)").first()
+            if nearest is None:
+                return materialize(reduce(DataFrame.union, settled, frontier).drop("new"))
+            settled.append(frontier.where(f"hops <= {nearest}"))
+            closed = broadcast_if_small(settled[-1].selectExpr("user_id AS target"), size)
+            arcs = keep(arcs.join(closed, "target", "left_anti"))
+            moving = frontier.where("new").selectExpr("user_id AS source", "hops", "origin")
             # What remains is packed into full chunks, so that the last long chains are not cut at every link.
-            carrying = _with_new_routes(arcs, routes).coalesce(arcs.count() // chunk_links + 1)
+            packed = arcs.join(broadcast_if_small(moving, size), "source", "left").coalesce(arcs.count() // chunk_links + 1)
+            frontier = keep(_best_routes(frontier.where(f"hops > {nearest}"), packed, chunk_links))
 
 
 def _leaders(links: DataFrame, lottery: int, chunk_links: int) -> DataFrame:
@@ -97,10 +104,6 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _with_new_routes(arcs: DataFrame, routes: DataFrame) -> DataFrame:
-    return arcs.join(routes.where("new").selectExpr("user_id AS source", "hops", "origin"), "source", "left")
-
-
 def _best_routes(routes: DataFrame, carrying: DataFrame, chunk_links: int) -> DataFrame:
     """Each user's best route after extending the ``new`` ones. A known route wins a tie, and so is not new again."""
     offers = carrying.mapInArrow(
