@@ -121,11 +121,11 @@ def probability(model: Shares, sequence: str) -> float:
 
 def _logistic_curve(ratio: np.ndarray, blocked: np.ndarray, urls: np.ndarray) -> tuple[float, float]:
     """Platt scaling by Newton's method. A weak pull toward the plain ratio keeps it finite on few or separable URLs."""
-    design, plain = np.column_stack([ratio, np.ones(len(ratio))]), np.array([1.0, 0.0])
-    curve = np.zeros(2)
+    design = np.column_stack([ratio, np.ones(len(ratio))])
+    curve, plain, pull = np.zeros(2), np.array([1.0, 0.0]), np.array([0.01, 0.25])
     for _ in range(50):
         chance = (1 + np.tanh(design @ curve / 2)) / 2
-        slope = design.T @ (urls * (chance - blocked)) + curve - plain
-        curvature = (design.T * (urls * chance * (1 - chance))) @ design + np.eye(2)
-        curve -= np.linalg.solve(curvature, slope)
+        gradient = design.T @ (urls * (chance - blocked)) + pull * (curve - plain)
+        curvature = (design.T * (urls * chance * (1 - chance))) @ design + np.diag(pull)
+        curve -= np.linalg.solve(curvature, gradient)
     return float(curve[0]), float(curve[1])
