@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from liftwatch.functions import named
-from liftwatch.llm.joins import Sieve, apply_verdicts, passing
+from liftwatch.llm.sieve import Sieve, apply_verdicts, passing
 from liftwatch.llm.texts import TEXT, TEXT_HASH, slices, split_words
 from liftwatch.scratch import scratch_tables, stored
 

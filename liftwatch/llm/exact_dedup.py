@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions import named
-from liftwatch.llm.joins import Sieve, apply_verdicts, join_groups
+from liftwatch.llm.sieve import Sieve, apply_verdicts
 from liftwatch.llm.texts import TEXT, TEXT_HASH, ascii_lower
+from liftwatch.operators.frames import join_groups
 from liftwatch.scratch import Keep, scratch_tables, stored
 
 

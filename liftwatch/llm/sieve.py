@@ -1,4 +1,4 @@
-"""Joins that neither shuffle texts needlessly nor send a huge group to one task."""
+"""Picking out the rows that a table names, without shuffling the texts of all the others."""
 
 from __future__ import annotations
 
@@ -15,10 +15,6 @@ from liftwatch.scratch import stored
 # The most 64-bit words in a sieve, and so the most rows that it broadcasts.
 SIEVE_WORDS = 1 << 22
 
-# The most groups that :func:`join_groups` broadcasts, and the size up to which a group is never worth that.
-HOT_GROUPS = 100_000
-SMALL_GROUP = 100
-
 # Where in a hash the positions of its three bits start.
 _BIT_FIELDS = (40, 46, 52)
 
@@ -66,18 +62,6 @@ def passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return indexes
 
 
-def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Left-join rows to the one row of their group, whose ``size`` column says how many they are.
-
-    A group with over one part in ``HOT_GROUPS`` of all members is broadcast, so its members stay where they are; there
-    cannot be more such groups than that. The others are joined by a shuffle. Both inputs should be stored tables.
-    """
-    (total,) = groups.selectExpr("nvl(sum(size), 0)").first()
-    hot = groups.where(f"size > {max(total // HOT_GROUPS, SMALL_GROUP)}")
-    others = members.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return members.join(F.broadcast(hot), key).unionByName(others.join(groups, key, "left"))
-
-
 def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Filter documents by verdicts of ``doc_id, text_hash, stays``; a row without a verdict stays.
 

@@ -22,9 +22,9 @@ from xxhash import xxh64_intdigest
 
 from liftwatch.functions import named
 from liftwatch.llm import golay
-from liftwatch.llm.joins import apply_verdicts, join_groups
+from liftwatch.llm.sieve import apply_verdicts
 from liftwatch.llm.texts import TEXT_HASH, per_text
-from liftwatch.operators.frames import broadcast_if_small
+from liftwatch.operators.frames import broadcast_if_small, join_groups
 from liftwatch.operators.graph import connected_components
 from liftwatch.scratch import Keep, scratch_tables, stored
 
