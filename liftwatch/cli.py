@@ -98,7 +98,13 @@ _OPTIONS = {
 def _default_help(default: object) -> str | None:
     if default is None:
         return None
-    return f"default: {', '.join(map(str, default)) if isinstance(default, tuple) else default}"
+    shown = ", ".join(map(str, default)) if isinstance(default, tuple) else str(default)
+    return f"default: {shown.replace('%', '%%')}"
+
+
+def _builds_on_earlier_runs(job: Callable[..., DataFrame]) -> bool:
+    """Streams and upserts can only resume in a folder that the caller can name again."""
+    return not {"every", "cuts"}.isdisjoint(inspect.signature(job).parameters)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -114,7 +120,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag, reading = f"--{parameter.name.replace('_', '-')}", _OPTIONS[types[parameter.name]]
-                command.add_argument(flag, default=parameter.default, help=_default_help(parameter.default), **reading)
+                required = parameter.name == "output" and _builds_on_earlier_runs(job)
+                hint = _default_help(parameter.default)
+                command.add_argument(flag, default=parameter.default, required=required, help=hint, **reading)
     return parser
 
 

@@ -65,15 +65,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def matching(spark: SparkSession, folder: str, patterns: Sequence[str]) -> list[str]:
     """The paths below a folder, relative to it, that match one pattern on each level."""
     file_system, location = _resolve(spark, child(folder, *patterns))
-    paths = (status.getPath().toString() for status in file_system.globStatus(location))
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
     return sorted("/".join(path.split("/")[-len(patterns) :]) for path in paths)
 
 
+def data_files(spark: SparkSession, folder: str) -> set[str]:
+    """The files that Spark would read below a folder, relative to it."""
+    found = set()
+    for name in names_in(spark, folder):
+        if not name.startswith(("_", ".")):
+            path = child(folder, name)
+            found |= {name} if is_file(spark, path) else {child(name, inner) for inner in data_files(spark, path)}
+    return found
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is still free."""
+    """Rename a folder. Where a store renames file by file and was stopped half way, move the files that are left."""
     (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
     file_system.mkdirs(new.getParent())
-    if file_system.exists(new) or not file_system.rename(old, new):
+    if file_system.exists(new):
+        for path in sorted(data_files(spark, source) - data_files(spark, target)):
+            move(spark, child(source, path), child(target, path))
+    elif not file_system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
 
 

@@ -1,5 +1,7 @@
 """Message text from templates."""
 
+import re
+from collections.abc import Iterable
 from string import Formatter
 
 from pyspark.sql import Column
@@ -16,6 +18,19 @@ def percentage(share: str) -> str:
     return f"concat({two_decimals(f'100 * {share}')}, '%')"
 
 
+def exact_percentage(part: str, whole: str) -> str:
+    """The ratio of two counts to two decimals, in whole-number arithmetic so that exact halves go to the even digit."""
+    lower, twice_left = f"(10000 * {part} div {whole})", f"(2 * (10000 * {part} % {whole}))"
+    rounded = f"({lower} + int({twice_left} + {lower} % 2 > {whole}))"
+    return f"IF({whole} > 0, format_string('%d.%02d%%', {rounded} div 100, {rounded} % 100), NULL)"
+
+
+def escaped_but_for(template: str, names: Iterable[str]) -> str:
+    """A template in which all braces stand for themselves, except those around one of the ``names``."""
+    placeholder = "|".join(re.escape(f"{{{name}}}") for name in names)
+    return re.sub(f"({placeholder})|[{{}}]", lambda match: match[1] or 2 * match[0], template)
+
+
 def fill_template(template: str, **fields: str) -> Column:
     """A text column: ``{name}`` stands for the SQL given under that name, or else for the column of that name.
 

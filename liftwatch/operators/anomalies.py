@@ -24,6 +24,8 @@ TOLERANCE = 1e-9
 
 IS_BREACH = "reason IN ('below', 'above')"
 
+_ENDS = ("low", "high")
+
 _RULE_PROBLEM = f"""CASE WHEN NOT coalesce({IS_MONITORED}, false) THEN 'unknown_series'
                          WHEN NOT coalesce(periods >= 1, false) THEN 'bad_periods'
                          WHEN NOT coalesce(width >= 0 AND width < double('inf'), false) THEN 'bad_width' END"""
@@ -164,6 +166,52 @@ def unusable_rules(rules: DataFrame) -> DataFrame:
 def backtest(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Count each usable rule's verdicts over the whole series, with one plan for all window lengths."""
     usable = rules.where(f"{_RULE_PROBLEM} IS NULL")
+    verdicts = with_reason(_with_mean_bounds(_raw_bands_by_rule(series, usable), _rule_window("reach div 2")))
+    counts = named(
+        bins="count(ts)",
+        unjudged="count_if(reason IN ('no_value', 'no_band'))",
+        below="count_if(reason = 'below')",
+        above="count_if(reason = 'above')",
+    )
+    return including(verdicts, usable.select("rule_id")).groupBy("rule_id").agg(*counts)
+
+
+def fault_drill(series: DataFrame, rules: DataFrame, levels: Sequence[int], length: int) -> DataFrame:
+    """Count each usable rule's ``hits`` and ``misses`` on faults that scale ``length`` bins to a ``level_percent``.
+
+    A fault is tried at every bin, and is a hit if any of its bins is a breach. It changes only the raw bounds of its own
+    bins, so only those are computed again, and each band is shifted by their share in it.
+    """
+    if length < 1 or not levels:
+        raise ValueError("give at least one level, and a length of at least 1")
+    usable, band = rules.where(f"{_RULE_PROBLEM} IS NULL"), _rule_window("reach div 2")
+    each_level = f"explode(array({', '.join(f'{level:d}' for level in sorted(set(levels)))})) AS level_percent"
+    scaled = "transform(earlier, (old, at) -> IF(size(earlier) - at <= step, old * level_percent / 100, old))"
+    trial = ["rule_id", "level_percent", "onset"]
+    faulty = (
+        _with_mean_bounds(_raw_bands_by_rule(series, usable), band)
+        .selectExpr("*", f"count(raw_low) {band} AS averaged")
+        .selectExpr("*", f"explode(sequence(0, {length - 1:d})) AS step")
+        .selectExpr("*", "position - step AS onset", each_level)
+        .where(f"onset BETWEEN 1 AND length - {length - 1:d}")
+        .selectExpr(
+            *trial,
+            *("position", "reach", "periods", "width", "averaged"),
+            "struct(raw_low, raw_high, low, high) AS sound",
+            "value * level_percent / 100 AS value",
+            f"{scaled} AS earlier",
+        )
+    )
+    so_far = _rule_window("reach div 2", trial)
+    shifted = {end: f"sound.{end} + nvl(sum(raw_{end} - sound.raw_{end}) {so_far} / averaged, 0)" for end in _ENDS}
+    bands = _with_bounds(faulty, "earlier", "periods", "width").select(*trial, "value", *named(**shifted))
+    trials = with_reason(bands).groupBy(*trial).agg(*named(hit=f"bool_or({IS_BREACH})"))
+    counts = named(hits="count_if(hit)", misses="count_if(NOT hit)")
+    return including(trials, usable.selectExpr("rule_id", each_level)).groupBy("rule_id", "level_percent").agg(*counts)
+
+
+def _raw_bands_by_rule(series: DataFrame, usable: DataFrame) -> DataFrame:
+    """Each rule's series, with every bin's ``position``, the ``earlier`` values in order, and its raw bounds."""
     numbered = series.selectExpr(
         "*",
         f"row_number() {_along(SERIES)} AS position",
@@ -172,27 +220,20 @@ def backtest(series: DataFrame, rules: DataFrame) -> DataFrame:
     )
     # A rule that needs more history than there is never has a band, so it need not look back at all.
     rows = numbered.join(usable, list(SERIES)).selectExpr("*", "IF(periods < length, periods, 1) AS reach")
-    bands = _with_bounds(rows, f"collect_list(previous) {_rule_window('reach - 1')}", "periods", "width")
-    verdicts = with_reason(_with_mean_bounds(bands, _rule_window("reach div 2")))
-    counts = named(
-        bins="count(ts)",
-        unjudged="count_if(reason IN ('no_value', 'no_band'))",
-        below="count_if(reason = 'below')",
-        above="count_if(reason = 'above')",
-    )
-    return including(verdicts, usable.select("rule_id")).groupBy("rule_id").agg(*counts)
+    rows = rows.selectExpr("*", f"collect_list(previous) {_rule_window('reach - 1')} AS earlier")
+    return _with_bounds(rows, "earlier", "periods", "width")
 
 
 def _along(by: Sequence[str], frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(by)} ORDER BY ts {frame})"
 
 
-def _rule_window(predecessors: str) -> str:
+def _rule_window(predecessors: str, by: Sequence[str] = ("rule_id",)) -> str:
     """A window over a row and a number of predecessors that differs by rule.
 
     Frame bounds must be constants, so the positions are scaled instead until that many fit into a range of one.
     """
-    return f"OVER (PARTITION BY rule_id ORDER BY position / ({predecessors} + 0.5D) RANGE 1 PRECEDING)"
+    return f"OVER (PARTITION BY {', '.join(by)} ORDER BY position / ({predecessors} + 0.5D) RANGE 1 PRECEDING)"
 
 
 def _with_bounds(rows: DataFrame, earlier: str, needed: str, width: str) -> DataFrame:

@@ -24,8 +24,9 @@ _SERVICES_USED = {"used_feed": "bool_or(service = 'feed')", "used_messenger": "b
 
 
 def user_days(feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """One row per user and active date: which services they used, and their ``views``, ``likes`` and ``messages``."""
-    figures = named(**_SERVICES_USED, views=VIEWS, likes=LIKES, messages="count_if(service = 'message')")
+    """One row per user and active date: the services used, ``messages`` and, given actions, ``views`` and ``likes``."""
+    actions = {"views": VIEWS, "likes": LIKES} if "action" in feed.columns else {}
+    figures = named(**_SERVICES_USED, **actions, messages="count_if(service = 'message')")
     return app_events(feed, messages, period).groupBy("user_id", "date").agg(*figures)
 
 
@@ -58,6 +59,21 @@ def dau_by_service(days: DataFrame, services: DataFrame) -> DataFrame:
     return days.join(services, "user_id").groupBy("date").agg(*named(**counts))
 
 
+def dau_by_service_so_far(feed: DataFrame, messages: DataFrame, period: Period, history: Period) -> DataFrame:
+    """:func:`dau_by_service` with labels from the ``history`` around the period, in one scan of each log."""
+    ever = {name: f"bool_or({name}) OVER (PARTITION BY user_id)" for name in _SERVICES_USED}
+    counts = ("count_if(used_feed AND used_messenger)", "count_if(NOT used_messenger)", "count_if(NOT used_feed)")
+    return (
+        app_events(feed, messages, history)
+        .groupBy("user_id", *named(date=f"IF({period.holds_date('date')}, date, NULL)"))
+        .agg(*named(**_SERVICES_USED))
+        .select("date", *named(**ever))
+        .where("date IS NOT NULL")
+        .groupBy("date")
+        .agg(*named(**dict(zip(DAU_METRICS, counts))))
+    )
+
+
 def with_retained(days: DataFrame) -> DataFrame:
     """Add ``retained``: whether the user was also active on the previous calendar day."""
     return days.selectExpr("*", "lag(date) OVER (PARTITION BY user_id ORDER BY date) <=> date_sub(date, 1) AS retained")

@@ -36,12 +36,12 @@ def smoothed_ttest(
     paired: DataFrame, alpha: float = 5, by: Sequence[str] = PAIR, expected: DataFrame | None = None
 ) -> DataFrame:
     """Welch's test on smoothed CTR."""
-    return welch_ttest(smoothed_ctr(paired, alpha, by), "smoothed_ctr", by, expected)
+    return welch_ttest(smoothed_ctr(paired, alpha, by, _arms(expected)), "smoothed_ctr", by, expected)
 
 
 def linearized_comparison(paired: DataFrame, by: Sequence[str] = PAIR, expected: DataFrame | None = None) -> DataFrame:
     """Welch's test on plain CTR beside the more sensitive one on linearized likes."""
-    return welch_by_metric(linearized_likes(paired, by), ["ctr", "linearized_likes"], by, expected)
+    return welch_by_metric(linearized_likes(paired, by, _arms(expected)), ["ctr", "linearized_likes"], by, expected)
 
 
 def bucket_tests(
@@ -65,7 +65,8 @@ def experiment_summary(
     Several steps read ``paired``, so pass a stored or materialized table.
     """
     bucket_values = _values(_bucket_ctr(paired, buckets, by), ["bucket_ctr"], by, expected)
-    for_means = _values(smoothed_ctr(paired, alpha, by), ["ctr", "smoothed_ctr"], by, expected).union(bucket_values)
+    smoothed = smoothed_ctr(paired, alpha, by, _arms(expected))
+    for_means = _values(smoothed, ["ctr", "smoothed_ctr"], by, expected).union(bucket_values)
     for_ranks = _values(paired, ["ctr"], by, expected).union(bucket_values)
     return with_verdict(_both_tests(for_means, for_ranks, by), level)
 
@@ -97,10 +98,16 @@ def covariate_adjusted_ttest(
     fits = rows.groupBy(*by).agg(
         *named(theta=f"IF(min({covariate}) < max({covariate}), {slope}, 0)", centre=f"avg({covariate})")
     )
-    adjusted = attach(rows, fits, by).selectExpr("*", f"{outcome} - theta * ({covariate} - centre) AS adjusted")
+    fitted = attach(rows, fits, by, _arms(expected))
+    adjusted = fitted.selectExpr("*", f"{outcome} - theta * ({covariate} - centre) AS adjusted")
     return welch_ttest(adjusted, "adjusted", [*by, "theta"]).select(*by, "theta", *WELCH_COLUMNS)
 
 
+def _arms(expected: DataFrame | None) -> int | None:
+    """How many arms the expected comparisons have at most."""
+    return None if expected is None else 2 * expected.count()
+
+
 def _labels(by: Sequence[str]) -> list[str]:
     """The columns that say which test and which side a value belongs to."""
     return list(dict.fromkeys([*by, *PAIR, "exp_group"]))

@@ -33,13 +33,11 @@ def events(log: DataFrame, period: Period = ALL_TIME) -> DataFrame:
 
 
 def app_events(feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """The events of both logs in one table, told apart by ``service``; a message has no ``action``."""
-    shared = ("user_id", "time", "date")
-    return (
-        events(feed, period)
-        .selectExpr("'feed' AS service", *shared, "action")
-        .union(events(messages, period).selectExpr("'message' AS service", *shared, "string(NULL) AS action"))
-    )
+    """The events of both logs in one table, told apart by ``service``, with the feed's ``action`` if it has one."""
+    shared, own = ["user_id", "time", "date"], {"action"} & set(feed.columns)
+    sent = events(messages, period).selectExpr("'message' AS service", *shared)
+    read = events(feed, period).selectExpr("'feed' AS service", *shared, *own)
+    return read.unionByName(sent, allowMissingColumns=True)
 
 
 def with_ctr(counts: DataFrame) -> DataFrame:

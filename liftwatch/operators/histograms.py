@@ -49,7 +49,7 @@ def histogram(
         .selectExpr(*scale, "lowest", "span", f"int(IF(span = 0, 1, {bins or _AUTO_BINS})) AS bins")
     )
     filled = (
-        attach(ranked, layouts, scale)
+        attach(ranked, layouts, scale, len(metrics) if common_bins else None)
         .groupBy(
             *group,
             "lowest",

@@ -130,7 +130,7 @@ def top_viewers(feed: DataFrame, period: Period, top: int = 10) -> DataFrame:
         .selectExpr("*", "row_number() OVER (PARTITION BY date ORDER BY views DESC, user_id) AS position")
         .where(f"position <= {top:d}")
     )
-    return attach(leaders, days, ["date"]).selectExpr(
+    return attach(leaders, days, ["date"], len(period.dates())).selectExpr(
         "date",
         "position",
         "user_id",

@@ -16,11 +16,11 @@ from liftwatch.operators.frames import attach
 from liftwatch.operators.units import PAIR, Pair, global_ctr, side_by_side
 
 
-def ctr_with_error(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ctr_with_error(units: DataFrame, by: Sequence[str] = (), groups: int | None = None) -> DataFrame:
     """``users``, ``global_ctr`` and its ``std_error`` for each arm with at least two users and one view."""
     arm = [*by, "exp_group"]
     return (
-        attach(units, global_ctr(units, by), arm)
+        attach(units, global_ctr(units, by), arm, groups)
         .groupBy(*arm, "global_ctr")
         .agg(*named(users="count(*)", total_views="sum(views)", squares="sum(pow(likes - global_ctr * views, 2))"))
         .where("users > 1 AND total_views > 0")
@@ -46,7 +46,7 @@ def lift_intervals(units: DataFrame, pairs: Sequence[Pair], level: float = 0.05)
     """The treatment's ``lift``, its relative gain in overall CTR over control, with a confidence interval."""
     error = "try_divide(hypot(std_error_treatment, (1 + lift) * std_error_control), global_ctr_control)"
     margin = f"{double(_critical_value(level))} * {error}"
-    return side_by_side(ctr_with_error(units), pairs, ["global_ctr", "std_error"]).selectExpr(
+    return side_by_side(ctr_with_error(units, groups=2 * len(pairs)), pairs, ["global_ctr", "std_error"]).selectExpr(
         *PAIR,
         "global_ctr_control",
         "global_ctr_treatment",

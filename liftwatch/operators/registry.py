@@ -69,7 +69,8 @@ def scorecard(feed: DataFrame, register: Register, level: float = 0.05) -> DataF
     by = ["experiment_id"]
     days = experiment_days(feed, register).groupBy(*by, *PAIR, "exp_group", "user_id")
     units = materialize(days.agg(*named(views="sum(views)", likes="sum(likes)")).drop("user_id"))
-    tests = welch_by_metric(linearized_likes(with_ctr(units), by), SCORECARD_METRICS, by, register.usable.select(*by))
+    linearized = linearized_likes(with_ctr(units), by, register.size)
+    tests = welch_by_metric(linearized, SCORECARD_METRICS, by, register.usable.select(*by))
     return with_verdict(benjamini_hochberg(tests), level, "adjusted_p")
 
 

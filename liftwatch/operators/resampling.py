@@ -26,6 +26,13 @@ _TILE_SIDE = 64
 # About how many sampled positions a task hands back at a time.
 _POSITIONS_PER_BATCH = 250_000
 
+# The tests and metrics whose sensitivity is compared.
+_METHODS = (
+    *(("welch", metric) for metric in ("ctr", "smoothed_ctr", "bucket_ctr")),
+    *(("mann_whitney", metric) for metric in ("ctr", "bucket_ctr")),
+    ("bootstrap", "global_ctr"),
+)
+
 
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """Each arm's ``likes``, ``views`` and ``ctr`` per ``replicate``, every unit weighted by a Poisson(1) draw.
@@ -190,11 +197,12 @@ def detection_rates(
 
     ``detection_rate`` is that share for the true arms. ``false_alarm_rate`` is the same after each sample's units are
     dealt to the arms by coin tosses, and exposes a method that only seems sensitive because it errs more often than
-    ``level``. All methods judge the same samples.
+    ``level``. All methods judge the same samples. A size that cannot be drawn has null rates and a ``problem``.
     """
-    control, treatment = population.pair
+    (control, treatment), sizes = population.pair, sorted(set(sample_sizes))
+    drawable = [size for size in sizes if 2 <= size <= min(population.sizes)]
     coin = f"xxhash64({seed:d}L, sample_size, iteration, exp_group, user_id) < 0"
-    samples = materialize(population.samples(sample_sizes, trials, seed)).selectExpr(
+    samples = materialize(population.samples(drawable, trials, seed)).selectExpr(
         "* EXCEPT (exp_group)",
         f"stack(2, true, exp_group, false, IF({coin}, {control:d}, {treatment:d})) AS (true_arms, exp_group)",
     )
@@ -205,10 +213,13 @@ def detection_rates(
     )
     rates = named(
         trials="count_if(true_arms)",
-        detection_rate="count_if(true_arms AND significant) / count_if(true_arms)",
-        false_alarm_rate="count_if(NOT true_arms AND significant) / count_if(NOT true_arms)",
+        detection_rate="try_divide(count_if(true_arms AND significant), count_if(true_arms))",
+        false_alarm_rate="try_divide(count_if(NOT true_arms AND significant), count_if(NOT true_arms))",
+        problem=f"""CASE WHEN sample_size < 2 THEN 'too_small_to_test'
+                         WHEN sample_size > {min(population.sizes)} THEN 'larger_than_an_arm' END""",
     )
-    return tests.union(intervals).groupBy("test", "metric", "sample_size").agg(*rates)
+    requested = grid(samples.sparkSession, "test string, metric string, sample_size int", _METHODS, sizes)
+    return including(tests.union(intervals), requested).groupBy("test", "metric", "sample_size").agg(*rates)
 
 
 def _random_sides(users: DataFrame, splits: int, seed: int) -> DataFrame:

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.functions.text import fill_template, percentage, two_decimals
+from liftwatch.functions.text import escaped_but_for, exact_percentage, fill_template, percentage, two_decimals
 
 FEED_SUMMARY = "<b>Feed on {date}</b>\ndau: {dau}\nviews: {views}\nlikes: {likes}\nctr: {ctr}"
 APP_SUMMARY = "<b>App on {date}</b>\nlikes: {likes}\nviews: {views}\nctr: {ctr}\nmessages_sent: {messages_sent}"
 SYSTEM_SUMMARY = APP_SUMMARY.replace("App on", "App ({os}) on")
+FEED_LINE = "<b>{date}</b> dau: {dau}, views: {views}, likes: {likes}, ctr: {ctr}"
+APP_LINE = "Résumé {date}: {messages_sent} sent; {likes}/{views} = {ctr} (100% of {date})"
 ALERT_MESSAGE = "Alert for {metric} in {slice} ({reason}): the value is {value}, the usual range {low} to {high}"
 
 
@@ -27,7 +29,15 @@ def app_summary(metrics: DataFrame, by: Sequence[str] = (), template: str = APP_
     return metrics.withColumn("summary", F.when(newest, fill_template(template, ctr=percentage("ctr"))))
 
 
-def alert_messages(alerts: DataFrame, template: str = ALERT_MESSAGE) -> DataFrame:
-    """Add a ``message`` to the verdicts whose ``reason`` is not ``ok``."""
+def daily_line(daily: DataFrame, template: str) -> DataFrame:
+    """Add a ``message``: the template with each ``{column}`` and ``{ctr}`` filled in, and all other characters kept."""
+    ctr = f"nvl({exact_percentage('likes', 'views')}, 'n/a')"
+    return daily.withColumn("message", fill_template(escaped_but_for(template, [*daily.columns, "ctr"]), ctr=ctr))
+
+
+def alert_messages(alerts: DataFrame, template: str = ALERT_MESSAGE, messenger_template: str | None = None) -> DataFrame:
+    """Add a ``message`` to the verdicts whose ``reason`` is not ``ok``. The messenger's may have their own wording."""
     numbers = {name: two_decimals(name) for name in ("value", "low", "high")}
-    return alerts.withColumn("message", F.when(F.col("reason") != "ok", fill_template(template, **numbers)))
+    usual, messenger = (fill_template(text, **numbers) for text in (template, messenger_template or template))
+    wording = F.when(F.col("slice") == "messenger", messenger).otherwise(usual)
+    return alerts.withColumn("message", F.when(F.col("reason") != "ok", wording))

@@ -2,6 +2,8 @@
 
 An *arm* is one value of ``exp_group``. A *unit* is a user within an arm, so someone seen in two arms is a unit of
 each. A *pair* is a control arm and a treatment arm, and every difference is control minus treatment.
+
+Where an operator takes ``groups``, that is a bound on the number of its groups, which saves a pass to count them.
 """
 
 from __future__ import annotations
@@ -63,9 +65,9 @@ def global_ctr(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return units.groupBy(*by, "exp_group").agg(*named(global_ctr=GLOBAL_CTR))
 
 
-def smoothed_ctr(units: DataFrame, alpha: float = 5, by: Sequence[str] = ()) -> DataFrame:
+def smoothed_ctr(units: DataFrame, alpha: float = 5, by: Sequence[str] = (), groups: int | None = None) -> DataFrame:
     """Add ``global_ctr`` and ``smoothed_ctr``: the CTR after ``alpha`` extra views liked at the own arm's rate."""
-    return attach(units, global_ctr(units, by), [*by, "exp_group"]).selectExpr(
+    return attach(units, global_ctr(units, by), [*by, "exp_group"], groups).selectExpr(
         "*", f"try_divide(likes + {double(alpha)} * global_ctr, views + {double(alpha)}) AS smoothed_ctr"
     )
 
@@ -92,7 +94,7 @@ def side_by_side(
     return including(in_pairs(per_arm, pairs), expected).groupBy(*PAIR, *by).agg(*named(**picks))
 
 
-def linearized_likes(paired: DataFrame, by: Sequence[str] = PAIR) -> DataFrame:
+def linearized_likes(paired: DataFrame, by: Sequence[str] = PAIR, groups: int | None = None) -> DataFrame:
     """Add ``linearized_likes``: likes beyond those that the control arm's CTR predicts from the unit's views.
 
     This turns a ratio of totals into a per-user number that a t-test can take (Budylin et al., 2018). It is null
@@ -106,10 +108,10 @@ def linearized_likes(paired: DataFrame, by: Sequence[str] = PAIR) -> DataFrame:
     )
     # Dividing last keeps results that are equal on paper equal in floating point.
     excess = "try_divide(likes * control_views - control_likes * views, control_views)"
-    return attach(paired, control, by).selectExpr(*paired.columns, f"{excess} AS linearized_likes")
+    return attach(paired, control, by, groups).selectExpr(*paired.columns, f"{excess} AS linearized_likes")
 
 
-def capped_units(paired: DataFrame, level: float = 0.99) -> DataFrame:
+def capped_units(paired: DataFrame, level: float = 0.99, groups: int | None = None) -> DataFrame:
     """Scale the counts of the heaviest units down to ``cap``, the pair's ``level`` quantile of views plus likes.
 
     Nobody is dropped and every unit keeps its CTR, but a single robot can no longer drown the comparison.
@@ -117,7 +119,7 @@ def capped_units(paired: DataFrame, level: float = 0.99) -> DataFrame:
     sized = paired.selectExpr("*", "views + likes AS actions")
     caps = with_ranks(value_counts(sized, "actions", PAIR), PAIR).groupBy(*PAIR).agg(*named(cap=exact_quantile(level)))
     scale = "IF(actions > cap, cap / actions, 1)"
-    return attach(sized, caps, PAIR).selectExpr(
+    return attach(sized, caps, PAIR, groups).selectExpr(
         *PAIR, "exp_group", "user_id", "cap", f"views * {scale} AS views", f"likes * {scale} AS likes"
     )
 

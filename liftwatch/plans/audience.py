@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwatch.operators import audience, timelines
-from liftwatch.periods import Period
+from liftwatch.operators import audience, funnels, timelines
+from liftwatch.operators.events import events
+from liftwatch.periods import Period, as_utc
 from liftwatch.plans.defaults import AS_OF
 from liftwatch.sources.tables import Warehouse
 
@@ -24,8 +25,8 @@ def user_service(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) ->
 
 def dau_by_service(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Each day's active users, split by which services they have ever used."""
-    active = audience.user_days(*Warehouse(spark, data).logs(), Period.days_before(as_of, days))
-    return audience.dau_by_service(active, user_service(spark, data, as_of=as_of))
+    period = Period.days_before(as_of, days)
+    return audience.dau_by_service_so_far(*Warehouse(spark, data).logs(), period, Period.until(as_of))
 
 
 def user_days(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 8) -> DataFrame:
@@ -83,7 +84,20 @@ def rolling_active_users(spark: SparkSession, data: str, *, as_of: datetime = AS
 
 def user_sessions(spark: SparkSession, data: str, *, gap_minutes: int = 30) -> DataFrame:
     """Every visit to the app with its length and activity; a longer pause than the gap ends a visit."""
-    return timelines.sessions(*Warehouse(spark, data).logs(), gap=timedelta(minutes=gap_minutes))
+    return timelines.sessions(*Warehouse(spark, data).logs("action"), gap=timedelta(minutes=gap_minutes))
+
+
+def activation_funnel(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, hours: int = 168) -> DataFrame:
+    """Follow each day's first-time viewers on to a like and then a message, to see where newcomers drop out.
+
+    Steps 1 to 3 are the first view, the next like and the next message, all within ``hours`` of that view. A cohort is
+    ``complete`` once that time has run out for all its users.
+    """
+    history, within = Period.until(as_of), timedelta(hours=hours)
+    feed, messages = (events(log, history) for log in Warehouse(spark, data).logs("action"))
+    steps = [feed.where("action = 'view'"), feed.where("action = 'like'"), messages]
+    funnel = funnels.cohort_funnel(funnels.steps_reached(steps, within), len(steps))
+    return funnel.selectExpr("*", f"cohort_date < DATE '{(as_utc(as_of) - within).date()}' AS complete")
 
 
 def _active_since_eve(spark: SparkSession, data: str, period: Period) -> DataFrame:

@@ -94,3 +94,23 @@ numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER
 SELECT user_id, min(time) AS session_start, max(time) AS session_end, count(*) AS actions,
        {VIEWS} AS views, {LIKES} AS likes, count(*) FILTER (service = 'message') AS messages
 FROM numbered GROUP BY user_id, visit"""
+
+ACTIVATION_FUNNEL = f"""WITH {LOGS},
+seen AS (FROM app WHERE time < {AS_OF}),
+viewed AS (SELECT user_id, min(time) AS began, min(time) AS reached FROM seen WHERE action = 'view' GROUP BY ALL),
+liked AS (
+    SELECT user_id, began, min(time) AS reached FROM viewed JOIN seen USING (user_id)
+    WHERE action = 'like' AND time BETWEEN viewed.reached AND began + INTERVAL 168 HOUR GROUP BY ALL
+),
+wrote AS (
+    SELECT user_id, began, min(time) AS reached FROM liked JOIN seen USING (user_id)
+    WHERE service = 'message' AND time BETWEEN liked.reached AND began + INTERVAL 168 HOUR GROUP BY ALL
+),
+waits AS (
+    SELECT began::DATE AS cohort_date, step, (epoch_us(reached) - epoch_us(began)) / 1e6 AS wait
+    FROM (SELECT *, 1 AS step FROM viewed UNION ALL SELECT *, 2 FROM liked UNION ALL SELECT *, 3 FROM wrote)
+),
+cohorts AS (SELECT began::DATE AS cohort_date, count(*) AS size, unnest([1, 2, 3]) AS step FROM viewed GROUP BY 1)
+SELECT cohort_date, step, count(wait) AS users, users / any_value(size) AS conversion,
+       list(wait ORDER BY wait)[users // 2 + 1] AS median_wait, cohort_date <= DATE '2023-01-07' AS complete
+FROM cohorts LEFT JOIN waits USING (cohort_date, step) GROUP BY cohort_date, step"""

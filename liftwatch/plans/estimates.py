@@ -32,7 +32,7 @@ def approx_active_users(
 ) -> DataFrame:
     """Store a sketch of each day's feed users per system, and estimate 1-, 7- and 28-day audiences from those."""
     refreshed = Period.days_before(as_of, refresh_days or days + max(AUDIENCE_DAYS.values()) - 1)
-    fresh = sketches.audience_sketches(Warehouse(spark, data).feed(), refreshed)
+    fresh = sketches.audience_sketches(Warehouse(spark, data).feed("os"), refreshed)
     return sketches.estimate_audiences(_stored(fresh, output, "audience_sketches"), Period.days_before(as_of, days))
 
 
@@ -52,14 +52,14 @@ def approx_retention(
 
 def approx_ctr_quantiles(spark: SparkSession, data: str, *, rank_error: float = 0.001) -> DataFrame:
     """The low end, middle and high end of user CTR for every arm and day."""
-    units = user_ctr(Warehouse(spark, data).feed(), ALL_TIME, by=["date"]).where("views > 0")
+    units = user_ctr(Warehouse(spark, data).feed("action", "exp_group"), ALL_TIME, by=["date"]).where("views > 0")
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     return sketches.approximate_quantiles(units, "ctr", ["date", "exp_group"], levels, rank_error, users="count(*)")
 
 
 def approx_arrival_delay(spark: SparkSession, data: str, *, rank_error: float = 0.0005) -> DataFrame:
     """How many seconds late each hour's rows arrived, which shows stalls and how long alerts should wait."""
-    delays = sketches.arrival_delays(*Warehouse(spark, data).logs())
+    delays = sketches.arrival_delays(*Warehouse(spark, data).logs("received_at"))
     levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     return sketches.approximate_quantiles(
         delays, "delay", ["service", "ts"], levels, rank_error, row_count="count(*)", max_delay="max(delay)"

@@ -46,7 +46,7 @@ def ab_experiment_analysis(
         return run.save("verdicts", summary.drop(*PAIR))
 
     def users() -> DataFrame:
-        stored = run.save("users", unit_tables.smoothed_ctr(units))
+        stored = run.save("users", unit_tables.smoothed_ctr(units, groups=len(pair)))
         return run.save("user_histograms", histogram(stored, ["ctr", "smoothed_ctr"], ["exp_group"]))
 
     def buckets() -> DataFrame:
@@ -74,7 +74,7 @@ def linearized_likes_analysis(
     """
     run = RunOutput(spark, output, run_id)
     metrics = ["ctr", "linearized_likes"]
-    users = run.save("linearized_users", unit_tables.linearized_likes(_paired(spark, data, period, pairs)))
+    users = run.save("linearized_users", _linearized(spark, data, period, pairs))
     tests = comparisons.welch_by_metric(users, metrics, expected=grid(spark, PAIR_SCHEMA, pairs))
     return concurrently(
         spark,
@@ -97,7 +97,7 @@ def smoothed_ctr(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pair: Pair = MAIN_PAIR, alpha: float = 5
 ) -> DataFrame:
     """Each user's CTR drawn toward their arm's, which quiets the users who have few views."""
-    smoothed = unit_tables.smoothed_ctr(_units(spark, data, period, pair), alpha)
+    smoothed = unit_tables.smoothed_ctr(_units(spark, data, period, pair), alpha, groups=len(pair))
     return smoothed.drop("ctr")
 
 
@@ -105,7 +105,7 @@ def linearized_likes(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """Each user's likes in excess of what the control arm's CTR would give their views."""
-    return unit_tables.linearized_likes(_paired(spark, data, period, pairs)).drop("ctr")
+    return _linearized(spark, data, period, pairs).drop("ctr")
 
 
 def assign_buckets(spark: SparkSession, data: str, *, buckets: int = 50) -> DataFrame:
@@ -131,7 +131,7 @@ def linearized_histogram(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pair: Pair = PAIRS[0]
 ) -> DataFrame:
     """Two arms' distributions of linearized likes, each on bins of its own."""
-    users = unit_tables.linearized_likes(_paired(spark, data, period, [pair]))
+    users = _linearized(spark, data, period, [pair])
     return _user_counts(histogram(users, ["linearized_likes"], ["exp_group"], common_bins=False))
 
 
@@ -245,8 +245,9 @@ def capped_linearized_test(
     cap_level: float = 0.99,
 ) -> DataFrame:
     """The test on linearized likes with the heaviest users weighted down, for logs in which robots hide the effect."""
-    capped = materialize(unit_tables.capped_units(materialize(_paired(spark, data, period, pairs)), cap_level))
-    return inference.welch_ttest(unit_tables.linearized_likes(capped), "linearized_likes", [*PAIR, "cap"])
+    capped = unit_tables.capped_units(materialize(_paired(spark, data, period, pairs)), cap_level, len(pairs))
+    linearized = unit_tables.linearized_likes(materialize(capped), groups=len(pairs))
+    return inference.welch_ttest(linearized, "linearized_likes", [*PAIR, "cap"])
 
 
 def welch_ttest_by_day(
@@ -254,7 +255,7 @@ def welch_ttest_by_day(
 ) -> DataFrame:
     """A CTR test for each single day from a period before the experiment to one after, to date an effect."""
     span = Period(period.previous().start, period.following().stop)
-    units = unit_tables.user_ctr(Warehouse(spark, data).feed(), span, arms_of(pairs), by=["date"])
+    units = unit_tables.user_ctr(_arm_feed(spark, data), span, arms_of(pairs), by=["date"])
     return inference.welch_ttest(in_pairs(units.where("views > 0"), pairs), "ctr", [*PAIR, "date"])
 
 
@@ -262,7 +263,7 @@ def welch_ttest_by_exposure(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """A CTR test for each ``exposure_day`` since a user's first day in the arm; an effect that fades is novelty."""
-    days = unit_tables.user_ctr(Warehouse(spark, data).feed(), period, arms_of(pairs), by=["date"])
+    days = unit_tables.user_ctr(_arm_feed(spark, data), period, arms_of(pairs), by=["date"])
     exposed = covariates.with_exposure_day(days).where("views > 0")
     return inference.welch_ttest(in_pairs(exposed, pairs), "ctr", [*PAIR, "exposure_day"])
 
@@ -271,7 +272,8 @@ def mann_whitney_by_os(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """A rank test of user CTR on each operating system, which notices shifts that leave the mean in place."""
-    units = unit_tables.user_ctr(Warehouse(spark, data).feed().where(ON_KNOWN_SYSTEM), period, arms_of(pairs), ["os"])
+    feed = Warehouse(spark, data).feed("action", "os", "exp_group")
+    units = unit_tables.user_ctr(feed.where(ON_KNOWN_SYSTEM), period, arms_of(pairs), ["os"])
     expected = grid(spark, f"{PAIR_SCHEMA}, os string", pairs, SYSTEMS)
     return inference.mann_whitney(in_pairs(units, pairs), "ctr", [*PAIR, "os"], expected)
 
@@ -296,9 +298,10 @@ def cumulative_experiment_test(
 ) -> DataFrame:
     """The test on linearized likes as it stood after each day. Its p-values are not corrected for peeking."""
     by = [*PAIR, "date"]
-    so_far = in_pairs(unit_tables.running_units(Warehouse(spark, data).feed(), period, arms_of(pairs)), pairs)
+    so_far = in_pairs(unit_tables.running_units(_arm_feed(spark, data), period, arms_of(pairs)), pairs)
     expected = grid(spark, f"{PAIR_SCHEMA}, date date", pairs, period.dates())
-    return inference.welch_ttest(unit_tables.linearized_likes(so_far, by), "linearized_likes", by, expected)
+    linearized = unit_tables.linearized_likes(so_far, by, len(pairs) * len(period.dates()))
+    return inference.welch_ttest(linearized, "linearized_likes", by, expected)
 
 
 def sequential_experiment_test(
@@ -310,7 +313,7 @@ def sequential_experiment_test(
     typical_effect: float = 0.01,
 ) -> DataFrame:
     """A daily test of overall CTR that allows stopping the experiment on the first day it is significant."""
-    so_far = unit_tables.running_units(Warehouse(spark, data).feed(), period, arms_of(pairs))
+    so_far = unit_tables.running_units(_arm_feed(spark, data), period, arms_of(pairs))
     return ratios.sequential_test(so_far, pairs, typical_effect)
 
 
@@ -318,7 +321,7 @@ def preperiod_adjusted_test(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """Test views and likes per user after taking out what the period before already predicts."""
-    counts = in_pairs(covariates.counts_with_history(Warehouse(spark, data).feed(), period, arms_of(pairs)), pairs)
+    counts = in_pairs(covariates.counts_with_history(_arm_feed(spark, data), period, arms_of(pairs)), pairs)
     expected = grid(spark, f"{PAIR_SCHEMA}, metric string", pairs, ["views", "likes"])
     return comparisons.covariate_adjusted_ttest(counts, "during", "before", [*PAIR, "metric"], expected)
 
@@ -327,7 +330,7 @@ def guardrail_tests(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """Test what a feed experiment must not harm: messages sent, and coming back afterwards."""
-    outcomes = in_pairs(covariates.guardrail_outcomes(*Warehouse(spark, data).logs(), period, arms_of(pairs)), pairs)
+    outcomes = in_pairs(covariates.guardrail_outcomes(*Warehouse(spark, data).logs("exp_group"), period, arms_of(pairs)), pairs)
     expected = grid(spark, PAIR_SCHEMA, pairs)
     return comparisons.welch_by_metric(outcomes, ["messages_sent", "returned"], expected=expected)
 
@@ -336,18 +339,22 @@ def segment_effects(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pair: Pair = MAIN_PAIR
 ) -> DataFrame:
     """A CTR test within each segment of system, messenger use and earlier reading, to find who gains and who loses."""
-    segments = covariates.unit_segments(*Warehouse(spark, data).logs(), period, pair)
+    segments = covariates.unit_segments(*Warehouse(spark, data).logs("action", "os", "exp_group"), period, pair)
     return inference.welch_ttest(in_pairs(segments, [pair]), "ctr", ["dimension", "segment"])
 
 
 def _units(spark: SparkSession, data: str, period: Period, arms: Sequence[int] | None = None) -> DataFrame:
-    return unit_tables.user_ctr(Warehouse(spark, data).feed(), period, arms)
+    return unit_tables.user_ctr(_arm_feed(spark, data), period, arms)
 
 
 def _paired(spark: SparkSession, data: str, period: Period, pairs: Sequence[Pair]) -> DataFrame:
     return in_pairs(_units(spark, data, period, arms_of(pairs)), pairs)
 
 
+def _linearized(spark: SparkSession, data: str, period: Period, pairs: Sequence[Pair]) -> DataFrame:
+    return unit_tables.linearized_likes(_paired(spark, data, period, pairs), groups=len(pairs))
+
+
 def _replicates(units: DataFrame, pair: Pair, replicates: int, seed: int) -> DataFrame:
     draws = in_pairs(resampling.poisson_bootstrap(units, replicates, seed), [pair])
     expected = grid(units.sparkSession, "replicate int", range(replicates))
@@ -356,3 +363,7 @@ def _replicates(units: DataFrame, pair: Pair, replicates: int, seed: int) -> Dat
 
 def _user_counts(bins: DataFrame) -> DataFrame:
     return bins.drop("metric").withColumnRenamed("count", "users")
+
+
+def _arm_feed(spark: SparkSession, data: str) -> DataFrame:
+    return Warehouse(spark, data).feed("action", "exp_group")

@@ -1,8 +1,8 @@
 """Getting rows into the logs, checking them, and keeping derived tables current as deliveries arrive.
 
-The upserts divide a log into deliveries at the midnights ``cuts``, by time of arrival, and apply each delivery once.
-With ``open_end`` the rows after the last cut form one too. For a log that is still growing, turn that off and add a cut
-with every run.
+The upserts divide a log into numbered deliveries at the midnights ``cuts``, by time of arrival. Each run adds what has
+arrived since the last one, so the table always equals one built from the whole log. Without ``open_end``, the rows after
+the last cut wait for the next cut.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from liftwatch.operators.events import with_ctr
 from liftwatch.operators.registry import Register, unusable_experiments
 from liftwatch.periods import Period
 from liftwatch.plans.defaults import AS_OF, DELIVERY_CUTS
-from liftwatch.scratch import materialize
-from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits, FirstEntries, deliveries
+from liftwatch.sinks.deliveries import missing_instalments
+from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits, FirstEntries
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.runs import LATEST, RunOutput, output_folder
 from liftwatch.sources.database import Connection, Split, read_query
-from liftwatch.sources.lines import parse_lines
 from liftwatch.sources.tables import TABLES, Warehouse, read_table
 
 
@@ -74,19 +73,20 @@ def ingest_action_lines(
 ) -> DataFrame:
     """Parse an export of JSON lines into the two logs, once per line, and quarantine the broken ones.
 
-    By default a load is named after its range of line ids, so that a rerun replaces it and the next export does not.
-    Returns every line's status and typed fields.
+    A line that an earlier load holds is not stored again, so exports may overlap or grow. By default a load is named
+    after its line ids, so that only a rerun replaces it. Returns the status and typed fields of every line of the export.
     """
     lines = Warehouse(spark, data).table("action_lines")
     if load_id is None:
-        (load_id,) = lines.selectExpr("concat_ws('_', 'lines', min(line_id), max(line_id))").first()
-    store = LogStore(spark, output_folder(spark, output))
-    return store.store_lines(parse_lines(lines.dropDuplicates(["line_id"])), load_id).drop("received_at", "payload")
+        checksum = "hex(sum(shiftrightunsigned(xxhash64(line_id), 42)))"
+        (load_id,) = lines.selectExpr(f"concat_ws('_', 'lines', min(line_id), max(line_id), {checksum})").first()
+    return LogStore(spark, output_folder(spark, output)).store_lines(lines, load_id).drop("received_at", "payload")
 
 
 def log_quality_audit(spark: SparkSession, data: str, *, output: str | None = None, run_id: str = LATEST) -> DataFrame:
     """Write and return each day's counts of faulty rows in both logs, as a check before the reports."""
-    return RunOutput(spark, output, run_id).save("log_audit", quality.audit_logs(*Warehouse(spark, data).logs()))
+    logs = map(Warehouse(spark, data).table, ["feed_actions", "message_actions"])
+    return RunOutput(spark, output, run_id).save("log_audit", quality.audit_logs(*logs))
 
 
 def daily_kpi_upsert(
@@ -98,9 +98,10 @@ def daily_kpi_upsert(
     output: str | None = None,
 ) -> DataFrame:
     """Bring the stored daily feed figures up to date, delivery by delivery, and return them."""
-    feed, table = Warehouse(spark, data).feed(), DailyKpis(spark, output_folder(spark, output))
-    for delivery, arrived in deliveries(cuts, open_end):
-        table.apply(feed.where(arrived), delivery)
+    feed = Warehouse(spark, data).feed("action", "received_at")
+    table = DailyKpis(spark, output_folder(spark, output), tidy=False)
+    for instalment in missing_instalments(table, [feed], cuts, open_end):
+        table.apply(feed.where(instalment.arrived), instalment.delivery, instalment.label)
     return table.read().drop("last_received")
 
 
@@ -114,10 +115,11 @@ def first_entry_upsert(
     output: str | None = None,
 ) -> DataFrame:
     """Bring each user's stored first and last active dates up to date, delivery by delivery, and return them."""
-    feed, messages = Warehouse(spark, data).logs()
-    table = FirstEntries(spark, files.child(output_folder(spark, output), "first_entries"))
-    for delivery, arrived in deliveries(cuts, open_end):
-        table.apply(feed.where(arrived), messages.where(arrived), delivery, Period.until(as_of))
+    logs = Warehouse(spark, data).logs("received_at")
+    path = files.child(output_folder(spark, output), "first_entries")
+    table = FirstEntries(spark, path, Period.until(as_of), tidy=False)
+    for instalment in missing_instalments(table, logs, cuts, open_end):
+        table.apply(*(log.where(instalment.arrived) for log in logs), instalment.delivery, instalment.label)
     return table.read()
 
 
@@ -134,12 +136,13 @@ def experiment_units_upsert(
     Also writes the register's entries that cannot be used.
     """
     tables, run = Warehouse(spark, data), RunOutput(spark, output)
-    feed, experiments = tables.feed(), tables.table("experiments")
+    feed, experiments = tables.feed("action", "exp_group", "received_at"), tables.table("experiments")
     run.save("unusable_experiments", unusable_experiments(experiments))
-    register, table = Register.of(experiments), ExperimentUnits(spark, files.child(run.folder, "experiment_units"))
-    for delivery, arrived in deliveries(cuts, open_end):
-        table.apply(feed.where(arrived), register, delivery)
-    return with_ctr(table.read().drop("role", "last_delivery"))
+    register = Register.of(experiments)
+    table = ExperimentUnits(spark, files.child(run.folder, "experiment_units"), tidy=False)
+    for instalment in missing_instalments(table, [feed], cuts, open_end):
+        table.apply(feed.where(instalment.arrived), register, instalment.label)
+    return with_ctr(table.read().drop("role"))
 
 
 def _source_log(
@@ -155,8 +158,7 @@ def _source_log(
     if source and query:
         raise ValueError("give a source or a query, not both")
     if query:
-        # Storing takes several passes, and the database should be asked only once.
-        return materialize(read_query(spark, query, Connection.from_environment(), TABLES[table], split, columns))
+        return read_query(spark, query, Connection.from_environment(), TABLES[table], split, columns)
     source = source or Warehouse(spark, data).source(table)
     if files.overlap(spark, source, files.child(store.folder, table)):
         raise ValueError(f"the load would replace its own source, {source}")

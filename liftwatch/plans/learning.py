@@ -24,14 +24,14 @@ from liftwatch.sources.tables import Warehouse
 
 def ctr_prior_fit(spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK) -> DataFrame:
     """Learn for each arm the rate toward which user CTR should be smoothed, and how strongly."""
-    return ctr.fit_prior(user_ctr(Warehouse(spark, data).feed(), period, ARMS))
+    return ctr.fit_prior(user_ctr(Warehouse(spark, data).feed("action", "exp_group"), period, ARMS))
 
 
 def ctr_mixture_fit(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, iterations: int = 30
 ) -> DataFrame:
     """Learn for each arm the rates and sizes of a low-CTR and a high-CTR group of users."""
-    return ctr.fit_mixture(user_ctr(Warehouse(spark, data).feed(), period, ARMS), iterations)
+    return ctr.fit_mixture(user_ctr(Warehouse(spark, data).feed("action", "exp_group"), period, ARMS), iterations)
 
 
 def next_day_return_model(
@@ -67,7 +67,7 @@ def messenger_adoption_model(
 
     Trains on the weeks before and saves the model, unless ``model`` names a saved one.
     """
-    examples = propensity.adoption_examples(*Warehouse(spark, data).logs(), week_start, training_weeks)
+    examples = propensity.adoption_examples(*Warehouse(spark, data).logs("receiver_id"), week_start, training_weeks)
     return _predict(propensity.MESSENGER_ADOPTION, examples, "week = 0", model, RunOutput(spark, output, run_id))
 
 
@@ -82,7 +82,8 @@ def treatment_uplift_model(
     run_id: str = LATEST,
 ) -> DataFrame:
     """Estimate each user's gain in CTR from the treatment, to roll it out only where it helps."""
-    examples = materialize(uplift.uplift_examples(*Warehouse(spark, data).logs(), period, pair))
+    logs = Warehouse(spark, data).logs("action", "os", "exp_group")
+    examples = materialize(uplift.uplift_examples(*logs, period, pair))
     scored = uplift.cross_fitted_uplift(examples, seed=seed)
     RunOutput(spark, output, run_id).save("uplift_quality", uplift.uplift_quality(scored))
     return scored.select("user_id", "exp_group", "ctr", "uplift")
@@ -100,7 +101,7 @@ def user_behaviour_clusters(
     run_id: str = LATEST,
 ) -> DataFrame:
     """Sort the week's users into learned types of behaviour, and write each type's size and centre."""
-    active = user_days(*Warehouse(spark, data).logs(), Period.days_before(as_of, days))
+    active = user_days(*Warehouse(spark, data).logs("action"), Period.days_before(as_of, days))
     clustered = clusters.cluster_users(materialize(clusters.user_behaviour(active)), types, seed)
     RunOutput(spark, output, run_id).save("clusters", clusters.cluster_profiles(clustered))
     return clustered.select("user_id", *clusters.BEHAVIOUR, "cluster")
@@ -117,7 +118,8 @@ def intraday_forecast(
 ) -> DataFrame:
     """Forecast every monitored count for each quarter hour of ``day`` from the days before, beside the actual count."""
     period = Period.days(day - history_days * DAY, day)
-    counts = fill_gaps(monitored_series(*Warehouse(spark, data).logs(), period), period).where("metric != 'ctr'")
+    series = monitored_series(*Warehouse(spark, data).logs("action", "os"), period)
+    counts = fill_gaps(series, period).where("metric != 'ctr'")
     forecasts = materialize(forecast.forecast_day(counts, day))
     RunOutput(spark, output, run_id).save("forecast_errors", forecast.forecast_errors(forecasts))
     return forecasts.drop("method", "baseline")

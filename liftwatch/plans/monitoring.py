@@ -6,18 +6,20 @@ ranges it reaches beyond their quartiles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.operators import anomalies, replay, series
 from liftwatch.operators.series import SERIES
-from liftwatch.operators.texts import alert_messages
+from liftwatch.operators.texts import ALERT_MESSAGE, alert_messages
 from liftwatch.periods import ALL_TIME, Period
 from liftwatch.plans.defaults import AS_OF
 from liftwatch.scratch import materialize
 from liftwatch.sinks.outbox import Outbox, scheduled_run_id
 from liftwatch.sinks.runs import LATEST, RunOutput, output_folder
+from liftwatch.sources.database import Split
 from liftwatch.sources.tables import Warehouse
 
 
@@ -29,15 +31,22 @@ def anomaly_alert_run(
     periods: int = 5,
     width: float = 3,
     fill_gaps: bool = False,
+    feed_template: str = ALERT_MESSAGE,
+    message_template: str = ALERT_MESSAGE,
+    feed_source: str | None = None,
+    message_source: str | None = None,
+    split: Split | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Judge the last closed quarter hour of all ten series; meant to run every 15 minutes.
 
     Publishes a message per alert and today's chart rows of its series, and returns all verdicts. With ``fill_gaps`` an
-    empty bin counts as zero instead of being passed over.
+    empty bin counts as zero instead of being passed over. Each service has its own template for the messages, and its
+    log may come from a ``source``: another folder or table, or a ``SELECT`` on the database named in the environment.
     """
-    bands = materialize(anomalies.recent_bands(*Warehouse(spark, data).logs(), as_of, periods, width, fill_gaps))
-    verdicts = materialize(alert_messages(anomalies.latest_alert(bands)))
+    logs = Warehouse(spark, data, feed_source, message_source, split).logs("action", "os")
+    bands = materialize(anomalies.recent_bands(*logs, as_of, periods, width, fill_gaps))
+    verdicts = materialize(alert_messages(anomalies.latest_alert(bands), feed_template, message_template))
     Outbox(spark, output_folder(spark, output)).publish(
         scheduled_run_id("alert", as_of),
         alerts=verdicts.where("is_alert"),
@@ -56,12 +65,12 @@ def scan_anomalies(
     fill_gaps: bool = False,
 ) -> DataFrame:
     """The verdicts that an alert run would reach, without publishing anything."""
-    return anomalies.scan_anomalies(*Warehouse(spark, data).logs(), as_of, periods, width, fill_gaps)
+    return anomalies.scan_anomalies(*Warehouse(spark, data).logs("action", "os"), as_of, periods, width, fill_gaps)
 
 
 def feed_intraday(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The feed's figures per system and closed quarter hour, from yesterday's midnight on."""
-    return series.feed_intraday(Warehouse(spark, data).feed(), Period.closed_bins(as_of))
+    return series.feed_intraday(Warehouse(spark, data).feed("action", "os"), Period.closed_bins(as_of))
 
 
 def message_intraday(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -78,7 +87,7 @@ def alert_context(
     spark: SparkSession, data: str, *, as_of: datetime = AS_OF, periods: int = 5, width: float = 3
 ) -> DataFrame:
     """Today's values and bands of the series that are alerting, for their charts."""
-    bands = materialize(anomalies.recent_bands(*Warehouse(spark, data).logs(), as_of, periods, width))
+    bands = materialize(anomalies.recent_bands(*Warehouse(spark, data).logs("action", "os"), as_of, periods, width))
     return anomalies.alert_context(bands, anomalies.latest_alert(bands), as_of)
 
 
@@ -113,18 +122,37 @@ def alert_rule_backtest(
     return anomalies.backtest(_series(spark, data), rules)
 
 
+def alert_fault_drill(
+    spark: SparkSession,
+    data: str,
+    *,
+    levels: Sequence[int] = (10, 50, 100, 200),
+    length: int = 4,
+    output: str | None = None,
+    run_id: str = LATEST,
+) -> DataFrame:
+    """How many simulated drops and bursts each candidate in ``monitor_rules`` would catch, and how many it would miss.
+
+    A fault sets ``length`` bins in a row to one of the ``levels``, in percent, and is tried at every bin of history.
+    Level 100 changes nothing, so its hits are false alarms. Writes out the rules that cannot be tried.
+    """
+    rules = Warehouse(spark, data).table("monitor_rules")
+    RunOutput(spark, output, run_id).save("unusable_rules", anomalies.unusable_rules(rules))
+    return anomalies.fault_drill(_series(spark, data), rules, levels, length)
+
+
 def alert_run_replay(spark: SparkSession, data: str, *, periods: int = 5, width: float = 3) -> DataFrame:
     """The verdicts of every past alert run from the rows that it could see, to find alerts caused by late data."""
     tables = Warehouse(spark, data)
     attempts = replay.successful_attempts(tables.table("job_runs"), "alert")
-    seen = replay.series_as_seen(*tables.logs(), attempts, anomalies.bins_needed(periods))
+    seen = replay.series_as_seen(*tables.logs("action", "os", "received_at"), attempts, anomalies.bins_needed(periods))
     by = ["attempt_id", *SERIES]
     return anomalies.latest_alert(anomalies.judge_series(seen, periods, width, by), by).drop("is_alert")
 
 
 def alert_drilldown(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, periods: int = 5) -> DataFrame:
     """Which systems and arms are behind the last closed quarter hour's change in views and likes."""
-    return anomalies.change_breakdown(Warehouse(spark, data).feed(), as_of, periods)
+    return anomalies.change_breakdown(Warehouse(spark, data).feed("action", "os", "exp_group"), as_of, periods)
 
 
 def user_activity_anomalies(spark: SparkSession, data: str, *, periods: int = 5, width: float = 3) -> DataFrame:
@@ -133,4 +161,4 @@ def user_activity_anomalies(spark: SparkSession, data: str, *, periods: int = 5,
 
 
 def _series(spark: SparkSession, data: str, period: Period = ALL_TIME) -> DataFrame:
-    return series.monitored_series(*Warehouse(spark, data).logs(), period)
+    return series.monitored_series(*Warehouse(spark, data).logs("action", "os"), period)

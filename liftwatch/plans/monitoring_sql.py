@@ -132,6 +132,38 @@ SELECT rule_id, count(reason) AS bins, count(*) FILTER (reason IN ('no_value', '
        count(*) FILTER (reason = 'below') AS below, count(*) FILTER (reason = 'above') AS above
 FROM rules LEFT JOIN verdicts USING (rule_id) GROUP BY rule_id"""
 
+ALERT_FAULT_DRILL = f"""{_WITH},
+drills AS (
+    SELECT *, unnest([10, 50, 100, 200]) AS level_percent
+    FROM monitor_rules JOIN {_MONITORED} USING (slice, metric) WHERE periods >= 1 AND isfinite(width) AND width >= 0
+),
+trials AS (
+    SELECT rule_id, level_percent, periods::BIGINT AS p, width, ts, list(value) OVER needed AS sound
+    FROM drills JOIN series USING (slice, metric)
+    WINDOW needed AS (PARTITION BY rule_id, level_percent ORDER BY ts ROWS periods::BIGINT + periods // 2 + 3 PRECEDING)
+    QUALIFY len(sound) >= 4
+),
+bins AS (
+    SELECT * EXCLUDE (sound), unnest(sound) AS unchanged, generate_subscripts(sound, 1) - len(sound) AS position
+    FROM (SELECT * REPLACE (IF(p < len(sound), sound, sound[-4:]) AS sound) FROM trials)
+),
+raw AS (
+    SELECT *, IF(count(value) OVER earlier = p, quantile_cont(value, 0.25) OVER earlier, NULL) AS a,
+           quantile_cont(value, 0.75) OVER earlier AS b
+    FROM (SELECT *, IF(position > -4, unchanged * level_percent / 100, unchanged) AS value FROM bins)
+    WINDOW earlier AS (PARTITION BY rule_id, level_percent, ts ORDER BY position ROWS BETWEEN p PRECEDING AND 1 PRECEDING)
+),
+verdicts AS (
+    SELECT *, avg(a - width * (b - a)) OVER nearby AS low, avg(b + width * (b - a)) OVER nearby AS high, {_REASON}
+    FROM raw WINDOW nearby AS (PARTITION BY rule_id, level_percent, ts ORDER BY position ROWS p // 2 PRECEDING)
+),
+outcomes AS (
+    SELECT rule_id, level_percent, ts, bool_or(position > -4 AND reason IN ('below', 'above')) AS hit
+    FROM verdicts GROUP BY ALL
+)
+SELECT rule_id, level_percent, count(*) FILTER (hit) AS hits, count(*) FILTER (NOT hit) AS misses
+FROM drills LEFT JOIN outcomes USING (rule_id, level_percent) GROUP BY ALL"""
+
 ALERT_RUN_REPLAY = f"""{_WITH},
 attempts AS (
     SELECT attempt_id, make_timestamp(epoch_us(scheduled_at)) AS due, make_timestamp(epoch_us(started_at)) AS began

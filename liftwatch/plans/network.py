@@ -15,7 +15,7 @@ from liftwatch.sources.tables import Warehouse
 
 def messenger_components(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The circles of users joined by two-way conversations, which a messenger experiment should assign as wholes."""
-    links = graph.message_links(Warehouse(spark, data).messages(), Period.until(as_of), mutual=True)
+    links = graph.message_links(Warehouse(spark, data).messages("receiver_id"), Period.until(as_of), mutual=True)
     return graph.connected_components(links)
 
 
@@ -23,7 +23,7 @@ def treatment_spillover_hops(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pair: Pair = MAIN_PAIR
 ) -> DataFrame:
     """How many messenger links part each control user from the nearest treated user; null if no chain leads there."""
-    feed, messages = Warehouse(spark, data).logs()
+    feed, messages = Warehouse(spark, data).logs("exp_group", "receiver_id")
     control, treated = (arm_events(feed, period, [arm]).select("user_id").distinct() for arm in pair)
     routes = graph.nearest_origins(graph.message_links(messages, period), treated)
     return control.join(routes, "user_id", "left").withColumnRenamed("origin", "nearest_treated")

@@ -19,7 +19,7 @@ def experiment_scorecard(
     Returns and writes the scorecard, and writes the register's entries that cannot be analysed.
     """
     tables, run = Warehouse(spark, data), RunOutput(spark, output, run_id)
-    feed, experiments = tables.feed(), tables.table("experiments")
+    feed, experiments = tables.feed("action", "exp_group"), tables.table("experiments")
     return concurrently(
         spark,
         lambda: run.save("scorecard", registry.scorecard(feed, Register.of(experiments), level)),
@@ -30,4 +30,4 @@ def experiment_scorecard(
 def sample_ratio_check(spark: SparkSession, data: str, *, level: float = 0.05) -> DataFrame:
     """Flag the experiments whose arms differ in size by more than chance, and count the users they share."""
     tables = Warehouse(spark, data)
-    return registry.sample_ratio(tables.feed(), Register.of(tables.table("experiments")), level)
+    return registry.sample_ratio(tables.feed("action", "exp_group"), Register.of(tables.table("experiments")), level)

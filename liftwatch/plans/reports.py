@@ -1,34 +1,49 @@
-"""The morning reports and the dashboard tables. Their week is the ``days`` before the day of ``as_of``."""
+"""The morning reports and the dashboard tables. Their week is the ``days`` before the day of ``as_of``.
+
+A ``template`` words a message, with ``{name}`` standing for a figure. A ``source`` takes a log from another folder or
+table, or from a ``SELECT`` on the database named in the environment, whose result is shared out by ``split``.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwatch.functions import named
 from liftwatch.operators import audience, kpis, replay, texts, timelines
+from liftwatch.operators.events import events
 from liftwatch.operators.frames import metric_series
-from liftwatch.periods import Period, as_utc
+from liftwatch.periods import DAY, Period, as_utc
 from liftwatch.plans.defaults import AS_OF
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
 from liftwatch.sinks.incremental import FirstEntries
 from liftwatch.sinks.outbox import Outbox, scheduled_run_id, scheduled_run_id_sql
 from liftwatch.sinks.runs import output_folder
+from liftwatch.sources.database import Split
 from liftwatch.sources.tables import Warehouse
 
 
 def daily_feed_report(
-    spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = 7,
+    template: str = texts.FEED_SUMMARY,
+    feed_source: str | None = None,
+    split: Split | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Report on the feed: publish yesterday's figures as text and the week's as chart rows.
 
     Returns the daily figures, with the text on yesterday's row.
     """
     week = Period.days_before(as_of, days)
-    daily = kpis.feed_kpis(Warehouse(spark, data).feed(), week)
-    report = materialize(texts.feed_summary(daily, where=f"date = DATE '{week.last_date}'"))
+    daily = kpis.feed_kpis(Warehouse(spark, data, feed_source, split=split).feed("action"), week)
+    report = materialize(texts.feed_summary(daily, f"date = DATE '{week.last_date}'", template))
     _outbox(spark, output).publish(
         scheduled_run_id("feed_report", as_of),
         summary=report.where("summary IS NOT NULL"),
@@ -43,7 +58,11 @@ def daily_app_report(
     *,
     as_of: datetime = AS_OF,
     days: int = 7,
+    template: str = texts.APP_SUMMARY,
     first_entries: str | None = None,
+    feed_source: str | None = None,
+    message_source: str | None = None,
+    split: Split | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Report on the whole app: publish a summary and five charts on engagement, audience and adoption.
@@ -53,7 +72,7 @@ def daily_app_report(
     """
     week = Period.days_before(as_of, days)
     since_eve = week.reaching_back(1)
-    feed, messages = Warehouse(spark, data).logs()
+    feed, messages = Warehouse(spark, data, feed_source, message_source, split).logs("action", "receiver_id")
     if first_entries:
         known = FirstEntries.existing(spark, first_entries).read()
         entries = audience.first_entry(feed, messages, Period(since_eve.start, as_utc(as_of)), known)
@@ -76,7 +95,7 @@ def daily_app_report(
     }
     _outbox(spark, output).publish(
         scheduled_run_id("app_report", as_of),
-        summary=texts.app_summary(metrics).where("summary IS NOT NULL"),
+        summary=texts.app_summary(metrics, template=template).where("summary IS NOT NULL"),
         audience_flow=audience.flow_series(flow),
         **charts,
     )
@@ -87,14 +106,20 @@ def daily_app_report(
 
 
 def app_report_by_os(
-    spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = 7,
+    template: str = texts.SYSTEM_SUMMARY,
+    output: str | None = None,
 ) -> DataFrame:
     """Report engagement to each platform team, counting all of a user's activity toward their current system.
 
     Publishes one summary per system, and returns the daily figures with the text on each system's newest row.
     """
     week = Period.days_before(as_of, days)
-    feed, messages = Warehouse(spark, data).logs()
+    feed, messages = Warehouse(spark, data).logs("action", "os", "receiver_id")
     systems = materialize(kpis.current_systems(feed, as_of))
     metrics = kpis.app_metrics(
         kpis.with_system(kpis.daily_readers(feed, week), systems),
@@ -102,11 +127,39 @@ def app_report_by_os(
         by=["os"],
         require_both=False,
     )
-    report = materialize(texts.app_summary(metrics, ["os"], texts.SYSTEM_SUMMARY))
+    report = materialize(texts.app_summary(metrics, ["os"], template))
     _outbox(spark, output).publish(scheduled_run_id("os_report", as_of), summary=report.where("summary IS NOT NULL"))
     return report
 
 
+def report_backfill(
+    spark: SparkSession,
+    data: str,
+    *,
+    last_date: date = AS_OF.date() - DAY,
+    feed_template: str = texts.FEED_LINE,
+    app_template: str = texts.APP_LINE,
+    feed_source: str | None = None,
+    message_source: str | None = None,
+    split: Split | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the summaries of all days through ``last_date`` at once, each as a run of its own, and return them.
+
+    A day has a ``feed`` report if the feed has events, and an ``app`` report if both logs do. Templates may name
+    ``date``, ``dau``, ``views``, ``likes``, ``ctr`` and ``messages_sent``.
+    """
+    history = Period.until(as_utc(last_date) + DAY)
+    feed, messages = Warehouse(spark, data, feed_source, message_source, split).logs("action")
+    sent = events(messages, history).groupBy("date").agg(*named(messages_sent="count(*)"))
+    daily = materialize(kpis.feed_kpis(feed, history).join(sent, "date", "left").fillna(0, "messages_sent"))
+    of_feed = texts.daily_line(daily, feed_template).selectExpr("'feed' AS report", "date", "message")
+    of_app = texts.daily_line(daily.where("messages_sent > 0"), app_template).selectExpr("'app'", "date", "message")
+    reports = of_feed.union(of_app)
+    _outbox(spark, output).publish_runs("summary", reports.selectExpr("*", "report || '_backfill-' || date AS run_id"))
+    return reports
+
+
 def outbox_publish_retries(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Rebuild the feed reports from the scheduler's log, each as its run's last successful attempt saw the data.
 
@@ -114,7 +167,7 @@ def outbox_publish_retries(spark: SparkSession, data: str, *, output: str | None
     written. Returns the reports that the outbox then holds.
     """
     tables, outbox = Warehouse(spark, data), _outbox(spark, output)
-    reports = replay.kpis_as_seen(tables.feed(), _standing_feed_reports(tables))
+    reports = replay.kpis_as_seen(tables.feed("action", "received_at"), _standing_feed_reports(tables))
     run_id = scheduled_run_id_sql("feed_replay", "scheduled_at")
     outbox.publish_runs("replayed_report", texts.feed_summary(reports).selectExpr("*", f"{run_id} AS run_id"))
     return outbox.read("replayed_report", reports.schema.toDDL()).drop("run_id")
@@ -123,45 +176,45 @@ def outbox_publish_retries(spark: SparkSession, data: str, *, output: str | None
 def report_restatements(spark: SparkSession, data: str) -> DataFrame:
     """Each published feed figure beside its value today, to see how far late rows have left the reports behind."""
     tables = Warehouse(spark, data)
-    return replay.restatements(tables.feed(), _standing_feed_reports(tables))
+    return replay.restatements(tables.feed("action", "received_at"), _standing_feed_reports(tables))
 
 
 def feed_kpis_yesterday(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Yesterday's views, likes, CTR and active users of the feed."""
-    return kpis.feed_kpis_yesterday(Warehouse(spark, data).feed(), as_of)
+    return kpis.feed_kpis_yesterday(Warehouse(spark, data).feed("action"), as_of)
 
 
 def feed_kpis(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Each day's views, likes, CTR and active users of the feed."""
-    return kpis.feed_kpis(Warehouse(spark, data).feed(), Period.days_before(as_of, days))
+    return kpis.feed_kpis(Warehouse(spark, data).feed("action"), Period.days_before(as_of, days))
 
 
 def feed_engagement(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Each day's likes and views, in total and per user who liked or viewed."""
-    return kpis.feed_engagement(kpis.daily_readers(Warehouse(spark, data).feed(), Period.days_before(as_of, days)))
+    return kpis.feed_engagement(kpis.daily_readers(Warehouse(spark, data).feed("action"), Period.days_before(as_of, days)))
 
 
 def message_engagement(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Each day's messages, in total, per sender and per recipient."""
     week = Period.days_before(as_of, days)
-    return kpis.message_engagement(kpis.daily_conversations(Warehouse(spark, data).messages(), week))
+    return kpis.message_engagement(kpis.daily_conversations(Warehouse(spark, data).messages("receiver_id"), week))
 
 
 def app_metrics(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """The engagement of both services side by side, for the days on which both have data."""
     week = Period.days_before(as_of, days)
-    feed, messages = Warehouse(spark, data).logs()
+    feed, messages = Warehouse(spark, data).logs("action", "receiver_id")
     return kpis.app_metrics(kpis.daily_readers(feed, week), kpis.daily_conversations(messages, week))
 
 
 def feed_kpi_slices(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """The week's feed figures by day, system and arm with every subtotal, for a dashboard to filter."""
-    return kpis.kpi_slices(Warehouse(spark, data).feed(), Period.days_before(as_of, days))
+    return kpis.kpi_slices(Warehouse(spark, data).feed("action", "os", "exp_group"), Period.days_before(as_of, days))
 
 
 def kpi_period_change(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Every complete day's feed figures against those of the previous day and of a week before."""
-    daily = kpis.feed_kpis(Warehouse(spark, data).feed(), Period.until(Period.days_before(as_of).stop))
+    daily = kpis.feed_kpis(Warehouse(spark, data).feed("action"), Period.until(Period.days_before(as_of).stop))
     return kpis.period_changes(daily, kpis.FEED_METRICS)
 
 
@@ -169,12 +222,12 @@ def top_feed_users(
     spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7, top: int = 10
 ) -> DataFrame:
     """Each day's heaviest viewers and their pull on its CTR, to tell a real change from one robot."""
-    return kpis.top_viewers(Warehouse(spark, data).feed(), Period.days_before(as_of, days), top)
+    return kpis.top_viewers(Warehouse(spark, data).feed("action"), Period.days_before(as_of, days), top)
 
 
 def message_reply_times(spark: SparkSession, data: str) -> DataFrame:
     """Per day, the share of messages answered within 24 hours and how long the answers took."""
-    return timelines.daily_reply_times(timelines.reply_waits(Warehouse(spark, data).messages()))
+    return timelines.daily_reply_times(timelines.reply_waits(Warehouse(spark, data).messages("receiver_id")))
 
 
 def _standing_feed_reports(tables: Warehouse) -> DataFrame:

@@ -120,3 +120,20 @@ waits AS (
 SELECT date, count(*) AS messages, count(wait) AS replied, count(wait) / count(*) AS reply_rate, avg(wait) AS mean_wait,
        list(wait ORDER BY wait NULLS LAST)[count(wait) // 2 + 1] AS median_wait
 FROM waits GROUP BY date"""
+
+REPORT_BACKFILL = f"""WITH {LOGS},
+days AS (
+    SELECT date, {_KPIS}, 10000 * likes / nullif(views, 0) AS hundredths,
+           IF(hundredths % 2 = 0.5, floor(hundredths), round(hundredths))::BIGINT * 0.01 || '%' AS shown
+    FROM feed WHERE date <= DATE '2023-01-14' GROUP BY date
+),
+sent AS (SELECT date, count(*) AS messages_sent FROM messages GROUP BY date)
+SELECT 'feed' AS report, date,
+       concat('<b>', date, '</b> dau: ', dau, ', views: ', views, ', likes: ', likes, ', ctr: ', coalesce(shown, 'n/a'))
+           AS message
+FROM days
+UNION ALL
+SELECT 'app', date,
+       concat('Résumé ', date, ': ', messages_sent, ' sent; ', likes, '/', views, ' = ', coalesce(shown, 'n/a'),
+              ' (100% of ', date, ')')
+FROM days JOIN sent USING (date)"""

@@ -2,6 +2,9 @@
 
 By default a job works off the files that have arrived and returns its stored table. With ``every``, such as
 ``"1 minute"``, it keeps running at that pace. ``max_files`` limits the files per batch, for catching up in steps.
+
+The jobs that close bins need files in order of arrival. They refuse ``max_files`` on a log that was written otherwise,
+such as a load by date, and fail on a later file that reaches back into closed bins unless told to ``skip_stragglers``.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.operators.quality import line_summary
 from liftwatch.operators.registry import Register
+from liftwatch.operators.texts import ALERT_MESSAGE
 from liftwatch.sinks.incremental import DailyKpis
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.runs import output_folder
@@ -17,19 +21,35 @@ from liftwatch.sources.tables import Warehouse
 from liftwatch.streaming import intraday, upkeep
 from liftwatch.streaming.runner import StreamRun, await_all
 
+_BINNED_COLUMNS = {"feed": ("action", "os", "received_at"), "message": ("received_at",)}
+
 
 def stream_feed_intraday(
-    spark: SparkSession, data: str, *, output: str | None = None, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    max_files: int | None = None,
+    skip_stragglers: bool = False,
 ) -> DataFrame:
     """Append the feed's figures per system and quarter hour to a table as each bin closes."""
-    return _intraday(Warehouse(spark, data).stream("feed_actions", max_files), "feed", _run(spark, output, every))
+    bins = _bins(Warehouse(spark, data), "feed", max_files, skip_stragglers)
+    return _appended(bins, _run(spark, output, every), "feed_intraday")
 
 
 def stream_message_intraday(
-    spark: SparkSession, data: str, *, output: str | None = None, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    max_files: int | None = None,
+    skip_stragglers: bool = False,
 ) -> DataFrame:
     """Append the messenger's figures per quarter hour to a table as each bin closes."""
-    return _intraday(Warehouse(spark, data).stream("message_actions", max_files), "message", _run(spark, output, every))
+    bins = _bins(Warehouse(spark, data), "message", max_files, skip_stragglers)
+    return _appended(bins, _run(spark, output, every), "message_intraday")
 
 
 def stream_alerts(
@@ -38,14 +58,17 @@ def stream_alerts(
     *,
     periods: int = 5,
     width: float = 3,
+    feed_template: str = ALERT_MESSAGE,
+    message_template: str = ALERT_MESSAGE,
     output: str | None = None,
     every: str | None = None,
     max_files: int | None = None,
+    skip_stragglers: bool = False,
 ) -> DataFrame:
     """Judge every quarter hour of the ten series as it closes, and publish its alerts to the outbox."""
-    tables, run = Warehouse(spark, data), _run(spark, output, every)
-    logs = {"feed": tables.stream("feed_actions", max_files), "message": tables.stream("message_actions", max_files)}
-    await_all(*(intraday.stream_alerts(log, service, run, periods, width) for service, log in logs.items()))
+    templates, run = {"feed": feed_template, "message": message_template}, _run(spark, output, every)
+    bins = {service: _bins(Warehouse(spark, data), service, max_files, skip_stragglers) for service in templates}
+    await_all(*(intraday.stream_alerts(bins[name], name, run, periods, width, templates[name]) for name in bins))
     return intraday.stored_verdicts(run)
 
 
@@ -53,8 +76,9 @@ def stream_daily_kpis(
     spark: SparkSession, data: str, *, output: str | None = None, every: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep the stored daily feed figures current, going back to earlier days for late rows."""
+    feed = Warehouse(spark, data).stream("feed_actions", max_files, needs=["action", "received_at"])
     run = _run(spark, output, every)
-    await_all(upkeep.keep_daily_kpis(Warehouse(spark, data).stream("feed_actions", max_files), run))
+    await_all(upkeep.keep_daily_kpis(feed, run))
     return DailyKpis(spark, run.folder).read().drop("first_delivery", "last_delivery")
 
 
@@ -72,8 +96,8 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep the size and CTR of both arms of every registered experiment current while it runs."""
     tables, run = Warehouse(spark, data), _run(spark, output, every)
-    register = Register.of(tables.table("experiments"))
-    await_all(upkeep.monitor_experiments(tables.stream("feed_actions", max_files), register, run))
+    feed = tables.stream("feed_actions", max_files, needs=["action", "exp_group"])
+    await_all(upkeep.monitor_experiments(feed, Register.of(tables.table("experiments")), run))
     return upkeep.stored_arms(run)
 
 
@@ -82,7 +106,7 @@ def stream_service_adoption(
 ) -> DataFrame:
     """Keep a table of when each user had first used both services, corrected when late rows show an earlier time."""
     tables, run = Warehouse(spark, data), _run(spark, output, every)
-    feed, messages = tables.stream("feed_actions", max_files), tables.stream("message_actions", max_files)
+    feed, messages = (tables.stream(log, max_files, needs=[]) for log in ("feed_actions", "message_actions"))
     await_all(upkeep.track_adoption(feed, messages, run))
     return upkeep.stored_adopters(run)
 
@@ -91,7 +115,13 @@ def _run(spark: SparkSession, output: str | None, every: str | None) -> StreamRu
     return StreamRun(spark, output_folder(spark, output), every)
 
 
-def _intraday(log: DataFrame, service: str, run: StreamRun) -> DataFrame:
-    bins, table = intraday.stream_intraday(log, service), f"{service}_intraday"
+def _bins(tables: Warehouse, service: str, max_files: int | None, skip_stragglers: bool) -> intraday.Bins:
+    log, needs = f"{service}_actions", _BINNED_COLUMNS[service]
+    if max_files is not None:
+        intraday.require_files_in_order(tables.table(log, needs), service)
+    return intraday.stream_intraday(tables.stream(log, max_files, needs), service, skip_stragglers=skip_stragglers)
+
+
+def _appended(bins: intraday.Bins, run: StreamRun, table: str) -> DataFrame:
     await_all(intraday.append_bins(bins, run, table))
     return run.read(table, bins.schema.toDDL())

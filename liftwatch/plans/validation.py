@@ -14,6 +14,7 @@ from liftwatch.operators.resampling import Population
 from liftwatch.operators.units import ROLES, Pair, arm_sizes, user_ctr
 from liftwatch.periods import Period
 from liftwatch.plans.defaults import EXPERIMENT_WEEK, MAIN_PAIR, QUIET_WEEK, UNTREATED_PAIR
+from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
 from liftwatch.sinks.runs import LATEST, RunOutput
 from liftwatch.sources.tables import Warehouse
@@ -38,7 +39,7 @@ def aa_split_validation(
     writes the users, the arm sizes, every p-value, and histograms of CTR and of the p-values, which should be flat.
     """
     run = RunOutput(spark, output, run_id)
-    units = run.save("aa_users", user_ctr(Warehouse(spark, data).feed(), period, pair))
+    units = run.save("aa_users", user_ctr(_arm_feed(spark, data), period, pair))
 
     def sample() -> tuple[int, DataFrame]:
         population = Population.of(units, pair)
@@ -77,7 +78,7 @@ def aa_pvalues(
     seed: int = 0,
 ) -> DataFrame:
     """The moments and p-value of every pair of samples in an A/A test."""
-    population = Population.of(user_ctr(Warehouse(spark, data).feed(), period, pair), pair)
+    population = Population.of(user_ctr(_arm_feed(spark, data), period, pair), pair)
     return resampling.aa_pvalues(population, population.feasible(sample_size), iterations, seed)
 
 
@@ -91,7 +92,7 @@ def aa_resplit_calibration(
     seed: int = 0,
 ) -> DataFrame:
     """How often the plain and the linearized test cry wolf when all users are split anew at random."""
-    users = events(Warehouse(spark, data).feed(), period).groupBy("user_id").agg(*named(views=VIEWS, likes=LIKES))
+    users = events(Warehouse(spark, data).feed("action"), period).groupBy("user_id").agg(*named(views=VIEWS, likes=LIKES))
     pvalues = resampling.resplit_pvalues(users, splits, seed)
     rates = resampling.aa_false_positive_rate(pvalues, level, ["metric", "users"])
     return rates.selectExpr("metric", "users", f"{splits:d} AS splits", "false_positive_rate")
@@ -99,7 +100,7 @@ def aa_resplit_calibration(
 
 def arm_balance(spark: SparkSession, data: str, *, period: Period = QUIET_WEEK) -> DataFrame:
     """Every arm's size, share of the users and CTR before any treatment, when they ought to be alike."""
-    return arm_sizes(user_ctr(Warehouse(spark, data).feed(), period)).selectExpr(
+    return arm_sizes(user_ctr(_arm_feed(spark, data), period)).selectExpr(
         "exp_group",
         "users",
         "users_with_ctr",
@@ -113,7 +114,7 @@ def arm_balance(spark: SparkSession, data: str, *, period: Period = QUIET_WEEK)
 
 def arm_crossover_users(spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK) -> DataFrame:
     """The users who did not stay in one arm, and so blur the comparison."""
-    return timelines.arm_crossovers(Warehouse(spark, data).feed(), period)
+    return timelines.arm_crossovers(Warehouse(spark, data).feed("exp_group"), period)
 
 
 def experiment_detectable_effect(
@@ -126,7 +127,7 @@ def experiment_detectable_effect(
     change: float = 0.01,
 ) -> DataFrame:
     """For planning: the least CTR change that each arm could reveal, and the users needed for a relative ``change``."""
-    return ratios.detectable_effect(user_ctr(Warehouse(spark, data).feed(), period), level, power, change)
+    return ratios.detectable_effect(materialize(user_ctr(_arm_feed(spark, data), period)), level, power, change)
 
 
 def sensitivity_study(
@@ -142,8 +143,12 @@ def sensitivity_study(
 ) -> DataFrame:
     """How often each of the five tests and the bootstrap finds the treatment as samples grow, for choosing among them.
 
-    Sizes stop at half of the smaller arm, beyond which the trials would mostly repeat each other.
+    Every size gets its rows. One that cannot be drawn has no rates, and a ``problem`` that says why. Near the size of
+    the smaller arm, the trials mostly repeat each other.
     """
-    population = Population.of(user_ctr(Warehouse(spark, data).feed(), period, pair), pair)
-    sizes = sorted({min(size, min(population.sizes) // 2) for size in sample_sizes} - {0, 1})
-    return resampling.detection_rates(population, sizes, trials, level=level, seed=seed)
+    population = Population.of(user_ctr(_arm_feed(spark, data), period, pair), pair)
+    return resampling.detection_rates(population, sample_sizes, trials, level=level, seed=seed)
+
+
+def _arm_feed(spark: SparkSession, data: str) -> DataFrame:
+    return Warehouse(spark, data).feed("action", "exp_group")

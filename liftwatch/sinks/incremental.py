@@ -1,106 +1,94 @@
 """Tables that are kept current one delivery of rows at a time, by batch jobs and streams alike.
 
-Applying a delivery again changes nothing, so the way to resume after any stop is to repeat the last one.
+Applying a delivery again changes nothing, so the way to resume after any stop is to repeat the last one. A delivery
+that comes in several instalments needs a ``label`` for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftwatch import files
 from liftwatch.functions import named
-from liftwatch.operators.events import LIKES, USERS, VIEWS, app_events, events
+from liftwatch.operators.events import CTR, app_events, events
 from liftwatch.operators.registry import Register, experiment_days
-from liftwatch.operators.units import GLOBAL_CTR, IS_CONTROL
-from liftwatch.periods import ALL_TIME, Moment, Period, as_utc
-from liftwatch.sinks.merged import MergedTable
-from liftwatch.sinks.partitions import read_stored, replace_partitions, upsert_summaries
-
+from liftwatch.operators.units import IS_CONTROL
+from liftwatch.periods import ALL_TIME, Period
+from liftwatch.sinks.merged import MergedTable, TotalledTable
+from liftwatch.sinks.partitions import read_stored, upsert_summaries
 
-def deliveries(cuts: Sequence[Moment], open_end: bool = True) -> Iterator[tuple[int, str]]:
-    """Number from 1 the deliveries into which ``cuts`` divide arrival time, each with the SQL that selects its rows."""
-    edges = [None, *sorted(map(as_utc, cuts))]
-    if open_end:
-        edges.append(None)
-    for number, (start, stop) in enumerate(pairwise(edges), start=1):
-        yield number, Period(start, stop).holds("received_at")
+_DELIVERED = "first_delivery int, last_delivery int, last_received timestamp"
 
 
-@dataclass(frozen=True)
-class DailyKpis:
-    """The feed's daily figures in ``<folder>/daily_kpis``, one partition per date.
+class DailyKpis(TotalledTable):
+    """The feed's daily figures in ``<folder>/daily_kpis``, one partition per date, and the user-days behind them.
 
-    Distinct users do not add up across deliveries, so each delivery leaves its per-user counts in a ledger. The dates
-    that it touches are then recomputed from the ledger, and no other date is rewritten.
+    A delivery replaces the dates that it touches, and no other date is rewritten.
     """
 
-    spark: SparkSession
-    folder: str
+    schema = f"date date, user_id bigint, views bigint, likes bigint, {_DELIVERED}"
+    combine = {"views": "sum", "likes": "sum", "first_delivery": "min", "last_delivery": "max", "last_received": "max"}
+    group = ("date",)
+    per_user = {"dau": "1L"}
 
-    @property
-    def path(self) -> str:
-        return files.child(self.folder, "daily_kpis")
+    def __init__(self, spark: SparkSession, folder: str, tidy: bool = True) -> None:
+        super().__init__(spark, files.child(folder, "daily_users"), tidy=tidy)
+        self.published = files.child(folder, "daily_kpis")
 
-    def apply(self, feed: DataFrame, delivery: int) -> None:
-        marker = files.child(self.path, "_applied", f"{delivery:d}")
-        if not files.exists(self.spark, marker):
-            self._refresh(feed, delivery)
-            files.create_marker(self.spark, marker)
+    def apply(self, feed: DataFrame, delivery: int, label: str | None = None) -> None:
+        counts = {name: f"bigint(action <=> '{action}')" for name, action in (("views", "view"), ("likes", "like"))}
+        marks = dict.fromkeys(["first_delivery", "last_delivery"], f"{delivery:d}")
+        self.merge(events(feed).select("*", *named(**counts, **marks, last_received="received_at")), label or delivery)
 
     def read(self) -> DataFrame:
-        schema = (
-            "date date, views bigint, likes bigint, ctr double, dau bigint, "
-            "first_delivery int, last_delivery int, last_received timestamp"
-        )
-        return read_stored(self.spark, self.path, schema)
-
-    def _refresh(self, feed: DataFrame, delivery: int) -> None:
-        """Both writes replace what a stopped attempt at the same delivery left behind."""
-        per_user = named(views=VIEWS, likes=LIKES, last_received="max(received_at)", delivery=f"{delivery:d}")
-        counts, ledger = events(feed).groupBy("date", "user_id").agg(*per_user), f"{self.path}_ledger"
-        written = replace_partitions(counts.hint("rebalance", "date"), ledger, "date", "delivery")
-        if not written:
-            return
-        touched = [files.parent(partition) for partition in written]
-        entries = self.spark.read.schema(counts.schema).option("basePath", ledger).parquet(*touched)
-        figures = named(
-            views="sum(views)",
-            likes="sum(likes)",
-            ctr=GLOBAL_CTR,
-            dau=USERS,
-            first_delivery="min(delivery)",
-            last_delivery="max(delivery)",
-            last_received="max(last_received)",
-        )
-        upsert_summaries(entries.groupBy("date").agg(*figures), self.path, "date")
+        """The published figures."""
+        figures = "views bigint, likes bigint, ctr double, dau bigint"
+        return read_stored(self.spark, self.published, f"date date, {figures}, {_DELIVERED}")
+
+    def _publish(self, totals: DataFrame) -> None:
+        upsert_summaries(totals.selectExpr("date", f"{CTR} AS ctr", "dau", *self.combine), self.published, "date")
 
 
 class FirstEntries(MergedTable):
-    """Each user's first and last active date per service. A late row can move a first date back."""
+    """Each user's first and last active date per service, from the events before the end of ``history``.
+
+    A late row can move a first date back. An event that lies ahead is stored with the time at which it is ``due``, and
+    counts as soon as a later run's history reaches it. So that end may move on, but not back.
+    """
 
-    schema = "user_id bigint, service string, first_entry date, last_active date, first_delivery int"
+    schema = "user_id bigint, service string, due timestamp, first_entry date, last_active date, first_delivery int"
     combine = {"first_entry": "min", "last_active": "max", "first_delivery": "min"}
 
-    def apply(self, feed: DataFrame, messages: DataFrame, delivery: int, period: Period = ALL_TIME) -> None:
-        rows = app_events(feed, messages, period).selectExpr(
-            "user_id", "service", "date AS first_entry", "date AS last_active", f"{delivery:d} AS first_delivery"
-        )
-        self.merge(rows, delivery)
+    def __init__(self, spark: SparkSession, path: str, history: Period = ALL_TIME, tidy: bool = True) -> None:
+        super().__init__(spark, path, tidy=tidy)
+        self.history = history
+
+    def apply(self, feed: DataFrame, messages: DataFrame, delivery: int, label: str | None = None) -> None:
+        columns = named(due="time", first_entry="date", last_active="date", first_delivery=f"{delivery:d}")
+        self.merge(app_events(feed, messages).select("*", *columns), label or delivery)
+
+    def read(self) -> DataFrame:
+        return self._combined(self._rows(self._current())).where("due IS NULL").drop("due")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """Of the events that lie ahead, the earliest of each date and delivery says all that the others would."""
+        ahead = f"due IS NOT NULL AND NOT {self.history.holds('due')}"
+        waiting = F.expr(f"IF({ahead}, struct(first_entry, first_delivery), NULL)")
+        figures = {name: f"{how}({name})" for name, how in self.combine.items()}
+        users = rows.groupBy("user_id", "service", waiting).agg(*named(due=f"min(IF({ahead}, due, NULL))", **figures))
+        return users.select(*rows.columns)
 
 
 class ExperimentUnits(MergedTable):
-    """The counts so far of every unit of every usable experiment, and the last delivery that changed them."""
+    """The counts so far of every unit of every usable experiment."""
 
     schema = (
         "experiment_id bigint, role string, exp_group int, user_id bigint, "
-        "views bigint, likes bigint, first_seen timestamp, last_delivery int"
+        "views bigint, likes bigint, first_seen timestamp"
     )
-    combine = {"views": "sum", "likes": "sum", "first_seen": "min", "last_delivery": "max"}
+    combine = {"views": "sum", "likes": "sum", "first_seen": "min"}
 
-    def apply(self, feed: DataFrame, register: Register, delivery: int) -> None:
-        labels = named(role=f"IF({IS_CONTROL}, 'control', 'treatment')", last_delivery=f"{delivery:d}")
-        self.merge(experiment_days(feed, register).select("*", *labels), delivery)
+    def apply(self, feed: DataFrame, register: Register, label: object) -> None:
+        role = f"IF({IS_CONTROL}, 'control', 'treatment') AS role"
+        self.merge(experiment_days(feed, register).selectExpr("*", role), label)

@@ -5,24 +5,34 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftwatch import files
+from liftwatch.functions import named
 from liftwatch.functions.clock import utc_date
 from liftwatch.operators.events import events
+from liftwatch.operators.frames import broadcast_if_small
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
-from liftwatch.sinks.partitions import read_stored, write_partition
+from liftwatch.sinks.partitions import read_stored, replacing, write_partition
+from liftwatch.sources.lines import parse_lines
 from liftwatch.sources.schemas import ACTION_LINES, FEED_ACTIONS, MESSAGE_ACTIONS, ddl
 
 _LOGS = {"feed": ("feed_actions", FEED_ACTIONS), "message": ("message_actions", MESSAGE_ACTIONS)}
 
+# Where Spark puts the rows whose date is null.
+_UNDATED = "date=__HIVE_DEFAULT_PARTITION__"
+
+# An export's ids are described by up to so many ranges, so that one old redelivery does not have all history read.
+_ID_RANGES = 32
+
 
 @dataclass(frozen=True)
 class LogStore:
     """``<folder>/<table>/load_id=<id>/date=<date>`` and ``<folder>/quarantine/<table>/load_id=<id>``.
 
     Repeating a load replaces only that load, and a late row never disturbs what earlier loads hold for its date. The
-    folder can serve as the input of any job.
+    folder can serve as the input of the jobs.
     """
 
     spark: SparkSession
@@ -30,26 +40,28 @@ class LogStore:
 
     def store_log(self, table: str, log: DataFrame, load_id: object) -> tuple[DataFrame, DataFrame]:
         """Store a log's events and quarantine the rest as ``no_time`` or ``no_user``; returns both as stored."""
-        faulty = log.where("user_id IS NULL OR time IS NULL").drop("date")
-        loaded, quarantined = concurrently(
-            self.spark,
-            lambda: self._store(table, log, load_id),
-            lambda: self._quarantine(
-                table, faulty.selectExpr("*", "IF(time IS NULL, 'no_time', 'no_user') AS status"), load_id
-            ),
-        )
-        return loaded, quarantined
-
-    def store_lines(self, parsed: DataFrame, load_id: object) -> DataFrame:
-        """Route parsed lines to their service's log, or to quarantine with payload and status; returns the lines."""
-        lines = materialize(parsed)
-
-        def store(service: str) -> DataFrame:
+        path, load = files.child(self.folder, table), _load(load_id)
+        with replacing(self.spark, path) as staging:
+            faulty = self._write_by_date(log.drop("date"), staging, load).where("user_id IS NULL OR time IS NULL")
+            status = "IF(time IS NULL, 'no_time', 'no_user') AS status"
+            quarantined = self._quarantine(table, faulty.selectExpr("*", status), load_id)
+        return self.spark.read.schema(events(log).schema).parquet(files.child(path, load)), quarantined
+
+    def store_lines(self, export: DataFrame, load_id: object) -> DataFrame:
+        """Route each line that no other load holds to its service's log, or to quarantine with payload and status.
+
+        Returns all distinct lines of the export, parsed.
+        """
+        lines = materialize(parse_lines(export.dropDuplicates(["line_id"])))
+        new = self._not_in_other_loads(lines, load_id)
+
+        def store(service: str) -> None:
             table, schema = _LOGS[service]
-            rows = lines.where(f"status = 'ok' AND service = '{service}'").select("line_id", *schema)
-            return self._store(table, rows, load_id)
+            rows = new.where(f"status = 'ok' AND service = '{service}'").select("line_id", *schema)
+            with replacing(self.spark, files.child(self.folder, table)) as staging:
+                self._write_by_date(rows, staging, _load(load_id))
 
-        faulty = lines.where("status != 'ok'").select(*ACTION_LINES, "status")
+        faulty = new.where("status != 'ok'").select(*ACTION_LINES, "status")
         concurrently(
             self.spark,
             lambda: store("feed"),
@@ -60,7 +72,7 @@ class LogStore:
 
     def stored_lines(self) -> DataFrame:
         """Every line that :meth:`store_lines` has written, wherever it went."""
-        columns = {"line_id": "bigint", "received_at": "timestamp", "time": "timestamp"}
+        columns = {"load_id": "string", "line_id": "bigint", "received_at": "timestamp", "time": "timestamp"}
         quarantine = files.child(self.folder, "quarantine", "action_lines")
         lines = read_stored(self.spark, quarantine, ddl({**columns, "service": "string", "status": "string"}))
         for service, (table, _) in _LOGS.items():
@@ -68,11 +80,37 @@ class LogStore:
             lines = lines.union(rows.selectExpr("*", f"'{service}' AS service", "'ok' AS status"))
         return lines
 
-    def _store(self, table: str, rows: DataFrame, load_id: object) -> DataFrame:
-        """A log lies in order of arrival, so only the few rows of other dates are shuffled, to spare tiny files."""
-        dated, on_its_day = events(rows), f"date <=> {utc_date('received_at')}"
-        arranged = dated.where(on_its_day).union(dated.where(f"NOT {on_its_day}").hint("rebalance", "date"))
-        return write_partition(arranged, files.child(self.folder, table), "load_id", load_id, split_by=["date"])
+    def _not_in_other_loads(self, lines: DataFrame, load_id: object) -> DataFrame:
+        """The store is its own index of ids: Parquet's statistics skip the files whose ids are far from the export's."""
+        others = self.stored_lines().where(f"load_id != '{files.checked_label(load_id)}'").select("line_id")
+        if others.isEmpty():
+            return lines
+        low, high, count = lines.selectExpr("nvl(min(line_id), 0)", "nvl(max(line_id), 0)", "count(*)").first()
+        slots = lines.groupBy(F.expr(f"line_id div {(high - low) // _ID_RANGES + 1}"))
+        ranges = slots.agg(*named(low="min(line_id)", high="max(line_id)")).collect()
+        nearby = others.where(" OR ".join(["false", *(f"line_id BETWEEN {r.low} AND {r.high}" for r in ranges)]))
+        known = materialize(nearby.join(broadcast_if_small(lines.select("line_id"), count), "line_id", "left_semi"))
+        return lines.join(broadcast_if_small(known, known.count()), "line_id", "left_anti")
+
+    def _write_by_date(self, rows: DataFrame, staging: str, load: str) -> DataFrame:
+        """Write the events among the rows by date, in one scan. Returns the few rows that needed a second look.
+
+        A log lies in order of arrival, so the rows that arrived on their own date are written where they are. The rest
+        are collected first and then shuffled, to spare every task a tiny file for each old date.
+        """
+        target, aside = files.child(staging, load), files.child(staging, "aside")
+        on_its_day = f"user_id IS NOT NULL AND {utc_date('time')} = {utc_date('received_at')}"
+        dated = rows.selectExpr("*", f"IF({on_its_day}, {utc_date('time')}, NULL) AS date")
+        dated.write.partitionBy("date").parquet(target)
+        if files.exists(self.spark, files.child(target, _UNDATED)):
+            files.move(self.spark, files.child(target, _UNDATED), aside)
+        rest = read_stored(self.spark, aside, rows.schema.toDDL())
+        events(rest).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(target)
+        return rest
 
     def _quarantine(self, table: str, rows: DataFrame, load_id: object) -> DataFrame:
         return write_partition(rows, files.child(self.folder, "quarantine", table), "load_id", load_id)
+
+
+def _load(load_id: object) -> str:
+    return f"load_id={files.checked_label(load_id)}"

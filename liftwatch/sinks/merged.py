@@ -1,32 +1,35 @@
-"""A Parquet table into which deliveries are merged exactly once."""
+"""Parquet tables into which deliveries are merged exactly once, at a cost that follows the delivery's size."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftwatch import files
 from liftwatch.functions import named
-from liftwatch.operators.frames import grid
+from liftwatch.operators.frames import broadcast_if_small, grid
+from liftwatch.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 
 class _Part(NamedTuple):
-    """A committed folder, named ``<number>-<whole|changes>-<delivery>-<unique suffix>``."""
+    """The folder that merge number ``last`` wrote. It holds the rows of the merges from ``first`` to ``last``."""
 
     name: str
+    first: int
+    last: int
+    delivery: str
 
-    @property
-    def is_whole(self) -> bool:
-        return self.name.split("-")[1] == "whole"
-
-    @property
-    def delivery(self) -> str:
-        return "-".join(self.name.split("-")[2:-1])
+    @classmethod
+    def named(cls, name: str) -> Self:
+        _serial, first, last, *delivery, _suffix = name.split("-")
+        return cls(name, int(first), int(last), "-".join(delivery))
 
 
 class MergedTable:
@@ -35,24 +38,30 @@ class MergedTable:
     Subclasses declare ``schema`` and, in ``combine``, the aggregate of every column that is not part of the key.
 
     A merge writes a new folder and then an empty marker of the same name. Only marked folders count, so a stop at any
-    point leaves the table as it was, and a delivery that has a marker is not merged again. Every ``rewrite_every``-th
-    folder holds the whole table. Those between hold only their delivery's changes, so that the small batches of a
-    stream do not each cost a rewrite.
+    point leaves the table as it was, and a delivery that has a marker is not merged again. A folder holds only its
+    delivery's changes, until ``fan_in`` folders of one generation are folded into one of the next. So the folders to
+    read, and the times that a row is rewritten, grow with the logarithm of the number of merges. With a ``fan_in`` of 1
+    every merge rewrites the table, which suits a small one.
 
-    There must be one writer at a time, and an object sees the table as it found it plus its own merges. It removes
-    the outdated folders that it wrote itself, and leaves those of earlier runs to the storage's retention policy.
+    There must be one writer at a time, and an object sees the table as it found it plus its own merges. If ``tidy``, it
+    removes the outdated folders that it wrote itself. All others are left to the storage's retention policy.
     """
 
-    schema: ClassVar[str]
+    schema: str
     combine: ClassVar[Mapping[str, str]]
 
-    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 1) -> None:
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8, tidy: bool = True) -> None:
         self.spark = spark
         self.path = path
-        self.rewrite_every = rewrite_every
+        self.fan_in = fan_in
+        self.tidy = tidy
         self._markers = files.child(path, "_merged")
-        self._parts = [_Part(name) for name in files.names_in(spark, self._markers)]
+        self._parts: list[_Part] = []
         self._written: list[files.OwnFolder] = []
+        markers = files.names_in(spark, self._markers)
+        self._serial = len(markers)
+        for part in map(_Part.named, markers):
+            self._parts[part.last :] = [part]
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Self:
@@ -67,43 +76,136 @@ class MergedTable:
         parts = self._current()
         return self._combined(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
+    def deliveries(self) -> list[str]:
+        """What has been merged, in order."""
+        return [part.delivery for part in self._parts]
+
     def has(self, delivery: object) -> bool:
-        return any(part.delivery == str(delivery) for part in self._parts)
+        return str(delivery) in self.deliveries()
 
-    def last_written(self) -> DataFrame:
-        """Rows that include every key changed by the latest merge, found without reading the whole table."""
-        return self._rows(self._parts[-1:])
+    def rewind(self, merges: int) -> None:
+        """Go back to the table after its first ``merges`` merges. Readers follow once the next one is committed."""
+        del self._parts[merges:]
 
     def merge(self, changes: DataFrame, delivery: object) -> None:
         """Combine ``changes`` with the stored rows, unless that delivery is already in."""
         if self.has(delivery):
             _log.info("delivery %s is already in %s", delivery, self.path)
             return
-        current = self._current()
-        whole = len(current) >= self.rewrite_every
-        stored = self._rows(current if whole else [])
-        name = f"{len(self._parts):010d}-{'whole' if whole else 'changes'}-{delivery}"
-        folder = files.OwnFolder(self.spark, self.path, name)
-        self._combined(stored.union(changes.select(*stored.columns))).write.mode("append").parquet(folder.path)
+        folded = self._due_for_folding()
+        with self._next_part(delivery, superseded=folded) as folder:
+            self._write(changes, folded, folder)
+
+    def replace(self, rows: DataFrame, delivery: object) -> None:
+        """Make ``rows`` the whole table, for a caller that has done the merging itself."""
+        with self._next_part(delivery, superseded=self._current()) as folder:
+            rows.write.parquet(files.child(folder, "rows"))
+
+    @contextmanager
+    def _next_part(self, delivery: object, superseded: Sequence[_Part]) -> Iterator[str]:
+        """Give a new folder, and commit it when the block ends."""
+        current, last = self._current(), len(self._parts)
+        first = min((part.first for part in superseded), default=last)
+        folder = files.OwnFolder(self.spark, self.path, f"{self._serial:010d}-{first}-{last}-{delivery}")
+        yield folder.path
         files.create_marker(self.spark, files.child(self._markers, folder.name))
         _log.info("merged delivery %s into %s", delivery, self.path)
-        self._parts.append(_Part(folder.name))
-        self._written.append(folder)
-        # The folders that were current until now stay, for readers that are still scanning them.
-        while current and self._written[0].name < current[0].name:
-            self._written.pop(0).remove()
+        self._serial += 1
+        self._parts.append(_Part.named(folder.name))
+        if self.tidy:
+            # The folders that were current until now stay, for readers that are still scanning them.
+            self._remove_own_folders(but={part.name for part in current})
+            self._written.append(folder)
+
+    def _due_for_folding(self) -> list[_Part]:
+        """The next folder holds as many merges as the greatest power of ``fan_in`` that divides their number."""
+        merges = len(self._parts) + 1
+        span = merges if self.fan_in == 1 else 1
+        while span < merges and merges % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return [part for part in self._current() if part.last >= merges - span]
+
+    def _remove_own_folders(self, but: set[str]) -> None:
+        for folder in [folder for folder in self._written if folder.name not in but]:
+            self._written.remove(folder)
+            folder.remove()
+
+    def _write(self, changes: DataFrame, folded: Sequence[_Part], folder: str) -> None:
+        stored = self._rows(folded)
+        rows = self._combined(stored.union(changes.select(*stored.columns)))
+        self._arranged(rows).write.parquet(files.child(folder, "rows"))
 
     def _current(self) -> list[_Part]:
-        """The last whole folder and the changes since."""
-        start = max((index for index, part in enumerate(self._parts) if part.is_whole), default=0)
-        return self._parts[start:]
+        """The folders that together hold every merge once, newest first."""
+        parts, merges = [], len(self._parts)
+        while merges:
+            parts.append(self._parts[merges - 1])
+            merges = parts[-1].first
+        return parts
 
     def _rows(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return grid(self.spark, self.schema, [])
-        return self.spark.read.schema(self.schema).parquet(*(files.child(self.path, part.name) for part in parts))
+        return self._read(self.schema, *(files.child(self.path, part.name, "rows") for part in parts))
+
+    def _read(self, schema: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else grid(self.spark, schema, [])
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         """One row per key, from stored and delivered rows together."""
-        keys = [name for name in rows.columns if name not in self.combine]
-        return rows.groupBy(*keys).agg(*named(**{name: f"{how}({name})" for name, how in self.combine.items()}))
+        return _by_key(rows, self.combine)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class TotalledTable(MergedTable):
+    """A :class:`MergedTable` of users within a few huge groups, which also keeps each group's totals.
+
+    Counts of users and sums of their ratios do not add up across deliveries. So a merge looks up only the delivered
+    users, and corrects the totals by the difference that it makes to them. The other stored users are not shuffled.
+
+    Subclasses name the ``group`` columns and, in ``per_user``, the expressions to sum, and implement :meth:`_publish`.
+    The totals also hold the ``combine`` columns.
+    """
+
+    group: ClassVar[Sequence[str]]
+    per_user: ClassVar[Mapping[str, str]]
+
+    def _publish(self, totals: DataFrame) -> None:
+        """Write the new totals of the groups that a delivery touches. A retry calls this again."""
+        raise NotImplementedError
+
+    def _write(self, changes: DataFrame, folded: Sequence[_Part], folder: str) -> None:
+        if folded:
+            changes = materialize(self._combined(changes.select(*self._rows([]).columns)))
+        super()._write(changes, folded, folder)
+        differences = self._differences(changes if folded else self._read(self.schema, files.child(folder, "rows")))
+        combine = {**self.combine, **dict.fromkeys(self.per_user, "sum"), "touched": "any"}
+        schema = _by_key(differences, combine).schema.toNullable().toDDL()
+        earlier = self._read(schema, *(files.child(self.path, part.name, "totals") for part in self._parts[-1:]))
+        totals = _by_key(differences.unionByName(earlier.withColumn("touched", F.lit(False))), combine)
+        totals.write.parquet(files.child(folder, "totals"))
+        self._publish(self._read(schema, files.child(folder, "totals")).where("touched"))
+
+    def _differences(self, changes: DataFrame) -> DataFrame:
+        """For each delivered user, what the delivery adds to the totals."""
+        additions = changes.select(*self.group, *self.combine, *named(**self.per_user, touched="true"))
+        if not self._parts:
+            return additions
+        keys, leading = [name for name in changes.columns if name not in self.combine], self.group[0]
+        sizes = dict(changes.groupBy(leading).count().collect())
+        candidates = self._rows(self._current()).where(F.col(leading).isin(list(sizes)))
+        before = candidates.join(broadcast_if_small(changes.select(*keys), sum(sizes.values())), keys, "left_semi")
+        # Stored rows go into both a user's old figures, which are taken off, and their new ones.
+        signed = before.selectExpr("*", "stack(2, -1, 1) AS sign").unionByName(changes.selectExpr("*", "1 AS sign"))
+        summed = {name: name for name, how in self.combine.items() if how == "sum"} | dict(self.per_user)
+        corrections = {name: F.expr(f"sign * ({expression})") for name, expression in summed.items()}
+        return self._combined(signed).withColumns({**corrections, "touched": F.lit(True)}).select(*additions.columns)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """A group's rows lie together, so that a lookup skips the other groups. Spark splits the large ones."""
+        return rows.hint("rebalance", self.group[0]).sortWithinPartitions(self.group[0])
+
+
+def _by_key(rows: DataFrame, combine: Mapping[str, str]) -> DataFrame:
+    keys = [name for name in rows.columns if name not in combine]
+    return rows.groupBy(*keys).agg(*named(**{name: f"{how}({name})" for name, how in combine.items()}))

@@ -32,8 +32,8 @@ def scheduled_run_id_sql(job: str, scheduled_at: str) -> str:
 class Outbox:
     """The table ``<folder>/outbox`` of ``(run_id, item, payload)`` rows, the payload being one JSON record.
 
-    All items of a run share one file. A reader therefore sees the whole run or none of it, a failed attempt leaves
-    the earlier one in place, and a successful one replaces it.
+    All items of a run share one file, so a reader sees the whole run or none of it. An attempt replaces the earlier one
+    at the moment that it is committed: wherever it stops, :meth:`rows` holds exactly one of the two.
     """
 
     spark: SparkSession

@@ -1,14 +1,22 @@
 """Parquet tables that are written one named partition at a time, never as a whole.
 
+New partitions are written completely, out of sight in ``<table>/_pending``, and take effect when a marker commits them.
+Only then are they moved into place, for any Parquet reader to see. Until that is finished :func:`read_current` finds
+their files wherever they are. So it gives the old or the new rows after a stop at any point, even on a store that
+renames a folder file by file.
+
 Replacing a partition destroys nothing: its earlier content is kept in ``_replaced``, beside the table, so that a run
-with the wrong id or input can be undone.
+with the wrong id or input can be undone. A partition must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,52 +26,124 @@ from liftwatch.operators.frames import grid
 
 _log = logging.getLogger(__name__)
 
-
-def write_partition(frame: DataFrame, table: str, key: str, value: object, split_by: Sequence[str] = ()) -> DataFrame:
+_PENDING = "_pending"
+
+# A write's markers: it counts, the partitions that it replaces are out of the table, and its own are in.
+_COMMITTED, _CLEARED, _DONE = "_committed", "_cleared", "_done"
+
+
+@contextmanager
+def replacing(spark: SparkSession, table: str, depth: int = 1) -> Iterator[str]:
+    """Give an empty folder. The partitions written to it, ``depth`` levels deep, enter the table when the block ends."""
+    folder = files.OwnFolder(spark, files.child(table, _PENDING), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{depth:d}")
+    try:
+        yield folder.path
+    except Exception:
+        folder.remove()
+        raise
+    write = _Write(spark, table, folder.name)
+    partitions = write.partitions()
+    for earlier in _unfinished_writes(spark, table):
+        if set(earlier.partitions()) & set(partitions):
+            earlier.finish()
+    files.create_marker(spark, files.child(folder.path, _COMMITTED))
+    write.finish()
+    folder.remove()
+    _log.info("wrote %d partitions of %s", len(partitions), table)
+
+
+def write_partition(frame: DataFrame, table: str, key: str, value: object) -> DataFrame:
     """Make ``frame`` the content of the partition ``key=value``, even if it is empty, and return the stored rows."""
     spark, partition = frame.sparkSession, f"{key}={files.checked_label(value)}"
-    _put_aside(spark, table, [partition])
-    path = files.child(table, partition)
-    frame.write.partitionBy(*split_by).parquet(path)
-    _log.info("wrote %s", path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def replace_partitions(frame: DataFrame, table: str, *keys: str) -> list[str]:
-    """Insert or replace the partitions that ``frame`` has rows for, and return their paths.
-
-    Their files are staged out of sight and moved in only after every task has succeeded.
-    """
-    spark = frame.sparkSession
-    with files.OwnFolder(spark, files.child(files.parent(table), "_staging"), "write") as staging:
-        frame.write.mode("append").partitionBy(*keys).parquet(staging.path)
-        partitions = files.matching(spark, staging.path, [f"{key}=*" for key in keys])
-        _put_aside(spark, table, partitions, replacements=staging.path)
-    _log.info("updated %d partitions of %s", len(partitions), table)
-    return [files.child(table, partition) for partition in partitions]
+    with replacing(spark, table) as folder:
+        frame.write.parquet(files.child(folder, partition))
+    return spark.read.schema(frame.schema).parquet(files.child(table, partition))
 
 
 def upsert_summaries(frame: DataFrame, table: str, *keys: str) -> None:
-    """:func:`replace_partitions` for a few rows per key; each partition is one file, so it appears all at once."""
-    writers = frame.sparkSession.sparkContext.defaultParallelism
-    replace_partitions(frame.repartition(writers, F.xxhash64(*keys)), table, *keys)
+    """Insert or replace the partitions that ``frame`` has rows for; each has few rows and becomes one file."""
+    spark = frame.sparkSession
+    gathered = frame.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(*keys))
+    with replacing(spark, table, len(keys)) as folder:
+        gathered.write.mode("append").partitionBy(*keys).parquet(folder)
+
+
+def read_current(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """A Parquet table with all its committed writes, also those that are not yet in place."""
+
+    def read(folder: str, *paths: str) -> DataFrame:
+        reader = spark.read.schema(schema) if schema else spark.read
+        if not paths:
+            return reader.parquet(folder)
+        return reader.option("basePath", folder).parquet(*(files.child(folder, path) for path in paths))
+
+    writes = _unfinished_writes(spark, table)
+    if not writes:
+        return read(table)
+    found = {table: files.data_files(spark, table)}
+    for write in writes:
+        found[write.folder] = _within(files.data_files(spark, write.folder), write.partitions())
+        if write.has(_CLEARED):
+            found[write.folder] -= found[table]
+        else:
+            found[table] -= _within(found[table], write.partitions())
+    parts = [read(folder, *paths) for folder, paths in found.items() if paths] or [read(table).limit(0)]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), _with_text_ids(parts))
 
 
 def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The given columns of a stored table; no rows if nothing has been written yet."""
     no_rows = grid(spark, schema, [])
-    if not files.exists(spark, table):
-        return no_rows
-    return spark.read.schema(schema).parquet(table).select(*no_rows.columns)
-
-
-def _put_aside(spark: SparkSession, table: str, partitions: Sequence[str], replacements: str | None = None) -> None:
-    """Take partitions out of a table, one by one, each making way for its namesake in ``replacements`` if given."""
-    folder, _, name = table.rpartition("/")
-    kept = files.child(folder, "_replaced", name, files.unique_name(f"{datetime.now(UTC):%Y-%m-%dT%H%M%S}"))
-    for partition in partitions:
-        path = files.child(table, partition)
-        if files.exists(spark, path):
-            files.move(spark, path, files.child(kept, partition))
-        if replacements:
-            files.move(spark, files.child(replacements, partition), path)
+    return read_current(spark, table, schema).select(*no_rows.columns) if files.exists(spark, table) else no_rows
+
+
+@dataclass(frozen=True)
+class _Write:
+    """A folder of new partitions, named ``<time>-<depth>-<unique suffix>``."""
+
+    spark: SparkSession
+    table: str
+    name: str
+
+    @property
+    def folder(self) -> str:
+        return files.child(self.table, _PENDING, self.name)
+
+    def has(self, marker: str) -> bool:
+        return files.exists(self.spark, files.child(self.folder, marker))
+
+    def partitions(self) -> list[str]:
+        """Those that have not been moved completely."""
+        return files.matching(self.spark, self.folder, ["*=*"] * int(self.name.split("-")[1]))
+
+    def finish(self) -> None:
+        """Move the old partitions out and the new ones in. After a stop, this goes on where it left off."""
+        spark, partitions = self.spark, self.partitions()
+        if not self.has(_CLEARED):
+            beside, _, name = self.table.rpartition("/")
+            kept = files.child(beside, "_replaced", name, files.unique_name(self.name.split("-")[0]))
+            for partition in partitions:
+                if files.exists(spark, old := files.child(self.table, partition)):
+                    files.move(spark, old, files.child(kept, partition))
+            files.create_marker(spark, files.child(self.folder, _CLEARED))
+        for partition in partitions:
+            files.move(spark, files.child(self.folder, partition), files.child(self.table, partition))
+        files.create_marker(spark, files.child(self.folder, _DONE))
+
+
+def _unfinished_writes(spark: SparkSession, table: str) -> list[_Write]:
+    markers = files.matching(spark, files.child(table, _PENDING), ["*", _COMMITTED])
+    writes = (_Write(spark, table, files.parent(marker)) for marker in markers)
+    return [write for write in writes if not write.has(_DONE) and write.partitions()]
+
+
+def _within(paths: set[str], partitions: Sequence[str]) -> set[str]:
+    prefixes = tuple(f"{partition}/" for partition in partitions)
+    return {path for path in paths if path.startswith(prefixes)}
+
+
+def _with_text_ids(parts: Sequence[DataFrame]) -> list[DataFrame]:
+    """Spark guesses a partition column's type for each part alone, so an id may be a number in one and text in another."""
+    columns = [name for name, _ in {column for part in parts for column in part.dtypes}]
+    disputed = {name: F.col(name).cast("string") for name in columns if columns.count(name) > 1}
+    return [part.withColumns(disputed) for part in parts]

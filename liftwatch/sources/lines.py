@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions import named
@@ -10,8 +10,6 @@ from liftwatch.sources.schemas import ACTION_LINES, OTHER_SPELLINGS
 
 _FIELDS = ("user_id", "time", "action", "os", "exp_group", "receiver_id", OTHER_SPELLINGS["receiver_id"])
 
-# Variants keep each value's JSON type, which a typed schema would coerce away ("7" or 7.0 into 7).
-_PAYLOAD_SCHEMA = ", ".join([*(f"{name} variant" for name in _FIELDS), "malformed string"])
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,6 +25,24 @@ _IS_ONE_VALUE = """
 _TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+def _decoded(*fields: str) -> Column:
+    """Variants keep each value's JSON type, which a typed schema would coerce away ("7" or 7.0 into 7)."""
+    schema = ", ".join([*(f"{name} variant" for name in fields), "malformed string"])
+    return F.from_json("payload", schema, _STRICT_JSON)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the payload's known ``fields``, and among them ``malformed`` if it is not JSON.
+
+    Valid JSON can hold a value that no variant can, such as an object with a key twice. That must not cost the line its
+    other fields, so a line that fails as a whole is checked without decoding anything, and then decoded field by field.
+    """
+    alone = [F.when(_decoded(name).malformed.isNull(), _decoded(name)[name]).alias(name) for name in _FIELDS]
+    one_by_one = F.struct(*alone, _decoded().malformed.alias("malformed"))
+    at_once = lines.withColumn("fields", _decoded(*_FIELDS))
+    return at_once.withColumn("fields", F.when(F.expr("fields.malformed IS NULL"), F.col("fields")).otherwise(one_by_one))
+
+
 def _typed(field: str, json_type: str, sql_type: str | None = None) -> str:
     """A top-level field's value if it has that JSON type and fits the SQL type, else null."""
     value = f"fields.{field}"
@@ -40,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``ok``. Only good lines get event columns, and only those of their own service. A fault in an optional field
     makes that field null and leaves the line good.
     """
-    decoded = lines.withColumn("fields", F.from_json("payload", _PAYLOAD_SCHEMA, _STRICT_JSON)).select(
+    decoded = _with_fields(lines).select(
         "*",
         *named(
             actor=_typed("user_id", "BIGINT"),

@@ -83,7 +83,7 @@ def conform(frame: DataFrame, schema: Schema, source: str, columns: Mapping[str,
             continue
         found = field.dataType.simpleString()
         if found == kind or found in _WIDENS_FROM.get(kind, ()):
-            selected.append(f"{_converted(field.name, found, kind)} AS `{name}`")
+            selected.append(f"{_converted(frame, field.name, found, kind)} AS `{name}`")
         else:
             problems.append(f"column {field.name} is {found}, expected {kind}")
     if problems:
@@ -91,8 +91,9 @@ def conform(frame: DataFrame, schema: Schema, source: str, columns: Mapping[str,
     return frame.selectExpr(*selected)
 
 
-def _converted(name: str, found: str, kind: str) -> str:
+def _converted(frame: DataFrame, name: str, found: str, kind: str) -> str:
+    """A cast lets filters reach the scan. But it reads a zoneless time in the session's zone, so that must be UTC."""
     column = "`" + name.replace("`", "``") + "`"
-    if (found, kind) == ("timestamp_ntz", "timestamp"):
+    if found == "timestamp_ntz" and frame.sparkSession.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
         return f"timestamp(concat(string({column}), 'Z'))"
     return f"CAST({column} AS {kind})"

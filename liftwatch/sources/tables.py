@@ -1,14 +1,17 @@
-"""Validated reads of catalog tables and Parquet folders, as batches or as streams."""
+"""Validated reads of catalog tables, Parquet folders and database queries, as batches or as streams."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch import files
+from liftwatch.sinks.partitions import read_current
 from liftwatch.sources import schemas
+from liftwatch.sources.database import Connection, Split, read_query
 from liftwatch.sources.schemas import Schema, conform
 
 TABLES: Mapping[str, Schema] = {
@@ -20,19 +23,34 @@ TABLES: Mapping[str, Schema] = {
     "job_runs": schemas.JOB_RUNS,
 }
 
+# The session setting that names a column, usually a partition column, which holds the UTC date of each event's time.
+DATE_COLUMN = "spark.liftwatch.dateColumn"
+
+_EVENT_COLUMNS = ("user_id", "time")
+
 
 def _is_path(source: str) -> bool:
     return "/" in source
 
 
+def _is_query(source: str) -> bool:
+    return re.match(r"\s*(select|with)\s", source, re.IGNORECASE) is not None
+
+
+def _as_stored(spark: SparkSession, source: str) -> DataFrame:
+    return read_current(spark, source) if _is_path(source) else spark.table(source)
+
+
 def read_table(spark: SparkSession, source: str, schema: Schema, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Read a Parquet path (anything with a slash) or a catalog table against a declared schema.
 
-    A log stored by the load jobs keeps its ``date`` partition column, so that period filters skip whole folders.
+    A log keeps the column with its events' UTC ``date``, so that period filters skip whole folders. That of the load
+    jobs is recognised. Any other must be named in ``DATE_COLUMN``, as it could as well be a local or an arrival date.
     """
-    frame = spark.read.parquet(source) if _is_path(source) else spark.table(source)
-    if {"load_id", "date"} <= set(frame.columns):
-        schema = {**schema, "date": "date"}
+    frame = _as_stored(spark, source)
+    date = "date" if "load_id" in frame.columns else spark.conf.get(DATE_COLUMN, None)
+    if "time" in schema and date in frame.columns:
+        schema, columns = {**schema, "date": "date"}, {**(columns or {}), "date": date}
     return conform(frame, schema, source, columns)
 
 
@@ -49,12 +67,23 @@ def stream_table(spark: SparkSession, source: str, schema: Schema, max_files: in
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The app's tables: ``<name>.parquet`` or ``<name>`` in a folder, or the tables of a catalog database."""
+    """The app's tables: ``<name>.parquet`` or ``<name>`` in a folder, or the tables of a catalog database.
+
+    ``feed_source`` and ``message_source`` take a log from elsewhere: from another folder or catalog table, or from a
+    ``SELECT`` on the database named in the environment, whose result is shared out by ``split``.
+
+    A job says which columns of a log it ``needs`` besides ``user_id`` and ``time``. Only those are demanded and checked.
+    """
 
     spark: SparkSession
     location: str
+    feed_source: str | None = None
+    message_source: str | None = None
+    split: Split | None = None
 
     def source(self, name: str) -> str:
+        if elsewhere := {"feed_actions": self.feed_source, "message_actions": self.message_source}.get(name):
+            return elsewhere
         location = str(self.location)
         if not _is_path(location) and not files.exists(self.spark, location):
             return f"{location}.{name}"
@@ -63,23 +92,32 @@ class Warehouse:
                 return path
         raise FileNotFoundError(f"{location} has no table {name}")
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source(name), TABLES[name])
+    def table(self, name: str, needs: Sequence[str] | None = None) -> DataFrame:
+        """A table with all its declared columns, or a log with those that are needed."""
+        source, schema = self.source(name), _schema(name, needs)
+        if _is_query(source):
+            return read_query(self.spark, source, Connection.from_environment(), schema, self.split)
+        return read_table(self.spark, source, schema)
 
     def unchecked(self, name: str) -> DataFrame:
         """Any table with all its columns, as it is stored."""
-        source = self.source(name)
-        return self.spark.read.parquet(source) if _is_path(source) else self.spark.table(source)
+        return _as_stored(self.spark, self.source(name))
+
+    def stream(self, name: str, max_files: int | None = None, needs: Sequence[str] | None = None) -> DataFrame:
+        return stream_table(self.spark, self.source(name), _schema(name, needs), max_files)
+
+    def feed(self, *needs: str) -> DataFrame:
+        return self.table("feed_actions", needs)
 
-    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
-        return stream_table(self.spark, self.source(name), TABLES[name], max_files)
+    def messages(self, *needs: str) -> DataFrame:
+        return self.table("message_actions", needs)
 
-    def feed(self) -> DataFrame:
-        return self.table("feed_actions")
+    def logs(self, *needs: str) -> tuple[DataFrame, DataFrame]:
+        """The feed log and the message log, each with those of the needed columns that it is declared to have."""
+        return self.feed(*needs), self.messages(*needs)
 
-    def messages(self) -> DataFrame:
-        return self.table("message_actions")
 
-    def logs(self) -> tuple[DataFrame, DataFrame]:
-        """The feed log and the message log."""
-        return self.feed(), self.messages()
+def _schema(name: str, needs: Sequence[str] | None) -> Schema:
+    if needs is None:
+        return TABLES[name]
+    return {column: kind for column, kind in TABLES[name].items() if column in (*_EVENT_COLUMNS, *needs)}

@@ -1,99 +1,190 @@
-"""Quarter-hour figures and their verdicts, each produced once, when the bin closes."""
+"""Quarter-hour figures and their verdicts, each produced once, in the very batch that closes the bin.
+
+A watermark would emit a bin only in the batch after, which never comes if the job stops and the log then falls silent.
+It would also drop rows without a word where files come out of order. So the users of the open bins are kept in a table.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from liftwatch.functions import named
+from liftwatch.functions.clock import bin_start
 from liftwatch.operators.anomalies import bins_needed, judge_series
-from liftwatch.operators.events import LIKES, VIEWS, with_ctr
+from liftwatch.operators.events import with_ctr
 from liftwatch.operators.series import LATENESS, ON_KNOWN_SYSTEM, as_series, bin_deadline, with_slice
-from liftwatch.operators.texts import alert_messages
-from liftwatch.periods import MICROSECOND, QUARTER_HOUR
+from liftwatch.operators.texts import ALERT_MESSAGE, alert_messages
+from liftwatch.periods import QUARTER_HOUR
 from liftwatch.scratch import materialize
 from liftwatch.sinks.merged import MergedTable
 from liftwatch.sinks.outbox import Outbox
 from liftwatch.sinks.partitions import write_partition
 from liftwatch.streaming.runner import StreamRun
 
+_log = logging.getLogger(__name__)
+
 _SERIES_SCHEMA = "slice string, metric string, ts timestamp, value double"
+_BEFORE_ALL_TIME = -(2**62)
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The counted ``rows`` of a log, each with its bin's start ``ts``; ``deadline`` and ``latest`` are microseconds."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    counts: Sequence[str]
+    skip_stragglers: bool = False
+
+    @property
+    def schema(self) -> StructType:
+        return self._figures(self.rows).schema
+
+    def start(self, run: StreamRun, name: str, emit: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """Call ``emit`` with the figures of the bins that a batch closes and its id; a retry repeats the same call."""
+        open_bins = _OpenBins(run.spark, run.path("open_bins", name), self.rows.schema.toNullable().toDDL())
+        sums = named(**{count: f"sum({count})" for count in self.counts}, latest="max(latest)")
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            if open_bins.has(batch_id):
+                return
+            waiting = open_bins.read()
+            (before,) = waiting.selectExpr(f"nvl(max(latest), {_BEFORE_ALL_TIME})").first()
+            users = materialize(batch.union(waiting).groupBy(*self.by, "ts", "deadline", "user_id").agg(*sums))
+            now, first_deadline, stragglers = users.selectExpr(
+                f"nvl(max(latest), {before})",
+                f"min(deadline) FILTER (WHERE deadline > {before})",
+                f"count_if(deadline <= {before})",
+            ).first()
+            if stragglers:
+                self._report_stragglers(stragglers)
+            if first_deadline is not None and first_deadline <= now:
+                emit(self._figures(users.where(f"deadline > {before} AND deadline <= {now}")), batch_id)
+            open_bins.replace(users.where(f"deadline > {now}"), batch_id)
+
+        return run.start(self.rows.writeStream.foreachBatch(advance), name)
+
+    def _figures(self, users: DataFrame) -> DataFrame:
+        sums = {count: f"sum({count})" for count in self.counts}
+        figures = users.groupBy(*self.by, "ts").agg(*named(active_users="count(*)", **sums))
+        return with_ctr(figures) if "views" in self.counts else figures
+
+    def _report_stragglers(self, users: int) -> None:
+        problem = f"rows of {users} users were received in time, but reached the stream after their bins had closed"
+        if not self.skip_stragglers:
+            raise ValueError(f"{problem}; add files in order of arrival, or go on without them by skip_stragglers")
+        _log.warning(problem)
 
 
 def stream_intraday(
-    log: DataFrame, service: str, every: timedelta = QUARTER_HOUR, lateness: timedelta = LATENESS
-) -> DataFrame:
-    """The bins of the ``feed`` or ``message`` log as an append-mode stream.
+    log: DataFrame,
+    service: str,
+    every: timedelta = QUARTER_HOUR,
+    lateness: timedelta = LATENESS,
+    skip_stragglers: bool = False,
+) -> Bins:
+    """The bins of the ``feed`` or ``message`` log. One closes once a counted row is timed ``lateness`` past its end.
 
     A row counts if it arrived before its bin's deadline and is not timed after its own arrival. That is a property of
-    the row, so as long as rows come in order of arrival, the cut into batches changes nothing, and a wrong clock
-    cannot push the watermark ahead. A bin closes once a counted row is timed ``lateness`` past its end.
+    the row, so as long as rows come in order of arrival, the cut into batches changes nothing, and a wrong clock cannot
+    close bins early. A counted row for a closed bin shows that order broken, and fails the stream unless it is told to
+    ``skip_stragglers``.
     """
-    rows = log.where(f"user_id IS NOT NULL AND time <= received_at AND received_at < {bin_deadline(every, lateness)}")
-    if service == "feed":
-        return with_ctr(_closed_bins(rows.where(ON_KNOWN_SYSTEM), ["os"], every, lateness, likes=LIKES, views=VIEWS))
-    if service == "message":
-        return _closed_bins(rows, [], every, lateness, msg_sent="count(*)")
-    raise ValueError(f"unknown service {service!r}")
-
-
-def _closed_bins(rows: DataFrame, by: list[str], every: timedelta, lateness: timedelta, **counts: str) -> DataFrame:
-    """Streams have no exact distinct count, so a window per user feeds a second window that counts those users."""
-    length, delay = (f"{span // MICROSECOND} microseconds" for span in (every, lateness))
-    return (
-        rows.withWatermark("time", delay)
-        .groupBy(F.window("time", length), *by, "user_id")
-        .agg(*named(**counts))
-        .groupBy("window", *by)
-        .agg(*named(active_users="count(*)", **{name: f"sum({name})" for name in counts}))
-        .selectExpr(*by, "window.start AS ts", "active_users", *counts)
+    by, counts = _measures(service)
+    rows = _counted(log, service, every, lateness).select(
+        *by,
+        *named(ts=bin_start("time", every), deadline=f"unix_micros({bin_deadline(every, lateness)})"),
+        "user_id",
+        *named(**counts, latest="unix_micros(time)"),
     )
+    return Bins(rows, by, list(counts), skip_stragglers)
 
 
-def append_bins(bins: DataFrame, run: StreamRun, table: str) -> StreamingQuery:
-    """Append closed bins to a Parquet table, exactly once."""
-    return run.start(bins.writeStream.format("parquet").option("path", run.path(table)), table)
-
-
-class _History(MergedTable):
-    """The newest closed bins of each series, however old: as many as the next verdict looks back."""
+def require_files_in_order(log: DataFrame, service: str) -> None:
+    """Refuse a stored log that would lose rows if it were streamed a few files at a time, oldest first."""
+    per_file = (
+        _counted(log, service, QUARTER_HOUR, LATENESS)
+        .groupBy(*named(file="_metadata.file_path", written="_metadata.file_modification_time"))
+        .agg(*named(latest="max(time)", deadline=f"min({bin_deadline()})"))
+    )
+    # This window holds one row per file. Files of the same age may come in any order, so it takes the worst.
+    reached = "max(latest) OVER (ORDER BY written, latest DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    if late := per_file.selectExpr("file", f"deadline <= {reached} AS is_late").where("is_late").first():
+        raise ValueError(f"max_files needs files that were written in order of arrival, and {late.file} was not")
 
-    schema = _SERIES_SCHEMA
 
-    def __init__(self, spark: SparkSession, path: str, length: int) -> None:
-        super().__init__(spark, path)
-        self.length = length
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        aged = rows.selectExpr("*", "row_number() OVER (PARTITION BY slice, metric ORDER BY ts DESC) AS age")
-        return aged.where(f"age <= {self.length}").drop("age")
+def append_bins(bins: Bins, run: StreamRun, table: str) -> StreamingQuery:
+    """Add closed bins to a Parquet table exactly once, in a partition per ``batch``."""
+    return bins.start(run, table, lambda closed, batch_id: write_partition(closed, run.path(table), "batch", batch_id))
 
 
-def stream_alerts(log: DataFrame, service: str, run: StreamRun, periods: int = 5, width: float = 3) -> StreamingQuery:
+def stream_alerts(
+    bins: Bins, service: str, run: StreamRun, periods: int = 5, width: float = 3, template: str = ALERT_MESSAGE
+) -> StreamingQuery:
     """Judge each bin of one log as it closes, store the verdict, and publish every one that is not ``ok``.
 
-    Each log has its own query, so that a silent messenger cannot hold back the feed's watermark. A batch's verdicts
-    and alerts are written under its id and its history is committed last, so a repeated batch replaces itself.
+    Each log has its own query, so that a silent messenger cannot hold back the feed. A batch's verdicts and alerts are
+    written under its id and its history is committed after them, so a repeated batch replaces itself.
     """
     history = _History(run.spark, run.path("history", service), bins_needed(periods) - 1)
     outbox = Outbox(run.spark, run.folder)
 
-    def judge(bins: DataFrame, batch_id: int) -> None:
-        closed = materialize(as_series(with_slice(bins)))
-        if history.has(batch_id) or closed.isEmpty():
+    def judge(closed: DataFrame, batch_id: int) -> None:
+        if history.has(batch_id):
             return
-        series = closed.selectExpr("*", "true AS is_new").union(history.read().selectExpr("*", "false AS is_new"))
+        new = as_series(with_slice(closed)).selectExpr("*", "true AS is_new")
+        series = new.union(history.read().selectExpr("*", "false AS is_new"))
         judged = judge_series(series, periods, width).where("is_new").drop("is_new")
         run_id = f"alert-{service}-{batch_id}"
         verdicts = write_partition(judged, run.path("verdicts"), "run_id", run_id)
-        outbox.publish(run_id, alerts=alert_messages(verdicts.where("reason != 'ok'")))
+        outbox.publish(run_id, alerts=alert_messages(verdicts.where("reason != 'ok'"), template))
         history.merge(verdicts, batch_id)
 
-    return run.start(stream_intraday(log, service).writeStream.foreachBatch(judge), f"{service}_alerts")
+    return bins.start(run, f"{service}_alerts", judge)
 
 
 def stored_verdicts(run: StreamRun) -> DataFrame:
     return run.read("verdicts", f"{_SERIES_SCHEMA}, low double, high double, reason string")
+
+
+class _OpenBins(MergedTable):
+    """The users of the bins that are still open, among whom is always the one with the latest time so far."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path)
+        self.schema = schema
+
+
+class _History(MergedTable):
+    """The newest closed bins of each series, however old: as many as the next verdict looks back."""
+
+    schema = _SERIES_SCHEMA
+
+    def __init__(self, spark: SparkSession, path: str, length: int) -> None:
+        super().__init__(spark, path, fan_in=1)
+        self.length = length
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        aged = rows.selectExpr("*", "row_number() OVER (PARTITION BY slice, metric ORDER BY ts DESC) AS age")
+        return aged.where(f"age <= {self.length}").drop("age")
+
+
+def _measures(service: str) -> tuple[Sequence[str], Mapping[str, str]]:
+    """A service's grouping columns, and what each row adds to its counts."""
+    if service == "feed":
+        return ["os"], {"likes": "bigint(action <=> 'like')", "views": "bigint(action <=> 'view')"}
+    if service == "message":
+        return [], {"msg_sent": "1L"}
+    raise ValueError(f"unknown service {service!r}")
+
+
+def _counted(log: DataFrame, service: str, every: timedelta, lateness: timedelta) -> DataFrame:
+    rows = log.where(f"user_id IS NOT NULL AND time <= received_at AND received_at < {bin_deadline(every, lateness)}")
+    return rows.where(ON_KNOWN_SYSTEM) if service == "feed" else rows

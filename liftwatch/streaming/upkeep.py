@@ -7,20 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftwatch.functions import named
 from liftwatch.operators.events import CTR, app_events
-from liftwatch.operators.frames import broadcast_if_small
 from liftwatch.operators.registry import Register
-from liftwatch.operators.units import GLOBAL_CTR
 from liftwatch.scratch import materialize
 from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits
 from liftwatch.sinks.logs import LogStore
-from liftwatch.sinks.merged import MergedTable
+from liftwatch.sinks.merged import MergedTable, TotalledTable
 from liftwatch.sinks.partitions import upsert_summaries
-from liftwatch.sources.lines import parse_lines
 from liftwatch.streaming.runner import StreamRun
 
-_BATCHES_PER_REWRITE = 20
-_SALTS = 4096
-
 _ARMS_SCHEMA = (
     "experiment_id bigint, role string, exp_group int, "
     "users bigint, views bigint, likes bigint, global_ctr double, mean_ctr double"
@@ -33,30 +27,35 @@ def keep_daily_kpis(feed: DataFrame, run: StreamRun) -> StreamingQuery:
 
 
 def ingest_lines(lines: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Take each ``line_id`` once and route it into a :class:`LogStore`. The state holds ids only, never payloads."""
+    """Route each batch into a :class:`LogStore` as one load. The store knows its ids, so the stream keeps no state."""
     store = LogStore(run.spark, run.folder)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        store.store_lines(parse_lines(batch), f"stream-{batch_id}")
+        store.store_lines(batch, f"stream-{batch_id}")
+
+    return run.start(lines.writeStream.foreachBatch(route), "lines")
+
 
-    # Streaming deduplication has no map-side step, so a flood of one line's copies is first thinned out under a salt.
-    thinned = lines.selectExpr("*", f"int(rand() * {_SALTS}) AS salt").dropDuplicates(["line_id", "salt"]).drop("salt")
-    return run.start(thinned.dropDuplicates(["line_id"]).writeStream.foreachBatch(route), "lines")
+class _MonitoredUnits(TotalledTable, ExperimentUnits):
+    group = ("experiment_id", "role", "exp_group")
+    per_user = {"users": "1L", "viewers": "bigint(views > 0)", "ctr_sum": f"nvl({CTR}, 0)"}
+
+    def __init__(self, run: StreamRun) -> None:
+        super().__init__(run.spark, run.path("monitored_units"))
+        self.published = run.path("experiment_arms")
+
+    def _publish(self, totals: DataFrame) -> None:
+        rates = named(global_ctr=CTR, mean_ctr="try_divide(ctr_sum, viewers)")
+        arms = totals.select(*self.group, "users", "views", "likes", *rates)
+        upsert_summaries(arms, self.published, "experiment_id", "role")
 
 
 def monitor_experiments(feed: DataFrame, register: Register, run: StreamRun) -> StreamingQuery:
-    """Add each batch to the stored :class:`ExperimentUnits`, and refresh the figures of the arms that it touches."""
-    units = ExperimentUnits(run.spark, run.path("experiment_units"), _BATCHES_PER_REWRITE)
-    arm = ["experiment_id", "role"]
-    figures = named(
-        users="count(*)", views="sum(views)", likes="sum(likes)", global_ctr=GLOBAL_CTR, mean_ctr=f"avg({CTR})"
-    )
+    """Add each batch to the stored units, and correct the figures of their arms by what it changes in them."""
+    units = _MonitoredUnits(run)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         units.apply(batch, register, batch_id)
-        touched = units.last_written().where(f"last_delivery = {batch_id}").select(*arm).distinct()
-        changed = units.read().join(broadcast_if_small(touched, 2 * register.size), arm, "left_semi")
-        upsert_summaries(changed.groupBy(*arm, "exp_group").agg(*figures), run.path("experiment_arms"), *arm)
 
     return run.start(feed.writeStream.foreachBatch(refresh), "experiment_arms")
 
@@ -77,7 +76,7 @@ def track_adoption(feed: DataFrame, messages: DataFrame, run: StreamRun) -> Stre
         first_message_time="min(IF(service = 'message', time, NULL))",
     )
     users = app_events(feed, messages).groupBy("user_id").agg(*firsts)
-    table = _Adopters(run.spark, run.path("adopters"), _BATCHES_PER_REWRITE)
+    table = _Adopters(run.spark, run.path("adopters"))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # The state is only saved if the batch is computed, which a merge that is already in would not do.

@@ -43,3 +43,10 @@ def test_a_missing_table_is_named(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["user_ctr", str(tmp_path)])
     assert "has no table feed_actions" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["stream_alerts", "daily_kpi_upsert"])
+def test_a_job_that_resumes_must_be_told_where(awkward_data, capsys, job):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([job, awkward_data])
+    assert "required: --output" in capsys.readouterr().err

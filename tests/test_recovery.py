@@ -1,5 +1,8 @@
 """Jobs that are stopped half way, or run twice, end with the same tables as one clean run."""
 
+import itertools
+import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,9 +14,11 @@ from liftwatch.operators.frames import grid
 from liftwatch.periods import as_utc
 from liftwatch.plans import ingestion, ingestion_sql, reports
 from liftwatch.sinks import incremental
-from liftwatch.sinks.incremental import DailyKpis, FirstEntries, deliveries
+from liftwatch.sinks.deliveries import missing_instalments
+from liftwatch.sinks.incremental import DailyKpis, FirstEntries
 from liftwatch.sinks.merged import MergedTable
 from liftwatch.sinks.outbox import Outbox, scheduled_run_id, scheduled_run_id_sql
+from liftwatch.sinks.partitions import read_stored, write_partition
 from liftwatch.sinks.runs import RunOutput
 from tests.support import Stopped, action, assert_same_rows, feed_log, run_sql, stopping, tuples, write_tables
 
@@ -77,6 +82,49 @@ def test_upserts_resume_after_a_stop_within_a_delivery(spark, awkward_data, tmp_
         assert_same_rows(job(spark, awkward_data, output=str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize(
+    "job", [ingestion.daily_kpi_upsert, ingestion.first_entry_upsert, ingestion.experiment_units_upsert]
+)
+def test_an_upsert_follows_a_growing_log(spark, tmp_path, job):
+    write_tables(tmp_path / "data", experiments=[(1, date(2023, 1, 1), None, 1, 2)])
+    arrivals = [
+        [action(1, "2023-01-02"), action(1, "2023-01-09 10:00")],
+        [action(1, "2023-01-09 11:00", "like"), action(2, "2023-01-01", received="2023-01-09 11:00")],
+        # One row shares the newest arrival time so far, and one is added behind it.
+        [action(3, "2023-01-09 11:00"), action(2, "2023-01-08")],
+    ]
+    for rows in arrivals:
+        data = write_tables(tmp_path / "data", feed_actions=rows)
+        expected = run_sql(data, getattr(ingestion_sql, job.__name__.upper()))
+        assert_same_rows(job(spark, data, output=str(tmp_path)), expected)
+
+
+def test_a_new_cut_divides_a_merged_delivery_unless_its_rows_are_gone(spark, tmp_path):
+    def run(name, days, cuts):
+        data = write_tables(tmp_path / name, feed_actions=[action(1, f"2023-01-0{day}") for day in days])
+        table = ingestion.daily_kpi_upsert(spark, data, cuts=cuts, output=str(tmp_path))
+        return tuples(table.selectExpr("day(date) AS day", "views", "last_delivery"))
+
+    assert run("first", [1, 2, 3], []) == [(1, 1, 1), (2, 1, 1), (3, 1, 1)]
+    assert run("cut", [1, 2, 3], ["2023-01-02"]) == [(1, 1, 1), (2, 1, 2), (3, 1, 2)]
+    assert run("expired", [4], ["2023-01-02"]) == [(1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 1, 2)]
+    with pytest.raises(ValueError, match="earlier rows are gone"):
+        run("too late", [4], ["2023-01-02", "2023-01-03"])
+
+
+def test_a_row_timed_ahead_counts_once_the_run_time_has_passed_it(spark, tmp_path):
+    ahead = [action(user, "2023-01-04 12:00", received="2023-01-02") for user in (1, 5)]
+    first = write_tables(tmp_path / "first", feed_actions=[action(1, "2023-01-02"), *ahead])
+    expired = write_tables(tmp_path / "expired")
+
+    def last_days(data, as_of):
+        table = ingestion.first_entry_upsert(spark, data, as_of=as_utc(as_of), output=str(tmp_path))
+        return tuples(table.selectExpr("user_id", "day(last_active) AS day"))
+
+    assert last_days(first, "2023-01-03") == last_days(expired, "2023-01-04 12:00") == [(1, 2)]
+    assert last_days(expired, "2023-01-04 12:01") == [(1, 4), (5, 4)]
+
+
 def test_a_delivery_that_is_still_arriving_waits_for_its_cut(spark, tmp_path):
     def run(new_rows, cuts):
         data = write_tables(tmp_path / "data", feed_actions=new_rows)
@@ -96,37 +144,113 @@ def test_a_late_row_rewrites_its_own_date_only(spark, tmp_path):
     assert tuples(table.read().select("views", "dau", "last_delivery")) == [(1, 1, 1), (3, 2, 2)]
 
 
-def test_a_date_that_a_stop_left_missing_is_restored_by_the_retry(spark, tmp_path):
+def outputs_after_every_stop(tmp_path, write, read):
+    """Replace an old output by a new one, stopping at each move and marker in turn. Gives what is readable just then."""
+    for step in ("move", "create_marker"):
+        for call in itertools.count(1):
+            folder = str(tmp_path / f"{step}-{call}")
+            write(folder, "old")
+            try:
+                with stopping(files, step, at_call=call):
+                    write(folder, "new")
+                break
+            except Stopped:
+                stopped = read(folder)
+            write(folder, "new")
+            yield stopped, read(folder)
+
+
+def assert_old_or_new_and_then_new(outcomes, old, new):
+    stopped, retried = zip(*outcomes)
+    assert old in stopped and new in stopped and all(rows in (old, new) for rows in stopped)
+    assert all(rows == new for rows in retried)
+
+
+def test_a_report_is_readable_after_a_stop_at_any_point(spark, tmp_path):
+    def publish(folder, version):
+        Outbox(spark, folder).publish("monday", chart=spark.range({"old": 2, "new": 3}[version]))
+
+    def read(folder):
+        return tuples(Outbox(spark, folder).read("chart", "id bigint").select("id"))
+
+    assert_old_or_new_and_then_new(outputs_after_every_stop(tmp_path, publish, read), [(0,), (1,)], [(0,), (1,), (2,)])
+
+
+def test_a_log_is_readable_after_a_stop_at_any_point_of_its_reload(spark, tmp_path):
+    late, unusable = action(3, "2023-01-02", received="2023-01-04"), action(None, "2023-01-02")
+    logs = {"old": [action(1, "2023-01-02")], "new": [action(2, "2023-01-03"), late, unusable]}
+    sources = {version: write_tables(tmp_path / version, feed_actions=rows) for version, rows in logs.items()}
+
+    def load(folder, version):
+        ingestion.load_feed(spark, sources[version], output=folder)
+
+    def read(folder):
+        return tuples(Warehouse(spark, folder).feed().selectExpr("user_id", "day(date) AS day"))
+
+    assert_old_or_new_and_then_new(outputs_after_every_stop(tmp_path, load, read), [(1, 2)], [(2, 3), (3, 2)])
+
+
+def test_a_rewrite_that_fails_leaves_the_partition_in_place(spark, tmp_path):
+    run = RunOutput(spark, str(tmp_path))
+    run.save("figures", spark.range(2))
+    with pytest.raises(PySparkException, match="stopped"):
+        run.save("figures", spark.range(9).selectExpr("IF(id = 8, raise_error('stopped'), id) AS id"))
+    assert spark.read.parquet(str(tmp_path / "figures")).count() == 2
+
+
+def test_a_stop_while_a_store_renames_a_folder_file_by_file(spark, tmp_path):
+    table = tmp_path / "table"
+    write_partition(spark.range(100, 101), str(table), "run", "other")
+    with stopping(files, "move", at_call=1), pytest.raises(Stopped):
+        write_partition(spark.range(3, numPartitions=3), str(table), "run", 7)
+    moved, only_copied, _ = table.glob("_pending/*/run=7/*.parquet")
+    (table / "run=7").mkdir()
+    shutil.move(moved, table / "run=7")
+    shutil.copy(only_copied, table / "run=7")
+    assert tuples(Warehouse(spark, str(tmp_path)).unchecked("table")) == [(0, "7"), (1, "7"), (2, "7"), (100, "other")]
+    write_partition(spark.range(5, 6), str(table), "run", 7)
+    assert tuples(read_stored(spark, str(table), "id bigint")) == [(5,), (100,)]
+
+
+def test_a_date_stays_readable_through_a_stop_and_is_not_counted_twice_by_the_retry(spark, tmp_path):
     table, late = DailyKpis(spark, str(tmp_path)), feed_log(spark, [action(2, "2023-01-02")])
     table.apply(feed_log(spark, [action(1, "2023-01-02")]), 1)
-    with stopping(files, "move", at_call=3), pytest.raises(Stopped):
+    with stopping(files, "move", at_call=2), pytest.raises(Stopped):
         table.apply(late, 2)
-    assert table.read().isEmpty()
+    assert tuples(table.read().select("views", "dau")) == [(2, 2)]
     table.apply(late, 2)
     assert tuples(table.read().select("views", "dau")) == [(2, 2)]
 
 
 def test_deliveries_can_be_merged_in_any_order(spark, awkward_data, tmp_path):
-    feed, messages = Warehouse(spark, awkward_data).logs()
-    parts = list(deliveries(["2022-12-25", "2023-01-05"]))
+    logs = Warehouse(spark, awkward_data).logs("received_at")
     forward, backward = (FirstEntries(spark, str(tmp_path / name)) for name in ("forward", "backward"))
+    parts = list(missing_instalments(forward, logs, ["2022-12-25", "2023-01-05"]))
     for table, order in ((forward, parts), (backward, parts[::-1])):
-        for delivery, arrived in order:
-            table.apply(feed.where(arrived), messages.where(arrived), delivery)
+        for part in order:
+            table.apply(*(log.where(part.arrived) for log in logs), part.delivery)
     assert_same_rows(forward.read(), backward.read())
 
 
-@pytest.mark.parametrize(("rewrite_every", "days_left"), [(1, "067"), (3, "067"), (7, "01234567")])
-def test_a_merge_removes_only_the_outdated_folders_of_its_own_run(spark, tmp_path, rewrite_every, days_left):
+@pytest.mark.parametrize(("fan_in", "days_left"), [(1, "067"), (2, "03567"), (3, "02567"), (8, "01234567")])
+def test_a_merge_removes_only_the_outdated_folders_of_its_own_run(spark, tmp_path, fan_in, days_left):
     one = grid(spark, Totals.schema, [(None, 1)])
     Totals(spark, str(tmp_path)).merge(one, "day-0")
-    table = Totals(spark, str(tmp_path), rewrite_every)
+    table = Totals(spark, str(tmp_path), fan_in)
     for day in range(8):
         earlier_reader = table.read()
         table.merge(one, f"day-{day}")
         assert tuples(earlier_reader) == [(None, max(day, 1))]
     assert tuples(Totals(spark, str(tmp_path)).read()) == [(None, 8)]
-    assert "".join(folder.name.split("-")[3] for folder in sorted(tmp_path.glob("0*"))) == days_left
+    assert "".join(folder.name.split("-")[4] for folder in sorted(tmp_path.glob("0*"))) == days_left
+
+
+def test_daily_figures_stay_right_when_their_user_days_are_folded(spark, tmp_path):
+    table = DailyKpis(spark, str(tmp_path))
+    table.fan_in = 2
+    for delivery, users in enumerate([[1, 2], [2, 3], [1], [4, 3]]):
+        table.apply(feed_log(spark, [action(user, "2023-01-02") for user in users]), delivery)
+    assert tuples(table.read().select("views", "dau", "first_delivery", "last_delivery")) == [(7, 4, 0, 3)]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_block_ends(spark):

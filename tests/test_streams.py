@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from liftwatch import Warehouse, files
-from liftwatch.plans import streams, streams_sql
+from liftwatch.plans import ingestion, streams, streams_sql
 from liftwatch.sinks import incremental, logs
 from liftwatch.sinks.outbox import Outbox
 from liftwatch.sources.tables import TABLES
 from liftwatch.streaming import intraday, upkeep
 from liftwatch.streaming.runner import StreamRun
 from tests import samples
-from tests.support import assert_same_rows, message, run_sql, stopping, tuples, write_tables
+from tests.support import assert_same_rows, message, run_sql, settings, stopping, tuples, write_tables
 
 ARRIVING = ("feed_actions", "message_actions", "action_lines")
 PARTS = 3
@@ -38,6 +38,7 @@ def expected(job, data):
 @pytest.mark.parametrize(
     ("job", "owner", "step"),
     [
+        (streams.stream_feed_intraday, files, "create_marker"),
         (streams.stream_alerts, files, "create_marker"),
         (streams.stream_alerts, Outbox, "publish"),
         (streams.stream_daily_kpis, incremental, "upsert_summaries"),
@@ -94,7 +95,7 @@ def test_a_running_stream_emits_a_bin_when_a_counted_row_reaches_its_deadline(sp
         arrivals = [message(user, 9, f"2023-01-15 {time}", f"2023-01-15 {received}") for user, time, received in rows]
         write_tables(tmp_path / "data", message_actions=arrivals)
         query.processAllAvailable()
-        return tuples(spark.read.schema(bins.schema).parquet(run.path("bins")))
+        return tuples(run.read("bins", bins.schema.toDDL()))
 
     try:
         assert after((1, "10:00", "10:00"), (2, "23:00", "10:01")) == []
@@ -104,6 +105,42 @@ def test_a_running_stream_emits_a_bin_when_a_counted_row_reaches_its_deadline(sp
         query.stop()
 
 
+BINNING = [streams.stream_feed_intraday, streams.stream_message_intraday, streams.stream_alerts]
+
+
+@pytest.mark.parametrize("job", BINNING)
+def test_closed_bins_do_not_wait_for_another_batch(spark, awkward_data, job):
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        assert_same_rows(job(spark, awkward_data), expected(job, awkward_data))
+
+
+def test_a_loaded_log_streams_like_its_source(spark, awkward_data, tmp_path):
+    job = streams.stream_feed_intraday
+    ingestion.load_feed(spark, awkward_data, output=str(tmp_path))
+    assert_same_rows(job(spark, str(tmp_path)), expected(job, awkward_data))
+
+
+@pytest.mark.parametrize("job", BINNING)
+def test_files_that_are_not_in_order_of_arrival_cannot_be_taken_a_few_at_a_time(spark, tmp_path, job):
+    for part in (2, 1):
+        data = deliver(tmp_path / "data", part)
+    with pytest.raises(ValueError, match="written in order of arrival"):
+        job(spark, data, output=str(tmp_path / "output"), max_files=1)
+    assert not (tmp_path / "output").exists()
+
+
+def test_rows_for_a_closed_bin_are_dropped_only_on_request(spark, tmp_path):
+    def run(times, **options):
+        data = write_tables(tmp_path / "data", message_actions=[message(1, 2, f"2023-01-15 {time}") for time in times])
+        bins = streams.stream_message_intraday(spark, data, output=str(tmp_path), **options)
+        return [(f"{ts:%H:%M}", sent) for ts, _, sent in tuples(bins)]
+
+    assert run(["10:00", "10:20"]) == [("10:00", 1)]
+    with pytest.raises(StreamingQueryException, match="after their bins had closed"):
+        run(["10:01", "10:21", "10:35"])
+    assert run([], skip_stragglers=True) == [("10:00", 1), ("10:15", 2)]
+
+
 def test_a_local_stream_keeps_one_state_partition_per_core_by_default(spark, awkward_data, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
