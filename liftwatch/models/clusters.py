@@ -1,12 +1,14 @@
 """Types of users, by k-means on how much they read, like and write.
 
 MLlib's k-means takes neither starting centres nor restarts, and a single start can settle far from the best
-partition when a robot sits among the users. Starts are therefore compared on a small weighted sample, and the best
-one is iterated over all users with one aggregation per step.
+partition when a robot sits among the users. So many starts are seeded and advanced side by side, all of them on all
+users in one aggregation per step. Once they have levelled off, the cheapest goes on alone until it is settled.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -16,12 +18,10 @@ from liftwatch.scratch import materialize
 BEHAVIOUR = ("views", "likes", "messages", "active_days")
 
 _AXES = tuple(f"scaled_{name}" for name in BEHAVIOUR)
-_SAMPLE_POINTS = 2000
-_STARTS = 16
-_MAX_STEPS = 100
 
-# Iteration ends once no centre moves by more than this many standard deviations.
-_SETTLED = 0.002
+# A step that saves less than this share of the cost ends the race of the starts, or the winner's iteration.
+_LEVELLED_OFF, _SETTLED = 0.02, 4e-6
+_ROUNDING = 1e-12
 
 
 def user_behaviour(user_days: DataFrame) -> DataFrame:
@@ -29,20 +29,22 @@ def user_behaviour(user_days: DataFrame) -> DataFrame:
     return user_days.groupBy("user_id").agg(*totals)
 
 
-def cluster_users(users: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+def cluster_users(
+    users: DataFrame, clusters: int = 5, seed: int = 0, starts: int = 16, max_steps: int = 200
+) -> DataFrame:
     """Add each user's standardized log counts and their ``cluster``, numbered from the least active type up.
 
-    There are fewer clusters only if there are fewer distinct users. ``users`` is read several times.
+    There are fewer clusters only if there are fewer distinct users. Raises ``RuntimeError`` if the centres still move
+    after ``max_steps``. ``users`` is read several times.
     """
     scaled = _standardized(users)
     points = materialize(scaled.groupBy(*BEHAVIOUR, *_AXES).agg(*named(weight="count(*)")))
-    sample, weights = _weighted_sample(points, seed)
-    if not len(sample):
+    clusters = min(clusters, points.count())
+    if not clusters:
         return scaled.selectExpr("*", "0 AS cluster")
-    generator = np.random.default_rng(seed)
-    starts = [_sample_fit(sample, weights, min(clusters, len(sample)), generator) for _ in range(_STARTS)]
-    centres = _settled(points, min(starts, key=lambda start: start[0])[1])
-    return _with_nearest(scaled, centres[np.argsort(centres.sum(axis=1))]).drop("distance")
+    raced, costs = _iterated(points, _seeded(points, clusters, starts, seed), _LEVELLED_OFF, max_steps)
+    (centres,), _ = _iterated(points, raced[[costs.argmin()]], _SETTLED, max_steps)
+    return _with_nearest(scaled, centres[None, np.argsort(centres.sum(axis=1))]).drop("start", "distance")
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -63,58 +65,57 @@ def _standardized(users: DataFrame) -> DataFrame:
     return users.select("*", *named(**axes))
 
 
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup, 2007) that favours common and far-out points, with fair weights."""
-    importance = f"weight * (1 + {' + '.join(f'pow({axis}, 2)' for axis in _AXES)})"
-    uniform = f"(shiftrightunsigned(xxhash64({seed:d}L, {', '.join(BEHAVIOUR)}), 11) + 1) / {double(2**53)}"
-    rows = points.select(*_AXES, "weight", *named(importance=importance, priority=f"importance / ({uniform})"))
-    top = rows.orderBy("priority", ascending=False).limit(_SAMPLE_POINTS + 1).collect()
-    threshold = top.pop().priority if len(top) > _SAMPLE_POINTS else 0
-    weights = [row.weight * max(1, threshold / row.importance) for row in top]
-    return np.array([row[: len(_AXES)] for row in top]), np.array(weights)
-
-
-def _sample_fit(
-    sample: np.ndarray, weights: np.ndarray, clusters: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that one k-means++ start reaches on the sample."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((sample[:, [axis]] - centres[:, axis]) ** 2 for axis in range(sample.shape[1]))
-
-    centres, odds = sample[:0], weights
-    for _ in range(clusters):
-        centres = np.vstack([centres, generator.choice(sample, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        members = weights * (distances(centres).argmin(axis=1) == np.arange(clusters)[:, None])
-        if not members.any(axis=1).all():
-            break
-        previous, centres = centres, members @ sample / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ distances(centres).min(axis=1), centres
-
-
-def _settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration over all points. A centre that loses all of them restarts at the worst-served point."""
-    mean = named(centre=f"array({', '.join(f'sum(weight * {axis}) / sum(weight)' for axis in _AXES)})")
-    for _ in range(_MAX_STEPS):
+def _seeded(points: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:
+    """Centres by start, cluster and axis, from k-means++: each is drawn with odds that grow with a point's distance.
+
+    The greatest of the odds, each divided by an exponential variate, is such a draw.
+    """
+    centres = np.empty((starts, 0, len(_AXES)))
+    for cluster in range(clusters):
+        hashed = f"xxhash64({seed:d}L, {cluster}, start, {', '.join(BEHAVIOUR)})"
+        exponential = f"-ln((shiftrightunsigned({hashed}, 12) + 0.5D) / {double(2**52)})"
+        drawn = f"max_by(array({', '.join(_AXES)}), weight * nvl(distance, 1) / {exponential})"
+        picks = dict(_with_nearest(points, centres).groupBy("start").agg(*named(centre=drawn)).collect())
+        centres = np.concatenate([centres, [[picks[start]] for start in range(starts)]], axis=1)
+    return centres
+
+
+def _iterated(points: DataFrame, centres: np.ndarray, saving: float, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iteration on every start, until none would save more than the given share of its cost; also the costs.
+
+    A centre that loses all its points restarts at the worst-served one.
+    """
+    centres, means = centres.copy(), ", ".join(f"sum(weight * {axis}) / sum(weight)" for axis in _AXES)
+    figures = named(cost="sum(weight * distance)", weight="sum(weight)", mean=f"array({means})")
+    for _ in range(max_steps):
         assigned = _with_nearest(points, centres)
-        means = dict(assigned.groupBy("cluster").agg(*mean).collect())
-        moved = np.array([means.get(cluster, centre) for cluster, centre in enumerate(centres)])
-        if len(means) < len(centres):
-            empty = min(set(range(len(centres))) - set(means))
-            moved[empty] = assigned.orderBy("distance", *BEHAVIOUR, ascending=False).select(*_AXES).first()
-        elif np.abs(moved - centres).max() <= _SETTLED:
-            break
+        moved, costs, weights = centres.copy(), np.zeros(centres.shape[:2]), np.zeros(centres.shape[:2])
+        for start, cluster, cost, weight, mean in assigned.groupBy("start", "cluster").agg(*figures).collect():
+            moved[start, cluster], costs[start, cluster], weights[start, cluster] = mean, cost, weight
+        savings = (weights * ((moved - centres) ** 2).sum(axis=2)).sum(axis=1)
+        if weights.all() and (savings <= saving * costs.sum(axis=1) + _ROUNDING).all():
+            return centres, costs.sum(axis=1) - savings
+        for start in np.flatnonzero(~weights.all(axis=1)):
+            worst = assigned.where(f"start = {start}").orderBy("distance", *BEHAVIOUR, ascending=False)
+            moved[start, weights[start].argmin()] = worst.select(*_AXES).first()
         centres = moved
-    return centres
+    raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
 
 
 def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre as ``cluster``, and the squared ``distance`` to it."""
-    distances = [" + ".join(f"pow({axis} - {double(x)}, 2)" for axis, x in zip(_AXES, centre)) for centre in centres]
-    return points.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        *points.columns, "array_min(distances) AS distance", "int(array_position(distances, distance)) - 1 AS cluster"
+    """A row per point and ``start``, with that start's nearest centre as ``cluster`` and the squared ``distance``."""
+    table = f"from_json('{json.dumps(centres.tolist())}', 'array<array<array<double>>>')"
+    distances = (
+        " + ".join(f"pow({name} - centres[{cluster}][{axis}], 2)" for axis, name in enumerate(_AXES))
+        for cluster in range(centres.shape[1])
+    )
+    return (
+        points.selectExpr("*", f"posexplode({table}) AS (start, centres)")
+        .selectExpr("*", f"CAST(array({', '.join(distances)}) AS array<double>) AS distances")
+        .selectExpr(
+            *points.columns,
+            "start",
+            "array_min(distances) AS distance",
+            "int(array_position(distances, distance)) - 1 AS cluster",
+        )
     )

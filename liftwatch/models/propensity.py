@@ -22,7 +22,6 @@ from liftwatch.periods import DAY, Period
 from liftwatch.scratch import materialize
 
 _LOOKBACK_DAYS = 28
-_CALENDAR_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -75,34 +74,32 @@ MESSENGER_ADOPTION = Propensity(
 def return_examples(feed: DataFrame, messages: DataFrame, period: Period) -> DataFrame:
     """An example for :data:`NEXT_DAY_RETURN` per user and active ``date`` of the period.
 
-    ``habit`` is the log odds of an active day since the user was first seen in the last four weeks. A user's whole
-    calendar is packed into the bits of one number, so the logs shrink to a row per user in a single shuffle.
+    ``habit`` is the log odds of an active day since the user was first seen in the last four weeks.
     """
     span = Period(period.start, period.stop + DAY).reaching_back(_LOOKBACK_DAYS - 1)
-    first, length = f"DATE '{span.first_date}'", len(span.dates())
-    if length > _CALENDAR_BITS:
-        raise ValueError(f"examples can be made for at most {_CALENDAR_BITS - _LOOKBACK_DAYS} days at a time")
-    day_bit = f"shiftleft(1L, datediff(date, {first}))"
+    in_order = "PARTITION BY user_id ORDER BY day"
+    week, recent = (f"OVER ({in_order} RANGE {days - 1} PRECEDING)" for days in (7, _LOOKBACK_DAYS))
     return (
         app_events(feed, messages, span)
-        .groupBy("user_id")
-        .agg(*named(active=f"bit_or({day_bit})", writing=f"bit_or(IF(service = 'message', {day_bit}, 0))"))
-        .selectExpr("*", f"explode(sequence({_LOOKBACK_DAYS - 1}, {length - 2})) AS day")
-        .where("getbit(active, day) = 1")
+        .groupBy("user_id", *named(day="unix_date(date)"))
+        .agg(*named(wrote="int(bool_or(service = 'message'))"))
         .selectExpr(
             "user_id",
-            f"date_add({first}, day) AS date",
-            "getbit(active, day + 1) = 1 AS returned",
-            f"shiftright(active, day + 1 - {_LOOKBACK_DAYS}) % {2**_LOOKBACK_DAYS} AS recent",
-            f"{_LOOKBACK_DAYS} - bit_count((recent & -recent) - 1) AS known_days",
-            f"bit_count(shiftright(recent, {_LOOKBACK_DAYS - 7})) AS week_days",
-            "ln(bit_count(recent) / (known_days - bit_count(recent) + 2)) AS habit",
-            "getbit(active, day - 1) AS active_yesterday",
+            "date_from_unix_date(day) AS date",
+            f"lead(day) OVER ({in_order}) <=> day + 1 AS returned",
+            f"int(lag(day) OVER ({in_order}) <=> day - 1) AS active_yesterday",
+            f"int(count(*) {week}) AS week_days",
+            f"count(*) {recent} AS recent_days",
+            f"day - min(day) {recent} + 1 AS known_days",
+            "wrote",
+        )
+        .where(period.holds_date("date"))
+        .selectExpr(
+            "* EXCEPT (recent_days, known_days)",
+            "ln(recent_days / (known_days - recent_days + 2)) AS habit",
             "int(known_days <= 7) AS is_newcomer",
-            "getbit(writing, day) AS wrote",
             "int(weekday(date) IN (4, 5)) AS weekend_ahead",
         )
-        .drop("recent", "known_days")
     )
 
 

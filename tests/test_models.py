@@ -196,10 +196,10 @@ def best_of_many_starts(points, starts=60):
 
 
 @pytest.mark.parametrize("dataset", ["sample_data", "awkward_data"])
-@pytest.mark.parametrize("sample_points", [40, 2000])
-def test_clusters_are_settled_and_near_the_best(spark, request, tmp_path, monkeypatch, dataset, sample_points):
-    monkeypatch.setattr(clusters, "_SAMPLE_POINTS", sample_points)
-    users = learning.user_behaviour_clusters(spark, request.getfixturevalue(dataset), output=str(tmp_path)).toPandas()
+@pytest.mark.parametrize("seed", [0, 1])
+def test_clusters_are_settled_and_near_the_best(spark, request, tmp_path, dataset, seed):
+    data = request.getfixturevalue(dataset)
+    users = learning.user_behaviour_clusters(spark, data, seed=seed, output=str(tmp_path)).toPandas()
     logs = np.log1p(users[list(clusters.BEHAVIOUR)])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(users.cluster).mean()
@@ -258,3 +258,16 @@ def test_without_history_predictions_are_neutral(spark, tmp_path):
     data = write_tables(tmp_path, feed_actions=[action(1, "2023-01-13 08:00")])
     assert tuples(learning.next_day_return_model(spark, data)) == [(1, False, pytest.approx(0.5))]
     assert {row[-1] for row in tuples(learning.intraday_forecast(spark, data, day=date(2023, 1, 13)))} == {0}
+
+
+def test_clusters_that_do_not_settle_are_refused(spark):
+    users = spark.range(200).selectExpr("id AS views", "id % 7 AS likes", "id % 3 AS messages", "1L AS active_days")
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.cluster_users(users, max_steps=1)
+
+
+def test_the_return_model_learns_from_as_many_days_as_it_is_told(spark, tmp_path):
+    long_ago = [action(user, f"2022-11-{day}") for user in range(20) for day in range(15, 25)]
+    data = write_tables(tmp_path, feed_actions=[*long_ago, action(99, "2023-01-13")])
+    ((_, _, score),) = tuples(learning.next_day_return_model(spark, data, training_days=60))
+    assert score > 0.8
