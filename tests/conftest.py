@@ -29,16 +29,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A month of realistic logs of some two thousand users."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """Ten times as many users, for checks that need statistical power."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

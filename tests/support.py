@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.periods import as_utc
@@ -96,6 +97,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_close, found, wanted)), f"{actual.column_names}\n{found} differs from\n{wanted}"
 
 
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows, in the order of :func:`tuples`, with floating-point values equal to within 1e-9."""
+    close = [tuple(pytest.approx(x, 1e-9, 1e-9) if isinstance(x, float) else x for x in row) for row in tuples(actual)]
+    assert close == list(expected), f"{close} differs from\n{list(expected)}"
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
