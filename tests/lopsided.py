@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from liftwatch import get_session
 from liftwatch.cli import JOBS
 from tests import samples
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, action, write_tables
 
 ROWS = 300_000
 
@@ -33,16 +34,26 @@ _SETTINGS = {
 }
 
 
-def busiest_tasks(folder: Path, jobs: Sequence[str]) -> dict[str, int]:
-    """For each job, the most rows that a single task received through a shuffle."""
+def shuffles(folder: Path, jobs: Sequence[str], upkeep: Sequence[str]) -> tuple[Counter, Counter]:
+    """For each job: the most rows that a single task received through a shuffle, and those that all tasks did.
+
+    The ``upkeep`` jobs first take in the whole logs unmeasured, and are then measured on a hundred more rows.
+    """
     (folder / "events").mkdir()
     spark = get_session("lopsided", {**_SETTINGS, "spark.eventLog.dir": str(folder / "events")})
     data = _write_logs(spark, folder / "data")
+    write_tables(folder / "data", experiments=[(99, date(2023, 1, 1), None, 1, 2)])
+    for name in upkeep:
+        JOBS[name](spark, data, output=str(folder / name))
+    write_tables(folder / "data", feed_actions=[action(user, "2023-01-05", received="2023-01-20") for user in range(100)])
+    for name in upkeep:
+        spark.sparkContext.setLocalProperty("liftwatch.job", name)
+        JOBS[name](spark, data, output=str(folder / name))
     for name in jobs:
         spark.sparkContext.setLocalProperty("liftwatch.job", name)
         JOBS[name](spark, data).write.format("noop").mode("append").save()
     spark.stop()
-    job_of_stage, busiest = {}, Counter()
+    job_of_stage, busiest, total = {}, Counter(), Counter()
     (log,) = (folder / "events").glob("local-*")
     with log.open() as lines:
         for event in map(json.loads, lines):
@@ -50,8 +61,9 @@ def busiest_tasks(folder: Path, jobs: Sequence[str]) -> dict[str, int]:
                 job_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("liftwatch.job"))
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 name = job_of_stage[event["Stage ID"]]
-                busiest[name] = max(busiest[name], event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    return dict(busiest)
+                rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                busiest[name], total[name] = max(busiest[name], rows), total[name] + rows
+    return busiest, total
 
 
 def _write_logs(spark: SparkSession, folder: Path) -> str:

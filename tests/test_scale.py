@@ -6,10 +6,12 @@ from multiprocessing import get_context
 
 import pytest
 
-from liftwatch.plans import audience, experiments, monitoring, reports
+from liftwatch.plans import audience, experiments, monitoring, reports, validation
 from tests import lopsided
+from tests.support import AS_IF_LARGE, settings
 
 SKEW_PRONE_JOBS = [
+    "activation_funnel",
     "app_report_by_os",
     "arm_crossover_users",
     "experiment_scorecard",
@@ -20,19 +22,35 @@ SKEW_PRONE_JOBS = [
     "messenger_components",
     "report_restatements",
     "stream_line_ingest",
+    "treatment_spillover_hops",
     "user_sessions",
 ]
+UPKEEP_JOBS = [
+    "daily_kpi_upsert",
+    "experiment_units_upsert",
+    "first_entry_upsert",
+    "stream_daily_kpis",
+    "stream_experiment_monitor",
+]
 
 
 @pytest.fixture(scope="module")
-def busiest_tasks(tmp_path_factory):
+def shuffles(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("lopsided")
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        return process.submit(lopsided.busiest_tasks, tmp_path_factory.mktemp("lopsided"), SKEW_PRONE_JOBS).result()
+        return process.submit(lopsided.shuffles, folder, SKEW_PRONE_JOBS, UPKEEP_JOBS).result()
 
 
 @pytest.mark.parametrize("name", SKEW_PRONE_JOBS)
-def test_no_task_receives_more_than_a_small_share_of_the_log(busiest_tasks, name):
-    assert 0 < busiest_tasks[name] < lopsided.ROWS / 15
+def test_no_task_receives_more_than_a_small_share_of_the_log(shuffles, name):
+    busiest, _ = shuffles
+    assert 0 < busiest[name] < lopsided.ROWS / 15
+
+
+@pytest.mark.parametrize("name", UPKEEP_JOBS)
+def test_a_small_delivery_does_not_shuffle_a_large_store(shuffles, name):
+    _, total = shuffles
+    assert 100 <= total[name] < 3000
 
 
 def plan_of(frame, capsys):
@@ -58,3 +76,23 @@ def test_each_log_is_scanned_once_for_the_needed_columns_and_period(spark, sampl
 
 def test_the_top_viewers_are_cut_before_a_day_is_gathered(spark, sample_data, capsys):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_feed_users(spark, sample_data), capsys))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        experiments.smoothed_ctr,
+        experiments.linearized_likes,
+        experiments.cumulative_experiment_test,
+        experiments.preperiod_adjusted_test,
+        validation.experiment_detectable_effect,
+    ],
+)
+def test_users_are_never_shuffled_by_arm(spark, awkward_data, capsys, job):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(job(spark, awkward_data), capsys)
+    assert "BroadcastHashJoin" in plan and not re.search(r"SortMergeJoin|hashpartitioning\(_group", plan)
+
+
+def test_active_users_by_service_take_one_scan_of_each_log(spark, awkward_data, capsys):
+    assert plan_of(audience.dau_by_service(spark, awkward_data), capsys).count("ReadSchema") == 2
