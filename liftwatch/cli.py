@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,12 +44,20 @@ _MODULES = (
     learning,
 )
 
-JOBS: Mapping[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def _period(text: str) -> Period:
@@ -107,10 +116,10 @@ def _builds_on_earlier_runs(job: Callable[..., DataFrame]) -> bool:
     return not {"every", "cuts"}.isdisjoint(inspect.signature(job).parameters)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="liftwatch", description="Run a job on the app's feed and message logs.")
+def build_parser(jobs: Jobs, program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder or database of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose, family = (inspect.getdoc(item).replace("``", "") for item in (job, inspect.getmodule(job)))
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose, epilog=family)
         command.add_argument("data", help="folder or catalog database that holds the tables")
@@ -126,14 +135,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "liftwatch") -> None:
+    parser = build_parser(jobs, program)
     options = vars(parser.parse_args(arguments))
     name, folder, rows = options.pop("job"), options.pop("save"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("liftwatch").setLevel(logging.INFO)
     try:
-        result = JOBS[name](get_session(f"liftwatch {name}"), **options)
+        result = jobs[name](get_session(f"liftwatch {name}"), **options)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"liftwatch: {error}\n")
     if folder:
