@@ -179,8 +179,8 @@ def backtest(series: DataFrame, rules: DataFrame) -> DataFrame:
 def fault_drill(series: DataFrame, rules: DataFrame, levels: Sequence[int], length: int) -> DataFrame:
     """Count each usable rule's ``hits`` and ``misses`` on faults that scale ``length`` bins to a ``level_percent``.
 
-    A fault is tried at every bin, and is a hit if any of its bins is a breach. It changes only the raw bounds of its own
-    bins, so only those are computed again, and each band is shifted by their share in it.
+    A fault is tried at every bin, and is a hit if any of its bins is a breach. It changes only the raw bounds of its
+    own bins, so only those are computed again, and each band is shifted by their share in it.
     """
     if length < 1 or not levels:
         raise ValueError("give at least one level, and a length of at least 1")

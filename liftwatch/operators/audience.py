@@ -14,6 +14,7 @@ from liftwatch.functions import named
 from liftwatch.operators.events import LIKES, VIEWS, app_events
 from liftwatch.operators.frames import grid, including
 from liftwatch.periods import ALL_TIME, Period
+from liftwatch.scratch import materialize
 
 SERVICES = ("feed", "message", "app")
 AUDIENCE_DAYS: Mapping[str, int] = {"dau": 1, "wau": 7, "mau": 28}
@@ -21,6 +22,7 @@ DAU_METRICS = ("dau_both", "dau_feed", "dau_message")
 FLOW_METRICS = ("retain", "new", "gone")
 
 _SERVICES_USED = {"used_feed": "bool_or(service = 'feed')", "used_messenger": "bool_or(service = 'message')"}
+_FIRST_DATES = {f"first_{service}": f"min(IF(service = '{service}', date, NULL))" for service in ("feed", "message")}
 
 
 def user_days(feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME) -> DataFrame:
@@ -30,21 +32,26 @@ def user_days(feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME) -
     return app_events(feed, messages, period).groupBy("user_id", "date").agg(*figures)
 
 
-def first_entry(
-    feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME, known: DataFrame | None = None
-) -> DataFrame:
-    """One row per user: the dates ``first_feed`` and ``first_message``, null for a service they never used.
+def first_entry(feed: DataFrame, messages: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """One row per user: the dates ``first_feed`` and ``first_message``, null for a service they never used."""
+    return app_events(feed, messages, period).groupBy("user_id").agg(*named(**_FIRST_DATES))
 
-    ``known`` rows of ``user_id, service, first_entry`` stand in for the history before the period.
+
+def days_and_entries(
+    feed: DataFrame, messages: DataFrame, period: Period, history: Period, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The period's :func:`user_days` and the :func:`first_entry` of the history around it, from one scan of each log.
+
+    ``known`` rows of ``user_id, service, first_entry`` stand in for what came before that history.
     """
-    visits = app_events(feed, messages, period).select("user_id", "service", "date")
+    days = app_events(feed, messages, history).groupBy("user_id", *named(date=_date_if_in(period)))
+    days = materialize(days.agg(*named(**_SERVICES_USED, views=VIEWS, likes=LIKES, **_FIRST_DATES)))
+    firsts = days.select("user_id", *_FIRST_DATES)
     if known is not None:
-        earlier = known.where(Period.until(period.start).holds_date("first_entry"))
-        visits = visits.union(earlier.select("user_id", "service", "first_entry"))
-    firsts = named(
-        first_feed="min(IF(service = 'feed', date, NULL))", first_message="min(IF(service = 'message', date, NULL))"
-    )
-    return visits.groupBy("user_id").agg(*firsts)
+        earlier = known.withColumnRenamed("first_entry", "date").where(Period.until(history.start).holds_date("date"))
+        firsts = firsts.union(earlier.groupBy("user_id").agg(*named(**_FIRST_DATES)))
+    entries = firsts.groupBy("user_id").agg(*named(**{name: f"min({name})" for name in _FIRST_DATES}))
+    return days.where("date IS NOT NULL").drop(*_FIRST_DATES), materialize(entries)
 
 
 def user_service(entries: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def dau_by_service_so_far(feed: DataFrame, messages: DataFrame, period: Period,
     counts = ("count_if(used_feed AND used_messenger)", "count_if(NOT used_messenger)", "count_if(NOT used_feed)")
     return (
         app_events(feed, messages, history)
-        .groupBy("user_id", *named(date=f"IF({period.holds_date('date')}, date, NULL)"))
+        .groupBy("user_id", *named(date=_date_if_in(period)))
         .agg(*named(**_SERVICES_USED))
         .select("date", *named(**ever))
         .where("date IS NOT NULL")
@@ -203,6 +210,11 @@ def growth_accounting(feed: DataFrame, messages: DataFrame, period: Period) -> D
     )
 
 
+def _date_if_in(period: Period) -> str:
+    """SQL that folds all dates outside a period into null."""
+    return f"IF({period.holds_date('date')}, date, NULL)"
+
+
 def _visits_by_service(activity: DataFrame, step: str) -> DataFrame:
     """A row per user, ``service`` and active ``step`` of time, with the ``previous`` such step; one sort serves all."""
     before = f"OVER (PARTITION BY user_id ORDER BY {step} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -44,8 +44,8 @@ def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
 def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], size: int | None = None) -> DataFrame:
     """Join rows to the figures of their group, of which there may be few and huge ones; null is a group too.
 
-    The figures are broadcast if they are few, so that the rows are never shuffled by group. ``size`` is a known bound on
-    their number; without one they are computed now and counted. If they are many, Spark splits the hot groups'
+    The figures are broadcast if they are few, so that the rows are never shuffled by group. ``size`` is a known bound
+    on their number; without one they are computed now and counted. If they are many, Spark splits the hot groups'
     partitions, which it only does when no later step relies on their layout; hence the join key of its own.
     """
     key = F.struct(*by).alias("_group")

@@ -29,14 +29,15 @@ def steps_reached(steps: Sequence[DataFrame], within: timedelta) -> DataFrame:
 
 
 def cohort_funnel(reached: DataFrame, steps: int) -> DataFrame:
-    """Per ``cohort_date`` of beginning and ``step``: its ``users``, their ``conversion`` and ``median_wait`` in seconds."""
+    """Per ``cohort_date`` and ``step``: its ``users``, their ``conversion`` and ``median_wait`` in seconds."""
     key = ["cohort_date", "step"]
     waits = reached.select("step", *named(cohort_date=utc_date("began"), wait=seconds_between("began", "reached")))
     ranked = with_ranks(value_counts(waits, "wait", key), key)
     every_step = ranked.where("step = 1").selectExpr("cohort_date", f"explode(sequence(1, {steps:d})) AS step")
     figures = named(users="nvl(sum(weight), 0)", median_wait=exact_quantile(0.5))
     conversion = "users / max(users) OVER (PARTITION BY cohort_date) AS conversion"
-    return including(ranked, every_step).groupBy(*key).agg(*figures).selectExpr(*key, "users", conversion, "median_wait")
+    funnel = including(ranked, every_step).groupBy(*key).agg(*figures)
+    return funnel.selectExpr(*key, "users", conversion, "median_wait")
 
 
 def _next_step(users: DataFrame, events: DataFrame, within: timedelta) -> DataFrame:

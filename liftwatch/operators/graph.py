@@ -74,8 +74,9 @@ def nearest_origins(links: DataFrame, origins: DataFrame, chunk_links: int = CHU
             closed = broadcast_if_small(settled[-1].selectExpr("user_id AS target"), size)
             arcs = keep(arcs.join(closed, "target", "left_anti"))
             moving = frontier.where("new").selectExpr("user_id AS source", "hops", "origin")
+            carrying = arcs.join(broadcast_if_small(moving, size), "source", "left")
             # What remains is packed into full chunks, so that the last long chains are not cut at every link.
-            packed = arcs.join(broadcast_if_small(moving, size), "source", "left").coalesce(arcs.count() // chunk_links + 1)
+            packed = carrying.coalesce(arcs.count() // chunk_links + 1)
             frontier = keep(_best_routes(frontier.where(f"hops > {nearest}"), packed, chunk_links))
 
 

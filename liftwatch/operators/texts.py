@@ -35,7 +35,9 @@ def daily_line(daily: DataFrame, template: str) -> DataFrame:
     return daily.withColumn("message", fill_template(escaped_but_for(template, [*daily.columns, "ctr"]), ctr=ctr))
 
 
-def alert_messages(alerts: DataFrame, template: str = ALERT_MESSAGE, messenger_template: str | None = None) -> DataFrame:
+def alert_messages(
+    alerts: DataFrame, template: str = ALERT_MESSAGE, messenger_template: str | None = None
+) -> DataFrame:
     """Add a ``message`` to the verdicts whose ``reason`` is not ``ok``. The messenger's may have their own wording."""
     numbers = {name: two_decimals(name) for name in ("value", "low", "high")}
     usual, messenger = (fill_template(text, **numbers) for text in (template, messenger_template or template))

@@ -330,7 +330,8 @@ def guardrail_tests(
     spark: SparkSession, data: str, *, period: Period = EXPERIMENT_WEEK, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """Test what a feed experiment must not harm: messages sent, and coming back afterwards."""
-    outcomes = in_pairs(covariates.guardrail_outcomes(*Warehouse(spark, data).logs("exp_group"), period, arms_of(pairs)), pairs)
+    logs = Warehouse(spark, data).logs("exp_group")
+    outcomes = in_pairs(covariates.guardrail_outcomes(*logs, period, arms_of(pairs)), pairs)
     expected = grid(spark, PAIR_SCHEMA, pairs)
     return comparisons.welch_by_metric(outcomes, ["messages_sent", "returned"], expected=expected)
 

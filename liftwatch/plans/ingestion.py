@@ -1,8 +1,8 @@
 """Getting rows into the logs, checking them, and keeping derived tables current as deliveries arrive.
 
 The upserts divide a log into numbered deliveries at the midnights ``cuts``, by time of arrival. Each run adds what has
-arrived since the last one, so the table always equals one built from the whole log. Without ``open_end``, the rows after
-the last cut wait for the next cut.
+arrived since the last one, so the table always equals one built from the whole log. Without ``open_end``, the rows
+after the last cut wait for the next cut.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def ingest_action_lines(
     """Parse an export of JSON lines into the two logs, once per line, and quarantine the broken ones.
 
     A line that an earlier load holds is not stored again, so exports may overlap or grow. By default a load is named
-    after its line ids, so that only a rerun replaces it. Returns the status and typed fields of every line of the export.
+    after its line ids, so that only a rerun replaces it. Returns every exported line's status and typed fields.
     """
     lines = Warehouse(spark, data).table("action_lines")
     if load_id is None:

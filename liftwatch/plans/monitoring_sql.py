@@ -151,7 +151,8 @@ raw AS (
     SELECT *, IF(count(value) OVER earlier = p, quantile_cont(value, 0.25) OVER earlier, NULL) AS a,
            quantile_cont(value, 0.75) OVER earlier AS b
     FROM (SELECT *, IF(position > -4, unchanged * level_percent / 100, unchanged) AS value FROM bins)
-    WINDOW earlier AS (PARTITION BY rule_id, level_percent, ts ORDER BY position ROWS BETWEEN p PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY rule_id, level_percent, ts ORDER BY position
+                       ROWS BETWEEN p PRECEDING AND 1 PRECEDING)
 ),
 verdicts AS (
     SELECT *, avg(a - width * (b - a)) OVER nearby AS low, avg(b + width * (b - a)) OVER nearby AS high, {_REASON}

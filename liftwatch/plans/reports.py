@@ -73,12 +73,9 @@ def daily_app_report(
     week = Period.days_before(as_of, days)
     since_eve = week.reaching_back(1)
     feed, messages = Warehouse(spark, data, feed_source, message_source, split).logs("action", "receiver_id")
-    if first_entries:
-        known = FirstEntries.existing(spark, first_entries).read()
-        entries = audience.first_entry(feed, messages, Period(since_eve.start, as_utc(as_of)), known)
-    else:
-        entries = audience.first_entry(feed, messages, Period.until(as_of))
-    user_days, entries = _materialize_all(spark, audience.user_days(feed, messages, since_eve), entries)
+    known = FirstEntries.existing(spark, first_entries).read() if first_entries else None
+    history = Period(since_eve.start if first_entries else None, as_utc(as_of))
+    user_days, entries = audience.days_and_entries(feed, messages, since_eve, history, known)
     week_days = user_days.where(week.holds_date("date"))
     metrics, active, flow, adoption = _materialize_all(
         spark,
@@ -191,7 +188,8 @@ def feed_kpis(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days:
 
 def feed_engagement(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Each day's likes and views, in total and per user who liked or viewed."""
-    return kpis.feed_engagement(kpis.daily_readers(Warehouse(spark, data).feed("action"), Period.days_before(as_of, days)))
+    week = Period.days_before(as_of, days)
+    return kpis.feed_engagement(kpis.daily_readers(Warehouse(spark, data).feed("action"), week))
 
 
 def message_engagement(spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:

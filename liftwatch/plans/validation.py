@@ -92,7 +92,8 @@ def aa_resplit_calibration(
     seed: int = 0,
 ) -> DataFrame:
     """How often the plain and the linearized test cry wolf when all users are split anew at random."""
-    users = events(Warehouse(spark, data).feed("action"), period).groupBy("user_id").agg(*named(views=VIEWS, likes=LIKES))
+    feed = Warehouse(spark, data).feed("action")
+    users = events(feed, period).groupBy("user_id").agg(*named(views=VIEWS, likes=LIKES))
     pvalues = resampling.resplit_pvalues(users, splits, seed)
     rates = resampling.aa_false_positive_rate(pvalues, level, ["metric", "users"])
     return rates.selectExpr("metric", "users", f"{splits:d} AS splits", "false_positive_rate")

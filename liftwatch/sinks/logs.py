@@ -81,7 +81,7 @@ class LogStore:
         return lines
 
     def _not_in_other_loads(self, lines: DataFrame, load_id: object) -> DataFrame:
-        """The store is its own index of ids: Parquet's statistics skip the files whose ids are far from the export's."""
+        """The store is its own index of ids: Parquet's statistics skip the files far from the export's."""
         others = self.stored_lines().where(f"load_id != '{files.checked_label(load_id)}'").select("line_id")
         if others.isEmpty():
             return lines

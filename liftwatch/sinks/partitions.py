@@ -34,7 +34,7 @@ _COMMITTED, _CLEARED, _DONE = "_committed", "_cleared", "_done"
 
 @contextmanager
 def replacing(spark: SparkSession, table: str, depth: int = 1) -> Iterator[str]:
-    """Give an empty folder. The partitions written to it, ``depth`` levels deep, enter the table when the block ends."""
+    """Give an empty folder. The partitions written to it, ``depth`` levels deep, enter the table at the block's end."""
     folder = files.OwnFolder(spark, files.child(table, _PENDING), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{depth:d}")
     try:
         yield folder.path
@@ -143,7 +143,7 @@ def _within(paths: set[str], partitions: Sequence[str]) -> set[str]:
 
 
 def _with_text_ids(parts: Sequence[DataFrame]) -> list[DataFrame]:
-    """Spark guesses a partition column's type for each part alone, so an id may be a number in one and text in another."""
+    """Spark guesses a partition column's type for each part alone, so an id may be a number in only some."""
     columns = [name for name, _ in {column for part in parts for column in part.dtypes}]
     disputed = {name: F.col(name).cast("string") for name in columns if columns.count(name) > 1}
     return [part.withColumns(disputed) for part in parts]

@@ -39,8 +39,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     """
     alone = [F.when(_decoded(name).malformed.isNull(), _decoded(name)[name]).alias(name) for name in _FIELDS]
     one_by_one = F.struct(*alone, _decoded().malformed.alias("malformed"))
-    at_once = lines.withColumn("fields", _decoded(*_FIELDS))
-    return at_once.withColumn("fields", F.when(F.expr("fields.malformed IS NULL"), F.col("fields")).otherwise(one_by_one))
+    either_way = F.when(F.expr("fields.malformed IS NULL"), F.col("fields")).otherwise(one_by_one)
+    return lines.withColumn("fields", _decoded(*_FIELDS)).withColumn("fields", either_way)
 
 
 def _typed(field: str, json_type: str, sql_type: str | None = None) -> str:

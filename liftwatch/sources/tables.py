@@ -72,7 +72,7 @@ class Warehouse:
     ``feed_source`` and ``message_source`` take a log from elsewhere: from another folder or catalog table, or from a
     ``SELECT`` on the database named in the environment, whose result is shared out by ``split``.
 
-    A job says which columns of a log it ``needs`` besides ``user_id`` and ``time``. Only those are demanded and checked.
+    A job says which columns of a log it ``needs`` besides ``user_id`` and ``time``. Only those must be there.
     """
 
     spark: SparkSession

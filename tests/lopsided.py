@@ -45,7 +45,8 @@ def shuffles(folder: Path, jobs: Sequence[str], upkeep: Sequence[str]) -> tuple[
     write_tables(folder / "data", experiments=[(99, date(2023, 1, 1), None, 1, 2)])
     for name in upkeep:
         JOBS[name](spark, data, output=str(folder / name))
-    write_tables(folder / "data", feed_actions=[action(user, "2023-01-05", received="2023-01-20") for user in range(100)])
+    late = [action(user, "2023-01-05", received="2023-01-20") for user in range(100)]
+    write_tables(folder / "data", feed_actions=late)
     for name in upkeep:
         spark.sparkContext.setLocalProperty("liftwatch.job", name)
         JOBS[name](spark, data, output=str(folder / name))

@@ -62,10 +62,10 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
-def run_sql(data: str, sql: str) -> pa.Table:
-    """Answer DuckDB SQL over the tables in a folder."""
+def run_sql(data: str, sql: str, also: Sequence[str] = ()) -> pa.Table:
+    """Answer DuckDB SQL over the app's tables in a folder, and ``also`` others."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in [*TABLES, *also]:
             single = Path(data) / f"{name}.parquet"
             source = single if single.is_file() else Path(data) / name / "*.parquet"
             database.execute(f"CREATE VIEW {name} AS FROM '{source}'")

@@ -145,7 +145,7 @@ def test_a_late_row_rewrites_its_own_date_only(spark, tmp_path):
 
 
 def outputs_after_every_stop(tmp_path, write, read):
-    """Replace an old output by a new one, stopping at each move and marker in turn. Gives what is readable just then."""
+    """Replace an output, stopping at each move and marker in turn; read then and after a retry."""
     for step in ("move", "create_marker"):
         for call in itertools.count(1):
             folder = str(tmp_path / f"{step}-{call}")

@@ -66,7 +66,8 @@ def test_deciles_are_picked_without_interpolation(run):
 
 
 def test_the_running_test_keeps_idle_users_and_waits_for_control_views(run):
-    feed = [unit(1, 2, 4, 3, "2023-01-01"), unit(2, 1, 2, 1, f"2023-01-02 {LAST_MOMENT}"), unit(3, 1, 2, 0, "2023-01-04")]
+    control = [unit(2, 1, 2, 1, f"2023-01-02 {LAST_MOMENT}"), unit(3, 1, 2, 0, "2023-01-04")]
+    feed = [unit(1, 2, 4, 3, "2023-01-01"), *control]
     tests = run(experiments.cumulative_experiment_test, *feed).selectExpr("day(date) AS day", *MEANS)
     early, later = ((day, 1, 1, 0, 3 - 4 / 2) for day in (2, 3)), ((day, 2, 1, 0, 3 - 4 / 4) for day in range(4, 8))
     assert_rows(tests, (1, 0, 0, None, None), *early, *later)

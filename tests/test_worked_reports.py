@@ -27,8 +27,8 @@ def chatter(start, counts, step=QUARTER_HOUR):
 
 
 def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(run):
-    feed = [action(1, "2023-01-02 23:40"), action(1, "2023-01-02 23:40"), action(1, "2023-01-03 00:40:00.000001", "like")]
     later = datetime(2023, 1, 3, 0, 40, 0, 1)
+    feed = [action(1, "2023-01-02 23:40"), action(1, "2023-01-02 23:40"), action(1, later, "like")]
     assert_rows(
         run(audience.user_sessions, feed, [message(1, 2, "2023-01-03 00:10")]),
         (1, datetime(2023, 1, 2, 23, 40), datetime(2023, 1, 3, 0, 10), 3, 2, 0, 1),
@@ -48,7 +48,8 @@ def test_a_reply_is_strictly_later_and_at_most_a_day(run):
 
 
 def test_the_loss_after_an_empty_day_shows_on_the_next_active_one(run):
-    feed = [action(user, f"2023-01-{day:02}") for day, users in {7: [1, 2], 8: [1, 3, 4], 10: [1]}.items() for user in users]
+    active = {7: [1, 2], 8: [1, 3, 4], 10: [1]}
+    feed = [action(user, f"2023-01-{day:02}") for day, users in active.items() for user in users]
     assert_rows(
         run(audience.flow_series, feed).selectExpr(DAY_OF_MONTH, "component", "base", "value"),
         *[(8, "gone", 0, -1), (8, "new", 1, 2), (8, "retain", 0, 1)],
@@ -73,7 +74,8 @@ def test_weeks_turn_on_sunday_and_remember_all_history(run):
 
 
 def test_a_user_counts_for_one_seven_and_twenty_eight_days(run):
-    days = run(audience.rolling_active_users, [action(1, "2022-12-17"), action(2, "2023-01-07"), action(3, "2023-01-13")])
+    feed = [action(1, "2022-12-17"), action(2, "2023-01-07"), action(3, "2023-01-13")]
+    days = run(audience.rolling_active_users, feed)
     last_days = days.where("service = 'app' AND date >= '2023-01-13'").drop("service")
     assert_rows(last_days, (date(2023, 1, 13), 1, 2, 3, 1 / 3), (date(2023, 1, 14), 0, 1, 2, 0))
 
@@ -159,7 +161,8 @@ def test_breaches_exactly_an_hour_apart_are_one_episode(run):
 
 def test_a_replayed_run_does_not_see_what_arrives_as_it_starts(run):
     due, start = as_utc("2023-01-14 10:15"), as_utc("2023-01-14 10:17")
-    rows = [message(1, 2, "2023-01-14 10:14", arrival) for arrival in (start - MICROSECOND, start)] + [message(1, 2, due)]
+    rows = [message(1, 2, "2023-01-14 10:14", arrival) for arrival in (start - MICROSECOND, start)]
+    rows.append(message(1, 2, due))
     attempts = [(1, "alert", due, start, "success"), (2, "alert", due, start + MICROSECOND, "success")]
     verdicts = run(monitoring.alert_run_replay, messages=chatter("2023-01-13", [1] * 5) + rows, job_runs=attempts)
     assert_rows(
@@ -177,7 +180,8 @@ def test_a_drilldown_compares_one_bin_with_the_five_before(run):
 
 def test_a_burst_must_exceed_the_users_own_bound(run):
     days = {1: [1, 2, 3, 4, 5, 0, 11], 2: [1, 2, 3, 4, 5, 10], 3: [1, 1, 1, 1, 99]}
-    feed = [action(user, f"2023-01-0{at}", None) for user in days for at, n in enumerate(days[user], 1) for _ in range(n)]
+    counts = [(user, day, count) for user in days for day, count in enumerate(days[user], 1)]
+    feed = [action(user, f"2023-01-0{day}", None) for user, day, count in counts for _ in range(count)]
     assert_rows(run(monitoring.user_activity_anomalies, feed), (1, "feed", date(2023, 1, 7), 11, 10))
 
 
@@ -185,7 +189,7 @@ def test_a_drill_scales_the_history_along_with_the_value(run):
     rules = [(1, "messenger", "msg_sent", 1, 0.0), (2, "ios", "views", 1, 0.0), (3, "messenger", "ctr", 1, 0.0)]
     options = {"levels": [50, 100], "length": 2}
     drill = run(monitoring.alert_fault_drill, [], chatter("2023-01-02", [2, 2, 4, 4]), options, monitor_rules=rules)
-    # Rule 1 fires on any change. Halving gives 1 1 . ., then 2 1 2 ., then 2 2 2 2: only the second has one in its bins.
+    # Rule 1 fires on any change. Of the halved bins in [1 1] 4 4, 2 [1 2] 4 and 2 2 [2 2], only the second show one.
     assert_rows(drill, (1, 50, 1, 2), (1, 100, 2, 1), (2, 50, 0, 0), (2, 100, 0, 0))
 
 
