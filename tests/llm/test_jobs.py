@@ -1,11 +1,14 @@
 """The corpus jobs on realistic tables, against their plain SQL."""
 
-import duckdb
+import runpy
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
+from liftwatch import cli
 from liftwatch.llm import jobs, jobs_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def ruled_urls(spark, data):
@@ -23,8 +26,12 @@ def ruled_urls(spark, data):
     ids=["lines", "exact", "urls", "licenses"],
 )
 def test_against_sql(spark, sample_data, job, sql):
-    with duckdb.connect() as database:
-        for table in ("documents", "pages"):
-            database.execute(f"CREATE VIEW {table} AS FROM '{sample_data}/{table}.parquet'")
-        expected = database.sql(sql).to_arrow_table()
+    expected = run_sql(sample_data, sql, also=["documents", "pages"])
     assert_same_rows(job(spark, sample_data).select(*expected.column_names), expected)
+
+
+def test_the_command_line(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda name: spark)
+    monkeypatch.setattr(sys, "argv", ["", "pseudonymized_documents", sample_data, "--save", str(tmp_path / "result")])
+    runpy.run_module("liftwatch.llm", run_name="__main__")
+    assert not spark.read.parquet(str(tmp_path / "result")).where("kinds = 'card'").isEmpty()
