@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch import Warehouse, get_session
+from liftwatch.files import OwnFolder
 from liftwatch.llm.decontamination import drop_contaminated
 from liftwatch.llm.jobs import PACKING_TOKENIZER, training_labels
 from liftwatch.llm.line_dedup import drop_repeated_lines
@@ -20,7 +21,7 @@ from liftwatch.llm.packing import pack_documents
 from liftwatch.llm.simhash import drop_near_duplicates
 from liftwatch.llm.texts import tokenizer_file
 from liftwatch.llm.toxicity import fit_toxicity
-from liftwatch.scratch import scratch_tables, stored
+from liftwatch.scratch import scratch_root
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,13 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading the Parquet that the one before wrote to the checkpoint folder."""
-    docs = Warehouse(spark, sf_dir).unchecked("documents")
-    *cleaning, (last_name, last) = STAGES
-    with scratch_tables(spark) as keep:
-        for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir), last_name)
+    """Apply the stages to ``documents``. Each writes Parquet to the checkpoint folder, kept until the next ends."""
+    docs, earlier = Warehouse(spark, sf_dir).unchecked("documents"), None
+    for name, stage in STAGES:
+        folder = OwnFolder(spark, scratch_root(spark), name)
+        stage(spark, docs, sf_dir).write.mode("append").parquet(folder.path)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.parquet(folder.path), folder
+    return docs
 
 
 def _all_but_text(docs: DataFrame) -> list[str]:
