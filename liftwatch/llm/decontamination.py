@@ -104,7 +104,7 @@ def _ranked_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _sketches(items: DataFrame, share: Fraction) -> DataFrame:
-    """Each item's lowest hashes, as many as its size partition calls for, and how many of them a match has ``needed``."""
+    """Each item's lowest hashes, as many as its size partition calls for, and how many are ``needed`` to match."""
     return (
         items.selectExpr("*", "shiftleft(1L, int(ceil(log2(size)))) AS partition_size")
         .selectExpr("*", f"least(size, {_may_lack('partition_size', share)} + {_LEAST_MATCHES}) AS sketch_size")

@@ -50,7 +50,8 @@ HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, false)"
 def packed_pieces(spark: SparkSession, data: str, *, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and say where each piece lies."""
     pieces = pack_documents(_documents(spark, data), tokenizer_file(PACKING_TOKENIZER, tokenizers))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def line_dedup_report(spark: SparkSession, data: str) -> DataFrame:

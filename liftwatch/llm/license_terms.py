@@ -118,7 +118,8 @@ def evaluate(postfix: Sequence[str]) -> Terms:
         if token == "or":
             stack.append(right if right.openness > left.openness else left)
         elif token == "and":
-            stack.append(Terms(min(left.openness, right.openness), tuple(dict.fromkeys(left.licenses + right.licenses))))
+            both = tuple(dict.fromkeys(left.licenses + right.licenses))
+            stack.append(Terms(min(left.openness, right.openness), both))
         else:
             stack.append(left._replace(openness=OPENNESS["lgpl"]) if left.openness == OPENNESS["gpl"] else left)
     return stack.pop()

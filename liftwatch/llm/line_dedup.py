@@ -64,8 +64,8 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A text that loses nothing is returned as it is, null included. One that loses every line becomes empty.
     """
-    kept_run = "transform(sequence(edges[run], edges[run + 1] - 1), line -> lines[line])"
-    kept_runs = f"transform(sequence(0, size(edges) - 2, 2), run -> IF(edges[run] < edges[run + 1], {kept_run}, array()))"
+    kept_run = "transform(sequence(edges[at], edges[at + 1] - 1), line -> lines[line])"
+    kept_runs = f"transform(sequence(0, size(edges) - 2, 2), at -> IF(edges[at] < edges[at + 1], {kept_run}, array()))"
     rows = documents.selectExpr("struct(*) AS row", "doc_id AS own_id", f"{TEXT_HASH} AS own_hash")
     cut = (
         rows.join(bitmaps, F.expr("own_id <=> doc_id AND own_hash = text_hash"), "left")
@@ -111,7 +111,8 @@ def _in_shards(lines: DataFrame, min_documents: int, keep: Keep) -> DataFrame:
     hot = F.broadcast(sample.where(f"seen > {per_shard}").selectExpr(*_KEY, f"int(ceil(seen / {per_shard})) AS shards"))
     witnesses = (
         lines.join(hot, _KEY)
-        .selectExpr(*_KEY, "shards", "doc_id", "dense_rank() OVER (PARTITION BY high, low ORDER BY doc_id DESC) AS rank")
+        .select(*_KEY, "shards", "doc_id")
+        .selectExpr("*", "dense_rank() OVER (PARTITION BY high, low ORDER BY doc_id DESC) AS rank")
         .where(f"rank <= {min_documents}")
         .distinct()
         .selectExpr(*_KEY, "explode(sequence(0, shards - 1)) AS shard", "doc_id")

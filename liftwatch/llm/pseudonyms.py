@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 class Format(NamedTuple):
     """One kind of personal data: a regular expression, and SQL over the ``value`` that it matched.
 
-    ``read`` gives the value's numbers and ``radices`` their bounds. ``write`` makes a value of the permuted ``numbers``.
+    ``read`` gives the value's numbers and ``radices`` their bounds. ``write`` makes a value of permuted ``numbers``.
     """
 
     pattern: str
@@ -59,7 +59,7 @@ def _laid_out(symbols: str, slots: str = "[0-9]") -> str:
 
 
 def _by_character(part: str, alphabets: Sequence[str] = _ALPHABETS) -> tuple[str, str, str]:
-    """``read``, ``radices`` and ``write`` for a part in which each character stays within its alphabet, if it has one."""
+    """``read``, ``radices`` and ``write`` for a part in which each character stays within its alphabet."""
     cases = " ".join(f"WHEN contains('{alphabet}', symbol) THEN '{alphabet}'" for alphabet in alphabets)
     alphabet, symbols = f"CASE {cases} ELSE symbol END", f"split({part}, '')"
     return (
@@ -132,7 +132,8 @@ def _social_security() -> Format:
 
 def _phone() -> Format:
     """A North American telephone number, whose area code and exchange lie between 200 and 999."""
-    area, exchange, line = (f"int(substr({_digits('value')}, {at}, {size}))" for at, size in ((-10, 3), (-7, 3), (-4, 4)))
+    digits = _digits("value")
+    area, exchange, line = (f"int(substr({digits}, {at}, {size}))" for at, size in ((-10, 3), (-7, 3), (-4, 4)))
     return Format(
         r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[ -]?[2-9]\d\d[2-9]\d{6}",
         "true",
@@ -161,9 +162,9 @@ def _ip_address() -> Format:
 
 
 def _email() -> Format:
-    """An email address. The domain stays."""
+    """An email address. The domain stays, and so do accented letters."""
     read, radices, mailbox = _by_character("substring_index(value, '@', 1)")
-    pattern = r"\w[\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+    pattern = r"\w[\wÀ-ž.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
     return Format(pattern, "true", read, radices, f"{mailbox} || substr(value, instr(value, '@'))")
 
 
@@ -217,7 +218,8 @@ def _replacement(formats: dict[str, Format], key: str, reverse: bool) -> str:
     """For a matched ``value``: its ``kind``, or null if it is not valid, and the text to be ``shown`` in its place."""
 
     def by_kind(field: str) -> str:
-        return "CASE kind " + " ".join(f"WHEN '{kind}' THEN {getattr(formats[kind], field)}" for kind in formats) + " END"
+        branches = (f"WHEN '{kind}' THEN {getattr(form, field)}" for kind, form in formats.items())
+        return f"CASE kind {' '.join(branches)} END"
 
     cases = (
         f"WHEN value RLIKE {literal(f'^(?:{form.pattern})$')} THEN IF({form.valid}, '{kind}', NULL)"

@@ -67,8 +67,8 @@ def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of repeated rows, which have a verdict each, one stays at most. Only rows that may have to go are shuffled.
     """
-    verdicts = verdicts.groupBy(*named(key="struct(doc_id, text_hash)")).agg(*named(stays="any(stays)", rows="count(*)"))
-    going = stored(verdicts.where("NOT stays OR rows > 1"), "verdicts")
+    by_key = verdicts.groupBy(*named(key="struct(doc_id, text_hash)")).agg(*named(stays="any(stays)", rows="count(*)"))
+    going = stored(by_key.where("NOT stays OR rows > 1"), "verdicts")
     rows = documents.selectExpr(f"struct(doc_id, {TEXT_HASH} AS text_hash) AS key", "struct(*) AS row")
     rows = Sieve.of(going, "xxhash64(key)").mark(rows, "xxhash64(key)")
     kept = rows.where("NOT passes").unionByName(rows.where("passes").join(going, "key", "left_anti"))

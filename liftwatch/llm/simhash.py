@@ -73,7 +73,8 @@ def near_duplicates(
         rooted = classes.join(roots, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
         classes = keep(rooted.selectExpr("fingerprint", "copies", "first", "nvl(root, fingerprint) AS root"))
         groups = keep(classes.groupBy("root").agg(*named(size="count(*)", members="sum(copies)", leader="min(first)")))
-        classes = keep(join_groups(classes, groups, "root").selectExpr("fingerprint", "copies size", "members", "leader"))
+        grouped = join_groups(classes, groups, "root")
+        classes = keep(grouped.selectExpr("fingerprint", "copies AS size", "members", "leader"))
         result = join_groups(rows, classes, "fingerprint").selectExpr(
             "doc_id",
             "text_hash",

@@ -34,7 +34,9 @@ _STANDARD_ERRORS = 3
 # Isotonic steps tie many scores; this much of the trees' own score keeps their order within a step.
 _TIE_BREAK = 1e-3
 
-_ROWS_PER_TRAINING_TASK = 20_000
+# There are enough bins for the trees to split between any two weights of the lexicon.
+_BOOSTING = {"maxBins": 128, "minInstancesPerNode": 2, "stepSize": 0.2, "seed": 0}
+_ROWS_PER_TRAINING_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -96,9 +98,10 @@ def fit_toxicity(
             return ToxicityModel(base_rate)
         lexicon = _learn_lexicon(examples, base_rate, max_terms)
         described = keep(examples.select("family", "fold", "label", _features(lexicon, F.col("fold"))))
+        # Boosting takes many short passes, so few tasks are fastest. The order fixes how its sums are rounded.
         tasks = int(counts.sum()) // _ROWS_PER_TRAINING_TASK + 1
-        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, stepSize=0.2, seed=0)
-        fitted = boosting.fit(described.where("fold > 0").coalesce(tasks))
+        training = described.where("fold > 0").coalesce(tasks).sortWithinPartitions("family", "label")
+        fitted = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING).fit(training)
         return ToxicityModel(base_rate, lexicon, fitted, _calibration(fitted, described.where("fold = 0")))
 
 
@@ -131,7 +134,7 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
     """The terms whose documents are clearly more often toxic than all, weighted by how far, in hundredths."""
 
     def weight(edition: int) -> str:
-        toxic, held = (f"sum(IF(fold != {edition}, double({count}), 0))" for count in ("label * count_all", "count_all"))
+        toxic, held = (f"sum(IF(fold != {edition}, double({share} * count_all), 0))" for share in ("label", "1"))
         z, variance = _STANDARD_ERRORS, f"nvl(try_divide({toxic} * ({held} - {toxic}), {held}), 0)"
         wilson_bound = f"({toxic} + {z * z / 2} - {z} * sqrt({variance} + {z * z / 4})) / ({held} + {z * z})"
         return f"greatest(0, round(({wilson_bound} - {double(base_rate)}) / {double(1 - base_rate)}, 2))"

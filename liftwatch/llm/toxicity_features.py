@@ -42,7 +42,7 @@ SECOND_PERSON = """
 # The symbols that commonly stand in for letters, and those letters.
 _STAND_INS, _LETTERS = "013457@$", "oieastas"
 
-# A stem is a word's first letters, marked so that it cannot be taken for a word. It lets inflected forms share evidence.
+# A stem is a word's first letters, marked to tell it from a word. It lets inflected forms share evidence.
 _STEM_LETTERS, _STEM_MARK = 6, "-"
 
 _DISGUISED = rf"\pL[{_STAND_INS}*]+\pL|^[@$]\pL|\pL\*\*"

@@ -22,6 +22,11 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def fits(self) -> str:
+        """The SQL condition on ``host`` and ``path``."""
+        return f"endswith('.' || host, {literal('.' + self.host)}) AND startswith(path, {literal(self.path)})"
+
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the longest ``rule`` that fits, and its ``verdict``; or two nulls.
@@ -34,8 +39,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
 
     def first(outcomes: Sequence[str]) -> str:
-        fits = (f"endswith('.' || host, {literal('.' + r.host)}) AND startswith(path, {literal(r.path)})" for r in ranked)
-        cases = "".join(f" WHEN {fit} THEN {literal(outcome)}" for fit, outcome in zip(fits, outcomes))
+        cases = "".join(f" WHEN {rule.fits} THEN {literal(outcome)}" for rule, outcome in zip(ranked, outcomes))
         return f"CASE{cases} END" if cases else "string(NULL)"
 
     host, path = (f"regexp_extract({_URL}, {_PARTS}, {group})" for group in (1, 2))

@@ -51,7 +51,8 @@ def test_labels_and_scores(spark):
 
 def test_every_place_of_every_phrase_is_found_in_plain_and_odd_rows(spark):
     draw, parts = random.Random(0), [*NOTICES, "cc by", "CC", "É", "under the", "2"]
-    texts = ("".join(part + draw.choice([" ", ",\n", "_", "", "é"]) for part in draw.sample(parts, 9)) for _ in range(200))
+    gaps = [" ", ",\n", "_", "", "é"]
+    texts = ("".join(part + draw.choice(gaps) for part in draw.sample(parts, 9)) for _ in range(200))
     rows, expected = [*ODD_ROWS, *enumerate(texts)], Counter()
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))

@@ -35,7 +35,8 @@ def pages(spark, urls):
 
 
 def made_up_url(draw, blocked, host):
-    return f"https://{'-'.join(draw.sample(WORDS[blocked], 2))}.{host}/{draw.choice(WORDS[blocked])}/{draw.randrange(999)}"
+    words = WORDS[blocked]
+    return f"https://{'-'.join(draw.sample(words, 2))}.{host}/{draw.choice(words)}/{draw.randrange(999)}"
 
 
 def test_parts_and_rules_of_plain_and_odd_urls(spark):
