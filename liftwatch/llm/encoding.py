@@ -1,64 +1,104 @@
-"""Token ids for a slice of texts, tokenizing each distinct word only once."""
+"""Token ids for slices of texts, tokenizing each distinct word only once."""
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-# How many words go to the tokenizer at a time, since it keeps a string and offsets for every token.
-_WORDS_PER_CALL = 2048
+# Once an encoder remembers more words than this, about 50 MB of them, it starts afresh.
+_REMEMBERED_WORDS = 1 << 20
+
+# New words go to the tokenizer in runs of this many, since a call costs more than a word.
+_WORDS_PER_CALL = 128
+
+
+class Encoder:
+    """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, and faster for plain byte-level BPE."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._token_bytes = _token_bytes(tokenizer) if _encodes_word_by_word(tokenizer) else None
+        self._forget()
 
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        if self._token_bytes is None:
+            return [np.array(self._ids_of(text), "<u4") for text in texts]
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        data, offsets = _buffers(texts)
+        cuts = _safe_cuts(data)
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        words = _strings(data, cuts).dictionary_encode()
+        encoded = self._ids_by_word(words.dictionary).take(words.indices)
+        return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])])
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    """Each text's ids, equal to those of ``tokenizer.encode(text, add_special_tokens=False)``."""
-    if not _encodes_word_by_word(tokenizer):
-        return [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4") for text in texts]
-    words, first_words = _cut_before_spaces(texts)
-    words = words.dictionary_encode()
-    known_ids, known_lengths = _encode_words(tokenizer, words.dictionary)
-    known = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(known_lengths)]), known_ids)
-    encoded = known.take(words.indices)
-    return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words[1:]])
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def _ids_by_word(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenized(new)])
+        return self._ids.take(places)
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        """Words are joined wherever no token can bridge them, and their ids are told apart again by length in bytes."""
+        data, offsets = _buffers(words)
+        apart = ~_safe_cuts(data)[offsets]
+        apart[::_WORDS_PER_CALL] = True
+        ids = np.fromiter(itertools.chain.from_iterable(map(self._ids_of, _strings(data, offsets[apart]))), "<u4")
+        return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"), ids)
+
+    def _ids_of(self, text: pa.Scalar) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0].ids
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach from a visible character over the space behind it, as in plain byte-level BPE."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    """Whether tokens spell out exactly a text's bytes, and none reaches from a visible character over a space."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and not any(getattr(model, mark, None) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut where a space or line break follows a visible character, and the index of each text's first part.
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """Each id's length in bytes. A byte-level vocabulary spells every byte as one character."""
+    lengths = {index: len(token) for token, index in tokenizer.get_vocab().items()}
+    lengths |= {index: len(token.content.encode()) for index, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end, whether a space or line break stands there behind a visible character.
 
     Visible here means printable ASCII or U+00C0 to U+07FF, which hold no white space and are easy to tell in UTF-8.
     """
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, offsets[:-1])
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words end to end, and how many belong to each."""
-    ids, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, "<u4"))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(lengths)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    return cuts
+
+
+def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes end to end, and where each starts, followed by the end."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

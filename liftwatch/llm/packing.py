@@ -6,6 +6,7 @@ The rule is online, so every partition is tokenized and packed in one pass where
 from __future__ import annotations
 
 import itertools
+import os
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from liftwatch.functions import named
-from liftwatch.llm.encoding import encode
+from liftwatch.llm.encoding import Encoder
 from liftwatch.llm.texts import SLICE_BYTES, TEXT, slices
 
 _ID_BYTES = 4
@@ -82,7 +83,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, window: int = 1024, padding: int = 0) -> DataFrame:
-    """One row per sequence, for a trainer: the ``ids`` padded to ``window``, their ``length`` and pieces' ``offsets``."""
+    """One row per sequence: the ``ids`` padded to ``window``, their ``length`` and pieces' ``offsets``."""
     filler = padding.to_bytes(_ID_BYTES, "little").hex()
     return pieces.groupBy("sequence_id").agg(
         *named(
@@ -154,12 +155,15 @@ def _topped_up(waiting: dict[int, list[Window]], window: int, min_gap: int) -> I
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, separator: int) -> Iterator[Piece]:
-    tokenizer, ending = Tokenizer.from_str(definition), separator.to_bytes(_ID_BYTES, "little")
+    # Spark already runs a task per core, so the tokenizer must not start threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    encoder, ending = Encoder(tokenizer), separator.to_bytes(_ID_BYTES, "little")
     for batch in batches:
         for rows in slices(batch["text"], 2 * SLICE_BYTES):
-            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encode(tokenizer, batch["text"][rows])):
+            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
                 yield Piece(doc_id, len(ids) + 1, 0, ids.tobytes() + ending)
 
 

@@ -10,13 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from liftwatch.llm.encoding import encode
+from liftwatch.llm import encoding
+from liftwatch.llm.encoding import Encoder
 from liftwatch.llm.packing import Piece, best_level, fill_windows, pack_documents, padded_sequences
 from liftwatch.llm.texts import tokenizer_file
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
 
 PATH = tokenizer_file("byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
+ENCODER = Encoder(TOKENIZER)
 AWKWARD = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u0085", "\u3000", "a", "é", "中", "'s", "1", "!", "<|endoftext|>"]
 
 
@@ -28,12 +30,18 @@ def ids_of(text, tokenizer=TOKENIZER):
 @settings(max_examples=300, deadline=None, database=None)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     batch = pa.array(["skipped", *texts])[1:]
-    assert [ids.tolist() for ids in encode(TOKENIZER, batch)] == [ids_of(text) for text in texts]
+    assert [ids.tolist() for ids in ENCODER.encode(batch)] == [ids_of(text) for text in texts]
+
+
+def test_an_encoder_that_has_seen_too_many_words_starts_afresh(monkeypatch):
+    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 30)
+    for text in (prose(seed, 20) for seed in range(5)):
+        assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
 def test_other_tokenizers_get_whole_texts():
     other, text = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), "Two  Words\nand more"
-    assert encode(other, pa.array([text]))[0].tolist() == ids_of(text, other)
+    assert Encoder(other).encode(pa.array([text]))[0].tolist() == ids_of(text, other)
 
 
 @given(st.lists(st.integers(0, 4), min_size=9, max_size=9), st.integers(1, 9))
