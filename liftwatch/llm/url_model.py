@@ -12,14 +12,14 @@ from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from liftwatch.functions import double, named
 from liftwatch.llm.texts import per_text
 from liftwatch.scratch import scratch_tables
 
-# One URL in so many is left out of the counts, to calibrate on.
+# The ratio is calibrated on one URL in so many, as scored by trial models of the others.
 _CALIBRATE_ONE_IN = 5
 
 # Marks for the two ends of a URL, and how many characters share the probability that no context accounts for.
@@ -37,7 +37,7 @@ Shares = tuple[dict[str, float], dict[str, float]]
 class UrlModel:
     """The models of allowed and of blocked URLs, and the logistic curve from their log ratio to a chance."""
 
-    shares: Broadcast
+    shares: tuple[Shares, Shares]
     order: int
     slope: float = 0.0
     intercept: float = 0.0
@@ -53,21 +53,26 @@ class UrlModel:
 def fit_url_model(examples: DataFrame, order: int = 5, max_sequences: int = 100_000) -> UrlModel:
     """Learn from ``url`` and ``blocked``, with contexts of up to ``order`` characters.
 
-    ``max_sequences`` bounds each of the two models, and so what is collected and broadcast.
+    ``max_sequences`` bounds each of the two models, and so what is collected and sent to the tasks.
     """
     with scratch_tables(examples.sparkSession) as keep:
         examples = keep(examples.selectExpr("*", f"pmod(xxhash64(url), {_CALIBRATE_ONE_IN}) = 0 AS calibrates"))
-        counts = keep(_sequence_counts(examples.where("NOT calibrates"), order))
-        shares = [_shares(counts.where(side), max_sequences) for side in ("NOT blocked", "blocked")]
-        model = UrlModel(examples.sparkSession.sparkContext.broadcast(shares), order)
-        if not all(own for own, _ in shares):
+        counts = keep(_sequence_counts(examples, order))
+        trial = _uncalibrated(counts.withColumn("count", F.col("trial_count")), order, max_sequences)
+        model = _uncalibrated(counts, order, max_sequences)
+        if not all(own for own, _ in model.shares):
             return model
-        scored = examples.where("calibrates").select("blocked", model.log_ratio("url").alias("ratio"))
+        scored = examples.where("calibrates").select("blocked", trial.log_ratio("url").alias("ratio"))
         tallies = scored.groupBy(*named(ratio=f"round(ratio / {_BIN}) * {_BIN}"), "blocked").count().collect()
-    slope, intercept = _logistic_curve(*np.array(tallies, float).reshape(-1, 3).T)
+    slope, intercept = _logistic_curve(*np.array(sorted(tallies), float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _uncalibrated(counts: DataFrame, order: int, max_sequences: int) -> UrlModel:
+    sides = (counts.where(f"{side} AND count > 0") for side in ("NOT blocked", "blocked"))
+    return UrlModel(tuple(_shares(side, max_sequences) for side in sides), order)
+
+
 def _padded(url: str, order: int) -> str:
     return f"concat('{_START * order}', lower({url}), '{_END}')"
 
@@ -77,12 +82,12 @@ def _sequence_counts(examples: DataFrame, order: int) -> DataFrame:
     longest = f"explode(regexp_extract_all({_padded('url', order)}, '(?s)(?=(.{{{order + 1}}})).', 1))"
     suffixes = f"explode(transform(sequence(1, {order + 1}), size -> right(longest, size)))"
     return (
-        examples.selectExpr("blocked", f"{longest} AS longest")
+        examples.selectExpr("blocked", "calibrates", f"{longest} AS longest")
         .groupBy("blocked", "longest")
-        .count()
-        .selectExpr("blocked", f"{suffixes} AS sequence", "count")
+        .agg(*named(count="count(*)", trial_count="count_if(NOT calibrates)"))
+        .selectExpr("*", f"{suffixes} AS sequence")
         .groupBy("blocked", "sequence")
-        .agg(*named(count="sum(count)"))
+        .agg(*named(count="sum(count)", trial_count="sum(trial_count)"))
         .selectExpr("*", "left(sequence, length(sequence) - 1) AS context")
     )
 
@@ -97,8 +102,8 @@ def _shares(counts: DataFrame, max_sequences: int) -> Shares:
     return own, left
 
 
-def _scorer(shares: Broadcast, order: int) -> Callable[[str], float]:
-    allowed, blocked = shares.value
+def _scorer(shares: tuple[Shares, Shares], order: int) -> Callable[[str], float]:
+    allowed, blocked = shares
 
     @lru_cache(maxsize=1 << 18)
     def evidence(sequence: str) -> float:

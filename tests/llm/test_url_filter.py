@@ -64,7 +64,7 @@ def noisy_examples(spark):
 
 def test_the_ratio_is_that_of_witten_bell_models_and_its_chances_are_calibrated(spark, noisy_examples):
     followers = defaultdict(Counter)
-    for url, blocked in noisy_examples.where("pmod(xxhash64(url), 5) != 0").collect():
+    for url, blocked in noisy_examples.collect():
         padded = f"\x02\x02{url}\x03"
         for at in range(2, len(padded)):
             for size in range(3):
@@ -84,7 +84,7 @@ def test_the_ratio_is_that_of_witten_bell_models_and_its_chances_are_calibrated(
 
 
 def test_a_pruned_model_is_still_a_distribution(noisy_examples):
-    for shares in fit_url_model(noisy_examples, order=3, max_sequences=150).shares.value:
+    for shares in fit_url_model(noisy_examples, order=3, max_sequences=150).shares:
         assert len(shares[0]) == 150
         for context in ("htt", "cas", "???"):
             assert sum(probability(shares, context + chr(code)) for code in range(256)) == pytest.approx(1)
