@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's batch or a loop's pass can generate more classes than the default of 100 keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Both slow down the planning of every query, and neither is used here.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
