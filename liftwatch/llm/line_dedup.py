@@ -67,8 +67,9 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     kept_run = "transform(sequence(edges[at], edges[at + 1] - 1), line -> lines[line])"
     kept_runs = f"transform(sequence(0, size(edges) - 2, 2), at -> IF(edges[at] < edges[at + 1], {kept_run}, array()))"
     rows = documents.selectExpr("struct(*) AS row", "doc_id AS own_id", f"{TEXT_HASH} AS own_hash")
+    # Bitmaps grow with the corpus, so they are not broadcast. Hashing each partition's spares sorting the texts.
     cut = (
-        rows.join(bitmaps, F.expr("own_id <=> doc_id AND own_hash = text_hash"), "left")
+        rows.join(bitmaps.hint("shuffle_hash"), F.expr("own_id <=> doc_id AND own_hash = text_hash"), "left")
         .selectExpr("row", "flips", "split(coalesce(row.text, ''), '\n') AS lines")
         .selectExpr("*", "concat(array(0), flips, array(size(lines))) AS edges")
         .selectExpr("row", "bigint(size(lines)) AS total", f"IF(edges IS NULL, NULL, flatten({kept_runs})) AS kept")
