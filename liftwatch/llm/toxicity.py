@@ -22,7 +22,7 @@ from liftwatch.functions import double, named
 from liftwatch.llm.texts import TEXT, per_text, slices
 from liftwatch.llm.toxicity_features import FEATURES, Lexicon, distinct_terms, features
 from liftwatch.operators.frames import broadcast_if_small, grid
-from liftwatch.scratch import scratch_tables
+from liftwatch.scratch import Keep, scratch_tables
 
 # Edition ``f`` of the lexicon leaves out fold ``f``, and the last leaves out none. Fold 0 calibrates the trees.
 _FOLDS = 5
@@ -102,7 +102,7 @@ def fit_toxicity(
         tasks = int(counts.sum()) // _ROWS_PER_TRAINING_TASK + 1
         training = described.where("fold > 0").coalesce(tasks).sortWithinPartitions("family", "label")
         fitted = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING).fit(training)
-        return ToxicityModel(base_rate, lexicon, fitted, _calibration(fitted, described.where("fold = 0")))
+        return ToxicityModel(base_rate, lexicon, fitted, _calibration(fitted, described.where("fold = 0"), keep))
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
@@ -165,8 +165,10 @@ def _with_raw_score(trees: GBTClassificationModel, described: DataFrame) -> Data
     return trees.transform(described).withColumn("raw", vector_to_array(F.col("probability"))[1])
 
 
-def _calibration(trees: GBTClassificationModel, held_back: DataFrame) -> IsotonicRegressionModel:
+def _calibration(trees: GBTClassificationModel, held_back: DataFrame, keep: Keep) -> IsotonicRegressionModel:
     """Map the trees' scores to the shares of toxic documents, leaning to the score itself where documents are few."""
     observed = _with_raw_score(trees, held_back).selectExpr("raw", "double(label) AS label")
     diagonal = grid(held_back.sparkSession, "raw double, label double", [(step / 10, step / 10) for step in range(11)])
-    return IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(observed.union(diagonal))
+    # Most documents share a few scores, which would crowd single tasks unless they are pooled first.
+    pooled = observed.union(diagonal).groupBy("raw").agg(*named(label="avg(label)", weight="double(count(*))"))
+    return IsotonicRegression(featuresCol="raw", weightCol="weight", predictionCol="calibrated").fit(keep(pooled))
