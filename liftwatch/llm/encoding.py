@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-# Once an encoder remembers more words than this, about 50 MB of them, it starts afresh.
-_REMEMBERED_WORDS = 1 << 20
+# Once an encoder remembers more words than this, about 25 MB of them, it starts afresh.
+_REMEMBERED_WORDS = 1 << 19
 
 # New words go to the tokenizer in runs of this many, since a call costs more than a word.
 _WORDS_PER_CALL = 128
@@ -41,7 +41,10 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _ids_by_word(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        # The many known words are looked up among the few at hand, which keeps the hash table small.
+        at_hand = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])

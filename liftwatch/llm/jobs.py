@@ -18,7 +18,7 @@ from liftwatch.llm.line_dedup import drop_repeated_lines
 from liftwatch.llm.packing import pack_documents
 from liftwatch.llm.pseudonyms import pseudonymize
 from liftwatch.llm.simhash import near_duplicates
-from liftwatch.llm.texts import TEXT, ascii_lower, literal, tokenizer_file
+from liftwatch.llm.texts import TEXT, ascii_lower, literal, prefer_small_batches, tokenizer_file
 from liftwatch.llm.token_counts import count_tokens, read_vocabulary
 from liftwatch.llm.toxicity import fit_toxicity
 from liftwatch.llm.url_filter import Rule, judge_urls
@@ -134,4 +134,5 @@ def training_labels(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data: str) -> DataFrame:
+    prefer_small_batches(spark)
     return Warehouse(spark, data).unchecked("documents").select("doc_id", "text")

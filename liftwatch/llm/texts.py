@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -21,7 +22,9 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 TEXT_HASH = "xxhash64(coalesce(text, ''))"
 
 # How much text a task works on at a time. A longer document is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def literal(text: str) -> str:
@@ -43,11 +46,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless a size was chosen. Every batch is copied several times."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that hold about ``size`` bytes each."""
+    """Cut a batch into runs of whole texts of about ``size`` bytes, and give back the memory that each one needed."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     _, starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
-    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(texts)])
+    for start, stop in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(prepare: Callable[[], Callable[[str], object]], returns: str, text: str = TEXT) -> Column:
