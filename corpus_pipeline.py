@@ -19,7 +19,7 @@ from liftwatch.llm.jobs import PACKING_TOKENIZER, training_labels
 from liftwatch.llm.line_dedup import drop_repeated_lines
 from liftwatch.llm.packing import pack_documents
 from liftwatch.llm.simhash import drop_near_duplicates
-from liftwatch.llm.texts import tokenizer_file
+from liftwatch.llm.texts import prefer_small_batches, tokenizer_file
 from liftwatch.llm.toxicity import fit_toxicity
 from liftwatch.scratch import scratch_root
 
@@ -29,6 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Only the text decides, so repeated rows share their fate and ids may be null. Without labels, every row stays.
     """
+    prefer_small_batches(spark)
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
@@ -47,16 +48,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are one group, and so are all texts without words. A null id stays only if its group has no other.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold at least 80% of a benchmark item's five-word shingles, whatever their ids."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, Warehouse(spark, sf_dir).unchecked("benchmark"), shingle_words=5, threshold=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 1,024 tokens; one row per piece, with its ids and their checksum."""
+    prefer_small_batches(spark)
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
