@@ -220,6 +220,8 @@ def _raw_bands_by_rule(series: DataFrame, usable: DataFrame) -> DataFrame:
     )
     # A rule that needs more history than there is never has a band, so it need not look back at all.
     rows = numbered.join(usable, list(SERIES)).selectExpr("*", "IF(periods < length, periods, 1) AS reach")
+    # Spark would size the stage by its few input bytes, not by the many sorts that each of them stands for.
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "rule_id")
     rows = rows.selectExpr("*", f"collect_list(previous) {_rule_window('reach - 1')} AS earlier")
     return _with_bounds(rows, "earlier", "periods", "width")
 
