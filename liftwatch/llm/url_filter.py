@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.llm.texts import ascii_lower, literal
-from liftwatch.llm.url_model import fit_url_model
+from liftwatch.llm.url_model import URL, fit_url_model
 
-_URL = "make_valid_utf8(coalesce(url, ''))"
 _PARTS = "'://([^/?#]*)([^?#]*)'"
 
 
@@ -42,7 +41,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         cases = "".join(f" WHEN {rule.fits} THEN {literal(outcome)}" for rule, outcome in zip(ranked, outcomes))
         return f"CASE{cases} END" if cases else "string(NULL)"
 
-    host, path = (f"regexp_extract({_URL}, {_PARTS}, {group})" for group in (1, 2))
+    host, path = (f"regexp_extract({URL}, {_PARTS}, {group})" for group in (1, 2))
     rule, verdict = first([rule.host + rule.path for rule in ranked]), first([rule.verdict for rule in ranked])
     parsed = pages.withColumns({"host": F.expr(ascii_lower(host)), "path": F.expr(path)})
     return parsed.withColumns({"rule": F.expr(rule), "verdict": F.expr(verdict)})
@@ -58,10 +57,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5,
     both allow and block something there is nothing to compare, and every chance is one half.
     """
     ruled = apply_rules(pages, rules)
-    examples = ruled.where("verdict IS NOT NULL").selectExpr(f"{_URL} AS url", "verdict = 'block' AS blocked")
-    model = fit_url_model(examples, order)
-    return (
-        ruled.withColumn("log_ratio", model.log_ratio(_URL))
-        .withColumn("block_chance", F.expr(model.chance("log_ratio")))
-        .withColumn("verdict", F.expr(f"nvl(verdict, IF(block_chance > {threshold}, 'block', 'allow'))"))
-    )
+    examples = ruled.selectExpr("url", "verdict = 'block' AS blocked")
+    verdict = f"nvl(verdict, IF(block_chance > {threshold}, 'block', 'allow'))"
+    return fit_url_model(examples, order).score(ruled).withColumn("verdict", F.expr(verdict))

@@ -1,23 +1,26 @@
 """Two variable-order Markov models of characters, for blocked and allowed URLs, and their calibrated likelihood ratio.
 
-Counts cover all examples. Each model keeps its most frequent character sequences, so contexts are long where there is
-evidence and short elsewhere. Witten-Bell smoothing hands the unseen and the pruned share to the next shorter context.
+A character is predicted from the longest context that a model has seen, and Witten-Bell smoothing hands the unseen
+share to the next shorter one. The models are a table of every sequence in the examples, so they grow with the corpus
+and are never pruned or collected. Scoring joins URLs to that table: a bounded number of sequences that are frequent,
+such as ``https:``, is broadcast, and the rest is shuffled.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import lru_cache, partial
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions import double, named
-from liftwatch.llm.texts import per_text
-from liftwatch.scratch import scratch_tables
+from liftwatch.operators.frames import join_groups
+from liftwatch.scratch import Keep, scratch_tables, stored
+
+URL = "make_valid_utf8(coalesce(url, ''))"
+
+_SIDES = ("allowed", "blocked")
 
 # The ratio is calibrated on one URL in so many, as scored by trial models of the others.
 _CALIBRATE_ONE_IN = 5
@@ -26,102 +29,118 @@ _CALIBRATE_ONE_IN = 5
 _START, _END = "\x02", "\x03"
 _ALPHABET = 256
 
+# Evidence is added up in whole units, so that a sum does not depend on the order in which its terms arrive.
+_UNITS_PER_NAT = 1 << 24
+
 # Log ratios per character are calibrated in bins of this width, of which there can only be some thousands.
 _BIN = 0.01
 
-# A model: each kept sequence's own share of its context, and each context's share left to the shorter one.
-Shares = tuple[dict[str, float], dict[str, float]]
-
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The models of allowed and of blocked URLs, and the logistic curve from their log ratio to a chance."""
+    """Both models, and the logistic curve from their log ratio to a chance.
+
+    ``counts`` says how often each ``sequence`` of ``order + 1`` characters stands in ``allowed`` and ``blocked`` URLs.
+    """
 
-    shares: tuple[Shares, Shares]
+    counts: DataFrame
     order: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_ratio(self, url: str) -> Column:
-        """How much likelier a URL is among the blocked than among the allowed, in nats per character."""
-        return per_text(partial(_scorer, self.shares, self.order), "double", _padded(url, self.order))
-
-    def chance(self, log_ratio: str) -> str:
-        return f"1 / (1 + exp(-({double(self.slope)} * {log_ratio} + {double(self.intercept)})))"
-
-
-def fit_url_model(examples: DataFrame, order: int = 5, max_sequences: int = 100_000) -> UrlModel:
-    """Learn from ``url`` and ``blocked``, with contexts of up to ``order`` characters.
-
-    ``max_sequences`` bounds each of the two models, and so what is collected and sent to the tasks.
+    def score(self, pages: DataFrame) -> DataFrame:
+        """Add each ``url``'s ``log_ratio`` of blocked to allowed, in nats per character, and its ``block_chance``.
+
+        Each different URL is scored once, and a null one as empty. The rows are shuffled once, so keep them narrow.
+        """
+        digest = f"unhex(sha2({URL}, 256)) AS digest"
+        with scratch_tables(pages.sparkSession) as keep:
+            urls = pages.groupBy(*named(url=URL)).agg(*named(size="count(*)"))
+            urls = keep(urls.withColumn("serial", F.monotonically_increasing_id()))
+            steps = urls.selectExpr("serial", _sequences(self.order))
+            evidence = self._evidence(steps.groupBy("sequence").agg(*named(size="count(*)")), keep)
+            ratios = (
+                join_groups(steps, evidence, "sequence")
+                .groupBy("serial")
+                .agg(*named(ratio=f"sum(evidence) / count(*) / {_UNITS_PER_NAT}"))
+            )
+            ratios = stored(urls.selectExpr("serial", digest, "size").join(ratios, "serial"), "url-ratios")
+        chance = F.expr(f"1 / (1 + exp(-({double(self.slope)} * ratio + {double(self.intercept)})))")
+        row = F.col("row").withField("log_ratio", F.col("ratio")).withField("block_chance", chance)
+        scored = join_groups(pages.selectExpr("struct(*) AS row", digest), ratios, "digest")
+        return scored.select(row.alias("row")).select("row.*")
+
+    def _evidence(self, wanted: DataFrame, keep: Keep) -> DataFrame:
+        """Add to each wanted ``sequence`` the log ratio of the two chances of its last character after the others.
+
+        Chances are built up one length at a time. No context is followed, and no sequence preceded, by more characters
+        than the alphabet has, so none of these windows and joins has a hot key.
+        """
+        suffix = f"explode(transform(sequence(1, {self.order + 1}), width -> right(sequence, width))) AS sequence"
+        context = "OVER (PARTITION BY left(sequence, length(sequence) - 1))"
+        tallies = keep(
+            self.counts.unionByName(wanted, allowMissingColumns=True)
+            .selectExpr(suffix, "size", *_SIDES)
+            .groupBy("sequence")
+            .agg(*named(size="sum(size)"), *_per_side("nvl(sum({side}), 0)"))
+            .select(
+                "sequence",
+                "size",
+                *_per_side(
+                    "struct({side} AS own, sum({side}) {context} AS total, count_if({side} > 0) {context} AS kinds)",
+                    context=context,
+                ),
+            )
+            .where("size IS NOT NULL")
+        )
+
+        def smoothed(level: DataFrame) -> DataFrame:
+            witten_bell = "try_divide({side}.own + {side}.kinds * shorter.{side}, {side}.total + {side}.kinds)"
+            chance = F.struct(*_per_side("nvl(" + witten_bell + ", shorter.{side})"))
+            return level.select("sequence", "size", chance.alias("chance"))
+
+        uniform = F.struct(*_per_side(double(1 / _ALPHABET)))
+        chances = smoothed(tallies.where("length(sequence) = 1").withColumn("shorter", uniform))
+        for length in range(2, self.order + 2):
+            level = tallies.where(f"length(sequence) = {length}").selectExpr("*", "substr(sequence, 2) AS suffix")
+            chances = smoothed(level.join(chances.selectExpr("sequence AS suffix", "chance AS shorter"), "suffix"))
+        evidence = f"bigint(rint(ln(chance.blocked / chance.allowed) * {_UNITS_PER_NAT})) AS evidence"
+        return keep(chances.selectExpr("sequence", "size", evidence))
+
+
+def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
+    """Learn from every row's ``url`` and whether it is ``blocked``, with contexts of up to ``order`` characters.
+
+    A row whose ``blocked`` is null is no example. Without examples of both kinds every chance is one half.
     """
+    if order < 0:
+        raise ValueError("order must not be negative")
     with scratch_tables(examples.sparkSession) as keep:
-        examples = keep(examples.selectExpr("*", f"pmod(xxhash64(url), {_CALIBRATE_ONE_IN}) = 0 AS calibrates"))
-        counts = keep(_sequence_counts(examples, order))
-        trial = _uncalibrated(counts.withColumn("count", F.col("trial_count")), order, max_sequences)
-        model = _uncalibrated(counts, order, max_sequences)
-        if not all(own for own, _ in model.shares):
-            return model
-        scored = examples.where("calibrates").select("blocked", trial.log_ratio("url").alias("ratio"))
-        tallies = scored.groupBy(*named(ratio=f"round(ratio / {_BIN}) * {_BIN}"), "blocked").count().collect()
-    slope, intercept = _logistic_curve(*np.array(sorted(tallies), float).reshape(-1, 3).T)
-    return replace(model, slope=slope, intercept=intercept)
-
-
-def _uncalibrated(counts: DataFrame, order: int, max_sequences: int) -> UrlModel:
-    sides = (counts.where(f"{side} AND count > 0") for side in ("NOT blocked", "blocked"))
-    return UrlModel(tuple(_shares(side, max_sequences) for side in sides), order)
-
-
-def _padded(url: str, order: int) -> str:
-    return f"concat('{_START * order}', lower({url}), '{_END}')"
-
-
-def _sequence_counts(examples: DataFrame, order: int) -> DataFrame:
-    """How often each sequence of up to ``order + 1`` characters occurs. The shorter are summed up from the longest."""
-    longest = f"explode(regexp_extract_all({_padded('url', order)}, '(?s)(?=(.{{{order + 1}}})).', 1))"
-    suffixes = f"explode(transform(sequence(1, {order + 1}), size -> right(longest, size)))"
-    return (
-        examples.selectExpr("blocked", "calibrates", f"{longest} AS longest")
-        .groupBy("blocked", "longest")
-        .agg(*named(count="count(*)", trial_count="count_if(NOT calibrates)"))
-        .selectExpr("*", f"{suffixes} AS sequence")
-        .groupBy("blocked", "sequence")
-        .agg(*named(count="sum(count)", trial_count="sum(trial_count)"))
-        .selectExpr("*", "left(sequence, length(sequence) - 1) AS context")
-    )
-
-
-def _shares(counts: DataFrame, max_sequences: int) -> Shares:
-    contexts = counts.groupBy("context").agg(*named(mass="sum(count + 1)"))
-    kept = counts.orderBy(counts["count"].desc(), "sequence").limit(max_sequences).join(contexts, "context")
-    own, left = {}, {}
-    for sequence, context, share in sorted(kept.selectExpr("sequence", "context", "count / mass").collect()):
-        own[sequence] = share
-        left[context] = left.get(context, 1.0) - share
-    return own, left
-
-
-def _scorer(shares: tuple[Shares, Shares], order: int) -> Callable[[str], float]:
-    allowed, blocked = shares
-
-    @lru_cache(maxsize=1 << 18)
-    def evidence(sequence: str) -> float:
-        return math.log(probability(blocked, sequence) / probability(allowed, sequence))
-
-    def score(padded: str) -> float:
-        characters = len(padded) - order
-        return sum(evidence(padded[at : at + order + 1]) for at in range(characters)) / characters
-
-    return score
-
-
-def probability(model: Shares, sequence: str) -> float:
-    """The chance of a sequence's last character after the others."""
-    (own, left), chance = model, 1 / _ALPHABET
-    for start in reversed(range(len(sequence))):
-        chance = own.get(sequence[start:], 0.0) + left.get(sequence[start:-1], 1.0) * chance
-    return chance
+        calibrates = f"pmod(xxhash64({URL}), {_CALIBRATE_ONE_IN}) = 0 AS calibrates"
+        examples = keep(examples.where("blocked IS NOT NULL").selectExpr("url", "blocked", calibrates))
+        counts = (
+            examples.selectExpr("blocked", "NOT blocked AS allowed", "calibrates", _sequences(order))
+            .groupBy("sequence")
+            .agg(*_per_side("struct(count_if({side}) AS whole, count_if({side} AND NOT calibrates) AS trial)"))
+        )
+        counts = stored(counts, "url-sequences")
+        whole, trial = (counts.select("sequence", *_per_side("{side}." + part)) for part in ("whole", "trial"))
+        if examples.select("blocked").distinct().count() < len(_SIDES):
+            return UrlModel(whole, order)
+        scored = UrlModel(trial, order).score(examples.where("calibrates"))
+        tallies = scored.groupBy(*named(ratio=f"round(log_ratio / {_BIN}) * {_BIN}"), "blocked").count().collect()
+    return UrlModel(whole, order, *_logistic_curve(*np.array(sorted(tallies), float).reshape(-1, 3).T))
+
+
+def _per_side(template: str, **parts: str) -> list[Column]:
+    """An expression once for each model, as columns named after them."""
+    return named(**{side: template.format(side=side, **parts) for side in _SIDES})
+
+
+def _sequences(order: int) -> str:
+    """One row per character of the ``url`` and one for its end, each with the ``order`` characters before it."""
+    padded = f"concat('{_START * order}', lower({URL}), '{_END}')"
+    return f"explode(regexp_extract_all({padded}, '(?s)(?=(.{{{order + 1}}})).', 1)) AS sequence"
 
 
 def _logistic_curve(ratio: np.ndarray, blocked: np.ndarray, urls: np.ndarray) -> tuple[float, float]:

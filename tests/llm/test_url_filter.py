@@ -3,13 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
 from liftwatch.llm.jobs import URL_RULES
 from liftwatch.llm.url_filter import Rule, judge_urls
-from liftwatch.llm.url_model import fit_url_model, probability
+from liftwatch.llm.url_model import fit_url_model
 from tests.llm.support import bag, with_clashing_columns
+from tests.support import AS_IF_LARGE, settings
 
 CASES = [
     ("https://Shop.EXAMPLE.com/en/1?x=/a#b", "shop.example.com", "/en/1", "example.com/en/"),
@@ -62,32 +64,47 @@ def noisy_examples(spark):
     return spark.createDataFrame(rows, "url string, blocked boolean")
 
 
-def test_the_ratio_is_that_of_witten_bell_models_and_its_chances_are_calibrated(spark, noisy_examples):
-    followers = defaultdict(Counter)
-    for url, blocked in noisy_examples.collect():
-        padded = f"\x02\x02{url}\x03"
-        for at in range(2, len(padded)):
-            for size in range(3):
-                followers[blocked, padded[at - size : at]][padded[at]] += 1
+def witten_bell_ratios(examples, urls, order):
+    def steps(url):
+        padded = "\x02" * order + (url or "").lower() + "\x03"
+        return [(padded[at - order : at], padded[at]) for at in range(order, len(padded))]
 
     def chance(blocked, context, character):
         shorter, seen = chance(blocked, context[1:], character) if context else 1 / 256, followers[blocked, context]
         return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
 
-    model, padded = fit_url_model(noisy_examples, order=2), "\x02\x02http://cheap-gärden.test/7\x03"
-    steps = [(padded[at - 2 : at], padded[at]) for at in range(2, len(padded))]
-    expected = sum(math.log(chance(True, *step) / chance(False, *step)) for step in steps) / len(steps)
-    assert pages(spark, [padded[2:-1]]).select(model.log_ratio("url")).first()[0] == pytest.approx(expected)
-    scored = noisy_examples.withColumn("ratio", model.log_ratio("url")).selectExpr(f"{model.chance('ratio')} AS chance")
+    followers = defaultdict(Counter)
+    for url, blocked in examples:
+        for context, character in steps(url):
+            for skip in range(order + 1):
+                followers[blocked, context[skip:]][character] += 1
+    return {url: fmean(math.log(chance(True, *step) / chance(False, *step)) for step in steps(url)) for url in urls}
+
+
+@pytest.mark.parametrize("order", [0, 2])
+def test_the_ratio_is_that_of_witten_bell_models(spark, noisy_examples, order):
+    urls = ["http://Cheap-gärden.test/7", "😀\n", "", None, *["https://pills.test/"] * 300]
+    scored = fit_url_model(noisy_examples, order).score(pages(spark, urls)).collect()
+    expected = witten_bell_ratios(noisy_examples.collect(), urls, order)
+    assert Counter(row.url for row in scored) == Counter(urls)
+    assert {row.url: row.log_ratio for row in scored} == pytest.approx(expected, abs=1e-7)
+
+
+def test_chances_are_calibrated(noisy_examples):
+    scored = fit_url_model(noisy_examples, order=2).score(noisy_examples).selectExpr("block_chance AS chance")
     means = scored.selectExpr("avg(chance) FILTER (WHERE chance < 0.5)", "avg(chance) FILTER (WHERE chance > 0.5)")
     assert tuple(means.first()) == pytest.approx((0.2, 0.8), abs=0.05)
 
 
-def test_a_pruned_model_is_still_a_distribution(noisy_examples):
-    for shares in fit_url_model(noisy_examples, order=3, max_sequences=150).shares:
-        assert len(shares[0]) == 150
-        for context in ("htt", "cas", "???"):
-            assert sum(probability(shares, context + chr(code)) for code in range(256)) == pytest.approx(1)
+def test_a_sequence_seen_once_counts_among_a_quarter_of_a_million(spark):
+    draw = random.Random(2)
+    examples = [(f"https://{draw.randbytes(64).hex()}.test/", blocked) for blocked in [False, True] * 1000]
+    urls = [url for url, _ in examples[:200]]
+    with settings(spark, AS_IF_LARGE):
+        model = fit_url_model(spark.createDataFrame(examples, "url string, blocked boolean"))
+        ratios = dict(model.score(pages(spark, urls)).select("url", "log_ratio").collect())
+    assert model.counts.count() > 250_000
+    assert ratios == pytest.approx(witten_bell_ratios(examples, urls, model.order), abs=1e-7)
 
 
 @pytest.mark.parametrize("urls", [[], ["http://a.com/", "http://b.org/"]], ids=["no pages", "nothing blocked"])
