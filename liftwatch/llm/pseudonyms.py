@@ -131,15 +131,20 @@ def _social_security() -> Format:
 
 
 def _phone() -> Format:
-    """A North American telephone number, whose area code and exchange lie between 200 and 999."""
+    """A North American telephone number, whose area code and exchange lie between 200 and 999.
+
+    After ``+1`` any ten digits count, since a mistyped number still points to its owner. A part below 200 stays so.
+    """
     digits = _digits("value")
     area, exchange, line = (f"int(substr({digits}, {at}, {size}))" for at, size in ((-10, 3), (-7, 3), (-4, 4)))
+    least_area, least_exchange = (f"IF({part} < 200, 0, 200)" for part in (area, exchange))
+    parts = f"numbers[0] + {least_area}, numbers[1] + {least_exchange}, numbers[2]"
     return Format(
-        r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[ -]?[2-9]\d\d[2-9]\d{6}",
+        r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}|(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",
         "true",
-        f"array({area} - 200, {exchange} - 200, {line})",
-        "array(800, 800, 10000)",
-        _laid_out("format_string('%d%d%04d', numbers[0] + 200, numbers[1] + 200, numbers[2])"),
+        f"array({area} - {least_area}, {exchange} - {least_exchange}, {line})",
+        f"array(IF({area} < 200, 200, 800), IF({exchange} < 200, 200, 800), 10000)",
+        _laid_out(f"format_string('%03d%03d%04d', {parts})"),
     )
 
 
