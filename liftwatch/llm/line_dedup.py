@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions import named
+from liftwatch.llm.sieve import Sieve
 from liftwatch.llm.texts import TEXT, TEXT_HASH, ascii_lower, literal
 from liftwatch.scratch import Keep, scratch_tables, stored
 
@@ -63,13 +64,19 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with its ``text`` cut to the lines that stay, ``n_lines`` before that, and ``n_dropped``.
 
     A text that loses nothing is returned as it is, null included. One that loses every line becomes empty.
+
+    Only texts that may have a bitmap are shuffled, at the price of a second scan. ``bitmaps`` should be a stored table.
     """
     kept_run = "transform(sequence(edges[at], edges[at + 1] - 1), line -> lines[line])"
     kept_runs = f"transform(sequence(0, size(edges) - 2, 2), at -> IF(edges[at] < edges[at + 1], {kept_run}, array()))"
     rows = documents.selectExpr("struct(*) AS row", "doc_id AS own_id", f"{TEXT_HASH} AS own_hash")
+    rows = Sieve.of(bitmaps, "xxhash64(doc_id)").mark(rows, "xxhash64(own_id)")
     # Bitmaps grow with the corpus, so they are not broadcast. Hashing each partition's spares sorting the texts.
+    own = F.expr("own_id <=> doc_id AND own_hash = text_hash")
     cut = (
-        rows.join(bitmaps.hint("shuffle_hash"), F.expr("own_id <=> doc_id AND own_hash = text_hash"), "left")
+        rows.where("passes")
+        .join(bitmaps.hint("shuffle_hash"), own, "left")
+        .unionByName(rows.where("NOT passes"), allowMissingColumns=True)
         .selectExpr("row", "flips", "split(coalesce(row.text, ''), '\n') AS lines")
         .selectExpr("*", "concat(array(0), flips, array(size(lines))) AS edges")
         .selectExpr("row", "bigint(size(lines)) AS total", f"IF(edges IS NULL, NULL, flatten({kept_runs})) AS kept")
