@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftwatch.scratch import materialize
+from liftwatch.scratch import Keep, materialize
 
 # The most rows of a few fixed-width columns that are broadcast on the strength of a row count.
 BROADCAST_ROWS = 1_000_000
@@ -68,6 +68,18 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return members.join(F.broadcast(hot), key).unionByName(others.join(groups, key, "left"))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, size: int, keep: Keep = materialize) -> DataFrame:
+    """Left-join rows to a table of at most ``size`` narrow rows, one per key, even if one key holds most of the rows.
+
+    A small table is broadcast. Otherwise the rows of each key are counted first, so that :func:`join_groups` can leave
+    those of the hot keys where they are. ``keep`` stores the counts.
+    """
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    return join_groups(rows, keep(table.join(sizes, key)), key).drop("size")
+
+
 def metric_series(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Turn metric columns into ``(keys..., metric, value)`` rows, the form that charts, tests and bands take."""
     cells = ", ".join(f"'{metric}', double({metric})" for metric in metrics)

@@ -2,7 +2,7 @@
 
 Both searches alternate a shuffle with a step in which each task follows the links of its own chunk as far as they
 go. The shuffles alone guarantee the result; the local step spares the many nearly empty passes that long chains would
-otherwise take. No step builds a list of a user's contacts, and adaptive execution splits the joins on a robot's links.
+otherwise take. No step builds a list of a user's contacts, and no join brings a robot's links to one task.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from liftwatch import kernels
 from liftwatch.functions import named
 from liftwatch.operators.events import events
-from liftwatch.operators.frames import broadcast_if_small, join_groups
+from liftwatch.operators.frames import join_groups, look_up
 from liftwatch.periods import Period
-from liftwatch.scratch import materialize, scratch_tables
+from liftwatch.scratch import Keep, materialize, scratch_tables
 
 # How many links a task follows at a time; about 100 MB of working memory.
 CHUNK_LINKS = 1_000_000
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
         links, merges = keep(links), []
         while not merges or not links.isEmpty():
             leaders = keep(_leaders(links, len(merges), chunk_links))
-            links = keep(_between_leaders(links, leaders))
+            links = keep(_between_leaders(links, leaders, keep))
             merges.append(leaders)
         # Going back from the last and smallest merge, so that all users are joined only once.
         roots = merges.pop()
@@ -71,10 +71,10 @@ def nearest_origins(links: DataFrame, origins: DataFrame, chunk_links: int = CHU
             if nearest is None:
                 return materialize(reduce(DataFrame.union, settled, frontier).drop("new"))
             settled.append(frontier.where(f"hops <= {nearest}"))
-            closed = broadcast_if_small(settled[-1].selectExpr("user_id AS target"), size)
-            arcs = keep(arcs.join(closed, "target", "left_anti"))
+            closed = settled[-1].selectExpr("user_id AS target", "true AS closed")
+            arcs = keep(look_up(arcs, closed, "target", size, keep).where("closed IS NULL").select("source", "target"))
             moving = frontier.where("new").selectExpr("user_id AS source", "hops", "origin")
-            carrying = arcs.join(broadcast_if_small(moving, size), "source", "left")
+            carrying = look_up(arcs, moving, "source", size, keep)
             # What remains is packed into full chunks, so that the last long chains are not cut at every link.
             packed = carrying.coalesce(arcs.count() // chunk_links + 1)
             frontier = keep(_best_routes(frontier.where(f"hops > {nearest}"), packed, chunk_links))
@@ -94,12 +94,13 @@ def _leaders(links: DataFrame, lottery: int, chunk_links: int) -> DataFrame:
     )
 
 
-def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(links: DataFrame, leaders: DataFrame, keep: Keep) -> DataFrame:
     """The links that remain once every user is replaced by their leader."""
+    size = leaders.count()
+    links = look_up(links, leaders.selectExpr("user_id AS source", "leader AS one"), "source", size, keep)
+    links = look_up(links, leaders.selectExpr("user_id AS target", "leader AS other"), "target", size, keep)
     return (
-        links.join(leaders.selectExpr("user_id AS source", "leader AS one"), "source")
-        .join(leaders.selectExpr("user_id AS target", "leader AS other"), "target")
-        .where("one != other")
+        links.where("one != other")
         .selectExpr("least(one, other) AS source", "greatest(one, other) AS target")
         .distinct()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from liftwatch.functions import named
 from liftwatch.operators.events import CTR, LIKES, SYSTEMS, USERS, VIEWS, events, with_ctr
-from liftwatch.operators.frames import attach, metric_series
+from liftwatch.operators.frames import attach, look_up, metric_series
 from liftwatch.operators.units import GLOBAL_CTR
 from liftwatch.periods import Moment, Period
 
@@ -85,9 +85,9 @@ def current_systems(feed: DataFrame, as_of: Moment) -> DataFrame:
 def with_system(rows: DataFrame, systems: DataFrame) -> DataFrame:
     """Add the user's ``os`` from :func:`current_systems`, or ``unknown``.
 
-    Pass materialized ``systems``: only then can adaptive execution split a spammer's conversations among tasks.
+    Pass materialized ``systems``, since they are counted first. A spammer's conversations stay spread over the tasks.
     """
-    return rows.join(systems, "user_id", "left").fillna("unknown", "os")
+    return look_up(rows, systems, "user_id", systems.count()).fillna("unknown", "os")
 
 
 def kpi_slices(feed: DataFrame, period: Period) -> DataFrame:
