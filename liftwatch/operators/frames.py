@@ -80,6 +80,24 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, size: int, keep: Keep =
     return join_groups(rows, keep(table.join(sizes, key)), key).drop("size")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, size: int, keep: Keep = materialize) -> DataFrame:
+    """Inner-join rows to a table of at most ``size`` narrow rows, any number per key, even if one key holds most rows.
+
+    A small table is broadcast. Otherwise each key with over one part in ``HOT_GROUPS`` of the rows is cut into shards
+    of about that size, and its entries in the table are copied to every shard. ``keep`` stores the rows and counts.
+    """
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    # The salt is stored, so a task that is run again sends each row to the same shard.
+    rows = keep(rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _salt"))
+    per_shard = max(rows.count() // HOT_GROUPS, SMALL_GROUP)
+    shards = rows.groupBy(key).agg(F.ceil(F.count("*") / per_shard).alias("_shards"))
+    hot = F.broadcast(keep(shards.where("_shards > 1")))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.expr("pmod(_salt, nvl(_shards, 1))"))
+    copied = table.join(hot, key, "left").withColumn("_salt", F.expr("explode(sequence(0L, nvl(_shards, 1) - 1))"))
+    return dealt.drop("_shards").join(copied.drop("_shards"), [key, "_salt"]).drop("_salt")
+
+
 def metric_series(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Turn metric columns into ``(keys..., metric, value)`` rows, the form that charts, tests and bands take."""
     cells = ", ".join(f"'{metric}', double({metric})" for metric in metrics)

@@ -48,7 +48,8 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
         # Going back from the last and smallest merge, so that all users are joined only once.
         roots = merges.pop()
         for leaders in reversed(merges):
-            merged = leaders.join(roots.selectExpr("user_id AS leader", "leader AS root"), "leader", "left")
+            known = roots.selectExpr("user_id AS leader", "leader AS root")
+            merged = look_up(leaders, known, "leader", roots.count(), keep)
             roots = keep(merged.selectExpr("user_id", "coalesce(root, leader) AS leader"))
         components = keep(roots.groupBy("leader").agg(*named(component_id="min(user_id)", size="count(*)")))
         members = join_groups(roots, components, "leader")

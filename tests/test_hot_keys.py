@@ -33,6 +33,23 @@ def test_the_rows_of_a_hot_user_stay_spread_and_none_is_lost(spark):
     assert max(Counter(row.task for row in joined).values()) < 2000
 
 
+def test_a_hot_key_meets_each_of_its_entries_once_and_in_many_tasks(spark):
+    rows = spark.range(0, 12_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, nullif(id, 1)) AS word")
+    table = spark.range(6000).selectExpr("nullif(id, 2) AS word", "explode(array('a', 'b')) AS entry")
+    joined = frames.salted_join(rows, table, "word", 12_000)
+    assert joined.columns == ["word", "entry"]
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = {(word, entry): 1 if word else 6000 for word in [0, *range(3, 6000, 2)] for entry in "ab"}
+    assert Counter((row.word, row.entry) for row in found) == expected
+    assert max(Counter(row.task for row in found if row.word == 0).values()) < 4000
+    assert frames.salted_join(rows.limit(0), table, "word", 12_000).isEmpty()
+
+
+def test_components_that_take_several_merges(links):
+    found = connected_components(links, chunk_links=20).collect()
+    assert Counter((row.component_id, row.component_size) for row in found) == {(0, 502): 502, (600, 2): 2}
+
+
 def test_components_around_a_robot(links):
     found = Counter((row.component_id, row.component_size) for row in connected_components(links).collect())
     assert found == {(0, 502): 502, (600, 2): 2}
