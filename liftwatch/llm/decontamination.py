@@ -6,7 +6,8 @@ shingles of a document: the share found estimates containment (Koslicki and Zabe
 
 Items are partitioned by size, in powers of two. A partition's sketches are longer than the number of shingles that its
 largest item may lack, so no item above the threshold can be missed. Candidates are then verified on the shingles' text.
-Documents are never shuffled, and the benchmark may be of any size: tasks get only a bounded sieve of its hashes.
+Documents are never shuffled, and the benchmark may be of any size: a large one reaches the scans as a bounded sieve of
+its hashes, and its joins are salted, so that an item which a third of the corpus quotes does not crowd one task.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from xxhash import xxh64_intdigest
 from liftwatch.functions import named
 from liftwatch.llm.sieve import Sieve, apply_verdicts, passing
 from liftwatch.llm.texts import TEXT, TEXT_HASH, slices, split_words
+from liftwatch.operators.frames import salted_join
 from liftwatch.scratch import scratch_tables, stored
 
 # How many values of a sketch a document must hold at least, so that one stock phrase does not make it a candidate.
@@ -31,6 +33,9 @@ _LEAST_MATCHES = 3
 # An odd 64-bit multiplier, the golden ratio's, for rolling word hashes into a shingle's.
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 
+# How many narrow rows a shingle's row counts as, when deciding whether the benchmark is small enough to broadcast.
+_AS_NARROW_ROWS = "1 + octet_length(shingle) div 16"
+
 _DOCUMENT = f"struct(doc_id, {TEXT_HASH} AS text_hash)"
 _ITEM = f"struct(item_id, {TEXT_HASH} AS text_hash)"
 
@@ -52,11 +57,12 @@ def contaminations(
     texts = documents.selectExpr(f"{_DOCUMENT} AS document", f"{TEXT} AS text")
     with scratch_tables(documents.sparkSession) as keep:
         items = keep(_ranked_shingles(benchmark, shingle_words))
-        widths = [row.width for row in items.select("width").distinct().collect()]
+        bulk = dict(items.groupBy("width").agg(*named(rows=f"sum({_AS_NARROW_ROWS})")).collect())
+        widths, size = list(bulk), sum(bulk.values())
         sketches = keep(_sketches(items, share))
+        probes = _shingles(texts, widths, Sieve.of(sketches, "hash")).select("document", "hash")
         candidates = keep(
-            _shingles(texts, widths, Sieve.of(sketches, "hash"))
-            .join(sketches, "hash")
+            salted_join(probes, sketches, "hash", size, keep)
             .groupBy("document", "item", "needed")
             .count()
             .where("count >= needed")
@@ -65,7 +71,7 @@ def contaminations(
         suspects = Sieve.of(candidates, "xxhash64(document)").mark(texts, "xxhash64(document)").where("passes")
         held = _shingles(suspects.drop("passes"), widths, Sieve.of(items, "hash"))
         verified = (
-            candidates.join(items, "item")
+            salted_join(candidates, items.select("item", "shingle", "size"), "item", size, keep)
             .join(held, ["document", "shingle"], "left_semi")
             .groupBy("document", "item", "size")
             .count()

@@ -8,7 +8,9 @@ import pytest
 
 from liftwatch.llm import sieve
 from liftwatch.llm.decontamination import contaminations, drop_contaminated
+from liftwatch.operators import frames
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
+from tests.support import AS_IF_LARGE, settings
 
 TEMPLATE = "which of the following statements is true about"
 ITEMS = [(item_id, f"{TEMPLATE * (item_id % 2)} {prose(('item', item_id), 3 + 3 * item_id)}") for item_id in range(25)]
@@ -50,6 +52,14 @@ def test_exactly_the_pairs_above_the_threshold_are_found(spark, monkeypatch, thr
     assert 20 < len(expected) and bag(found, "doc_id", "item_id", "shared_shingles", "item_shingles") == expected
 
 
+def test_a_much_quoted_item_of_a_benchmark_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    rows = [*quoting_documents(), *((doc_id, f"{prose(doc_id, 9)} {ITEMS[6][1]}") for doc_id in range(1000, 1400))]
+    with settings(spark, AS_IF_LARGE):
+        found = contaminations(corpus(spark, rows), corpus(spark, ITEMS, "item_id"))
+    assert bag(found, "doc_id", "item_id", "shared_shingles", "item_shingles") == brute_force(rows, ITEMS, 0.8)
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [*ODD_ROWS[:-2], (7, prose(5999, 20))]
     found = contaminations(with_clashing_columns(corpus(spark, ODD_ROWS)), corpus(spark, items, "item_id"))
