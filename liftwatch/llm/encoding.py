@@ -12,6 +12,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 # Once an encoder remembers more words than this, about 25 MB of them, it starts afresh.
 _REMEMBERED_WORDS = 1 << 19
 
+# Words are looked up so many at a time, so that the hash tables stay small however long a text is.
+_WORDS_AT_ONCE = 1 << 18
+
 # New words go to the tokenizer in runs of this many, since a call costs more than a word.
 _WORDS_PER_CALL = 128
 
@@ -33,12 +36,13 @@ class Encoder:
         cuts = _safe_cuts(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        words = _strings(data, cuts).dictionary_encode()
-        encoded = self._ids_by_word(words.dictionary).take(words.indices)
+        words = _strings(data, cuts)
+        runs = (words[at : at + _WORDS_AT_ONCE].dictionary_encode() for at in range(0, len(cuts), _WORDS_AT_ONCE))
+        encoded = pa.concat_arrays([self._ids_by_word(run.dictionary).take(run.indices) for run in runs])
         return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])])
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._words, self._ids = pa.chunked_array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _ids_by_word(self, words: pa.Array) -> pa.Array:
         # The many known words are looked up among the few at hand, which keeps the hash table small.
@@ -47,7 +51,9 @@ class Encoder:
         places[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
+        self._words = pa.chunked_array([*self._words.chunks, new])
+        # The hash tables are done with; giving their pages back first keeps them from adding to the copy of the ids.
+        pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, self._tokenized(new)])
         return self._ids.take(places)
 

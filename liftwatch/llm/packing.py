@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from liftwatch.functions import named
 from liftwatch.llm.encoding import Encoder
-from liftwatch.llm.texts import SLICE_BYTES, TEXT, slices
+from liftwatch.llm.texts import TEXT, slices
 
 _ID_BYTES = 4
 _SEQUENCES_PER_PARTITION = 1 << 32
@@ -162,7 +162,7 @@ def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, separator: in
     tokenizer.no_padding()
     encoder, ending = Encoder(tokenizer), separator.to_bytes(_ID_BYTES, "little")
     for batch in batches:
-        for rows in slices(batch["text"], 2 * SLICE_BYTES):
+        for rows in slices(batch["text"]):
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
                 yield Piece(doc_id, len(ids) + 1, 0, ids.tobytes() + ending)
 

@@ -39,6 +39,13 @@ def test_an_encoder_that_has_seen_too_many_words_starts_afresh(monkeypatch):
         assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
+@pytest.mark.parametrize("words", [0, 1, 7, 8, 9, 50])
+def test_texts_with_more_words_than_are_looked_up_at_once(monkeypatch, words):
+    monkeypatch.setattr(encoding, "_WORDS_AT_ONCE", 8)
+    texts = [prose(words, words), "", prose(-words, words)]
+    assert [ids.tolist() for ids in ENCODER.encode(pa.array(texts))] == [ids_of(text) for text in texts]
+
+
 def test_other_tokenizers_get_whole_texts():
     other, text = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), "Two  Words\nand more"
     assert Encoder(other).encode(pa.array([text]))[0].tolist() == ids_of(text, other)
