@@ -12,8 +12,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 # Once an encoder remembers more words than this, about 25 MB of them, it starts afresh.
 _REMEMBERED_WORDS = 1 << 19
 
-# Words are looked up so many at a time, so that the hash tables stay small however long a text is.
-_WORDS_AT_ONCE = 1 << 18
+# Words are looked up so many at a time: a slice of prose in one pass, and a very long text with small hash tables.
+_WORDS_AT_ONCE = 1 << 19
 
 # New words go to the tokenizer in runs of this many, since a call costs more than a word.
 _WORDS_PER_CALL = 128
