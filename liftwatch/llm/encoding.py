@@ -70,7 +70,7 @@ class Encoder:
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out exactly a text's bytes, and none reaches from a visible character over a space."""
+    """Whether tokens spell out exactly a text's bytes, and none reaches over one of the :func:`_safe_cuts`."""
     splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
@@ -80,6 +80,8 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
         and not any(getattr(model, mark, None) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
         and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+        and not any(token.single_word for token in added)
+        and not any(_safe_cuts(np.frombuffer(token.content.encode(), np.uint8)).any() for token in added)
     )
 
 
@@ -91,14 +93,18 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position up to the end, whether a space or line break stands there behind a visible character.
+    """For each position up to the end, whether no token can reach over it.
 
+    That holds for a space or line break behind a visible character, and for punctuation behind an ASCII letter.
     Visible here means printable ASCII or U+00C0 to U+07FF, which hold no white space and are easy to tell in UTF-8.
     """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")) | (data[1:] == ord("!")))
+    lowered = data[marks] | 0x20
+    cuts[marks + 1] = (lowered >= ord("a")) & (lowered <= ord("z"))
     return cuts
 
 

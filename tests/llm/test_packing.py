@@ -20,6 +20,7 @@ PATH = tokenizer_file("byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
 ENCODER = Encoder(TOKENIZER)
 AWKWARD = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u0085", "\u3000", "a", "é", "中", "'s", "1", "!", "<|endoftext|>"]
+AWKWARD += [".", ",", "...", "Z", "'", "`", "{", "@"]
 
 
 def ids_of(text, tokenizer=TOKENIZER):
