@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from liftwatch.llm.texts import as_strings, text_bytes
+
 # Once an encoder remembers more words than this, about 25 MB of them, it starts afresh.
 _REMEMBERED_WORDS = 1 << 19
 
@@ -32,11 +34,11 @@ class Encoder:
             return [np.array(self._ids_of(text), "<u4") for text in texts]
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
-        data, offsets = _buffers(texts)
+        data, offsets = text_bytes(texts)
         cuts = _safe_cuts(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        words = _strings(data, cuts)
+        words = as_strings(data, cuts)
         runs = (words[at : at + _WORDS_AT_ONCE].dictionary_encode() for at in range(0, len(cuts), _WORDS_AT_ONCE))
         encoded = pa.concat_arrays([self._ids_by_word(run.dictionary).take(run.indices) for run in runs])
         return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])])
@@ -59,10 +61,10 @@ class Encoder:
 
     def _tokenized(self, words: pa.Array) -> pa.Array:
         """Words are joined wherever no token can bridge them, and their ids are told apart again by length in bytes."""
-        data, offsets = _buffers(words)
+        data, offsets = text_bytes(words)
         apart = ~_safe_cuts(data)[offsets]
         apart[::_WORDS_PER_CALL] = True
-        ids = np.fromiter(itertools.chain.from_iterable(map(self._ids_of, _strings(data, offsets[apart]))), "<u4")
+        ids = np.fromiter(itertools.chain.from_iterable(map(self._ids_of, as_strings(data, offsets[apart]))), "<u4")
         return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"), ids)
 
     def _ids_of(self, text: pa.Scalar) -> list[int]:
@@ -106,14 +108,3 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     lowered = data[marks] | 0x20
     cuts[marks + 1] = (lowered >= ord("a")) & (lowered <= ord("z"))
     return cuts
-
-
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes end to end, and where each starts, followed by the end."""
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

@@ -76,3 +76,14 @@ def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         kept = kept.unionByName(rows.where("passes").dropDuplicates(["key"]).join(repeated, "key", "left_semi"))
     return kept.select("row.*")
+
+
+def fetch_rows(documents: DataFrame, wanted: DataFrame, text_hash: str = TEXT_HASH) -> DataFrame:
+    """Add to each row of ``wanted`` the whole ``row`` of the document that its ``doc_id`` and ``text_hash`` name.
+
+    Only documents that may be wanted are shuffled, and of repeated ones a single copy per task.
+    """
+    wanted = stored(wanted.withColumn("key", F.struct("doc_id", "text_hash")).drop("doc_id", "text_hash"), "wanted")
+    rows = documents.selectExpr(f"struct(doc_id, {text_hash} AS text_hash) AS key", "struct(*) AS row")
+    rows = Sieve.of(wanted, "xxhash64(key)").mark(rows, "xxhash64(key)").where("passes").drop("passes")
+    return rows.dropDuplicates(["key"]).join(wanted.hint("merge"), "key").drop("key")

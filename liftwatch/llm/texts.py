@@ -80,6 +80,18 @@ def with_fields(frame: DataFrame, prepare: Callable[[], Callable[[str], tuple]],
     return frame.withColumns({name: result[name] for name in StructType.fromDDL(fields).names})
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes end to end, and where each starts, followed by the end."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`text_bytes`."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 class Words(NamedTuple):
     """The words of some texts in order: word ``i`` is ``vocabulary[codes[i]]`` and stands in text ``owners[i]``."""
 
