@@ -1,7 +1,7 @@
 """Each corpus operator as a job over a folder or catalog database of tables, with the settings used in production.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and ``pages``
-(page_id, url). Where an operator returns texts or ids in bulk, most jobs report a checksum in their place.
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
+``pages`` (page_id, url). Where an operator returns texts or ids in bulk, most jobs report a checksum in their place.
 """
 
 from __future__ import annotations
@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from liftwatch.llm.decontamination import contaminations
 from liftwatch.llm.exact_dedup import exact_duplicates
+from liftwatch.llm.importance import fit_importance, importance_ranks
 from liftwatch.llm.licenses import scan_licenses
 from liftwatch.llm.line_dedup import drop_repeated_lines
+from liftwatch.llm.mixing import mix_sources, words_taken
 from liftwatch.llm.packing import pack_documents
+from liftwatch.llm.periodic_runs import collapse_runs, run_report
 from liftwatch.llm.pseudonyms import pseudonymize
 from liftwatch.llm.simhash import near_duplicates
 from liftwatch.llm.texts import TEXT, ascii_lower, literal, prefer_small_batches, tokenizer_file
 from liftwatch.llm.token_counts import count_tokens, read_vocabulary
 from liftwatch.llm.toxicity import fit_toxicity
 from liftwatch.llm.url_filter import Rule, judge_urls
+from liftwatch.operators.ranking import with_ranks
 from liftwatch.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,6 +47,9 @@ URL_RULES = (
 # The notices whose places the licence report counts.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
+# The weights that the sources take in turn, in order of their names.
+SOURCE_WEIGHTS = (3, 1, 2)
+
 # The fifth of the documents whose labels are kept from the toxicity model, to measure it on.
 HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, false)"
 
@@ -128,11 +135,34 @@ def benchmark_contaminations(spark: SparkSession, data: str) -> DataFrame:
     return contaminations(_documents(spark, data), Warehouse(spark, data).unchecked("benchmark")).drop("text_hash")
 
 
+def importance_sample(spark: SparkSession, data: str, *, share: float = 0.25, seed: int = 7) -> DataFrame:
+    """Weigh every document by how much it resembles the benchmark, and rank those that a weighted draw picks."""
+    documents = _documents(spark, data)
+    model = fit_importance(documents, Warehouse(spark, data).unchecked("benchmark"))
+    ranks = importance_ranks(documents, model, share, seed=seed)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def periodic_run_report(spark: SparkSession, data: str) -> DataFrame:
+    """Where each document says the same words four or more times in a row, and what is left without the repeats."""
+    return run_report(collapse_runs(_documents(spark, data)))
+
+
+def source_mix(spark: SparkSession, data: str, *, budget: float = 1.5, max_epochs: int = 2, seed: int = 0) -> DataFrame:
+    """How many words of each document go into a stream that mixes the sources by their weights."""
+    documents = _documents(spark, data, "source")
+    names = documents.select("source").distinct().selectExpr("*", "source IS NULL AS last", "1 AS weight", "0 AS list")
+    weight = f"array{SOURCE_WEIGHTS}[below % {len(SOURCE_WEIGHTS)}] AS weight"
+    weights = with_ranks(names, ["list"], ["last", "source"]).selectExpr("source", weight)
+    taken = words_taken(mix_sources(documents, weights, budget, max_epochs, seed))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def training_labels(spark: SparkSession, data: str) -> DataFrame:
     """The labels that a toxicity model may learn from."""
     return Warehouse(spark, data).unchecked("labels").where(f"NOT {HELD_OUT}")
 
 
-def _documents(spark: SparkSession, data: str) -> DataFrame:
+def _documents(spark: SparkSession, data: str, *also: str) -> DataFrame:
     prefer_small_batches(spark)
-    return Warehouse(spark, data).unchecked("documents").select("doc_id", "text")
+    return Warehouse(spark, data).unchecked("documents").select("doc_id", "text", *also)
