@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -80,32 +81,56 @@ def data_files(spark: SparkSession, folder: str) -> set[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder. Where a store renames file by file and was stopped half way, move the files that are left."""
+    """Rename a file or folder. Where a store renames file by file and was stopped half way, move what is left."""
     (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
     file_system.mkdirs(new.getParent())
-    if file_system.exists(new):
+    if file_system.isDirectory(new):
         for path in sorted(data_files(spark, source) - data_files(spark, target)):
             move(spark, child(source, path), child(target, path))
-    elif not file_system.rename(old, new):
+    elif not file_system.exists(new) and not file_system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if there is one already."""
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_marker(spark: SparkSession, path: str, content: str = "") -> OwnPath:
+    """Create a small file, which appears whole or not at all; fails if there is one already."""
+    file_system, location = _resolve(spark, path)
+    draft = _resolve(spark, child(parent(path), f".{unique_name('draft')}"))[1] if content else location
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(content.encode())
+    if content and (file_system.exists(location) or not file_system.rename(draft, location)):
+        raise FileExistsError(path)
+    return OwnPath(file_system, location)
+
 
+class OwnPath:
+    """A file or folder that this run has made itself. It is the only kind of path that the library removes."""
 
-class OwnFolder:
-    """A folder made under a new, unique name. It is the only kind of path that the library removes.
+    def __init__(self, file_system, location) -> None:
+        self._file_system, self._location = file_system, location
 
-    Used in a ``with`` block, it lasts until the block ends.
-    """
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+class OwnFolder(OwnPath):
+    """A folder made under a new, unique name. Used in a ``with`` block, it lasts until the block ends."""
 
     def __init__(self, spark: SparkSession, within: str, prefix: str) -> None:
         self.name = unique_name(prefix)
         self.path = child(within, self.name)
-        self._file_system, self._location = _resolve(spark, self.path)
+        super().__init__(*_resolve(spark, self.path))
         self._file_system.mkdirs(self._location)
 
     def __enter__(self) -> Self:
@@ -113,6 +138,3 @@ class OwnFolder:
 
     def __exit__(self, *_: object) -> None:
         self.remove()
-
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)

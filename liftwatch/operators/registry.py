@@ -19,10 +19,13 @@ from liftwatch.scratch import materialize
 
 SCORECARD_METRICS = ("views", "likes", "ctr", "linearized_likes")
 
+# The columns of the register that decide which rows belong to an experiment.
+DEFINITION = ("experiment_id", "start_date", "end_date", *PAIR)
+LAST_DATE = f"coalesce(end_date, DATE '{date.max}')"
+
 _PROBLEM = """CASE WHEN start_date IS NULL THEN 'no_start_date'
                    WHEN control_group IS NULL OR treatment_group IS NULL THEN 'missing_arm'
                    WHEN control_group = treatment_group THEN 'same_arm' END"""
-_LAST_DATE = f"coalesce(end_date, DATE '{date.max}')"
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,16 @@ class Register:
     @classmethod
     def of(cls, experiments: DataFrame) -> Register:
         usable = experiments.where(f"{_PROBLEM} IS NULL")
-        size, first, last = usable.selectExpr("count(*)", "min(start_date)", f"max({_LAST_DATE})").first()
+        size, first, last = usable.selectExpr("count(*)", "min(start_date)", f"max({LAST_DATE})").first()
         if not size:
             return cls(usable, size, ALL_TIME)
         return cls(usable, size, Period(as_utc(first), None if last == date.max else as_utc(last) + DAY))
 
+    def fingerprint(self) -> int:
+        """A number that changes with any usable experiment's definition, but not with its title or the rows' order."""
+        definition = f"to_json(struct({', '.join(DEFINITION)}))"
+        return self.usable.selectExpr(f"nvl(bit_xor(xxhash64({definition})), 0)").first()[0]
+
 
 def unusable_experiments(experiments: DataFrame) -> DataFrame:
     """The entries that are left out of a :class:`Register`, with the ``problem`` that their owner has to fix."""
@@ -60,8 +68,13 @@ def experiment_days(feed: DataFrame, register: Register) -> DataFrame:
         .groupBy("exp_group", "user_id", "date")
         .agg(*named(views=VIEWS, likes=LIKES, first_seen="min(time)"))
     )
+    return in_experiments(days, register)
+
+
+def in_experiments(days: DataFrame, register: Register) -> DataFrame:
+    """Rows that have an ``exp_group`` and a ``date``, each beside every experiment that holds it."""
     arms = register.usable.selectExpr("*", "stack(2, control_group, treatment_group) AS exp_group")
-    return attach(days, arms, ["exp_group"], 2 * register.size).where(f"date BETWEEN start_date AND {_LAST_DATE}")
+    return attach(days, arms, ["exp_group"], 2 * register.size).where(f"date BETWEEN start_date AND {LAST_DATE}")
 
 
 def scorecard(feed: DataFrame, register: Register, level: float = 0.05) -> DataFrame:

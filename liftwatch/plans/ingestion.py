@@ -18,9 +18,10 @@ from liftwatch.operators.events import with_ctr
 from liftwatch.operators.registry import Register, unusable_experiments
 from liftwatch.periods import Period
 from liftwatch.plans.defaults import AS_OF, DELIVERY_CUTS
-from liftwatch.sinks.deliveries import missing_instalments
-from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits, FirstEntries
+from liftwatch.sinks.deliveries import merged_rows, missing_instalments
+from liftwatch.sinks.incremental import DailyKpis, FirstEntries
 from liftwatch.sinks.logs import LogStore
+from liftwatch.sinks.registered import RegisteredUnits
 from liftwatch.sinks.runs import LATEST, RunOutput, output_folder
 from liftwatch.sources.database import Connection, Split, read_query
 from liftwatch.sources.tables import TABLES, Warehouse, read_table
@@ -129,20 +130,23 @@ def experiment_units_upsert(
     *,
     cuts: Sequence[date] = DELIVERY_CUTS,
     open_end: bool = True,
+    allow_expired: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Bring the stored per-user counts of all experiments up to date, delivery by delivery, and return them.
 
-    Also writes the register's entries that cannot be used.
+    Experiments that were added, edited or withdrawn since the last run are corrected first. That fails if it needs
+    rows which have left the log, unless ``allow_expired``. Also writes the register's entries that cannot be used.
     """
     tables, run = Warehouse(spark, data), RunOutput(spark, output)
     feed, experiments = tables.feed("action", "exp_group", "received_at"), tables.table("experiments")
     run.save("unusable_experiments", unusable_experiments(experiments))
-    register = Register.of(experiments)
-    table = ExperimentUnits(spark, files.child(run.folder, "experiment_units"), tidy=False)
-    for instalment in missing_instalments(table, [feed], cuts, open_end):
-        table.apply(feed.where(instalment.arrived), register, instalment.label)
-    return with_ctr(table.read().drop("role"))
+    table = RegisteredUnits(spark, files.child(run.folder, "experiment_units"))
+    missing = missing_instalments(table, [feed], cuts, open_end)
+    table.follow(Register.of(experiments), merged_rows(table, feed), allow_expired)
+    for instalment in missing:
+        table.apply(feed.where(instalment.arrived), instalment.label)
+    return with_ctr(table.read())
 
 
 def _source_log(

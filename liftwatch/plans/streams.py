@@ -83,11 +83,21 @@ def stream_daily_kpis(
 
 
 def stream_line_ingest(
-    spark: SparkSession, data: str, *, output: str | None = None, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    max_files: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    """Route each exported line once into its log or into quarantine; returns hourly counts of what is stored."""
+    """Route each exported line once into its log or into quarantine; returns hourly counts of what is stored.
+
+    The lines of a day are one load. With ``compact`` a finished day's files are rewritten as a few large ones, which
+    makes the logs faster to read in batch jobs, but unfit as the source of another stream.
+    """
     run = _run(spark, output, every)
-    await_all(upkeep.ingest_lines(Warehouse(spark, data).stream("action_lines", max_files), run))
+    await_all(upkeep.ingest_lines(Warehouse(spark, data).stream("action_lines", max_files), run, compact))
     return line_summary(LogStore(spark, run.folder).stored_lines())
 
 

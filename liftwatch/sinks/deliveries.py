@@ -52,16 +52,26 @@ def missing_instalments(
     """
     arrivals = reduce(DataFrame.union, (log.select("received_at") for log in logs))
     edges = sorted((as_utc(cut) - EPOCH) // MICROSECOND for cut in cuts)
-    merged = [Instalment(*map(int, label.split("_"))) for label in table.deliveries()]
+    merged = _merged(table)
     missing = _behind(merged, arrivals, edges)
     sound = _sound_instalments(merged, missing, arrivals, edges)
     if sound < len(merged):
         _log.warning("the log or its cuts have changed, so %s goes back to instalment %d", table.path, sound)
-        table.rewind(sound)
+        table.rewind(merged[sound].label)
         missing = _behind(merged[:sound], arrivals, edges)
     return (instalment for instalment in missing if open_end or instalment.delivery <= len(edges))
 
 
+def merged_rows(table: MergedTable, log: DataFrame) -> DataFrame:
+    """What a log still holds of the instalments that a table has taken in."""
+    merged = _merged(table)
+    return log.where(merged[0]._replace(last=merged[-1].last).arrived if merged else "false")
+
+
+def _merged(table: MergedTable) -> list[Instalment]:
+    return [Instalment(*map(int, label.split("_"))) for label in table.deliveries()]
+
+
 def _behind(merged: Sequence[Instalment], arrivals: DataFrame, edges: Sequence[int]) -> list[Instalment]:
     later = Period(start=EPOCH + (merged[-1].last + 1) * MICROSECOND if merged else None)
     deliveries = arrivals.where(later.holds("received_at")).groupBy(*named(delivery=f"1 + {_edges_passed(edges)}"))

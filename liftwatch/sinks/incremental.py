@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from liftwatch import files
 from liftwatch.functions import named
 from liftwatch.operators.events import CTR, app_events, events
-from liftwatch.operators.registry import Register, experiment_days
-from liftwatch.operators.units import IS_CONTROL
 from liftwatch.periods import ALL_TIME, Period
 from liftwatch.sinks.merged import MergedTable, TotalledTable
 from liftwatch.sinks.partitions import read_stored, upsert_summaries
@@ -78,17 +76,3 @@ class FirstEntries(MergedTable):
         figures = {name: f"{how}({name})" for name, how in self.combine.items()}
         users = rows.groupBy("user_id", "service", waiting).agg(*named(due=f"min(IF({ahead}, due, NULL))", **figures))
         return users.select(*rows.columns)
-
-
-class ExperimentUnits(MergedTable):
-    """The counts so far of every unit of every usable experiment."""
-
-    schema = (
-        "experiment_id bigint, role string, exp_group int, user_id bigint, "
-        "views bigint, likes bigint, first_seen timestamp"
-    )
-    combine = {"views": "sum", "likes": "sum", "first_seen": "min"}
-
-    def apply(self, feed: DataFrame, register: Register, label: object) -> None:
-        role = f"IF({IS_CONTROL}, 'control', 'treatment') AS role"
-        self.merge(experiment_days(feed, register).selectExpr("*", role), label)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftwatch import files
 from liftwatch.functions import named
 from liftwatch.functions.clock import utc_date
 from liftwatch.operators.events import events
-from liftwatch.operators.frames import broadcast_if_small
+from liftwatch.operators.frames import broadcast_if_small, grid
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
-from liftwatch.sinks.partitions import read_stored, replacing, write_partition
+from liftwatch.sinks.daily import compact_days
+from liftwatch.sinks.line_index import LineIndex, id_ranges
+from liftwatch.sinks.partitions import Entering, adding, finish_writes, read_stored, replacing, write_partition
 from liftwatch.sources.lines import parse_lines
 from liftwatch.sources.schemas import ACTION_LINES, FEED_ACTIONS, MESSAGE_ACTIONS, ddl
 
@@ -23,8 +25,8 @@ _LOGS = {"feed": ("feed_actions", FEED_ACTIONS), "message": ("message_actions",
 # Where Spark puts the rows whose date is null.
 _UNDATED = "date=__HIVE_DEFAULT_PARTITION__"
 
-# An export's ids are described by up to so many ranges, so that one old redelivery does not have all history read.
-_ID_RANGES = 32
+_LINE_TABLES = (*(table for table, _ in _LOGS.values()), "quarantine/action_lines")
+_STREAMED = "stream-"
 
 
 @dataclass(frozen=True)
@@ -52,23 +54,24 @@ class LogStore:
 
         Returns all distinct lines of the export, parsed.
         """
-        lines = materialize(parse_lines(export.dropDuplicates(["line_id"])))
-        new = self._not_in_other_loads(lines, load_id)
+        lines = _distinct_lines(export)
+        self._route(lines, files.checked_label(load_id), replacing)
+        return lines
 
-        def store(service: str) -> None:
-            table, schema = _LOGS[service]
-            rows = new.where(f"status = 'ok' AND service = '{service}'").select("line_id", *schema)
-            with replacing(self.spark, files.child(self.folder, table)) as staging:
-                self._write_by_date(rows, staging, _load(load_id))
+    def append_lines(self, batch: DataFrame, compact: bool = False) -> None:
+        """Route the lines that are not yet stored, into the load ``stream-<date>`` of the batch's last arrival.
 
-        faulty = new.where("status != 'ok'").select(*ACTION_LINES, "status")
-        concurrently(
-            self.spark,
-            lambda: store("feed"),
-            lambda: store("message"),
-            lambda: self._quarantine("action_lines", faulty, load_id),
-        )
-        return lines
+        Stored files are left alone, so a stream that reads the logs meets each row once, also after a retry here. With
+        ``compact``, the loads of earlier days are rewritten as a few large files instead.
+        """
+        lines = _distinct_lines(batch)
+        (day,) = lines.selectExpr(f"max({utc_date('received_at')})").first()
+        if day is None:
+            return
+        for table in _LINE_TABLES if compact else ():
+            inner = [] if table.startswith("quarantine") else ["date"]
+            compact_days(self.spark, files.child(self.folder, table), _load(_STREAMED), day, inner)
+        self._route(lines, f"{_STREAMED}{day}", adding)
 
     def stored_lines(self) -> DataFrame:
         """Every line that :meth:`store_lines` has written, wherever it went."""
@@ -80,17 +83,53 @@ class LogStore:
             lines = lines.union(rows.selectExpr("*", f"'{service}' AS service", "'ok' AS status"))
         return lines
 
-    def _not_in_other_loads(self, lines: DataFrame, load_id: object) -> DataFrame:
-        """The store is its own index of ids: Parquet's statistics skip the files far from the export's."""
-        others = self.stored_lines().where(f"load_id != '{files.checked_label(load_id)}'").select("line_id")
-        if others.isEmpty():
-            return lines
-        low, high, count = lines.selectExpr("nvl(min(line_id), 0)", "nvl(max(line_id), 0)", "count(*)").first()
-        slots = lines.groupBy(F.expr(f"line_id div {(high - low) // _ID_RANGES + 1}"))
-        ranges = slots.agg(*named(low="min(line_id)", high="max(line_id)")).collect()
-        nearby = others.where(" OR ".join(["false", *(f"line_id BETWEEN {r.low} AND {r.high}" for r in ranges)]))
-        known = materialize(nearby.join(broadcast_if_small(lines.select("line_id"), count), "line_id", "left_semi"))
-        return lines.join(broadcast_if_small(known, known.count()), "line_id", "left_anti")
+    def _route(self, lines: DataFrame, load_id: str, by: Entering) -> None:
+        new = self._claim_new(lines, load_id, replaced=load_id if by is replacing else None)
+
+        def store(service: str) -> None:
+            table, schema = _LOGS[service]
+            rows = new.where(f"status = 'ok' AND service = '{service}'").select("line_id", *schema)
+            with by(self.spark, files.child(self.folder, table)) as staging:
+                self._write_by_date(rows, staging, _load(load_id))
+
+        def quarantine() -> None:
+            faulty = new.where("status != 'ok'").select(*ACTION_LINES, "status")
+            if by is replacing or not faulty.isEmpty():
+                self._quarantine("action_lines", faulty, load_id, by)
+
+        concurrently(self.spark, lambda: store("feed"), lambda: store("message"), quarantine)
+
+    def _claim_new(self, lines: DataFrame, load_id: str, replaced: str | None) -> DataFrame:
+        """The lines that no load but the ``replaced`` one holds, once their ids are entered in the index.
+
+        Only the loads that the index names are listed, and in those Parquet's statistics skip the files far away.
+        """
+        index, (ranges, count) = self._index(), id_ranges(lines)
+        if loads := [load for load in index.loads_near(ranges) if load != replaced]:
+            nearby = self._ids_in(loads).where(" OR ".join(f"line_id BETWEEN {low} AND {high}" for low, high in ranges))
+            known = materialize(nearby.join(broadcast_if_small(lines.select("line_id"), count), "line_id", "left_semi"))
+            lines = lines.join(broadcast_if_small(known, known.count()), "line_id", "left_anti")
+            ranges, _ = id_ranges(lines)
+        index.enter((load_id, ids) for ids in ranges)
+        return lines
+
+    def _index(self) -> LineIndex:
+        """A store that has lost its index, or never had one, gets it from its own rows."""
+        index = LineIndex(self.spark, self.folder)
+        if not index.exists and any(files.exists(self.spark, files.child(self.folder, name)) for name in _LINE_TABLES):
+            loads = self.stored_lines().groupBy("load_id").agg(*named(ids="array(min(line_id), max(line_id))"))
+            index.enter(loads.collect())
+        return index
+
+    def _ids_in(self, loads: Sequence[str]) -> DataFrame:
+        folders = []
+        for table in (files.child(self.folder, name) for name in _LINE_TABLES):
+            finish_writes(self.spark, table, *map(_load, loads))
+            folders += [files.child(table, _load(load)) for load in loads]
+        folders, schema = [folder for folder in folders if files.exists(self.spark, folder)], "line_id bigint"
+        if not folders:
+            return grid(self.spark, schema, [])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _write_by_date(self, rows: DataFrame, staging: str, load: str) -> DataFrame:
         """Write the events among the rows by date, in one scan. Returns the few rows that needed a second look.
@@ -98,7 +137,7 @@ class LogStore:
         A log lies in order of arrival, so the rows that arrived on their own date are written where they are. The rest
         are collected first and then shuffled, to spare every task a tiny file for each old date.
         """
-        target, aside = files.child(staging, load), files.child(staging, "aside")
+        target, aside = files.child(staging, load), files.child(staging, "_second_look", "rows")
         on_its_day = f"user_id IS NOT NULL AND {utc_date('time')} = {utc_date('received_at')}"
         dated = rows.selectExpr("*", f"IF({on_its_day}, {utc_date('time')}, NULL) AS date")
         dated.write.partitionBy("date").parquet(target)
@@ -108,8 +147,12 @@ class LogStore:
         events(rest).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(target)
         return rest
 
-    def _quarantine(self, table: str, rows: DataFrame, load_id: object) -> DataFrame:
-        return write_partition(rows, files.child(self.folder, "quarantine", table), "load_id", load_id)
+    def _quarantine(self, table: str, rows: DataFrame, load_id: object, by: Entering = replacing) -> DataFrame:
+        return write_partition(rows, files.child(self.folder, "quarantine", table), "load_id", load_id, by)
+
+
+def _distinct_lines(export: DataFrame) -> DataFrame:
+    return materialize(parse_lines(export.dropDuplicates(["line_id"])))
 
 
 def _load(load_id: object) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from liftwatch import files
 from liftwatch.functions import named
 from liftwatch.operators.frames import broadcast_if_small, grid
 from liftwatch.scratch import materialize
+from liftwatch.sinks.commits import CommitLog, set_aside
 
 _log = logging.getLogger(__name__)
 
@@ -32,19 +34,38 @@ class _Part(NamedTuple):
         return cls(name, int(first), int(last), "-".join(delivery))
 
 
+class _Merged(NamedTuple):
+    """The deliveries in a table. Numbered ones, such as a stream's batches, are kept as spans and take no room."""
+
+    names: Sequence[str] = ()
+    spans: Sequence[Sequence[int]] = ()
+
+    def holds(self, delivery: str) -> bool:
+        if delivery.isdecimal():
+            return any(first <= int(delivery) <= last for first, last in self.spans)
+        return delivery in self.names
+
+    def plus(self, delivery: str) -> Self:
+        if not delivery.isdecimal():
+            return self._replace(names=[*self.names, delivery])
+        number, spans = int(delivery), list(self.spans)
+        first = spans.pop()[0] if spans and spans[-1][1] == number - 1 else number
+        return self._replace(spans=[*spans, [first, number]])
+
+
 class MergedTable:
     """One row per key, whose other columns combine across deliveries by ``sum``, ``min`` or ``max``.
 
     Subclasses declare ``schema`` and, in ``combine``, the aggregate of every column that is not part of the key.
 
-    A merge writes a new folder and then an empty marker of the same name. Only marked folders count, so a stop at any
-    point leaves the table as it was, and a delivery that has a marker is not merged again. A folder holds only its
-    delivery's changes, until ``fan_in`` folders of one generation are folded into one of the next. So the folders to
-    read, and the times that a row is rewritten, grow with the logarithm of the number of merges. With a ``fan_in`` of 1
-    every merge rewrites the table, which suits a small one.
+    A merge writes a new folder and then commits a snapshot that names the table's folders and deliveries. So a stop at
+    any point leaves the table as it was, no delivery is merged twice, and opening the table reads one small file. A
+    folder holds only its delivery's changes, until ``fan_in`` folders of one generation are folded into one of the
+    next. So the folders to read, and the times that a row is rewritten, grow with the logarithm of the number of
+    merges. With a ``fan_in`` of 1 every merge rewrites the table, which suits a small one.
 
-    There must be one writer at a time, and an object sees the table as it found it plus its own merges. If ``tidy``, it
-    removes the outdated folders that it wrote itself. All others are left to the storage's retention policy.
+    An object sees the table as it found it plus its own merges, and a second writer is refused. If ``tidy``, it forgets
+    outdated folders and removes those that it wrote itself. Otherwise they stay, so that the table can be rewound.
     """
 
     schema: str
@@ -55,13 +76,12 @@ class MergedTable:
         self.path = path
         self.fan_in = fan_in
         self.tidy = tidy
-        self._markers = files.child(path, "_merged")
-        self._parts: list[_Part] = []
+        if files.exists(spark, files.child(path, "_merged")):
+            raise ValueError(f"{path} has the layout of version 0.1, which cannot be resumed; use a new folder")
+        self._commits = CommitLog(spark, path)
+        self._parts = [_Part.named(name) for name in self._commits.state.get("parts", [])]
+        self._merged = _Merged(*self._commits.state.get("merged", []))
         self._written: list[files.OwnFolder] = []
-        markers = files.names_in(spark, self._markers)
-        self._serial = len(markers)
-        for part in map(_Part.named, markers):
-            self._parts[part.last :] = [part]
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Self:
@@ -77,15 +97,25 @@ class MergedTable:
         return self._combined(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
     def deliveries(self) -> list[str]:
-        """What has been merged, in order."""
-        return [part.delivery for part in self._parts]
+        """The deliveries that were merged under a name instead of a number, in order."""
+        return list(self._merged.names)
 
     def has(self, delivery: object) -> bool:
-        return str(delivery) in self.deliveries()
-
-    def rewind(self, merges: int) -> None:
-        """Go back to the table after its first ``merges`` merges. Readers follow once the next one is committed."""
-        del self._parts[merges:]
+        return self._merged.holds(str(delivery))
+
+    def rewind(self, delivery: str) -> None:
+        """Go back to the table as it was before that delivery. Readers follow once the next merge is committed."""
+        if len(self._parts) < self._merges:
+            raise ValueError(f"{self.path} has not kept its earlier versions")
+        del self._parts[[part.delivery for part in self._parts].index(delivery) :]
+        self._merged = reduce(_Merged.plus, (part.delivery for part in self._parts), _Merged())
+
+    def resumed(self) -> Self:
+        """For a writer that is started over and over: set aside the outdated folders that its earlier runs left."""
+        needed = {*self._commits.state.get("parts", []), *self._commits.state.get("previous", [])}
+        folders = (name for name in files.names_in(self.spark, self.path) if name[0].isdecimal())
+        set_aside(self.spark, self.path, [name for name in folders if name not in needed])
+        return self
 
     def merge(self, changes: DataFrame, delivery: object) -> None:
         """Combine ``changes`` with the stored rows, unless that delivery is already in."""
@@ -101,25 +131,30 @@ class MergedTable:
         with self._next_part(delivery, superseded=self._current()) as folder:
             rows.write.parquet(files.child(folder, "rows"))
 
+    @property
+    def _merges(self) -> int:
+        return self._parts[-1].last + 1 if self._parts else 0
+
     @contextmanager
     def _next_part(self, delivery: object, superseded: Sequence[_Part]) -> Iterator[str]:
         """Give a new folder, and commit it when the block ends."""
-        current, last = self._current(), len(self._parts)
-        first = min((part.first for part in superseded), default=last)
-        folder = files.OwnFolder(self.spark, self.path, f"{self._serial:010d}-{first}-{last}-{delivery}")
+        previous = [part.name for part in self._current()]
+        span = f"{min((part.first for part in superseded), default=self._merges)}-{self._merges}"
+        folder = files.OwnFolder(self.spark, self.path, f"{self._commits.next_serial:010d}-{span}-{delivery}")
         yield folder.path
-        files.create_marker(self.spark, files.child(self._markers, folder.name))
+        parts = [part for part in self._parts if not (self.tidy and part in superseded)] + [_Part.named(folder.name)]
+        merged = self._merged.plus(str(delivery))
+        self._commits.commit({"parts": [part.name for part in parts], "previous": previous, "merged": merged})
         _log.info("merged delivery %s into %s", delivery, self.path)
-        self._serial += 1
-        self._parts.append(_Part.named(folder.name))
+        self._parts, self._merged = parts, merged
         if self.tidy:
             # The folders that were current until now stay, for readers that are still scanning them.
-            self._remove_own_folders(but={part.name for part in current})
+            self._remove_own_folders(but=set(previous))
             self._written.append(folder)
 
     def _due_for_folding(self) -> list[_Part]:
         """The next folder holds as many merges as the greatest power of ``fan_in`` that divides their number."""
-        merges = len(self._parts) + 1
+        merges = self._merges + 1
         span = merges if self.fan_in == 1 else 1
         while span < merges and merges % (span * self.fan_in) == 0:
             span *= self.fan_in
@@ -137,15 +172,19 @@ class MergedTable:
 
     def _current(self) -> list[_Part]:
         """The folders that together hold every merge once, newest first."""
-        parts, merges = [], len(self._parts)
-        while merges:
-            parts.append(self._parts[merges - 1])
-            merges = parts[-1].first
+        parts = self._parts[-1:]
+        for part in reversed(self._parts):
+            if part.last == parts[-1].first - 1:
+                parts.append(part)
         return parts
 
     def _rows(self, parts: Sequence[_Part]) -> DataFrame:
         return self._read(self.schema, *(files.child(self.path, part.name, "rows") for part in parts))
 
+    def _latest(self, name: str, schema: str) -> DataFrame:
+        """A small table that every merge writes whole beside its rows."""
+        return self._read(schema, *(files.child(self.path, part.name, name) for part in self._parts[-1:]))
+
     def _read(self, schema: str, *paths: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else grid(self.spark, schema, [])
 
@@ -181,8 +220,8 @@ class TotalledTable(MergedTable):
         differences = self._differences(changes if folded else self._read(self.schema, files.child(folder, "rows")))
         combine = {**self.combine, **dict.fromkeys(self.per_user, "sum"), "touched": "any"}
         schema = _by_key(differences, combine).schema.toNullable().toDDL()
-        earlier = self._read(schema, *(files.child(self.path, part.name, "totals") for part in self._parts[-1:]))
-        totals = _by_key(differences.unionByName(earlier.withColumn("touched", F.lit(False))), combine)
+        earlier = self._latest("totals", schema).withColumn("touched", F.lit(False))
+        totals = _by_key(differences.unionByName(earlier), combine)
         totals.write.parquet(files.child(folder, "totals"))
         self._publish(self._read(schema, files.child(folder, "totals")).where("touched"))
 

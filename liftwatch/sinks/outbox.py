@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from liftwatch import files
 from liftwatch.functions.clock import micros_into, utc_date
 from liftwatch.periods import DAY, Moment, as_utc
+from liftwatch.sinks.daily import append_summaries, compact_days
 from liftwatch.sinks.partitions import read_stored, upsert_summaries
 
 _JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
@@ -43,8 +45,16 @@ class Outbox:
     def path(self) -> str:
         return files.child(self.folder, "outbox")
 
-    def publish(self, run_id: str, **items: DataFrame) -> None:
-        """Publish the named tables as the complete output of one run."""
+    def publish(self, run_id: str, batch_id: int | None = None, **items: DataFrame) -> None:
+        """Publish the named tables as the complete output of one run.
+
+        A stream passes its ``batch_id``. Its rows are added once to the run ``<run_id>-<date>`` of their ``ts``.
+        """
+        if batch_id is not None:
+            of_day = F.expr(f"concat('{files.checked_label(run_id)}-', {utc_date('ts')})")
+            records = (_records(frame.withColumn("run_id", of_day), item, "run_id") for item, frame in items.items())
+            append_summaries(reduce(DataFrame.union, records), self.path, "run_id", batch_id)
+            return
         # The list of contents keeps a run that has nothing to say from leaving an earlier attempt's rows behind.
         contents = self.spark.range(1, numPartitions=1).select(F.lit(list(items)).alias("items"))
         records = [_records(frame, item) for item, frame in {"contents": contents, **items}.items()]
@@ -55,6 +65,10 @@ class Outbox:
         """Publish many runs of one item each in a single write; ``frame`` names them in its ``run_id`` column."""
         upsert_summaries(_records(frame, item, "run_id"), self.path, "run_id")
 
+    def compact(self, run_id: str, before: date) -> None:
+        """Turn each of a stream's runs of the days ``before`` one into a single file."""
+        compact_days(self.spark, self.path, f"run_id={files.checked_label(run_id)}-", before)
+
     def rows(self) -> DataFrame:
         return read_stored(self.spark, self.path, "run_id string, item string, payload string")
 

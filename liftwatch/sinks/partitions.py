@@ -12,8 +12,8 @@ with the wrong id or input can be undone. A partition must have one writer at a
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -26,6 +26,9 @@ from liftwatch.operators.frames import grid
 
 _log = logging.getLogger(__name__)
 
+# How written files enter a table: by :func:`replacing` or by :func:`adding`.
+Entering = Callable[[SparkSession, str], AbstractContextManager[str]]
+
 _PENDING = "_pending"
 
 # A write's markers: it counts, the partitions that it replaces are out of the table, and its own are in.
@@ -52,20 +55,48 @@ def replacing(spark: SparkSession, table: str, depth: int = 1) -> Iterator[str]:
     _log.info("wrote %d partitions of %s", len(partitions), table)
 
 
-def write_partition(frame: DataFrame, table: str, key: str, value: object) -> DataFrame:
+@contextmanager
+def adding(spark: SparkSession, table: str) -> Iterator[str]:
+    """Like :func:`replacing`, but the files join those of their partitions one by one, and no stored file is touched.
+
+    A stop can leave some of them out, so this suits rows that a retry can recognise.
+    """
+    with staging_folder(spark, table) as folder:
+        yield folder.path
+        for path in sorted(files.data_files(spark, folder.path)):
+            files.move(spark, files.child(folder.path, path), files.child(table, path))
+
+
+def staging_folder(spark: SparkSession, table: str) -> files.OwnFolder:
+    """A folder on the table's own file system that its readers do not see."""
+    return files.OwnFolder(spark, files.child(table, _PENDING), "files")
+
+
+def finish_writes(spark: SparkSession, table: str, *prefixes: str) -> None:
+    """Move the partitions whose names have one of the prefixes into place, if a stopped job had committed them."""
+    for write in _unfinished_writes(spark, table):
+        if any(partition.startswith(prefixes) for partition in write.partitions()):
+            write.finish()
+
+
+def write_partition(frame: DataFrame, table: str, key: str, value: object, by: Entering = replacing) -> DataFrame:
     """Make ``frame`` the content of the partition ``key=value``, even if it is empty, and return the stored rows."""
     spark, partition = frame.sparkSession, f"{key}={files.checked_label(value)}"
-    with replacing(spark, table) as folder:
+    with by(spark, table) as folder:
         frame.write.parquet(files.child(folder, partition))
     return spark.read.schema(frame.schema).parquet(files.child(table, partition))
 
 
 def upsert_summaries(frame: DataFrame, table: str, *keys: str) -> None:
     """Insert or replace the partitions that ``frame`` has rows for; each has few rows and becomes one file."""
-    spark = frame.sparkSession
-    gathered = frame.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(*keys))
-    with replacing(spark, table, len(keys)) as folder:
-        gathered.write.mode("append").partitionBy(*keys).parquet(folder)
+    with replacing(frame.sparkSession, table, len(keys)) as folder:
+        write_summaries(frame, folder, *keys)
+
+
+def write_summaries(frame: DataFrame, folder: str, *keys: str) -> None:
+    """Write exactly one file per partition."""
+    gathered = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
+    gathered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*keys).parquet(folder)
 
 
 def read_current(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch import files
+from liftwatch.sinks.daily import is_compacted
 from liftwatch.sinks.partitions import read_current
 from liftwatch.sources import schemas
 from liftwatch.sources.database import Connection, Split, read_query
@@ -59,6 +60,8 @@ def stream_table(spark: SparkSession, source: str, schema: Schema, max_files: in
     reader = spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
     if not _is_path(source):
         return conform(reader.table(source), schema, source)
+    if is_compacted(spark, source):
+        raise ValueError(f"the files of {source} get compacted, so a stream would read their rows twice")
     folder, _, name = source.rpartition("/")
     # The file source wants a folder or a pattern, so a single file is given as a pattern that matches only itself.
     pattern = f"{folder}/{{{name}}}" if files.is_file(spark, source) else source

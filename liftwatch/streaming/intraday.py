@@ -9,23 +9,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from liftwatch.functions import named
-from liftwatch.functions.clock import bin_start
+from liftwatch.functions.clock import bin_start, utc_date
 from liftwatch.operators.anomalies import bins_needed, judge_series
 from liftwatch.operators.events import with_ctr
 from liftwatch.operators.series import LATENESS, ON_KNOWN_SYSTEM, as_series, bin_deadline, with_slice
 from liftwatch.operators.texts import ALERT_MESSAGE, alert_messages
 from liftwatch.periods import QUARTER_HOUR
 from liftwatch.scratch import materialize
+from liftwatch.session import concurrently
+from liftwatch.sinks.daily import append_summaries, compact_days
 from liftwatch.sinks.merged import MergedTable
 from liftwatch.sinks.outbox import Outbox
-from liftwatch.sinks.partitions import write_partition
 from liftwatch.streaming.runner import StreamRun
 
 _log = logging.getLogger(__name__)
@@ -47,9 +49,12 @@ class Bins:
     def schema(self) -> StructType:
         return self._figures(self.rows).schema
 
-    def start(self, run: StreamRun, name: str, emit: Callable[[DataFrame, int], object]) -> StreamingQuery:
-        """Call ``emit`` with the figures of the bins that a batch closes and its id; a retry repeats the same call."""
-        open_bins = _OpenBins(run.spark, run.path("open_bins", name), self.rows.schema.toNullable().toDDL())
+    def start(self, run: StreamRun, name: str, emit: Callable[[DataFrame, int, date], object]) -> StreamingQuery:
+        """Call ``emit`` with the figures of the bins that a batch closes, its id, and the date of the first of them.
+
+        A retry repeats the same call. Bins close in order, so no later call has any of an earlier date.
+        """
+        open_bins = _OpenBins(run.spark, run.path("open_bins", name), self.rows.schema.toNullable().toDDL()).resumed()
         sums = named(**{count: f"sum({count})" for count in self.counts}, latest="max(latest)")
 
         def advance(batch: DataFrame, batch_id: int) -> None:
@@ -58,15 +63,16 @@ class Bins:
             waiting = open_bins.read()
             (before,) = waiting.selectExpr(f"nvl(max(latest), {_BEFORE_ALL_TIME})").first()
             users = materialize(batch.union(waiting).groupBy(*self.by, "ts", "deadline", "user_id").agg(*sums))
-            now, first_deadline, stragglers = users.selectExpr(
+            now, first_deadline, first_date, stragglers = users.selectExpr(
                 f"nvl(max(latest), {before})",
                 f"min(deadline) FILTER (WHERE deadline > {before})",
+                f"min({utc_date('ts')}) FILTER (WHERE deadline > {before})",
                 f"count_if(deadline <= {before})",
             ).first()
             if stragglers:
                 self._report_stragglers(stragglers)
             if first_deadline is not None and first_deadline <= now:
-                emit(self._figures(users.where(f"deadline > {before} AND deadline <= {now}")), batch_id)
+                emit(self._figures(users.where(f"deadline > {before} AND deadline <= {now}")), batch_id, first_date)
             open_bins.replace(users.where(f"deadline > {now}"), batch_id)
 
         return run.start(self.rows.writeStream.foreachBatch(advance), name)
@@ -121,8 +127,8 @@ def require_files_in_order(log: DataFrame, service: str) -> None:
 
 
 def append_bins(bins: Bins, run: StreamRun, table: str) -> StreamingQuery:
-    """Add closed bins to a Parquet table exactly once, in a partition per ``batch``."""
-    return bins.start(run, table, lambda closed, batch_id: write_partition(closed, run.path(table), "batch", batch_id))
+    """Add closed bins exactly once to a Parquet table by ``date``, in which each finished day is a single file."""
+    return bins.start(run, table, partial(_append_by_date, run.path(table)))
 
 
 def stream_alerts(
@@ -131,27 +137,37 @@ def stream_alerts(
     """Judge each bin of one log as it closes, store the verdict, and publish every one that is not ``ok``.
 
     Each log has its own query, so that a silent messenger cannot hold back the feed. A batch's verdicts and alerts are
-    written under its id and its history is committed after them, so a repeated batch replaces itself.
+    files named after its id, and its history is committed after them, so a repeated batch adds only what is missing.
+    Both are kept by day: the verdicts in ``<service>_verdicts``, the alerts as the run ``alert-<service>-<date>``.
     """
-    history = _History(run.spark, run.path("history", service), bins_needed(periods) - 1)
-    outbox = Outbox(run.spark, run.folder)
+    history = _History(run.spark, run.path("history", service), bins_needed(periods) - 1).resumed()
+    outbox, run_id = Outbox(run.spark, run.folder), f"alert-{service}"
 
-    def judge(closed: DataFrame, batch_id: int) -> None:
+    def judge(closed: DataFrame, batch_id: int, first_date: date) -> None:
         if history.has(batch_id):
             return
         new = as_series(with_slice(closed)).selectExpr("*", "true AS is_new")
         series = new.union(history.read().selectExpr("*", "false AS is_new"))
-        judged = judge_series(series, periods, width).where("is_new").drop("is_new")
-        run_id = f"alert-{service}-{batch_id}"
-        verdicts = write_partition(judged, run.path("verdicts"), "run_id", run_id)
-        outbox.publish(run_id, alerts=alert_messages(verdicts.where("reason != 'ok'"), template))
+        verdicts = materialize(judge_series(series, periods, width).where("is_new").drop("is_new"))
+        outbox.compact(run_id, first_date)
+        concurrently(
+            run.spark,
+            lambda: _append_by_date(run.path(f"{service}_verdicts"), verdicts, batch_id, first_date),
+            lambda: outbox.publish(run_id, batch_id, alerts=alert_messages(verdicts.where("reason != 'ok'"), template)),
+        )
         history.merge(verdicts, batch_id)
 
     return bins.start(run, f"{service}_alerts", judge)
 
 
 def stored_verdicts(run: StreamRun) -> DataFrame:
-    return run.read("verdicts", f"{_SERIES_SCHEMA}, low double, high double, reason string")
+    schema = f"{_SERIES_SCHEMA}, low double, high double, reason string"
+    return run.read("feed_verdicts", schema).union(run.read("message_verdicts", schema))
+
+
+def _append_by_date(table: str, rows: DataFrame, batch_id: int, first_date: date) -> None:
+    compact_days(rows.sparkSession, table, "date=", first_date)
+    append_summaries(rows.select("*", *named(date=utc_date("ts"))), table, "date", batch_id)
 
 
 class _OpenBins(MergedTable):

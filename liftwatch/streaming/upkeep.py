@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftwatch.functions import named
 from liftwatch.operators.events import CTR, app_events
-from liftwatch.operators.registry import Register
+from liftwatch.operators.registry import Register, experiment_days
+from liftwatch.operators.units import IS_CONTROL
 from liftwatch.scratch import materialize
-from liftwatch.sinks.incremental import DailyKpis, ExperimentUnits
+from liftwatch.sinks.commits import CommitLog
+from liftwatch.sinks.incremental import DailyKpis
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.merged import MergedTable, TotalledTable
 from liftwatch.sinks.partitions import upsert_summaries
@@ -23,20 +25,18 @@ _ARMS_SCHEMA = (
 
 def keep_daily_kpis(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     """Apply each batch to :class:`DailyKpis` as one delivery."""
-    return run.start(feed.writeStream.foreachBatch(DailyKpis(run.spark, run.folder).apply), "daily_kpis")
+    return run.start(feed.writeStream.foreachBatch(DailyKpis(run.spark, run.folder).resumed().apply), "daily_kpis")
 
 
-def ingest_lines(lines: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Route each batch into a :class:`LogStore` as one load. The store knows its ids, so the stream keeps no state."""
+def ingest_lines(lines: DataFrame, run: StreamRun, compact: bool = False) -> StreamingQuery:
+    """Add each batch to its day's load in a :class:`LogStore`. The store knows its ids, so the stream has no state."""
     store = LogStore(run.spark, run.folder)
+    return run.start(lines.writeStream.foreachBatch(lambda batch, _: store.append_lines(batch, compact)), "lines")
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        store.store_lines(batch, f"stream-{batch_id}")
 
-    return run.start(lines.writeStream.foreachBatch(route), "lines")
-
-
-class _MonitoredUnits(TotalledTable, ExperimentUnits):
+class _MonitoredUnits(TotalledTable):
+    schema = "experiment_id bigint, role string, exp_group int, user_id bigint, views bigint, likes bigint"
+    combine = {"views": "sum", "likes": "sum"}
     group = ("experiment_id", "role", "exp_group")
     per_user = {"users": "1L", "viewers": "bigint(views > 0)", "ctr_sum": f"nvl({CTR}, 0)"}
 
@@ -51,11 +51,20 @@ class _MonitoredUnits(TotalledTable, ExperimentUnits):
 
 
 def monitor_experiments(feed: DataFrame, register: Register, run: StreamRun) -> StreamingQuery:
-    """Add each batch to the stored units, and correct the figures of their arms by what it changes in them."""
-    units = _MonitoredUnits(run)
+    """Add each batch to the stored units, and correct the figures of their arms by what it changes in them.
+
+    A stream cannot go back to earlier batches, so it refuses to resume under a register that has been edited.
+    """
+    units, definitions = _MonitoredUnits(run).resumed(), {"fingerprint": register.fingerprint()}
+    started_with = CommitLog(run.spark, units.path, "_register")
+    if not started_with.state:
+        started_with.commit(definitions)
+    if started_with.state != definitions:
+        raise ValueError(f"the experiments have changed since {run.folder} was started; use a new folder")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        units.apply(batch, register, batch_id)
+        role = f"IF({IS_CONTROL}, 'control', 'treatment') AS role"
+        units.merge(experiment_days(batch, register).selectExpr("*", role), batch_id)
 
     return run.start(feed.writeStream.foreachBatch(refresh), "experiment_arms")
 
@@ -76,7 +85,7 @@ def track_adoption(feed: DataFrame, messages: DataFrame, run: StreamRun) -> Stre
         first_message_time="min(IF(service = 'message', time, NULL))",
     )
     users = app_events(feed, messages).groupBy("user_id").agg(*firsts)
-    table = _Adopters(run.spark, run.path("adopters"))
+    table = _Adopters(run.spark, run.path("adopters")).resumed()
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # The state is only saved if the batch is computed, which a merge that is already in would not do.
