@@ -27,6 +27,7 @@ from liftwatch.plans import (
     streams,
     validation,
 )
+from liftwatch.scratch import scratch_scope
 from liftwatch.session import get_session
 from liftwatch.sources.database import Split
 
@@ -141,11 +142,13 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str
     name, folder, rows = options.pop("job"), options.pop("save"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("liftwatch").setLevel(logging.INFO)
-    try:
-        result = jobs[name](get_session(f"liftwatch {name}"), **options)
-    except (ValueError, FileNotFoundError) as error:
-        parser.exit(1, f"liftwatch: {error}\n")
-    if folder:
-        result.write.parquet(folder)
-    else:
-        result.show(rows, truncate=False)
+    spark = get_session(f"liftwatch {name}")
+    with scratch_scope(spark):
+        try:
+            result = jobs[name](spark, **options)
+        except (ValueError, FileNotFoundError) as error:
+            parser.exit(1, f"liftwatch: {error}\n")
+        if folder:
+            result.write.parquet(folder)
+        else:
+            result.show(rows, truncate=False)

@@ -16,7 +16,7 @@ from liftwatch.functions import named
 from liftwatch.operators.events import events
 from liftwatch.operators.frames import join_groups, look_up
 from liftwatch.periods import Period
-from liftwatch.scratch import Keep, materialize, scratch_tables
+from liftwatch.scratch import Keep, materialize, scratch_tables, stored
 
 # How many links a task follows at a time; about 100 MB of working memory.
 CHUNK_LINKS = 1_000_000
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
             roots = keep(merged.selectExpr("user_id", "coalesce(root, leader) AS leader"))
         components = keep(roots.groupBy("leader").agg(*named(component_id="min(user_id)", size="count(*)")))
         members = join_groups(roots, components, "leader")
-        return materialize(members.selectExpr("user_id", "component_id", "size AS component_size"))
+        return stored(members.selectExpr("user_id", "component_id", "size AS component_size"), "components")
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from liftwatch.files import OwnFolder, child, unique_name
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -37,7 +40,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def stored(frame: DataFrame, name: str = "table") -> DataFrame:
     """Like :func:`materialize`, as a Parquet table: compact, readable by column, and with a true size for joins."""
-    return _written(frame, child(scratch_root(frame.sparkSession), unique_name(name)))
+    return _written(frame, child(_scope.get() or scratch_root(frame.sparkSession), unique_name(name)))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread has :func:`stored` within it.
+
+    An operator's result may read such tables, so write or collect it inside the block. Outside any scope they are left
+    to the storage's retention policy.
+    """
+    with OwnFolder(spark, scratch_root(spark), "scope") as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 @contextmanager

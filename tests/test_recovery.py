@@ -260,6 +260,20 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_block_ends(spa
     assert not file.exists()
 
 
+def test_a_scope_removes_its_own_stored_tables_also_after_a_failure(spark):
+    def stored_file():
+        return Path(scratch.stored(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    before = stored_file()
+    with pytest.raises(Stopped), scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark):
+            inner = stored_file()
+        outer = stored_file()
+        assert outer.exists() and not inner.exists()
+        raise Stopped
+    assert before.exists() and stored_file().exists() and not outer.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
