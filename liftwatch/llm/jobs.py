@@ -6,7 +6,7 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
 
 from __future__ import annotations
 
-import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +28,11 @@ from liftwatch.llm.url_filter import Rule, judge_urls
 from liftwatch.operators.ranking import with_ranks
 from liftwatch.sources.tables import Warehouse
 
-log = logging.getLogger(__name__)
-
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 SECRET_SETTING = "spark.liftwatch.pseudonyms.secret"
-_TRIAL_SECRET = "for trial runs only"
+SECRET_VARIABLE = "LIFTWATCH_PSEUDONYM_SECRET"
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -75,11 +73,15 @@ def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data: str) -> DataFrame:
-    """Every text with its personal data replaced, under the secret in ``spark.liftwatch.pseudonyms.secret``."""
-    secret = spark.conf.get(SECRET_SETTING, None)
+    """Every text with its personal data replaced by pseudonyms.
+
+    The secret is the setting ``spark.liftwatch.pseudonyms.secret`` or else the environment variable
+    ``LIFTWATCH_PSEUDONYM_SECRET``. Without either the job refuses to run.
+    """
+    secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
     if not secret:
-        log.warning("%s is not set, so anyone can reverse these pseudonyms", SECRET_SETTING)
-    replaced = pseudonymize(_documents(spark, data), secret or _TRIAL_SECRET)
+        raise ValueError(f"pseudonyms need a secret: set {SECRET_SETTING} or {SECRET_VARIABLE}")
+    replaced = pseudonymize(_documents(spark, data), secret)
     kinds = "array_join(array_sort(array_distinct(spans.kind)), ',') AS kinds"
     return replaced.selectExpr("doc_id", "text", "bigint(size(spans)) AS n_replaced", kinds)
 

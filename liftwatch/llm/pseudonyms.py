@@ -1,5 +1,8 @@
 """Replacing personal data by pseudonyms of the same format, entirely in Spark SQL.
 
+The text is cut wherever a pattern starts to match, also within another match. From left to right, the longest valid
+value at each such place is taken unless an earlier one covers it, so a failed validation never hides a real value.
+
 A value that passes its format's validation is read as a list of numbers, each below a radix of its own. A keyed Feistel
 network permutes such lists, and the result is written back in the value's layout with fresh check digits. So equal
 values get equal pseudonyms in every document without any lookup table, different ones never collide, and whoever holds
@@ -12,227 +15,96 @@ plans, so guard event logs like the secret itself.
 from __future__ import annotations
 
 import hashlib
-import string
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftwatch.llm.pseudonym_formats import FORMATS, Format, let
 from liftwatch.llm.texts import TEXT, literal
 
 _ROUNDS = 10
 
-# The 73,049 days of the years 1900 to 2099, as two factors.
-_FIRST_DAY, _DAY_RADICES = "DATE'1900-01-01'", (17, 4297)
-
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-
-
-class Format(NamedTuple):
-    """One kind of personal data: a regular expression, and SQL over the ``value`` that it matched.
-
-    ``read`` gives the value's numbers and ``radices`` their bounds. ``write`` makes a value of permuted ``numbers``.
-    """
-
-    pattern: str
-    valid: str
-    read: str
-    radices: str
-    write: str
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``body`` with ``name`` bound, so that ``value`` is computed only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _digits(text: str) -> str:
-    return f"regexp_replace({text}, '[^0-9]', '')"
-
-
-def _laid_out(symbols: str, slots: str = "[0-9]") -> str:
-    """The value with its last characters of the class ``slots`` replaced, in order, by those of ``symbols``."""
-    symbol = f"element_at(symbols, -regexp_count(substr(value, at + 1), '{slots}'))"
-    characters = f"transform(split(value, ''), (old, at) -> IF(old RLIKE '{slots}', nvl(try_{symbol}, old), old))"
-    return _let("symbols", f"split({symbols}, '')", f"array_join({characters}, '')")
-
-
-def _by_character(part: str, alphabets: Sequence[str] = _ALPHABETS) -> tuple[str, str, str]:
-    """``read``, ``radices`` and ``write`` for a part in which each character stays within its alphabet."""
-    cases = " ".join(f"WHEN contains('{alphabet}', symbol) THEN '{alphabet}'" for alphabet in alphabets)
-    alphabet, symbols = f"CASE {cases} ELSE symbol END", f"split({part}, '')"
-    return (
-        f"transform({symbols}, symbol -> instr({alphabet}, symbol) - 1)",
-        f"transform({symbols}, symbol -> length({alphabet}))",
-        f"array_join(transform({symbols}, (symbol, at) -> substr({alphabet}, numbers[at] + 1, 1)), '')",
-    )
-
-
-def _card() -> Format:
-    """A payment card number with a right Luhn digit. The first digit, which names the network, stays."""
-
-    def check_digit(digits: str) -> str:
-        weighted = "(digit, at) -> int(IF(at % 2 = 0, translate(digit, '0123456789', '0246813579'), digit))"
-        return f"string(pmod(-aggregate(transform(split(reverse({digits}), ''), {weighted}), 0, (a, b) -> a + b), 10))"
-
-    payload = _digits("left(value, length(value) - 1)")
-    read, radices, middle = _by_character(f"substr({payload}, 2)")
-    return Format(
-        r"(?<!\d[.,])[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        f"{check_digit(payload)} = right(value, 1)",
-        read,
-        radices,
-        _laid_out(_let("payload", f"left(value, 1) || {middle}", f"payload || {check_digit('payload')}")),
-    )
-
-
-def _iban() -> Format:
-    """A bank account number with right check digits. The country stays."""
-
-    def check_digits(account: str) -> str:
-        step = "(rest, symbol) -> (rest * IF(symbol < 'A', 10, 100) + int(conv(symbol, 36, 10))) % 97"
-        return f"lpad(string(98 - aggregate(split({account} || left(value, 2) || '00', ''), 0, {step})), 2, '0')"
-
-    account = "replace(substr(value, 5), ' ', '')"
-    read, radices, permuted = _by_character(account)
-    return Format(
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)",
-        f"{check_digits(account)} = substr(value, 3, 2)",
-        read,
-        radices,
-        _laid_out(_let("account", permuted, f"{check_digits('account')} || account"), "[0-9A-Z]"),
-    )
-
-
-def _date() -> Format:
-    """A real day of 1900 to 2099, which becomes the same other day in each of the three notations."""
-    notation = "CASE substr(value, 3, 1) WHEN '.' THEN 'dd.MM.yyyy' WHEN '/' THEN 'MM/dd/yyyy' ELSE 'yyyy-MM-dd' END"
-    days, base = f"datediff(try_to_date(left(value, 10), {notation}), {_FIRST_DAY})", _DAY_RADICES[0]
-    return Format(
-        r"(?:19|20)\d\d-\d\d-\d\d(?:T\d\d)?|(?:\d\d\.\d\d\.|\d\d/\d\d/)(?:19|20)\d\d",
-        f"{days} IS NOT NULL",
-        _let("days", days, f"array(days % {base}, int(days div {base}))"),
-        f"array{_DAY_RADICES}",
-        f"date_format(date_add({_FIRST_DAY}, numbers[0] + {base} * numbers[1]), {notation}) || substr(value, 11)",
-    )
-
-
-def _social_security() -> Format:
-    """A United States social security number: an area of 001 to 899 but for 666, a group and a serial, none zero."""
-    area, group, serial = (f"int(split(value, '-')[{at}])" for at in range(3))
-    return Format(
-        r"(?<!\d-)[0-8]\d\d-\d\d-\d{4}(?!-\d)",
-        f"{area} NOT IN (0, 666) AND {group} > 0 AND {serial} > 0",
-        f"array({area} - IF({area} > 666, 2, 1), {group} - 1, {serial} - 1)",
-        "array(898, 99, 9999)",
-        "format_string('%03d-%02d-%04d', numbers[0] + IF(numbers[0] >= 665, 2, 1), numbers[1] + 1, numbers[2] + 1)",
-    )
-
-
-def _phone() -> Format:
-    """A North American telephone number, whose area code and exchange lie between 200 and 999.
-
-    After ``+1`` any ten digits count, since a mistyped number still points to its owner. A part below 200 stays so.
-    """
-    digits = _digits("value")
-    area, exchange, line = (f"int(substr({digits}, {at}, {size}))" for at, size in ((-10, 3), (-7, 3), (-4, 4)))
-    least_area, least_exchange = (f"IF({part} < 200, 0, 200)" for part in (area, exchange))
-    parts = f"numbers[0] + {least_area}, numbers[1] + {least_exchange}, numbers[2]"
-    return Format(
-        r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}|(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",
-        "true",
-        f"array({area} - {least_area}, {exchange} - {least_exchange}, {line})",
-        f"array(IF({area} < 200, 200, 800), IF({exchange} < 200, 200, 800), 10000)",
-        _laid_out(f"format_string('%03d%03d%04d', {parts})"),
-    )
-
-
-def _international_phone() -> Format:
-    """Any other number of 8 to 15 digits after a plus sign. The first three, which hold the country code, stay."""
-    read, radices, permuted = _by_character(f"substr({_digits('value')}, 4)")
-    return Format(r"\+[2-9](?:[ ()-]{0,2}\d){7,14}", "true", read, radices, _laid_out(permuted))
-
-
-def _ip_address() -> Format:
-    """An IPv4 address. Each part keeps its number of digits."""
-    parts, lowest = "split(value, '[.]')", "array(0, 10, 100)[length(part) - 1]"
-    return Format(
-        r"(?<!\d\.)(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})(?!\.\d)",
-        f"forall({parts}, part -> int(part) < 256)",
-        f"transform({parts}, part -> int(part) - {lowest})",
-        f"transform({parts}, part -> array(10, 90, 156)[length(part) - 1])",
-        f"array_join(transform({parts}, (part, at) -> string(numbers[at] + {lowest})), '.')",
-    )
-
-
-def _email() -> Format:
-    """An email address. The domain stays, and so do accented letters."""
-    read, radices, mailbox = _by_character("substring_index(value, '@', 1)")
-    pattern = r"\w[\wÀ-ž.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-    return Format(pattern, "true", read, radices, f"{mailbox} || substr(value, instr(value, '@'))")
-
-
-def _credential() -> Format:
-    """A cloud access key id, or what is assigned to a name like ``password``. The name stays."""
-    name = r"""(?:A[KS]IA(?=[A-Z\d]{16}\b)|(?i:password|passwd|secret|token|api_?key) ?(?:= ?["']?|: ?["']))"""
-    label = f"regexp_extract(value, {literal('^' + name)}, 0)"
-    read, radices, secret = _by_character(f"substr(value, length({label}) + 1)")
-    return Format(name + r"[\w+/-]{6,512}", "true", read, radices, f"{label} || {secret}")
-
-
-FORMATS = {
-    "email": _email(),
-    "credential": _credential(),
-    "iban": _iban(),
-    "card": _card(),
-    "date": _date(),
-    "social_security": _social_security(),
-    "phone": _phone(),
-    "international_phone": _international_phone(),
-    "ip_address": _ip_address(),
-}
-
 
 def pseudonymize(
     documents: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORMATS), reverse: bool = False
 ) -> DataFrame:
-    """Every row with the valid values of the given ``kinds`` replaced in its ``text``; ``reverse`` restores them.
+    """Every row with the valid values of the given ``kinds`` replaced in its ``text``.
 
     Adds ``spans``, each replacement's ``kind``, ``start`` (in characters, from 0) and ``length``. The text keeps its
     length, and whatever fails validation stays as it is.
 
+    With ``reverse`` the values found are turned back. A pseudonym can happen to form a valid number with its neighbour,
+    and is then misread; :func:`restore` has no such doubt.
+
     A null text stays null and has no spans. Each row is treated alone, so ids and repeats make no difference.
     """
     if not secret or not kinds or set(kinds) - set(FORMATS):
         raise ValueError(f"give a secret and some of the kinds {', '.join(FORMATS)}")
     formats = {kind: form for kind, form in FORMATS.items() if kind in kinds}
-    anywhere = literal(rf"(?<!\w)(?:{'|'.join(form.pattern for form in formats.values())})(?!\w)")
-    replacement = _replacement(formats, hashlib.sha256(secret.encode()).hexdigest(), reverse)
-    cut = (
-        documents.selectExpr("struct(*) AS row", f"{TEXT} AS text")
-        .selectExpr("*", f"transform(regexp_extract_all(text, {anywhere}, 0), value -> {replacement}) AS found")
-        .selectExpr("row", "found", f"IF(size(found) = 0, NULL, split(text, {anywhere})) AS between")
+    ahead = literal(rf"(?<!\w)(?=({'|'.join(form.pattern for form in formats.values())})(?!\w))")
+    taken = "covered[at] = 0 AND match.value IS NOT NULL"
+    shown = _bound(_permuted(formats, secret, reverse), kind="match.kind", value="match.value")
+    rest = f"substr(chunks[at + 1], IF({taken}, length(match.value), covered[at]) + 1)"
+    pieces = f"transform(found, (match, at) -> IF({taken}, {shown}, '') || {rest})"
+    span = "named_struct('kind', match.kind, 'start', starts[at + 1] - 1, 'length', length(match.value))"
+    spans = f"array_compact(transform(found, (match, at) -> IF({taken}, {span}, NULL)))"
+    reach = "IF(state > 0, state, nvl(length(found[at].value), 0))"
+    replaced = _bound(
+        f"named_struct('text', substr(chunks[0], 2) || array_join({pieces}, ''), 'spans', {spans})",
+        # The space makes sure that there is a chunk before the first match.
+        chunks=f"split(' ' || text, {ahead})",
+        starts=_running("size(chunks)", "state + length(chunks[at])"),
+        covered=_running("size(found)", f"greatest(0, {reach} - length(chunks[at + 1]))"),
     )
-    joined = "array_join(zip_with(between, found, (before, match) -> before || nvl(match.shown, '')), '')"
-    row = F.col("row").withField("text", F.expr(f"nvl({joined}, row.text)")).withField("spans", F.expr(_spans()))
-    return cut.select(row.alias("row")).select("row.*")
+    found = f"transform(regexp_extract_all(text, {ahead}, 1), value -> {_longest_valid(formats)})"
+    result = let("found", found, f"IF(exists(found, match -> match.value IS NOT NULL), {replaced}, NULL)")
+    rows = documents.selectExpr("struct(*) AS row", f"{TEXT} AS text").selectExpr("row", f"{result} AS result")
+    row = F.col("row").withField("text", F.expr("nvl(result.text, row.text)"))
+    return rows.select(row.withField("spans", F.expr("nvl(result.spans, array())")).alias("row")).select("row.*")
+
+
+def restore(pseudonymized: DataFrame, secret: str) -> DataFrame:
+    """Undo :func:`pseudonymize` exactly, at the ``spans`` that it gave."""
+
+    def cut(start: str, length: str) -> str:
+        return f"array_join(transform(array_repeat({start}, {length}), (start, step) -> symbols[start + step]), '')"
 
+    shown = _bound(_permuted(FORMATS, secret, True), kind="span.kind", value=cut("span.start", "span.length"))
+    gap = "nvl(get(spans, at + 1).start, size(symbols)) - span.start - span.length"
+    pieces = f"transform(spans, (span, at) -> {shown} || {cut('span.start + span.length', gap)})"
+    text = let("symbols", "split(text, '')", f"left(text, spans[0].start) || array_join({pieces}, '')")
+    return pseudonymized.withColumn("text", F.expr(f"IF(size(spans) > 0, {text}, text)"))
 
-def _replacement(formats: dict[str, Format], key: str, reverse: bool) -> str:
-    """For a matched ``value``: its ``kind``, or null if it is not valid, and the text to be ``shown`` in its place."""
 
-    def by_kind(field: str) -> str:
-        branches = (f"WHEN '{kind}' THEN {getattr(form, field)}" for kind, form in formats.items())
-        return f"CASE kind {' '.join(branches)} END"
+def _bound(body: str, **values: str) -> str:
+    """Evaluate ``body`` with several names bound, each of which may use the earlier ones."""
+    for name, value in reversed(values.items()):
+        body = let(name, value, body)
+    return body
 
-    cases = (
-        f"WHEN value RLIKE {literal(f'^(?:{form.pattern})$')} THEN IF({form.valid}, '{kind}', NULL)"
-        for kind, form in formats.items()
+
+def _by_kind(choices: Mapping[str, str]) -> str:
+    return "CASE kind " + " ".join(f"WHEN '{kind}' THEN {choice}" for kind, choice in choices.items()) + " END"
+
+
+def _longest_valid(formats: Mapping[str, Format]) -> str:
+    """For a matched ``value``: its ``kind``, and as ``value`` the most of its first words that are valid, or null."""
+    fits = {kind: f"value RLIKE {literal(f'^(?:{form.pattern})$')}" for kind, form in formats.items()}
+    kind = "CASE " + " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in fits.items()) + " END"
+    valid = _by_kind({kind: f"IF({fits[kind]}, {form.valid}, false)" for kind, form in formats.items()})
+    attempt = let("value", "substring_index(value, ' ', words)", f"IF({valid}, value, NULL)")
+    longest = f"aggregate(sequence(size(split(value, ' ')), 1), string(NULL), (best, words) -> nvl(best, {attempt}))"
+    return let("kind", kind, f"named_struct('kind', kind, 'value', {longest})")
+
+
+def _permuted(formats: Mapping[str, Format], secret: str, reverse: bool) -> str:
+    """What is shown in place of a valid ``value`` of a ``kind``."""
+    read, radices, write = (
+        _by_kind({kind: getattr(form, field) for kind, form in formats.items()})
+        for field in ("read", "radices", "write")
     )
-    permuted = _let("radices", by_kind("radices"), _feistel(by_kind("read"), key, reverse))
-    shown = f"IF(kind IS NULL, value, {_let('numbers', permuted, by_kind('write'))})"
-    return _let("kind", f"CASE {' '.join(cases)} END", f"named_struct('kind', kind, 'shown', {shown})")
+    return _bound(write, radices=radices, numbers=_feistel(read, hashlib.sha256(secret.encode()).hexdigest(), reverse))
 
 
 def _feistel(numbers: str, key: str, reverse: bool) -> str:
@@ -241,14 +113,17 @@ def _feistel(numbers: str, key: str, reverse: bool) -> str:
     others = "filter(state, (number, at) -> (at + round) % 2 = 1)"
     digest = f"sha2(concat_ws('|', '{key}', kind, string(round), string(radices), string({others})), 256)"
     shifted = f"int(pmod(number {sign} pmod(xxhash64(digest, at), radices[at]), radices[at]))"
-    step = _let("digest", digest, f"transform(state, (number, at) -> IF((at + round) % 2 = 1, number, {shifted}))")
+    step = let("digest", digest, f"transform(state, (number, at) -> IF((at + round) % 2 = 1, number, {shifted}))")
     return f"aggregate({rounds}, CAST({numbers} AS array<int>), (state, round) -> {step})"
 
 
-def _spans() -> str:
-    """Where each match starts: a running sum of lengths, taken by doubling so that many matches stay affordable."""
-    steps = "transform(found, (match, at) -> length(between[at]) + length(match.shown))"
-    doubling = "(sums, level) -> transform(sums, (sum, at) -> sum + nvl(get(sums, at - shiftleft(1, level)), 0))"
-    ends = f"aggregate(sequence(0, int(log2(size(found) + 1))), {steps}, {doubling})"
-    span = "named_struct('kind', match.kind, 'start', stop - length(match.shown), 'length', length(match.shown))"
-    return f"filter(zip_with(found, {ends}, (match, stop) -> {span}), span -> span.kind IS NOT NULL)"
+def _running(count: str, step: str) -> str:
+    """All states of a fold that starts from 0 and takes ``count`` steps, each SQL over ``state`` and its index ``at``.
+
+    Spark copies a growing array at every step, so the states are gathered in blocks to keep many matches affordable.
+    """
+    block = f"int(sqrt({count}) + 8)"
+    appended = f"(states, at) -> concat(states, array({let('state', 'element_at(states, -1)', step)}))"
+    indexes = f"sequence(first, least(first + {block}, {count}) - 1)"
+    states = f"slice(aggregate({indexes}, array(element_at(done, -1)), {appended}), 2, {block})"
+    return f"aggregate(sequence(0, {count} - 1, {block}), array(0), (done, first) -> concat(done, {states}))"
