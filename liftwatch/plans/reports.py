@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.functions import named
-from liftwatch.operators import audience, kpis, replay, texts, timelines
+from liftwatch.operators import attribution, audience, kpis, replay, texts, timelines
 from liftwatch.operators.events import events
 from liftwatch.operators.frames import metric_series
 from liftwatch.periods import DAY, Period, as_utc
@@ -216,6 +216,12 @@ def kpi_period_change(spark: SparkSession, data: str, *, as_of: datetime = AS_OF
     return kpis.period_changes(daily, kpis.FEED_METRICS)
 
 
+def ctr_change_attribution(spark: SparkSession, data: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """How much of each day's change in CTR came from arrivals, departures, changed liking and shifts in who views."""
+    complete_days = Period.until(Period.days_before(as_of).stop)
+    return attribution.ctr_change_effects(Warehouse(spark, data).feed("action"), complete_days)
+
+
 def top_feed_users(
     spark: SparkSession, data: str, *, as_of: datetime = AS_OF, days: int = 7, top: int = 10
 ) -> DataFrame:

@@ -103,6 +103,25 @@ FROM figures now
 LEFT JOIN figures day ON day.metric = now.metric AND day.date = now.date - 1
 LEFT JOIN figures week ON week.metric = now.metric AND week.date = now.date - 7"""
 
+CTR_CHANGE_ATTRIBUTION = f"""WITH {LOGS},
+users AS (SELECT date, user_id, {COUNTS} FROM feed WHERE date <= DATE '2023-01-14' GROUP BY ALL),
+daily AS (SELECT date, sum(views) AS views, sum(likes) / sum(views) AS ctr FROM users GROUP BY date),
+days AS (
+    SELECT now.*, old.views AS previous_views, old.ctr AS previous_ctr
+    FROM daily now JOIN daily old ON old.date = now.date - 1 WHERE now.views > 0 AND old.views > 0
+),
+parts AS (
+    SELECT days.date, days.ctr, previous_ctr, (now.likes - previous_ctr * now.views) / days.views AS later,
+           (old.likes - previous_ctr * old.views) / previous_views AS earlier,
+           (now.ctr - old.ctr) * (now.views / days.views + old.views / previous_views) / 2 AS rate
+    FROM users now FULL JOIN users old ON old.user_id = now.user_id AND old.date = now.date - 1
+    JOIN days ON days.date = coalesce(now.date, old.date + 1)
+)
+SELECT date, ctr, previous_ctr, coalesce(sum(later) FILTER (earlier IS NULL), 0) AS new_effect,
+       coalesce(-sum(earlier) FILTER (later IS NULL), 0) AS gone_effect, coalesce(sum(rate), 0) AS rate_effect,
+       coalesce(sum(later - earlier), 0) - rate_effect AS mix_effect
+FROM parts GROUP BY date, ctr, previous_ctr"""
+
 TOP_FEED_USERS = f"""WITH {LOGS},
 users AS (SELECT date, user_id, {COUNTS} FROM feed WHERE date {REPORT_WEEK} GROUP BY ALL)
 SELECT date, (row_number() OVER (day ORDER BY views DESC, user_id))::INT AS position, user_id, views, likes,

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.functions import named
-from liftwatch.operators import ratios, resampling, timelines
+from liftwatch.operators import ratios, resampling, splitting, timelines
 from liftwatch.operators.events import LIKES, VIEWS, events
 from liftwatch.operators.histograms import histogram
 from liftwatch.operators.resampling import Population
 from liftwatch.operators.units import ROLES, Pair, arm_sizes, user_ctr
 from liftwatch.periods import Period
-from liftwatch.plans.defaults import EXPERIMENT_WEEK, MAIN_PAIR, QUIET_WEEK, UNTREATED_PAIR
+from liftwatch.plans.defaults import AS_OF, EXPERIMENT_WEEK, MAIN_PAIR, QUIET_WEEK, UNTREATED_PAIR
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
 from liftwatch.sinks.runs import LATEST, RunOutput
@@ -151,5 +152,21 @@ def sensitivity_study(
     return resampling.detection_rates(population, sample_sizes, trials, level=level, seed=seed)
 
 
+def next_experiment_split(
+    spark: SparkSession,
+    data: str,
+    *,
+    as_of: datetime = AS_OF,
+    arms: int = 5,
+    seed: int = 0,
+    output: str | None = None,
+    run_id: str = LATEST,
+) -> DataFrame:
+    """Deal all feed users into fresh arms, balanced by former arm and activity, and write who goes where."""
+    users = splitting.user_histories(_arm_feed(spark, data), Period.until(as_of))
+    split = splitting.stratified_split(users, ["former_group", "activity"], arms, seed)
+    return RunOutput(spark, output, run_id).save("experiment_split", split)
+
+
 def _arm_feed(spark: SparkSession, data: str) -> DataFrame:
     return Warehouse(spark, data).feed("action", "exp_group")

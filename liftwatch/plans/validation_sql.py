@@ -1,6 +1,6 @@
 """The exact results of :mod:`liftwatch.plans.validation` as plain DuckDB SQL."""
 
-from liftwatch.plans.common_sql import EXPERIMENT_WEEK, LOGS, QUIET_WEEK, units
+from liftwatch.plans.common_sql import AS_OF, EXPERIMENT_WEEK, LOGS, QUIET_WEEK, VIEWS, units
 
 ARM_BALANCE = f"""WITH {LOGS}, units AS {units(QUIET_WEEK)}
 SELECT exp_group, count(*) AS users, count(ctr) AS users_with_ctr, count(*) / (SELECT count(*) FROM units) AS share,
@@ -28,3 +28,11 @@ SELECT exp_group, users, global_ctr,
        2.801585 * sqrt(2) * std_error AS detectable_effect,
        users * (detectable_effect / (0.01 * nullif(global_ctr, 0))) ^ 2 AS users_needed
 FROM arms JOIN units USING (exp_group) GROUP BY exp_group, users, global_ctr"""
+
+USER_HISTORIES = f"""WITH {LOGS},
+users AS (
+    SELECT user_id, first(exp_group ORDER BY time DESC, exp_group) FILTER (exp_group IS NOT NULL) AS former_group,
+           {VIEWS} AS views
+    FROM feed WHERE time < {AS_OF} GROUP BY user_id
+)
+SELECT *, (SELECT count(*) FROM range(63) digits(digit) WHERE views >> digit > 0)::INT AS activity FROM users"""
