@@ -2,48 +2,41 @@
 
 Each step looks only at the rows that still have company after the step before. The groups that survive are handed on
 as a sieve, so texts are never shuffled, and only the survivors' texts are normalised and hashed in full.
+
+Where the survivors are too many for one sieve, the input's files are dealt into parts, and each part is read with a
+sieve of its own survivors. So the last step hashes the same small share of needless texts at every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions import named
-from liftwatch.llm.sieve import Sieve, apply_verdicts
+from liftwatch.llm.sieve import Sieve, apply_verdicts, file_lot
 from liftwatch.llm.texts import TEXT, TEXT_HASH, ascii_lower
 from liftwatch.operators.frames import join_groups
 from liftwatch.scratch import Keep, scratch_tables, stored
 
 
-def exact_duplicates(documents: DataFrame, prefix_length: int = 64, carry: Sequence[str] = ()) -> DataFrame:
+def exact_duplicates(
+    documents: DataFrame, prefix_length: int = 64, carry: Sequence[str] = (), checksums: bool = False
+) -> DataFrame:
     """Group the texts that are equal once A to Z are lower-cased; in each group the largest id stays.
 
-    Returns for every row ``doc_id``, the ``carry`` columns, ``keep_id``, ``group_size`` and whether it is ``kept``.
-    ``prefix_length`` affects only how many texts must be hashed in full.
+    Returns for every row ``doc_id``, the ``carry`` columns, ``keep_id``, ``group_size``, whether it is ``kept``, and
+    the ``text_sha256`` of its lower-cased text. That is null where the text did not have to be hashed in full, unless
+    all ``checksums`` are asked for. ``prefix_length`` affects only how many texts have to be.
 
     Null and empty texts are equal. Every row counts toward ``group_size``, and exactly one row of a group is kept,
     even where several have its largest id. A null id is the smallest id.
     """
-    prefix = ascii_lower(f"left(text, {prefix_length})")
-    rows = documents.select(F.struct("doc_id", *carry).alias("row"), F.expr(f"{TEXT} AS text")).selectExpr(
-        "*", "octet_length(text) AS length", f"xxhash64({prefix}) AS prefix"
-    )
     with scratch_tables(documents.sparkSession) as keep:
-        outlines = keep(rows.select("length", "prefix"))
-        same_length = _with_company(outlines, "xxhash64(length)", keep)
-        survivors = same_length.mark(outlines, "xxhash64(length)").where("passes")
-        same_prefix = _with_company(survivors, "xxhash64(length, prefix)", keep)
-        hashed = keep(
-            same_prefix.mark(rows, "xxhash64(length, prefix)").selectExpr(
-                "row",
-                "monotonically_increasing_id() AS serial",
-                f"IF(passes, unhex(sha2({ascii_lower('text')}, 256)), NULL) AS digest",
-            )
-        )
-        survivors = hashed.where("digest IS NOT NULL")
+        hashed = _refined(documents, prefix_length, carry, checksums, keep)
+        survivors = hashed.where("survives")
         groups = survivors.groupBy("digest").agg(*named(size="count(*)", keeper="max(struct(row.doc_id, serial))"))
         grouped = join_groups(survivors, keep(groups.where("size > 1")), "digest")
         row = (
@@ -51,8 +44,9 @@ def exact_duplicates(documents: DataFrame, prefix_length: int = 64, carry: Seque
             .withField("keep_id", F.expr("IF(size IS NULL, row.doc_id, keeper.doc_id)"))
             .withField("group_size", F.expr("nvl(size, 1)"))
             .withField("kept", F.expr("size IS NULL OR serial = keeper.serial"))
+            .withField("text_sha256", F.expr("lower(hex(digest))"))
         )
-        everything = grouped.unionByName(hashed.where("digest IS NULL"), allowMissingColumns=True)
+        everything = grouped.unionByName(hashed.where("NOT survives"), allowMissingColumns=True)
         return stored(everything.select(row.alias("row")).select("row.*"), "exact-duplicates")
 
 
@@ -62,6 +56,32 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     return apply_verdicts(documents, groups.where("group_size > 1").withColumnRenamed("kept", "stays"))
 
 
-def _with_company(rows: DataFrame, hashed: str, keep: Keep) -> Sieve:
-    """A sieve for the values of an expression that several rows have."""
-    return Sieve.of(keep(rows.groupBy(*named(value=hashed)).count().where("count > 1")), "value")
+def _refined(documents: DataFrame, prefix_length: int, carry: Sequence[str], checksums: bool, keep: Keep) -> DataFrame:
+    """Each ``row`` with a ``serial``, whether it ``survives`` the first two steps, and then its ``digest``."""
+    rows = documents.select(F.struct("doc_id", *carry).alias("row"), *named(text=TEXT), *file_lot(documents))
+    length, prefix = "xxhash64(octet_length(text))", ascii_lower(f"left(text, {prefix_length:d})")
+    # It takes 100 TB of text to have as many different lengths as a sieve holds.
+    same_length = Sieve.of(keep(_with_company(rows.select(*named(key=length, size="1")))), "key")
+    key = f"IF(passes, xxhash64({length}, {prefix}), NULL) AS key"
+    rows = same_length.mark(rows, length).selectExpr("*", key).drop("passes")
+    if "lot" not in rows.columns:
+        # Input that does not come straight from files is dealt by key instead, and is then computed once for each part.
+        rows = rows.withColumn("lot", F.xxhash64("key"))
+    outlines = keep(rows.groupBy("key", "lot").agg(*named(size="count(*)"))).where("key IS NOT NULL")
+    same_prefix = keep(outlines.join(_with_company(outlines), "key", "left_semi"))
+    parts = Sieve.needed_for(same_prefix.count())
+    digest = f"IF({checksums} OR survives, unhex(sha2({ascii_lower('text')}, 256)), NULL) AS digest"
+
+    def hashed(part: int) -> DataFrame:
+        in_part = f"pmod(lot, {parts}) = {part}" if parts > 1 else "true"
+        marked = Sieve.of(same_prefix.where(in_part), "key").mark(rows.where(in_part), "nvl(key, 0)")
+        serial = f"struct({part} AS part, monotonically_increasing_id() AS row) AS serial"
+        marked = marked.selectExpr("row", "text", "passes AND key IS NOT NULL AS survives")
+        return keep(marked.selectExpr("row", serial, "survives", digest))
+
+    return reduce(DataFrame.union, map(hashed, range(parts)))
+
+
+def _with_company(counted: DataFrame) -> DataFrame:
+    """The keys whose ``size`` adds up to several rows."""
+    return counted.groupBy("key").agg(*named(size="sum(size)")).where("size > 1").select("key")

@@ -21,7 +21,7 @@ from liftwatch.llm.packing import pack_documents
 from liftwatch.llm.periodic_runs import collapse_runs, run_report
 from liftwatch.llm.pseudonyms import pseudonymize
 from liftwatch.llm.simhash import near_duplicates
-from liftwatch.llm.texts import TEXT, ascii_lower, literal, prefer_small_batches, tokenizer_file
+from liftwatch.llm.texts import literal, prefer_small_batches, tokenizer_file
 from liftwatch.llm.token_counts import count_tokens, read_vocabulary
 from liftwatch.llm.toxicity import fit_toxicity
 from liftwatch.llm.url_filter import Rule, judge_urls
@@ -107,9 +107,7 @@ def token_counts(spark: SparkSession, data: str, *, tokenizers: str | None = Non
 
 def exact_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
     """For every document, which of its equals stays, and the checksum of the text that they share."""
-    documents = _documents(spark, data).withColumn("text", F.expr(TEXT))
-    summed = documents.selectExpr("*", f"sha2({ascii_lower('text')}, 256) AS text_sha256")
-    groups = exact_duplicates(summed, carry=["text_sha256"])
+    groups = exact_duplicates(_documents(spark, data), checksums=True)
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

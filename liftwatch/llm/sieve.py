@@ -5,15 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions import named
 from liftwatch.llm.texts import TEXT_HASH
 from liftwatch.scratch import stored
 
-# The most 64-bit words in a sieve, and so the most rows that it broadcasts.
-SIEVE_WORDS = 1 << 22
+# The most 64-bit words in a sieve. They are broadcast packed into rows of so many, which comes to under 32 MB.
+SIEVE_WORDS = 3_840_000
+_PAGE_WORDS = 128
+
+_HASHES_PER_WORD = 4
 
 # Where in a hash the positions of its three bits start.
 _BIT_FIELDS = (40, 46, 52)
@@ -23,30 +27,45 @@ _BIT_FIELDS = (40, 46, 52)
 class Sieve:
     """A blocked Bloom filter of bounded size, which passes every wanted 64-bit hash and about 1% of the others.
 
-    Beyond 16 million hashes it grows no more and passes a rising share of the others. That costs time but never
+    Beyond 15 million hashes it grows no more and passes a rising share of the others. That costs time but never
     changes a result, because an exact step follows every sieve.
     """
 
-    words: DataFrame
+    pages: DataFrame
     size: int
 
+    @staticmethod
+    def needed_for(hashes: int) -> int:
+        """Among how many sieves so many hashes must be shared for none to be overfull."""
+        return hashes // (_HASHES_PER_WORD * SIEVE_WORDS) + 1
+
     @classmethod
     def of(cls, wanted: DataFrame, hashed: str) -> Sieve:
         """The sieve for an expression's values in a stored table."""
-        size = min(wanted.count() // 4 + 1024, SIEVE_WORDS)
-        words = wanted.groupBy(*named(_word=f"pmod({hashed}, {size})")).agg(*named(_bits=f"bit_or({_mask(hashed)})"))
-        return cls(words, size)
+        size = min(wanted.count() // _HASHES_PER_WORD + 1024, SIEVE_WORDS)
+        blank = wanted.sparkSession.range(0, size, 1, size // 250_000 + 1).selectExpr("id AS word", "0L AS bits")
+        words = blank.union(wanted.selectExpr(f"pmod({hashed}, {size})", _mask(hashed))).groupBy("word")
+        pages = words.agg(*named(bits="bit_or(bits)")).groupBy(*named(_page=f"word div {_PAGE_WORDS}"))
+        return cls(pages.agg(*named(_bits="sort_array(collect_list(struct(word, bits))).bits")), size)
 
     def mark(self, rows: DataFrame, hashed: str) -> DataFrame:
         """Add ``passes`` to the rows without moving them."""
-        joined = rows.join(F.broadcast(self.words), F.expr(f"_word = pmod({hashed}, {self.size})"), "left")
-        return joined.selectExpr("*", f"({_mask(hashed)} & ~nvl(_bits, 0)) = 0 AS passes").drop("_word", "_bits")
+        word = f"pmod({hashed}, {self.size})"
+        joined = rows.join(F.broadcast(self.pages), F.expr(f"_page = {word} div {_PAGE_WORDS}"), "left")
+        passes = f"({_mask(hashed)} & ~nvl(_bits[{word} % {_PAGE_WORDS}], 0)) = 0 AS passes"
+        return joined.selectExpr("*", passes).drop("_page", "_bits")
 
     def to_numpy(self) -> np.ndarray:
         """The words as an array, for :func:`passing`."""
-        table, bits = self.words.toArrow(), np.zeros(self.size, np.int64)
-        bits[table["_word"].to_numpy()] = table["_bits"].to_numpy()
-        return bits
+        return self.pages.toArrow().sort_by("_page")["_bits"].combine_chunks().flatten().to_numpy()
+
+
+def file_lot(documents: DataFrame) -> list[Column]:
+    """The column ``lot``, a hash of each row's file, if the rows come from files. A filter on it skips whole files."""
+    try:
+        return [F.xxhash64(documents.metadataColumn("_metadata")["file_path"]).alias("lot")]
+    except AnalysisException:
+        return []
 
 
 def _mask(hashed: str) -> str:

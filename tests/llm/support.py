@@ -17,6 +17,11 @@ def prose(seed: object, words: int) -> str:
     return " ".join("".join(draw.choices(_SYLLABLES, k=draw.randint(2, 3))) for _ in range(words))
 
 
+def unspaced(seed: int, characters: int) -> str:
+    """Ideographs with some punctuation, and not a single space."""
+    return "".join(random.Random(seed).choices("的一是不了人我在有他这中大来上国个到说们，。", k=characters))
+
+
 # Nulls, blank and very long texts, repeated rows, and ids that are shared or missing.
 ODD_ROWS = [
     (1, None),
@@ -34,7 +39,7 @@ ODD_ROWS = [
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "row rest original key passes _word _bits stays size count length start offset ids lines flips kept found between "
+    "row rest original key passes _page _bits stays size count length start offset ids lines flips kept found between "
     "text_hash fingerprint digest serial features label prediction probability raw calibrated a.b"
 ).split()
 

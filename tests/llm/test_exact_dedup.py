@@ -32,6 +32,43 @@ def test_groups_are_those_of_whole_texts(spark, monkeypatch, sieve_words):
     assert bag(groups, "size") == {("mine",): len(ROWS)}
 
 
+def scan_figure(frame, name):
+    """What the frame's file scan reports once the frame has been computed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
+@pytest.fixture(scope="module")
+def filed(spark, tmp_path_factory):
+    """Forty files of equally long texts, of which one in five has a copy."""
+    folder = str(tmp_path_factory.mktemp("filed") / "documents")
+    text = "md5(string(IF(id % 5 = 0, id % 10000, id))) AS text"
+    spark.range(0, 20_000, 1, 40).selectExpr("id AS doc_id", text).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+@pytest.mark.parametrize("sieve_words", [sieve.SIEVE_WORDS, 150], ids=["one sieve", "seven sieves"])
+def test_the_share_hashed_in_full_does_not_rise_with_the_number_of_survivors(filed, monkeypatch, sieve_words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", sieve_words)
+    groups = exact_duplicates(filed)
+    assert bag(groups, "doc_id", "keep_id", "group_size", "kept") == brute_force(filed.collect())
+    assert 4000 <= groups.where("text_sha256 IS NOT NULL").count() < 4000 + 0.02 * 16_000
+
+
+def test_a_part_reads_only_its_own_files(filed):
+    rows = filed.select("text", *sieve.file_lot(filed))
+    read = [scan_figure(rows.where(f"pmod(lot, 3) = {part}"), "numFiles") for part in range(3)]
+    assert sum(read) == 40 and all(read)
+
+
+def test_a_sieve_is_packed_and_passes_what_is_wanted_in_sql_and_in_tasks(spark):
+    packed = sieve.Sieve.of(spark.range(20_000), "xxhash64(id)")
+    marked = packed.mark(spark.range(40_000).selectExpr("xxhash64(id) AS hash"), "hash").toPandas()
+    assert packed.pages.count() < packed.size / 100
+    assert marked.passes[:20_000].all() and marked.passes[20_000:].mean() < 0.015
+    assert sieve.passing(packed.to_numpy(), marked.hash.to_numpy()).tolist() == marked.index[marked.passes].tolist()
+
+
 def test_dropping_leaves_one_row_of_each_text(spark):
     documents = with_clashing_columns(corpus(spark, ROWS))
     kept = drop_exact_duplicates(documents)
