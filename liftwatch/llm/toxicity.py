@@ -6,6 +6,7 @@ look perfect, so every training document is described by an edition of the lexic
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from liftwatch.functions import double, named
-from liftwatch.llm.texts import TEXT, per_text, slices
+from liftwatch.llm.texts import TEXT, TEXT_HASH, per_text, slices
 from liftwatch.llm.toxicity_features import FEATURES, Lexicon, distinct_terms, features
 from liftwatch.operators.frames import broadcast_if_small, grid
 from liftwatch.scratch import Keep, scratch_tables
 
+_log = logging.getLogger(__name__)
+
 # Edition ``f`` of the lexicon leaves out fold ``f``, and the last leaves out none. Fold 0 calibrates the trees.
 _FOLDS = 5
 _CELL = ("fold", "label")
@@ -39,22 +42,31 @@ _BOOSTING = {"maxBins": 128, "minInstancesPerNode": 2, "stepSize": 0.2, "seed":
 _ROWS_PER_TRAINING_TASK = 100_000
 
 
+class NoModel:
+    """What :func:`fit_toxicity` gives without examples of both kinds: nothing speaks against any text."""
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Add a ``score`` of 0 to every row."""
+        return documents.withColumn("score", F.lit(0.0))
+
+    def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """Every row stays, whatever the threshold."""
+        return documents
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What :func:`fit_toxicity` learned. Without examples of both kinds there are no trees, only the ``base_rate``."""
+    """What :func:`fit_toxicity` learned."""
 
-    base_rate: float
-    lexicon: Lexicon | None = None
-    trees: GBTClassificationModel | None = None
-    calibration: IsotonicRegressionModel | None = None
+    lexicon: Lexicon
+    trees: GBTClassificationModel
+    calibration: IsotonicRegressionModel
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add each row's ``score``, the chance that it is toxic, which depends on nothing but its text.
 
         A null text scores as an empty one, and repeated rows score alike.
         """
-        if self.trees is None:
-            return documents.withColumn("score", F.lit(self.base_rate))
         rows = documents.select(F.struct("*").alias("row"), _features(self.lexicon, F.lit(_FOLDS)))
         scored = self.calibration.transform(_with_raw_score(self.trees, rows))
         score = F.expr(f"calibrated + {double(_TIE_BREAK)} * (raw - calibrated)")
@@ -67,18 +79,15 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 40_000,
-    max_terms: int = 20_000,
-    trees: int = 20,
-    depth: int = 3,
-) -> ToxicityModel:
+    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, trees: int = 20, depth: int = 3
+) -> ToxicityModel | NoModel:
     """Learn from the documents that ``labels``, a frame of ``doc_id`` and ``toxic``, marks with 0 or 1.
 
-    At most ``max_examples`` labelled documents are used, picked by a hash of their ids, and the lexicon holds at most
-    ``max_terms`` words and stems. Labels that are null or have a null id are ignored, and an id with both labels is
-    toxic. Repeated rows, copies and most near copies count once.
+    At most ``max_examples`` labelled documents are used, picked by a hash of their ids. The lexicon holds every word
+    and stem of theirs that the labels speak against. Labels that are null or have a null id are ignored, and an id with
+    both labels is toxic. Repeated rows, copies and most near copies count once.
+
+    If the labelled documents are all toxic, all clean or none, this warns and gives :class:`NoModel`.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
@@ -89,36 +98,40 @@ def fit_toxicity(
     )
     with scratch_tables(documents.sparkSession) as keep:
         labelled = documents.select("doc_id", "text").join(broadcast_if_small(chosen, max_examples), "doc_id")
-        examples = keep(_one_per_family(labelled))
+        examples = _one_per_family(labelled, keep)
         counts = np.zeros((_FOLDS, 2))
         for fold, label, count in examples.groupBy("fold", "label").count().collect():
             counts[fold, label] = count
-        base_rate = float(counts[:, 1].sum() / max(counts.sum(), 1))
-        if not counts[1:].sum(axis=0).all():
-            return ToxicityModel(base_rate)
-        lexicon = _learn_lexicon(examples, base_rate, max_terms)
+        if not counts.sum(axis=0).all():
+            _log.warning("%d clean and %d toxic examples teach nothing, so every text passes", *counts.sum(axis=0))
+            return NoModel()
+        lexicon = _learn_lexicon(examples, base_rate=float(counts[:, 1].sum() / counts.sum()))
         described = keep(examples.select("family", "fold", "label", _features(lexicon, F.col("fold"))))
+        # The trees need both kinds more than the calibration does.
+        calibrates = "fold = 0" if counts[1:].sum(axis=0).all() else "false"
         # Boosting takes many short passes, so few tasks are fastest. The order fixes how its sums are rounded.
         tasks = int(counts.sum()) // _ROWS_PER_TRAINING_TASK + 1
-        training = described.where("fold > 0").coalesce(tasks).sortWithinPartitions("family", "label")
+        training = described.where(f"NOT {calibrates}").coalesce(tasks).sortWithinPartitions("family", "label")
         fitted = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING).fit(training)
-        return ToxicityModel(base_rate, lexicon, fitted, _calibration(fitted, described.where("fold = 0"), keep))
+        return ToxicityModel(lexicon, fitted, calibrate(_with_raw_score(fitted, described.where(calibrates)), keep))
 
 
-def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """One example per label and MinHash of the text, or the rare words of a much-copied text would pass for toxic."""
+def _one_per_family(labelled: DataFrame, keep: Keep) -> DataFrame:
+    """One example per label and MinHash of the text, or the rare words of a much-copied text would pass for toxic.
+
+    The choice is made on serial numbers, so the texts stay where they are.
+    """
 
     def family(text: str) -> int:
         words = text.encode().lower().split()
         shingles = zip(*(words[skip:] for skip in range(min(len(words), 5))))
         return min(map(xxh32_intdigest, map(b" ".join, shingles)), default=0)
 
-    return (
-        labelled.select("label", F.expr(f"{TEXT} AS text"), per_text(lambda: family, "bigint").alias("family"))
-        .groupBy("family", "label")
-        .agg(*named(text="min(text)"))
-        .selectExpr("*", f"int(pmod(xxhash64(family), {_FOLDS})) AS fold")
-    )
+    columns = named(text=TEXT, text_hash=TEXT_HASH, serial="monotonically_increasing_id()")
+    rows = keep(labelled.select("label", *columns, per_text(lambda: family, "bigint").alias("family")))
+    chosen = rows.groupBy("family", "label").agg(*named(serial="min_by(serial, struct(text_hash, serial))"))
+    examples = rows.join(broadcast_if_small(keep(chosen.select("serial")), rows.count()), "serial", "left_semi")
+    return examples.selectExpr("family", "label", "text", f"int(pmod(xxhash64(family), {_FOLDS})) AS fold")
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +143,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from counts.set_column(0, "term", counts["term"].cast(batch["text"].type)).to_batches()
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     """The terms whose documents are clearly more often toxic than all, weighted by how far, in hundredths."""
 
     def weight(edition: int) -> str:
@@ -145,8 +158,6 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         .groupBy("term")
         .agg(*named(toxic="sum(label * count_all)", weights=f"array({', '.join(map(weight, range(_FOLDS + 1)))})"))
         .where("toxic > 1 AND array_max(weights) > 0")
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .toArrow()
     )
     weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
@@ -165,9 +176,9 @@ def _with_raw_score(trees: GBTClassificationModel, described: DataFrame) -> Data
     return trees.transform(described).withColumn("raw", vector_to_array(F.col("probability"))[1])
 
 
-def _calibration(trees: GBTClassificationModel, held_back: DataFrame, keep: Keep) -> IsotonicRegressionModel:
-    """Map the trees' scores to the shares of toxic documents, leaning to the score itself where documents are few."""
-    observed = _with_raw_score(trees, held_back).selectExpr("raw", "double(label) AS label")
+def calibrate(held_back: DataFrame, keep: Keep) -> IsotonicRegressionModel:
+    """Map ``raw`` scores to the shares of rows with ``label`` 1, leaning to the score itself where rows are few."""
+    observed = held_back.selectExpr("raw", "double(label) AS label")
     diagonal = grid(held_back.sparkSession, "raw double, label double", [(step / 10, step / 10) for step in range(11)])
     # Most documents share a few scores, which would crowd single tasks unless they are pooled first.
     pooled = observed.union(diagonal).groupBy("raw").agg(*named(label="avg(label)", weight="double(count(*))"))

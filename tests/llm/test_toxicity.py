@@ -1,5 +1,6 @@
 """Toxicity features by hand, and the model by held-out accuracy. The insults are made up for the test."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,10 @@ import pyarrow as pa
 import pytest
 
 from liftwatch.llm import jobs
-from liftwatch.llm.toxicity import fit_toxicity
+from liftwatch.llm.toxicity import NoModel, calibrate, fit_toxicity
 from liftwatch.llm.toxicity_features import FEATURES, Lexicon, distinct_terms, features
+from liftwatch.scratch import stored
+from tests.llm import plain_toxicity
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
 
 SLURS = ["grumblorp", "snarfulous", "quexling"]
@@ -76,10 +79,44 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert model.score(corpus(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize(("marks", "score"), [([], 0), ([(4, 0)], 0), ([(4, 1)], 1)])
-def test_without_both_labels_every_text_gets_the_base_rate(spark, marks, score):
+@pytest.mark.parametrize("marks", [[], [(4, 0)], [(4, 1)]], ids=["no labels", "only clean", "only toxic"])
+def test_without_both_labels_there_is_no_model_and_no_row_goes(spark, caplog, marks):
     documents = corpus(spark, ODD_ROWS[:-1])
-    assert set(bag(fit_toxicity(documents, labels(spark, marks)).score(documents), "score")) == {(score,)}
+    model = fit_toxicity(documents, labels(spark, marks))
+    assert isinstance(model, NoModel) and "teach nothing" in caplog.text
+    assert set(bag(model.score(documents), "score")) == {(0,)}
+    assert bag(model.drop_toxic(documents, threshold=0)) == bag(documents)
+
+
+def test_scores_against_plain_features_a_walk_of_the_trees_and_interpolation(spark, model):
+    extras = ["", " YOU st0pid  SNARFULOUS looooser!!", " du\ngrumblorps? $hit f**k", " quexling, tú «Idiot» ##"]
+    rows = [(doc_id, made_up_text(doc_id) + extras[doc_id // 4 % 4]) for doc_id in range(3000, 3048)] + ODD_ROWS[:-1]
+    weights = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.weights[-1]))
+    described = {text: plain_toxicity.features(text or "", weights) for _, text in rows}
+    found = features(pa.array([text or "" for text in described]), model.lexicon, np.full(len(described), -1))
+    assert found == pytest.approx(np.array(list(described.values())))
+    expected = {text: plain_toxicity.score(model, values) for text, values in described.items()}
+    assert dict(model.score(corpus(spark, rows)).select("text", "score").collect()) == pytest.approx(expected)
+
+
+def test_calibration_is_the_least_squares_fit_that_never_falls(spark):
+    draw = random.Random(0)
+    scored = [(raw, int(draw.random() < raw**2)) for raw in (draw.randrange(40) / 40 for _ in range(500))]
+    fitted = calibrate(spark.createDataFrame(scored, "raw double, label int"), stored)
+    expected = plain_toxicity.isotonic_fit([*scored, *((step / 10, step / 10) for step in range(11))])
+    assert {raw: fitted.predict(raw) for raw in expected} == pytest.approx(expected)
+
+
+def test_the_lexicon_keeps_every_term_with_evidence(spark):
+    def word(number):
+        return "".join("bcdfghjklmnpqrstvwxz"[number // 20**place % 20] for place in range(4)) + "a"
+
+    slurs = sorted({slur for slur in map(word, range(30_000)) if len(set(slur)) > 3})
+    toxic = [(doc_id, " ".join(random.Random(doc_id).sample(slurs, len(slurs)))) for doc_id in range(10)]
+    rows = toxic + [(doc_id, prose(doc_id, 10)) for doc_id in range(10, 100)]
+    marks = labels(spark, ((doc_id, int(doc_id < 10)) for doc_id, _ in rows))
+    model = fit_toxicity(corpus(spark, rows), marks, trees=1)
+    assert len(slurs) > 25_000 and sorted(model.lexicon.terms.to_pylist()) == slurs
 
 
 def test_held_out_accuracy_and_calibration(spark, large_data):
