@@ -11,8 +11,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from liftwatch.llm.texts import as_strings, text_bytes
 
-# Once an encoder remembers more words than this, about 25 MB of them, it starts afresh.
-_REMEMBERED_WORDS = 1 << 19
+# Once the words that an encoder remembers take more than this with their ids, it starts afresh.
+_REMEMBERED_BYTES = 24 << 20
+
+# A longer run of bytes, such as a sentence without spaces, is unlikely to come again and is never remembered.
+_LONGEST_WORD = 64
 
 # Words are looked up so many at a time: a slice of prose in one pass, and a very long text with small hash tables.
 _WORDS_AT_ONCE = 1 << 19
@@ -29,11 +32,13 @@ class Encoder:
         self._token_bytes = _token_bytes(tokenizer) if _encodes_word_by_word(tokenizer) else None
         self._forget()
 
+    @property
+    def remembered_bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if self._token_bytes is None:
             return [np.array(self._ids_of(text), "<u4") for text in texts]
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
         data, offsets = text_bytes(texts)
         cuts = _safe_cuts(data)
         cuts[offsets] = True
@@ -51,13 +56,18 @@ class Encoder:
         at_hand = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.chunked_array([*self._words.chunks, new])
+        new, lengths = np.flatnonzero(places < 0), pc.binary_length(words).to_numpy()
+        short, long = new[lengths[new] <= _LONGEST_WORD], new[lengths[new] > _LONGEST_WORD]
+        new = np.concatenate([short, long])
+        places[new] = len(self._words) + np.arange(len(new))
         # The hash tables are done with; giving their pages back first keeps them from adding to the copy of the ids.
         pa.default_memory_pool().release_unused()
-        self._ids = pa.concat_arrays([self._ids, self._tokenized(new)])
-        return self._ids.take(places)
+        ids = pa.concat_arrays([self._ids, self._tokenized(words.take(new))])
+        self._words = pa.chunked_array([*self._words.chunks, words.take(short)])
+        self._ids = ids[: len(self._words)]
+        if self.remembered_bytes > _REMEMBERED_BYTES:
+            self._forget()
+        return ids.take(places)
 
     def _tokenized(self, words: pa.Array) -> pa.Array:
         """Words are joined wherever no token can bridge them, and their ids are told apart again by length in bytes."""
@@ -97,8 +107,9 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position up to the end, whether no token can reach over it.
 
-    That holds for a space or line break behind a visible character, and for punctuation behind an ASCII letter.
-    Visible here means printable ASCII or U+00C0 to U+07FF, which hold no white space and are easy to tell in UTF-8.
+    That holds for a space or line break behind a visible character, and for punctuation behind an ASCII letter or an
+    ideograph of U+5000 to U+8FFF. Visible here means printable ASCII or U+00C0 to U+07FF, which hold no white space.
+    All of these are easy to tell in UTF-8.
     """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
@@ -107,4 +118,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")) | (data[1:] == ord("!")))
     lowered = data[marks] | 0x20
     cuts[marks + 1] = (lowered >= ord("a")) & (lowered <= ord("z"))
+    wide = np.flatnonzero(data[:-5] >= 0xE5)
+    behind = wide[data[wide] <= 0xE8] + 3
+    for mark in "。，":
+        cuts[behind[np.all([data[behind + at] == byte for at, byte in enumerate(mark.encode())], axis=0)]] = True
     return cuts

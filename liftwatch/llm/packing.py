@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -110,48 +110,61 @@ def best_level(counts: np.ndarray, size: int) -> int:
 def fill_windows(documents: Iterable[Piece], window: int, min_gap: int, max_open: int) -> Iterator[Window]:
     """Cut the full windows off each document and place its remainder whole, at the :func:`best_level`.
 
-    At the end, and whenever ``max_open`` windows are waiting, they are all closed, and gaps of at least ``min_gap``
-    ids are filled by cutting up the emptiest windows. With ``min_gap=window`` no remainder is ever cut.
+    The fullest window is closed whenever more than ``max_open`` are waiting, which bounds a task's memory, and at the
+    end all are. If a window then has a gap of at least ``min_gap`` ids, that is filled by cutting up the emptiest
+    windows. With ``min_gap=window`` no remainder is ever cut.
     """
-    counts, waiting, open_windows = np.zeros(window + 1, np.int64), defaultdict(list), 0
+    waiting = _OpenWindows(window)
     for document in documents:
         size = document.length % window
         for begin in range(0, document.length - size, window):
             yield [document.part(begin, begin + window)]
         if size == 0:
             continue
-        level, pieces = best_level(counts, size), []
-        if level > 0:
-            pieces = waiting[level].pop()
-            counts[level] -= 1
-            open_windows -= 1
-        pieces.append(document.part(document.length - size, document.length))
+        level = best_level(waiting.counts, size)
+        pieces = [*waiting.take(level), document.part(document.length - size, document.length)]
         if level + size == window:
             yield pieces
             continue
-        waiting[level + size].append(pieces)
-        counts[level + size] += 1
-        open_windows += 1
-        if open_windows == max_open:
-            yield from _topped_up(waiting, window, min_gap)
-            counts[:], waiting, open_windows = 0, defaultdict(list), 0
-    yield from _topped_up(waiting, window, min_gap)
-
-
-def _topped_up(waiting: dict[int, list[Window]], window: int, min_gap: int) -> Iterator[Window]:
-    queue = deque(pieces for level in sorted(waiting) for pieces in waiting[level])
-    while queue:
-        fullest = queue.pop()
-        gap = window - sum(piece.length for piece in fullest)
-        while queue and gap >= min_gap:
-            piece = queue[0].pop()
+        waiting.put(level + size, pieces)
+        if waiting.size > max_open:
+            yield waiting.close_fullest(min_gap)
+    while waiting.size:
+        yield waiting.close_fullest(min_gap)
+
+
+class _OpenWindows:
+    """The partly filled windows by their fill level, and the ``counts`` of each level. Level 0 is a new window."""
+
+    def __init__(self, window: int) -> None:
+        self.counts, self.size = np.zeros(window + 1, np.int64), 0
+        self._by_level: dict[int, list[Window]] = defaultdict(list)
+
+    def put(self, level: int, pieces: Window) -> None:
+        if level > 0:
+            self._by_level[level].append(pieces)
+            self.counts[level] += 1
+            self.size += 1
+
+    def take(self, level: int) -> Window:
+        if level == 0:
+            return []
+        self.counts[level] -= 1
+        self.size -= 1
+        return self._by_level[level].pop()
+
+    def close_fullest(self, min_gap: int) -> Window:
+        level = int(self.counts.nonzero()[0][-1])
+        fullest, gap = self.take(level), len(self.counts) - 1 - level
+        while self.size and gap >= min_gap:
+            level = int(self.counts.nonzero()[0][0])
+            *emptiest, piece = self.take(level)
             if piece.length > gap:
-                queue[0].append(piece.part(gap, piece.length))
-            elif not queue[0]:
-                queue.popleft()
+                emptiest.append(piece.part(gap, piece.length))
             fullest.append(piece.part(0, gap))
+            self.put(level - fullest[-1].length, emptiest)
             gap -= fullest[-1].length
-        yield fullest
+        return fullest
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, separator: int) -> Iterator[Piece]:

@@ -8,9 +8,10 @@ would be taken, and at which node the rest would stand. So each character is rea
 from __future__ import annotations
 
 import json
+import re
+import sys
 from collections import deque
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Iterable
 from pathlib import Path
 
 import regex
@@ -24,11 +25,21 @@ CONTINUES = "##"
 # The roots of the pieces that begin a word and of those that continue one, and the end of a word that cannot be split.
 _BEGINNING, _CONTINUING, _STUCK = 0, 1, -1
 
-# Within white space, each punctuation mark or ASCII symbol is a word, and so is each run of other characters.
-_MARK = r"\p{P}!-/:-@\[-`{-~"
-_WORD = rf"[{_MARK}]|[^{_MARK}]+"
+# Within white space, each punctuation mark, ASCII symbol or CJK ideograph is a word, and so is each run of the rest.
+_IDEOGRAPHS = r"㐀-䶿一-鿿豈-﫿\U00020000-\U0002FA1F"
+_ALONE = r"\p{P}!-/:-@\[-`{-~" + _IDEOGRAPHS
+_WORD = rf"[{_ALONE}]|[^{_ALONE}]+"
 
-_REMEMBERED_WORDS = 1 << 18
+# A long text is split into its runs a stretch at a time.
+_STRETCH = re.compile(r".{1,65536}\S*", re.DOTALL)
+
+# A task remembers the counts of runs up to this many characters, and starts afresh when they take this many bytes.
+_LONGEST_RUN = 48
+_REMEMBERED_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 80
+
+# Words, tokens and unknown words are the digits of one number in this base, so that a single sum adds up all three.
+_BASE = 1 << 32
 
 
 class PieceAutomaton:
@@ -101,20 +112,36 @@ def read_vocabulary(path: str) -> list[str]:
 def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown``, the words that cannot be split and so are one token each.
 
-    Words are separated by white space, and every punctuation mark is a word. Case is kept and no word is too long.
+    Words are separated by white space, and every punctuation mark or ideograph is a word. Case is kept and no word is
+    too long.
 
     A null or empty text has zeros. Each row is counted alone, so ids and repeats make no difference.
     """
-    automaton = PieceAutomaton(vocabulary)
-    return with_fields(documents, lambda: _counter(automaton), "n_words bigint, n_tokens bigint, n_unknown bigint")
-
-
-def _counter(automaton: PieceAutomaton) -> Callable[[str], tuple[int, ...]]:
-    words_in = regex.compile(_WORD).findall
-
-    @lru_cache(_REMEMBERED_WORDS)
-    def measure(run: str) -> tuple[int, int, int]:
-        counts = [automaton.count(word) for word in words_in(run)]
-        return len(counts), sum(count or 1 for count in counts), counts.count(None)
-
-    return lambda text: tuple(map(sum, zip((0, 0, 0), *map(measure, text.split()))))
+    automaton, fields = PieceAutomaton(vocabulary), "n_words bigint, n_tokens bigint, n_unknown bigint"
+    return with_fields(documents, lambda: RunCounts(automaton).of_text, fields)
+
+
+class RunCounts(dict):
+    """The counts of the runs between white space, each worked out when it is first asked for."""
+
+    def __init__(self, automaton: PieceAutomaton) -> None:
+        super().__init__()
+        self._automaton, self._words_in, self._bytes = automaton, regex.compile(_WORD).finditer, 0
+
+    def of_text(self, text: str) -> tuple[int, int, int]:
+        """A text's words, tokens and unknown words."""
+        total = sum(sum(map(self.__getitem__, stretch[0].split())) for stretch in _STRETCH.finditer(text))
+        return total % _BASE, total // _BASE % _BASE, total // _BASE**2
+
+    def __missing__(self, run: str) -> int:
+        total = 0
+        for word in self._words_in(run):
+            pieces = self._automaton.count(word[0])
+            total += 1 + _BASE * (pieces or 1 + _BASE)
+        if len(run) <= _LONGEST_RUN:
+            if self._bytes > _REMEMBERED_BYTES:
+                self.clear()
+                self._bytes = 0
+            self[run] = total
+            self._bytes += sys.getsizeof(run) + _BYTES_PER_ENTRY
+        return total

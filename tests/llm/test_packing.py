@@ -14,13 +14,13 @@ from liftwatch.llm import encoding
 from liftwatch.llm.encoding import Encoder
 from liftwatch.llm.packing import Piece, best_level, fill_windows, pack_documents, padded_sequences
 from liftwatch.llm.texts import tokenizer_file
-from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
+from tests.llm.support import ODD_ROWS, bag, corpus, prose, unspaced, with_clashing_columns
 
 PATH = tokenizer_file("byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
 ENCODER = Encoder(TOKENIZER)
 AWKWARD = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u0085", "\u3000", "a", "é", "中", "'s", "1", "!", "<|endoftext|>"]
-AWKWARD += [".", ",", "...", "Z", "'", "`", "{", "@"]
+AWKWARD += [".", ",", "...", "Z", "'", "`", "{", "@", "的", "国", "。", "，"]
 
 
 def ids_of(text, tokenizer=TOKENIZER):
@@ -35,9 +35,19 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
 
 
 def test_an_encoder_that_has_seen_too_many_words_starts_afresh(monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 1200)
     for text in (prose(seed, 20) for seed in range(5)):
         assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
+        assert ENCODER.remembered_bytes <= 1200
+
+
+def test_memory_stays_flat_over_texts_without_spaces(monkeypatch):
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 200_000)
+    encoder, before = Encoder(TOKENIZER), pa.total_allocated_bytes()
+    for seed in range(40):
+        texts = [unspaced(seed, 5000), unspaced(-seed, 5000).replace("。", "").replace("，", "")]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
+        assert pa.total_allocated_bytes() - before < 300_000
 
 
 @pytest.mark.parametrize("words", [0, 1, 7, 8, 9, 50])
@@ -79,6 +89,12 @@ def test_windows_hold_everything_with_little_padding(min_gap, max_open, most_pad
         assert sum(map(len, windows)) == sum(-(-size // 64) for size in sizes)
 
 
+def test_too_many_open_windows_close_only_the_fullest():
+    documents = (Piece(size, size, 0, bytes(4 * size)) for size in [40, 50, 45, 24, 19])
+    closed = [[piece.doc_id for piece in window] for window in fill_windows(documents, 64, 64, max_open=2)]
+    assert closed == [[50], [40, 24], [45, 19]]
+
+
 def test_pieces_tile_both_their_documents_and_their_sequences(spark):
     rows = [(doc_id, prose(doc_id, doc_id * 7 % 150)) for doc_id in range(300)]
     pieces = pack_documents(corpus(spark, rows), PATH, window=128)
@@ -109,4 +125,5 @@ def test_a_retried_task_packs_alike_in_whatever_order_its_rows_come(spark):
 
 
 def test_an_empty_table(spark):
-    assert pack_documents(corpus(spark, []), PATH).isEmpty()
+    pieces = pack_documents(corpus(spark, []), PATH)
+    assert pieces.isEmpty() and padded_sequences(pieces).isEmpty()

@@ -1,15 +1,17 @@
 """Token counts against a word-piece tokenizer that does build the pieces."""
 
+import tracemalloc
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
+from liftwatch.llm import token_counts
 from liftwatch.llm.texts import tokenizer_file
-from liftwatch.llm.token_counts import PieceAutomaton, count_tokens, read_vocabulary
-from tests.llm.support import ODD_ROWS, bag, corpus, with_clashing_columns
+from liftwatch.llm.token_counts import PieceAutomaton, RunCounts, count_tokens, read_vocabulary
+from tests.llm.support import ODD_ROWS, bag, corpus, unspaced, with_clashing_columns
 
 PIECES = st.tuples(st.sampled_from(["", "##"]), st.text("abc", min_size=1, max_size=5)).map("".join)
 
@@ -17,6 +19,7 @@ PIECES = st.tuples(st.sampled_from(["", "##"]), st.text("abc", min_size=1, max_s
 def word_piece_tokenizer(vocabulary):
     ids = {piece: index for index, piece in enumerate(["[UNK]", *vocabulary])}
     tokenizer = Tokenizer(models.WordPiece(ids, unk_token="[UNK]", max_input_chars_per_word=10**6))
+    tokenizer.normalizer = normalizers.BertNormalizer(clean_text=False, strip_accents=False, lowercase=False)
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     return tokenizer
 
@@ -37,7 +40,8 @@ def test_a_word_that_almost_fits_a_long_piece_everywhere_is_read_once():
 
 def test_realistic_and_odd_texts(spark, sample_data):
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    rows = [*ODD_ROWS, *spark.read.parquet(f"{sample_data}/documents.parquet").select("doc_id", "text").collect()]
+    rows = spark.read.parquet(f"{sample_data}/documents.parquet").select("doc_id", "text").collect()
+    rows += [*ODD_ROWS, (0, unspaced(0, 2000))]
     tokenizer, expected = word_piece_tokenizer(vocabulary), Counter()
     for doc_id, text in rows:
         encoded = tokenizer.encode(text or "")
@@ -46,6 +50,20 @@ def test_realistic_and_odd_texts(spark, sample_data):
     assert bag(counted, "doc_id", "n_words", "n_tokens", "n_unknown") == expected
 
 
+def test_memory_stays_flat_over_unspaced_texts_and_ever_new_words(monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", 100_000)
+    counts = RunCounts(PieceAutomaton(["a"]))
+    texts = [*(unspaced(seed, 10_000) for seed in range(10)), " ".join(map(str, range(50_000))), "a " * 1_000_000]
+    tracemalloc.start()
+    try:
+        words = [counts.of_text(text)[0] for text in texts]
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert words == [10_000] * 10 + [50_000, 1_000_000] and held < 150_000 and peak < 1_500_000
+    assert max(map(len, counts)) < 10
+
+
 def test_vocabulary_files(tmp_path):
     (tmp_path / "vocab.txt").write_text("un\n##do\n")
     word_piece_tokenizer(["un", "##do"]).save(str(tmp_path / "tokenizer.json"))
