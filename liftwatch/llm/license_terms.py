@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from liftwatch.llm.license_identifiers import EXCEPTION, LICENSE
+
 # Phrases of licence notices, as lower-case words, and the label that each stands for.
 NOTICES = {
     "under the mit license": "mit",
@@ -51,7 +53,7 @@ OPENNESS = {
 UNKNOWN = 0.5
 
 _BINDING = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?)")
+_TOKEN = re.compile(r"[ \t]*([a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?|[^ \t\r\n])")
 
 
 class Terms(NamedTuple):
@@ -75,16 +77,22 @@ def openness(label: str) -> float:
 def parse(text: str, start: int = 0) -> list[str]:
     """The lower-case licence expression at ``start`` in postfix order, by the shunting-yard algorithm.
 
-    It ends where no operator follows an operand, so prose may come after it. A malformed one raises ``ValueError``.
+    Only known identifiers are operands, and only known exceptions follow ``with``. Anything else is prose: the
+    expression is then the longest complete one before it, which may be empty. One that breaks off without any prose
+    raises ``ValueError``.
     """
     output, stack, depth, expecting = [], [], 0, True
+    complete_length, complete_stack = 0, []
     for token in _tokens(text, start):
-        if expecting and token == "(":
+        excepting = stack[-1:] == ["with"]
+        if expecting and token == "(" and not excepting:
             stack.append(token)
             depth += 1
-        elif expecting and token != ")" and token not in _BINDING:
+        elif expecting and (EXCEPTION if excepting else LICENSE).fullmatch(token):
             output.append(token)
             expecting = False
+        elif expecting and token != ")" and token not in _BINDING:
+            return output[:complete_length] + complete_stack[::-1]
         elif not expecting and token in _BINDING:
             while stack and _BINDING.get(stack[-1], 0) >= _BINDING[token]:
                 output.append(stack.pop())
@@ -96,6 +104,8 @@ def parse(text: str, start: int = 0) -> list[str]:
             depth -= 1
         else:
             break
+        if not expecting and not depth:
+            complete_length, complete_stack = len(output), list(stack)
     if expecting or depth:
         raise ValueError("the licence expression is incomplete")
     return output + stack[::-1]

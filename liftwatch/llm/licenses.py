@@ -32,7 +32,8 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A phrase matches wherever
     its words stand in a row, also within a longer phrase. A match has its first ``word``, counted from 0, its
-    ``phrase``, the ``labels`` that it names, those ``binding`` after the best choice, and their ``openness``.
+    ``phrase``, the ``labels`` that it names, those ``binding`` after the best choice, and their ``openness``. A tag
+    is a match only as far as known identifiers follow it, so prose behind it gives no label.
 
     ``score`` is the least openness of the matches, from 0 (closed) to 1 (free), and one half if there are none. "All
     rights reserved" counts only if no licence is named, since many licence headers open with it.
@@ -93,6 +94,7 @@ def _tagged_expressions(text: str, tags: list[int]) -> Iterator[tuple]:
             postfix = license_terms.parse(bytewise, _AFTER_TAG.match(bytewise, ends[word + TAG.count(" ")]).end())
         except ValueError:
             yield word, TAG, [MALFORMED], [], UNKNOWN
-        else:
+            continue
+        if postfix:
             terms = license_terms.evaluate(postfix)
             yield word, TAG, license_terms.named_licenses(postfix), list(terms.licenses), terms.openness

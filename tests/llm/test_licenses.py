@@ -35,6 +35,34 @@ def test_malformed_expressions(expression):
         parse(expression)
 
 
+@pytest.mark.parametrize(
+    "identifier",
+    """mit-0 bsd-3-clause-clear lgpl-2.1-or-later cc-by-nc-sa-3.0-igo mpl-2.0-no-copyleft-exception python-2.0.1
+    lppl-1.3c unicode-dfs-2016 documentref-other:licenseref-own""".split(),
+)
+def test_identifiers_with_versions_and_variants(identifier):
+    exception = "linux-syscall-note"
+    assert parse(f"isc or {identifier} with {exception}.") == ["isc", identifier, exception, "with", "or"]
+
+
+def test_prose_behind_a_tag_gives_no_label_and_changes_no_score(spark):
+    endings = {
+        "MIT": [" and then we wrote prose", " and, as said, more", " or (ask us)", " and Python bindings"],
+        "BUSL-1.1": [" or contact sales", " or MIT-style terms", " OR (MIT AND more)"],
+        "GPL-3.0": [" with love", " with MIT", " with (Classpath-exception-2.0)", " or later"],
+        "(MIT OR ISC) AND MPL-2.0": [" or whatever"],
+    }
+    texts = [(tag, tag + prose) for tag, proses in endings.items() for prose in ["", *proses]]
+    rows = [(list(endings).index(tag), f"SPDX-License-Identifier: {text}") for tag, text in texts]
+    rows += [(0, "Under the MIT License. The SPDX-License-Identifier line is optional.")]
+    assert {(row.doc_id, *row.labels, row.score) for row in scan_licenses(corpus(spark, rows)).collect()} == {
+        (0, "mit", 0.9),
+        (1, "busl-1.1", 0.2),
+        (2, "gpl-3", 0.6),
+        (3, "isc", "mit", "mpl-2", 0.7),
+    }
+
+
 def test_labels_and_scores(spark):
     cases = {
         "é // SPDX-License-Identifier: (Apache-2.0 WITH LLVM-exception OR GPL-3.0)": (["apache-2", "gpl-3"], 0.9),
