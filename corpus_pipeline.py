@@ -21,13 +21,14 @@ from liftwatch.llm.packing import pack_documents
 from liftwatch.llm.simhash import drop_near_duplicates
 from liftwatch.llm.texts import prefer_small_batches, tokenizer_file
 from liftwatch.llm.toxicity import fit_toxicity
-from liftwatch.scratch import scratch_root
+from liftwatch.scratch import scratch_root, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a model, learned from the labelled ones among them, finds at least as likely toxic as not.
 
-    Only the text decides, so repeated rows share their fate and ids may be null. Without labels, every row stays.
+    Only the text decides, so repeated rows share their fate and ids may be null. Unless the labelled rows are of both
+    kinds there is no model, and every row stays.
     """
     prefer_small_batches(spark)
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
@@ -53,9 +54,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold at least 80% of a benchmark item's five-word shingles, whatever their ids."""
+    """Drop the rows that hold at least 80% of a benchmark item's five-word shingles, whatever their ids.
+
+    An item of fewer than five words is no evidence. If one is found, that is logged and its documents stay.
+    """
     prefer_small_batches(spark)
-    return drop_contaminated(docs, Warehouse(spark, sf_dir).unchecked("benchmark"), shingle_words=5, threshold=0.8)
+    benchmark = Warehouse(spark, sf_dir).unchecked("benchmark")
+    return drop_contaminated(docs, benchmark, shingle_words=5, threshold=0.8, short_items="warn")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +81,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes Parquet to the checkpoint folder, kept until the next ends."""
+    """Apply the stages to ``documents``. Each writes Parquet to the checkpoint folder, kept until the next ends.
+
+    A stage's intermediate tables go when it ends, so only the result is left.
+    """
     docs, earlier = Warehouse(spark, sf_dir).unchecked("documents"), None
     for name, stage in STAGES:
         folder = OwnFolder(spark, scratch_root(spark), name)
-        stage(spark, docs, sf_dir).write.mode("append").parquet(folder.path)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder.path)
         if earlier:
             earlier.remove()
         docs, earlier = spark.read.parquet(folder.path), folder

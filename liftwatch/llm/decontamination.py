@@ -12,8 +12,10 @@ its hashes, and its joins are salted, so that an item which a third of the corpu
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from liftwatch.llm.texts import TEXT, TEXT_HASH, slices, split_words
 from liftwatch.operators.frames import salted_join
 from liftwatch.scratch import scratch_tables, stored
 
+_log = logging.getLogger(__name__)
+
 # How many values of a sketch a document must hold at least, so that one stock phrase does not make it a candidate.
 _LEAST_MATCHES = 3
 
@@ -48,8 +52,8 @@ def contaminations(
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``text_hash``, ``item_id``, ``shared_shingles``,
     ``item_shingles`` and their ratio, ``containment``. Words are runs of letters and digits, in any case.
 
-    An item with fewer than ``shingle_words`` words must appear whole. A null or wordless text matches nothing, on
-    either side. Repeated rows give one pair, and a null id is reported as null.
+    An item with fewer than ``shingle_words`` words must appear whole, and is marked as ``short``. A null or wordless
+    text matches nothing, on either side. Repeated rows give one pair, and a null id is reported as null.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
@@ -71,22 +75,42 @@ def contaminations(
         suspects = Sieve.of(candidates, "xxhash64(document)").mark(texts, "xxhash64(document)").where("passes")
         held = _shingles(suspects.drop("passes"), widths, Sieve.of(items, "hash"))
         verified = (
-            salted_join(candidates, items.select("item", "shingle", "size"), "item", size, keep)
+            salted_join(candidates, items.select("item", "shingle", "size", "width"), "item", size, keep)
             .join(held, ["document", "shingle"], "left_semi")
-            .groupBy("document", "item", "size")
+            .groupBy("document", "item", "size", *named(short=f"width < {shingle_words:d}"))
             .count()
             .where(f"size - count <= {_may_lack('size', share)}")
-            .selectExpr("document.*", "item.item_id", "count AS shared_shingles", "size AS item_shingles")
-            .selectExpr("*", "shared_shingles / item_shingles AS containment")
+            .selectExpr("*", "count AS shared_shingles", "size AS item_shingles", "count / size AS containment")
+            .select("document.*", "item.item_id", "shared_shingles", "item_shingles", "containment", "short")
         )
         return stored(verified, "contaminations")
 
 
+def documents_per_item(found: DataFrame) -> DataFrame:
+    """For each item among some :func:`contaminations`: whether it is ``short``, and in how many ``documents`` it is."""
+    return found.groupBy("item_id", "short").agg(*named(documents="count(*)"))
+
+
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    documents: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    short_items: Literal["refuse", "warn", "drop"] = "refuse",
 ) -> DataFrame:
-    """The rows, with all their columns and repeats, in which :func:`contaminations` finds no item."""
+    """The rows, with all their columns and repeats, in which :func:`contaminations` finds no item.
+
+    An item shorter than a shingle, such as "The", is no evidence of a leak and may be in most of the corpus. If one is
+    found, ``short_items`` says whether to raise ``ValueError``, to warn and keep its documents, or to drop them.
+    """
     found = contaminations(documents, benchmark, shingle_words, threshold)
+    if short_items != "drop":
+        if worst := documents_per_item(found.where("short")).orderBy("documents", ascending=False).first():
+            problem = f"benchmark item {worst.item_id} is too short to be evidence, and is in {worst.documents} texts"
+            if short_items != "warn":
+                raise ValueError(problem)
+            _log.warning("%s; no document is dropped for such an item", problem)
+        found = found.where("NOT short")
     return apply_verdicts(documents, found.selectExpr("doc_id", "text_hash", "false AS stays"))
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from liftwatch.llm import sieve
-from liftwatch.llm.decontamination import contaminations, drop_contaminated
+from liftwatch.llm.decontamination import contaminations, documents_per_item, drop_contaminated
 from liftwatch.operators import frames
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, settings
@@ -66,6 +66,25 @@ def test_odd_rows_on_both_sides(spark):
     assert bag(found, "doc_id", "item_id", "shared_shingles", "item_shingles") == brute_force(ODD_ROWS, items, 0.8)
 
 
+def test_a_very_long_item_and_one_beyond_ascii(spark):
+    items = [ODD_ROWS[-1], (8, "àé ß 中文 Ελληνικά РУССКИЙ текст")]
+    rows = [*ODD_ROWS, (9, "— ÀÉ, ß 😀 中文 ελληνικά русский ТЕКСТ!")]
+    found = contaminations(corpus(spark, rows), corpus(spark, items, "item_id"))
+    expected = brute_force(rows, items, 0.8)
+    assert len(expected) == 2 and bag(found, "doc_id", "item_id", "shared_shingles", "item_shingles") == expected
+
+
+def test_a_one_word_item_is_reported_but_drops_nothing_unless_asked_to(spark, caplog):
+    documents = corpus(spark, [(1, "The end"), (2, "at the start"), (3, f"the {ITEMS[4][1]}"), (4, "there")])
+    benchmark = corpus(spark, [(0, "The"), ITEMS[4]], "item_id")
+    assert set(bag(documents_per_item(contaminations(documents, benchmark)))) == {(0, True, 3), (4, False, 1)}
+    with pytest.raises(ValueError, match="item 0 is too short to be evidence, and is in 3 texts"):
+        drop_contaminated(documents, benchmark)
+    assert set(bag(drop_contaminated(documents, benchmark, short_items="warn"), "doc_id")) == {(1,), (2,), (4,)}
+    assert "item 0 is too short" in caplog.text
+    assert set(bag(drop_contaminated(documents, benchmark, short_items="drop"), "doc_id")) == {(4,)}
+
+
 def test_an_item_spread_over_neighbouring_documents_is_in_neither(spark):
     rows, items = [(1, "one two three"), (2, "four five")], [(1, "one two three four five")]
     assert contaminations(corpus(spark, rows).coalesce(1), corpus(spark, items, "item_id")).isEmpty()

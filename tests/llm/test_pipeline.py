@@ -7,8 +7,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from liftwatch import files
 from liftwatch.llm.jobs import PACKING_TOKENIZER
 from liftwatch.llm.texts import tokenizer_file
+from liftwatch.scratch import scratch_root
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
 
 # The texts are made up for the test, and so is the insult.
@@ -26,19 +28,27 @@ def data(spark, tmp_path_factory):
     tables = {
         "documents": corpus(spark, (CLEAN | TOXIC | WITH_FOOTER | COPIES | LEAKING).items()),
         "labels": spark.createDataFrame([(key, int(key in TOXIC)) for key in CLEAN | TOXIC], "doc_id long, toxic int"),
-        "benchmark": corpus(spark, [(1, QUESTION)], "item_id"),
+        "benchmark": corpus(spark, [(1, QUESTION), (2, CLEAN[100].split()[0])], "item_id"),
     }
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
-def test_exactly_the_clean_text_is_packed(spark, data):
+def test_exactly_the_clean_text_is_packed_and_nothing_else_is_left(spark, data):
+    before = set(files.names_in(spark, scratch_root(spark)))
     tokenizer, ids = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), {}
     for piece in corpus_pipeline.run(spark, data).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     trimmed = {doc_id: prose(doc_id, 60) for doc_id in WITH_FOOTER} | {404: WITH_FOOTER[404]}
     assert {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == CLEAN | trimmed
+    assert [name.split("-")[0] for name in set(files.names_in(spark, scratch_root(spark))) - before] == ["packing"]
+
+
+def test_labels_that_list_only_the_toxic_documents_drop_no_row(spark, tmp_path):
+    spark.createDataFrame([(key, 1) for key in TOXIC], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels"))
+    documents = corpus(spark, (CLEAN | TOXIC).items())
+    assert bag(corpus_pipeline.remove_toxic(spark, documents, str(tmp_path))) == bag(documents)
 
 
 def test_the_length_column_follows_the_text(spark, data):
