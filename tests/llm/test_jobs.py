@@ -1,16 +1,28 @@
-"""The corpus jobs on realistic tables, against their plain SQL."""
+"""The corpus jobs on realistic tables, against their plain SQL or a brute-force version."""
 
 import runpy
 import sys
+import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from liftwatch import cli
 from liftwatch.llm import jobs, jobs_sql
+from liftwatch.llm.texts import tokenizer_file
+from liftwatch.llm.token_counts import read_vocabulary
+from tests.llm import test_decontamination, test_packing, test_simhash, test_token_counts
+from tests.llm.support import bag
 from tests.support import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def texts(spark, sample_data):
+    return dict(spark.read.parquet(f"{sample_data}/documents.parquet").select("doc_id", "text").collect())
+
+
 def ruled_urls(spark, data):
     return jobs.url_verdicts(spark, data).withColumn("verdict", F.expr("IF(rule IS NULL, NULL, verdict)"))
 
@@ -30,7 +42,49 @@ def test_against_sql(spark, sample_data, job, sql):
     assert_same_rows(job(spark, sample_data).select(*expected.column_names), expected)
 
 
+def test_every_packed_piece_has_the_checksum_of_its_ids(spark, sample_data, texts):
+    ids = {doc_id: np.array([*test_packing.ids_of(text), 0], "<u4") for doc_id, text in texts.items()}
+    pieces, packed, filled = jobs.packed_pieces(spark, sample_data).collect(), Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(ids[piece.doc_id]))
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+        packed[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert packed == {doc_id: len(tokens) for doc_id, tokens in ids.items()}
+    assert max(filled.values()) == 1024 and filled.total() > 0.99 * 1024 * len(filled)
+
+
+def test_fingerprints_in_hex_and_their_groups(spark, sample_data, texts):
+    values = {doc_id: test_simhash.simhash(text) for doc_id, text in texts.items()}
+    groups = test_simhash.components(values.values(), test_simhash.near_pairs(values.values(), 2))
+    first = {groups[value]: doc_id for doc_id, value in sorted(values.items(), reverse=True)}
+    expected = Counter((doc_id, f"{value % 2**64:016x}", first[groups[value]]) for doc_id, value in values.items())
+    assert bag(jobs.near_duplicate_groups(spark, sample_data), "doc_id", "fingerprint", "component_id") == expected
+
+
+def test_token_counts_are_those_of_a_word_piece_tokenizer(spark, sample_data, texts):
+    tokenizer = test_token_counts.word_piece_tokenizer(read_vocabulary(tokenizer_file(jobs.COUNTING_VOCABULARY)))
+    expected = Counter((doc_id, len(tokenizer.encode(text or ""))) for doc_id, text in texts.items())
+    assert bag(jobs.token_counts(spark, sample_data), "doc_id", "n_tokens") == expected
+
+
+def test_contaminations_are_those_of_all_pairs(spark, sample_data, texts):
+    items = spark.read.parquet(f"{sample_data}/benchmark.parquet").select("item_id", "text").collect()
+    expected = test_decontamination.brute_force(texts.items(), items, 0.8)
+    found = jobs.benchmark_contaminations(spark, sample_data)
+    assert expected and bag(found, "doc_id", "item_id", "shared_shingles", "item_shingles") == expected
+
+
+def test_pseudonyms_are_refused_without_a_secret(spark, sample_data, monkeypatch):
+    monkeypatch.delenv(jobs.SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="need a secret"):
+        jobs.pseudonymized_documents(spark, sample_data)
+
+
 def test_the_command_line(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setenv(jobs.SECRET_VARIABLE, "made up for the test")
     monkeypatch.setattr(cli, "get_session", lambda name: spark)
     monkeypatch.setattr(sys, "argv", ["", "pseudonymized_documents", sample_data, "--save", str(tmp_path / "result")])
     runpy.run_module("liftwatch.llm", run_name="__main__")

@@ -48,7 +48,8 @@ def test_with_a_line_in_most_documents_and_one_that_floods_a_few(spark):
 def test_odd_rows_and_clashing_columns(spark, min_length, min_documents):
     every_other_line = "\n".join(prose(line, 20) for line in range(0, 6000, 2))
     rows = [*ODD_ROWS, (2**62 + 1, every_other_line)]
-    cleaned = drop_repeated_lines(with_clashing_columns(corpus(spark, rows)), min_length, min_documents)
+    documents = with_clashing_columns(corpus(spark, rows)).selectExpr("*", "'x' AS n_lines")
+    cleaned = drop_repeated_lines(documents, min_length, min_documents)
     assert bag(cleaned, *RESULT) == brute_force(rows, min_length, min_documents)
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_dropped"]
 
