@@ -142,10 +142,9 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str
     name, folder, rows = options.pop("job"), options.pop("save"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("liftwatch").setLevel(logging.INFO)
-    spark = get_session(f"liftwatch {name}")
-    with scratch_scope(spark):
+    with scratch_scope():
         try:
-            result = jobs[name](spark, **options)
+            result = jobs[name](get_session(f"liftwatch {name}"), **options)
         except (ValueError, FileNotFoundError) as error:
             parser.exit(1, f"liftwatch: {error}\n")
         if folder:

@@ -5,16 +5,16 @@ from __future__ import annotations
 import itertools
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwatch.files import OwnFolder, child, unique_name
+from liftwatch.files import OwnFolder, child
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -40,18 +40,21 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def stored(frame: DataFrame, name: str = "table") -> DataFrame:
     """Like :func:`materialize`, as a Parquet table: compact, readable by column, and with a true size for joins."""
-    return _written(frame, child(_scope.get() or scratch_root(frame.sparkSession), unique_name(name)))
+    folder = OwnFolder(frame.sparkSession, scratch_root(frame.sparkSession), name)
+    if scope := _scope.get():
+        scope.enter_context(folder)
+    return _written(frame, child(folder.path, "rows"))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends, the tables that this thread has :func:`stored` within it.
 
     An operator's result may read such tables, so write or collect it inside the block. Outside any scope they are left
     to the storage's retention policy.
     """
-    with OwnFolder(spark, scratch_root(spark), "scope") as folder:
-        outer = _scope.set(folder.path)
+    with ExitStack() as folders:
+        outer = _scope.set(folders)
         try:
             yield
         finally:

@@ -113,7 +113,8 @@ class MergedTable:
     def resumed(self) -> Self:
         """For a writer that is started over and over: set aside the outdated folders that its earlier runs left."""
         needed = {*self._commits.state.get("parts", []), *self._commits.state.get("previous", [])}
-        folders = (name for name in files.names_in(self.spark, self.path) if name[0].isdecimal())
+        unwritten = f"{self._commits.next_serial:010d}"
+        folders = (name for name in files.names_in(self.spark, self.path) if name[0].isdecimal() and name < unwritten)
         set_aside(self.spark, self.path, [name for name in folders if name not in needed])
         return self
 

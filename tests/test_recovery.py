@@ -265,8 +265,8 @@ def test_a_scope_removes_its_own_stored_tables_also_after_a_failure(spark):
         return Path(scratch.stored(spark.range(3)).inputFiles()[0].removeprefix("file://"))
 
     before = stored_file()
-    with pytest.raises(Stopped), scratch.scratch_scope(spark):
-        with scratch.scratch_scope(spark):
+    with pytest.raises(Stopped), scratch.scratch_scope():
+        with scratch.scratch_scope():
             inner = stored_file()
         outer = stored_file()
         assert outer.exists() and not inner.exists()
