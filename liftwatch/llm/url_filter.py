@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.llm.texts import ascii_lower, literal
-from liftwatch.llm.url_model import URL, fit_url_model
+from liftwatch.llm.texts import literal
+from liftwatch.llm.url_model import HOST, URL, fit_url_model
 
-_PARTS = "'://([^/?#]*)([^?#]*)'"
+_PATH = f"regexp_extract({URL}, '://[^/?#]*([^?#]*)', 1)"
 
 
 class Rule(NamedTuple):
@@ -41,9 +41,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         cases = "".join(f" WHEN {rule.fits} THEN {literal(outcome)}" for rule, outcome in zip(ranked, outcomes))
         return f"CASE{cases} END" if cases else "string(NULL)"
 
-    host, path = (f"regexp_extract({URL}, {_PARTS}, {group})" for group in (1, 2))
     rule, verdict = first([rule.host + rule.path for rule in ranked]), first([rule.verdict for rule in ranked])
-    parsed = pages.withColumns({"host": F.expr(ascii_lower(host)), "path": F.expr(path)})
+    parsed = pages.withColumns({"host": F.expr(HOST), "path": F.expr(_PATH)})
     return parsed.withColumns({"rule": F.expr(rule), "verdict": F.expr(verdict)})
 
 

@@ -1,36 +1,54 @@
 """Two variable-order Markov models of characters, for blocked and allowed URLs, and their calibrated likelihood ratio.
 
 A character is predicted from the longest context that a model has seen, and Witten-Bell smoothing hands the unseen
-share to the next shorter one. The models are a table of every sequence in the examples, so they grow with the corpus
-and are never pruned or collected. Scoring joins URLs to that table: a bounded number of sequences that are frequent,
-such as ``https:``, is broadcast, and the rest is shuffled.
+share to the next shorter one. The logarithm of such a chance is a sum: each context that was seen adds the share that
+it hands on, and each sequence that was seen adds its gain over that. So a URL's log ratio is the sum of a weight for
+each of its substrings, and needs no state but that table of weights.
+
+The table holds every sequence in the examples and is never pruned. While it is small it is broadcast, and URLs are
+scored where they lie. Beyond that, each block of URLs fetches the entries that it needs as a shard of its own.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Container, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions import double, named
-from liftwatch.operators.frames import join_groups
+from liftwatch.llm.texts import ascii_lower
+from liftwatch.llm.url_substrings import Weights, keys_of, wanted_keys
 from liftwatch.scratch import Keep, scratch_tables, stored
 
 URL = "make_valid_utf8(coalesce(url, ''))"
+HOST = ascii_lower(f"regexp_extract({URL}, '://([^/?#]*)', 1)")
+
+# The most entries of a model that is broadcast, at 16 bytes each, and the bytes of URLs that share a shard otherwise.
+LOCAL_ENTRIES = 2_000_000
+BLOCK_BYTES = 1 << 20
 
-_SIDES = ("allowed", "blocked")
+# Hosts are dealt into folds. Edition ``f`` of the two models leaves out fold ``f``, and the last leaves out none.
+_FOLDS = 3
+_EDITIONS = range(_FOLDS + 1)
 
-# The ratio is calibrated on one URL in so many, as scored by trial models of the others.
-_CALIBRATE_ONE_IN = 5
+# The examples that each model learns from.
+_SIDES = {
+    f"{side}_{edition}": f"blocked = {side == 'blocked'} AND fold != {edition}"
+    for side in ("allowed", "blocked")
+    for edition in _EDITIONS
+}
 
 # Marks for the two ends of a URL, and how many characters share the probability that no context accounts for.
 _START, _END = "\x02", "\x03"
 _ALPHABET = 256
 
-# Evidence is added up in whole units, so that a sum does not depend on the order in which its terms arrive.
-_UNITS_PER_NAT = 1 << 24
+# Weights are whole units, so that a sum does not depend on the order of its terms.
+_UNITS_PER_NAT = 1 << 30
 
 # Log ratios per character are calibrated in bins of this width, of which there can only be some thousands.
 _BIN = 0.01
@@ -40,10 +58,12 @@ _BIN = 0.01
 class UrlModel:
     """Both models, and the logistic curve from their log ratio to a chance.
 
-    ``counts`` says how often each ``sequence`` of ``order + 1`` characters stands in ``allowed`` and ``blocked`` URLs.
+    ``counts`` says how often each ``sequence`` of ``order + 1`` characters stands in ``allowed`` and ``blocked`` URLs,
+    and ``weights`` what the substring with each ``key`` adds to the log ratio.
     """
 
     counts: DataFrame
+    weights: DataFrame
     order: int
     slope: float = 0.0
     intercept: float = 0.0
@@ -51,96 +71,138 @@ class UrlModel:
     def score(self, pages: DataFrame) -> DataFrame:
         """Add each ``url``'s ``log_ratio`` of blocked to allowed, in nats per character, and its ``block_chance``.
 
-        Each different URL is scored once, and a null one as empty. The rows are shuffled once, so keep them narrow.
+        A null URL is scored as an empty one. With a large model the rows are stored and shuffled, so keep them narrow.
         """
-        digest = f"unhex(sha2({URL}, 256)) AS digest"
-        with scratch_tables(pages.sparkSession) as keep:
-            urls = pages.groupBy(*named(url=URL)).agg(*named(size="count(*)"))
-            urls = keep(urls.withColumn("serial", F.monotonically_increasing_id()))
-            steps = urls.selectExpr("serial", _sequences(self.order))
-            evidence = self._evidence(steps.groupBy("sequence").agg(*named(size="count(*)")), keep)
-            ratios = (
-                join_groups(steps, evidence, "sequence")
-                .groupBy("serial")
-                .agg(*named(ratio=f"sum(evidence) / count(*) / {_UNITS_PER_NAT}"))
-            )
-            ratios = stored(urls.selectExpr("serial", digest, "size").join(ratios, "serial"), "url-ratios")
+        rows = pages.selectExpr("struct(*) AS row", f"{_padded(self.order)} AS padded")
+        weigh = _from_one_table if self.weights.count() <= LOCAL_ENTRIES else _from_shards
+        scored = weigh(rows, self.weights, self.order).selectExpr("row", f"units / {_UNITS_PER_NAT} AS ratio")
         chance = F.expr(f"1 / (1 + exp(-({double(self.slope)} * ratio + {double(self.intercept)})))")
         row = F.col("row").withField("log_ratio", F.col("ratio")).withField("block_chance", chance)
-        scored = join_groups(pages.selectExpr("struct(*) AS row", digest), ratios, "digest")
         return scored.select(row.alias("row")).select("row.*")
 
-    def _evidence(self, wanted: DataFrame, keep: Keep) -> DataFrame:
-        """Add to each wanted ``sequence`` the log ratio of the two chances of its last character after the others.
-
-        Chances are built up one length at a time. No context is followed, and no sequence preceded, by more characters
-        than the alphabet has, so none of these windows and joins has a hot key.
-        """
-        suffix = f"explode(transform(sequence(1, {self.order + 1}), width -> right(sequence, width))) AS sequence"
-        context = "OVER (PARTITION BY left(sequence, length(sequence) - 1))"
-        tallies = keep(
-            self.counts.unionByName(wanted, allowMissingColumns=True)
-            .selectExpr(suffix, "size", *_SIDES)
-            .groupBy("sequence")
-            .agg(*named(size="sum(size)"), *_per_side("nvl(sum({side}), 0)"))
-            .select(
-                "sequence",
-                "size",
-                *_per_side(
-                    "struct({side} AS own, sum({side}) {context} AS total, count_if({side} > 0) {context} AS kinds)",
-                    context=context,
-                ),
-            )
-            .where("size IS NOT NULL")
-        )
-
-        def smoothed(level: DataFrame) -> DataFrame:
-            witten_bell = "try_divide({side}.own + {side}.kinds * shorter.{side}, {side}.total + {side}.kinds)"
-            chance = F.struct(*_per_side("nvl(" + witten_bell + ", shorter.{side})"))
-            return level.select("sequence", "size", chance.alias("chance"))
-
-        uniform = F.struct(*_per_side(double(1 / _ALPHABET)))
-        chances = smoothed(tallies.where("length(sequence) = 1").withColumn("shorter", uniform))
-        for length in range(2, self.order + 2):
-            level = tallies.where(f"length(sequence) = {length}").selectExpr("*", "substr(sequence, 2) AS suffix")
-            chances = smoothed(level.join(chances.selectExpr("sequence AS suffix", "chance AS shorter"), "suffix"))
-        evidence = f"bigint(rint(ln(chance.blocked / chance.allowed) * {_UNITS_PER_NAT})) AS evidence"
-        return keep(chances.selectExpr("sequence", "size", evidence))
-
 
 def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
     """Learn from every row's ``url`` and whether it is ``blocked``, with contexts of up to ``order`` characters.
 
+    The chances are meant for hosts without examples, so each example calibrates them by its ratio under models that
+    have not seen its host. If the hosts are too few for that, the ratio is taken as it is.
+
     A row whose ``blocked`` is null is no example. Without examples of both kinds every chance is one half.
     """
     if order < 0:
         raise ValueError("order must not be negative")
     with scratch_tables(examples.sparkSession) as keep:
-        calibrates = f"pmod(xxhash64({URL}), {_CALIBRATE_ONE_IN}) = 0 AS calibrates"
-        examples = keep(examples.where("blocked IS NOT NULL").selectExpr("url", "blocked", calibrates))
-        counts = (
-            examples.selectExpr("blocked", "NOT blocked AS allowed", "calibrates", _sequences(order))
-            .groupBy("sequence")
-            .agg(*_per_side("struct(count_if({side}) AS whole, count_if({side} AND NOT calibrates) AS trial)"))
-        )
+        fold = f"pmod(xxhash64({HOST}), {_FOLDS}) AS fold"
+        examples = keep(examples.where("blocked IS NOT NULL").selectExpr("url", "blocked", fold))
+        sequence = f"explode(regexp_extract_all({_padded(order)}, '(?s)(?=(.{{{order + 1}}})).', 1)) AS sequence"
+        tallies = named(**{side: f"count_if({condition})" for side, condition in _SIDES.items()})
+        counts = examples.selectExpr("blocked", "fold", sequence).groupBy("sequence").agg(*tallies)
         counts = stored(counts, "url-sequences")
-        whole, trial = (counts.select("sequence", *_per_side("{side}." + part)) for part in ("whole", "trial"))
-        if examples.select("blocked").distinct().count() < len(_SIDES):
-            return UrlModel(whole, order)
-        scored = UrlModel(trial, order).score(examples.where("calibrates"))
-        tallies = scored.groupBy(*named(ratio=f"round(log_ratio / {_BIN}) * {_BIN}"), "blocked").count().collect()
-    return UrlModel(whole, order, *_logistic_curve(*np.array(sorted(tallies), float).reshape(-1, 3).T))
+        weights = stored(_weights(counts, order, keep), "url-weights")
+        *trials, model = (
+            UrlModel(
+                counts.selectExpr("sequence", f"allowed_{edition} AS allowed", f"blocked_{edition} AS blocked"),
+                weights.selectExpr("key", f"weight_{edition} AS weight"),
+                order,
+            )
+            for edition in _EDITIONS
+        )
+        slope, intercept = _calibration(examples, trials)
+    return replace(model, slope=slope, intercept=intercept)
 
 
-def _per_side(template: str, **parts: str) -> list[Column]:
-    """An expression once for each model, as columns named after them."""
-    return named(**{side: template.format(side=side, **parts) for side in _SIDES})
+def _calibration(examples: DataFrame, trials: Sequence[UrlModel]) -> tuple[float, float]:
+    cells = examples.select("fold", "blocked").distinct().collect()
+
+    def both_kinds(folds: Container[int]) -> bool:
+        return len({blocked for fold, blocked in cells if fold in folds}) == 2
+
+    usable = [fold for fold in range(_FOLDS) if both_kinds(set(_EDITIONS) - {fold})]
+    if not both_kinds(usable):
+        return float(both_kinds(_EDITIONS)), 0.0
+    scored = reduce(DataFrame.union, (trials[fold].score(examples.where(f"fold = {fold}")) for fold in usable))
+    tallies = scored.groupBy(*named(ratio=f"round(log_ratio / {_BIN}) * {_BIN}"), "blocked").count().collect()
+    return _logistic_curve(*np.array(sorted(tallies), float).T)
+
 
+def _padded(order: int) -> str:
+    return f"concat('{_START * order}', regexp_replace(lower({URL}), '[{_START}{_END}]', ' '), '{_END}')"
 
-def _sequences(order: int) -> str:
-    """One row per character of the ``url`` and one for its end, each with the ``order`` characters before it."""
-    padded = f"concat('{_START * order}', lower({URL}), '{_END}')"
-    return f"explode(regexp_extract_all({padded}, '(?s)(?=(.{{{order + 1}}})).', 1)) AS sequence"
+
+def _weights(counts: DataFrame, order: int, keep: Keep) -> DataFrame:
+    """For every substring's ``key``: its weight in each edition, as a sequence and as a context together.
+
+    Chances are built up one length at a time. No context is followed, and no sequence preceded, by more characters
+    than the alphabet has, so none of these windows and joins has a hot key.
+    """
+
+    def difference(term: str) -> Column:
+        """Of a term that is null for a model that has not seen the substring."""
+        units = {side: f"nvl(bigint(rint({term.format(side=side)} * {_UNITS_PER_NAT})), 0)" for side in _SIDES}
+        ratios = {f"weight_{at}": units[f"blocked_{at}"] + " - " + units[f"allowed_{at}"] for at in _EDITIONS}
+        return F.struct(*named(**ratios))
+
+    def smoothed(level: DataFrame) -> DataFrame:
+        witten_bell = "try_divide({side}.own + {side}.kinds * shorter.{side}, {side}.total + {side}.kinds)"
+        chance = F.struct(*_per_side("nvl(" + witten_bell + ", shorter.{side})")).alias("chance")
+        gain = difference("log1p(try_divide({side}.own, {side}.kinds * shorter.{side}))")
+        return level.select("sequence", chance, F.concat("gains", F.array(gain)).alias("gains"))
+
+    suffix = f"explode(transform(sequence(1, {order + 1}), width -> right(sequence, width))) AS sequence"
+    tally = """struct({side} AS own, sum({side}) OVER (PARTITION BY context) AS total,
+                      count_if({side} > 0) OVER (PARTITION BY context) AS kinds)"""
+    tallies = keep(
+        counts.selectExpr(suffix, *_SIDES)
+        .groupBy("sequence", *named(context="left(sequence, length(sequence) - 1)"))
+        .agg(*_per_side("sum({side})"))
+        .select("sequence", "context", *_per_side(tally))
+    )
+    uniform = {"shorter": F.struct(*_per_side(double(1 / _ALPHABET))), "gains": F.array()}
+    chances = smoothed(tallies.where("length(sequence) = 1").withColumns(uniform))
+    for length in range(2, order + 2):
+        level = tallies.where(f"length(sequence) = {length}").selectExpr("*", "substr(sequence, 2) AS suffix")
+        chances = smoothed(level.join(chances.toDF("suffix", "shorter", "gains"), "suffix"))
+    gains = chances.selectExpr("sequence", "posexplode(gains)").selectExpr("right(sequence, pos + 1)", "col", "false")
+    handed_on = difference("ln(try_divide({side}.kinds, {side}.total + {side}.kinds))")
+    terms = tallies.select("context", handed_on, F.lit(True)).union(gains).toDF("substring", "term", "as_context")
+    sums = {f"weight_{edition}": f"sum(term.weight_{edition})" for edition in _EDITIONS}
+    key = F.arrow_udf(keys_of, "bigint")("substring").alias("key")
+    return terms.distinct().groupBy("substring").agg(*named(**sums)).select(key, *sums)
+
+
+def _from_one_table(rows: DataFrame, weights: DataFrame, order: int) -> DataFrame:
+    entries = rows.sparkSession.sparkContext.broadcast(weights.toArrow())
+
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(pa.array, map(Weights(entries.value, order).per_character, batches))
+
+    return rows.withColumn("units", F.arrow_udf(weigh, "double")("padded"))
+
+
+def _from_shards(rows: DataFrame, weights: DataFrame, order: int) -> DataFrame:
+    """A block asks for each key once, so not even ``https:`` is a hot key."""
+
+    def ask(urls: pa.Table) -> pa.Table:
+        keys = wanted_keys(urls["padded"].combine_chunks(), order)
+        return pa.table({"block": pa.repeat(urls["block"][0], len(keys)), "key": keys})
+
+    def weigh(urls: pa.Table, shard: pa.Table) -> pa.Table:
+        units = Weights(shard, order).per_character(urls["padded"].combine_chunks())
+        return pa.table({"serial": urls["serial"], "units": units})
+
+    rows = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "urls")
+    (blocks,) = rows.selectExpr(f"nvl(sum(octet_length(padded)), 0) div {BLOCK_BYTES} + 1").first()
+    asking, waiting = (
+        rows.selectExpr("serial", "padded", f"pmod(xxhash64(serial), {blocks}) AS block").groupBy("block")
+        for _ in range(2)
+    )
+    shards = asking.applyInArrow(ask, "block bigint, key bigint").join(weights.hint("merge"), "key").groupBy("block")
+    return rows.join(waiting.cogroup(shards).applyInArrow(weigh, "serial bigint, units double"), "serial")
+
+
+def _per_side(template: str) -> list[Column]:
+    """An expression once for each model, as columns named after them."""
+    return named(**{side: template.format(side=side) for side in _SIDES})
 
 
 def _logistic_curve(ratio: np.ndarray, blocked: np.ndarray, urls: np.ndarray) -> tuple[float, float]:

@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from liftwatch.llm import url_model
 from liftwatch.llm.jobs import URL_RULES
 from liftwatch.llm.url_filter import Rule, judge_urls
 from liftwatch.llm.url_model import fit_url_model
@@ -42,7 +43,8 @@ def made_up_url(draw, blocked, host):
 
 
 def test_parts_and_rules_of_plain_and_odd_urls(spark):
-    judged = judge_urls(with_clashing_columns(pages(spark, [case[0] for case in CASES])), URL_RULES)
+    odd_pages = with_clashing_columns(pages(spark, [case[0] for case in CASES]))
+    judged = judge_urls(odd_pages.selectExpr("*", "1 AS host", "2 AS verdict", "3 AS padded", "4 AS ratio"), URL_RULES)
     assert bag(judged, "url", "host", "path", "rule") == Counter(CASES)
     verdicts = {rule.host + rule.path: {rule.verdict} for rule in URL_RULES} | {None: {"allow", "block"}}
     assert all(row.verdict in verdicts[row.rule] and 0 <= row.block_chance <= 1 for row in judged.collect())
@@ -90,6 +92,34 @@ def test_the_ratio_is_that_of_witten_bell_models(spark, noisy_examples, order):
     assert {row.url: row.log_ratio for row in scored} == pytest.approx(expected, abs=1e-7)
 
 
+def test_a_small_model_scores_without_a_shuffle_and_a_large_one_alike_from_shards(noisy_examples, monkeypatch, capsys):
+    model = fit_url_model(noisy_examples)
+    urls = noisy_examples.select("url").union(pages(noisy_examples.sparkSession, [case[0] for case in CASES]))
+    in_place = model.score(with_clashing_columns(urls))
+    in_place.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    monkeypatch.setattr(url_model, "LOCAL_ENTRIES", 0)
+    monkeypatch.setattr(url_model, "BLOCK_BYTES", 20_000)
+    assert bag(model.score(with_clashing_columns(urls))) == bag(in_place)
+    assert model.score(urls.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("telling", [0.5, 0.8], ids=["only the host tells", "words tell too"])
+def test_chances_hold_on_hosts_that_were_never_seen(spark, telling):
+    """Whole hosts are blocked, so a model knows the verdict of any URL whose host it has seen."""
+    draw, rows = random.Random(3), []
+    for number in range(1500):
+        host, blocked = f"{draw.randbytes(5).hex()}.test", number % 2 == 0
+        words = WORDS[blocked == (draw.random() < telling)]
+        paths = ("/tag/".join(draw.choices(words, k=12)) for _ in range(6))
+        rows += [(f"https://{host}/{path}", blocked, number < 1000) for path in paths]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean, known boolean")
+    scored = fit_url_model(labelled.where("known"), order=3).score(labelled.where("NOT known")).toPandas()
+    halves = scored.groupby(scored.block_chance > scored.block_chance.median())[["block_chance", "blocked"]].mean()
+    assert halves.block_chance.tolist() == pytest.approx(halves.blocked.tolist(), abs=0.08)
+    assert ((scored.block_chance - scored.blocked) ** 2).mean() < telling * (1 - telling) + 0.025
+
+
 def test_chances_are_calibrated(noisy_examples):
     scored = fit_url_model(noisy_examples, order=2).score(noisy_examples).selectExpr("block_chance AS chance")
     means = scored.selectExpr("avg(chance) FILTER (WHERE chance < 0.5)", "avg(chance) FILTER (WHERE chance > 0.5)")
