@@ -26,8 +26,8 @@ from xxhash import xxh64_intdigest
 from liftwatch.functions import named
 from liftwatch.llm.sieve import Sieve, apply_verdicts, passing
 from liftwatch.llm.texts import TEXT, TEXT_HASH, slices, split_words
-from liftwatch.operators.frames import salted_join
-from liftwatch.scratch import scratch_tables, stored
+from liftwatch.operators.frames import join_groups, salted_join
+from liftwatch.scratch import Keep, scratch_tables, stored
 
 _log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def contaminations(
     share = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.selectExpr(f"{_DOCUMENT} AS document", f"{TEXT} AS text")
     with scratch_tables(documents.sparkSession) as keep:
-        items = keep(_ranked_shingles(benchmark, shingle_words))
+        items = keep(_ranked_shingles(benchmark, shingle_words, keep))
         bulk = dict(items.groupBy("width").agg(*named(rows=f"sum({_AS_NARROW_ROWS})")).collect())
         widths, size = list(bulk), sum(bulk.values())
         sketches = keep(_sketches(items, share))
@@ -118,15 +118,16 @@ def _may_lack(size: str, share: Fraction) -> str:
     return f"({size} * {share.denominator - share.numerator} div {share.denominator})"
 
 
-def _ranked_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+def _ranked_shingles(benchmark: DataFrame, shingle_words: int, keep: Keep) -> DataFrame:
     """Each item's distinct shingles, with their number as ``size`` and their ``rank`` for the sketch.
 
     Shingles that many items share rank last, or a question template would make every item a candidate wherever it is.
     """
     texts = benchmark.selectExpr(f"{_ITEM} AS item", f"{TEXT} AS text").distinct()
-    shingles = _shingles(texts, range(1, shingle_words + 1), None)
-    spread = shingles.groupBy("hash").agg(*named(items="count(*)")).where("items > 1")
-    return shingles.join(spread, "hash", "left").selectExpr(
+    shingles = keep(_shingles(texts, range(1, shingle_words + 1), None))
+    spread = shingles.groupBy("hash").agg(*named(size="count(*)")).where("size > 1")
+    shared = join_groups(shingles, keep(spread), "hash").withColumnRenamed("size", "items")
+    return shared.selectExpr(
         *shingles.columns,
         "count(*) OVER (PARTITION BY item) AS size",
         "row_number() OVER (PARTITION BY item ORDER BY items NULLS FIRST, hash) AS rank",
