@@ -59,3 +59,55 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(pla
        max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """
+
+# CRC-32 bit by bit, with its reflected polynomial.
+_CRC32 = """xor(4294967295, list_reduce(
+    [get_bit(encode(feature)::BITSTRING, xor(place, 7)::INT)::BIGINT FOR place IN range(8 * strlen(feature))],
+    lambda crc, digit: xor(crc >> 1, xor(crc & 1, digit) * 3988292384), 4294967295))"""
+
+IMPORTANCE_SAMPLE = rf"""
+WITH texts AS (SELECT doc_id, text, false AS wanted FROM documents UNION ALL SELECT NULL, text, true FROM benchmark),
+split AS (
+    SELECT doc_id, wanted, regexp_extract_all({_LOWERED.format("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+),
+features AS (
+    SELECT doc_id, wanted, unnest(words) AS feature FROM split
+    UNION ALL SELECT doc_id, wanted, unnest(words[:-2]) || ' ' || unnest(words[2:]) FROM split
+),
+buckets AS (SELECT feature, {_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT feature FROM features)),
+hashed AS (SELECT doc_id, wanted, bucket FROM features JOIN buckets USING (feature)),
+counts AS (SELECT bucket, count_if(NOT wanted)::DOUBLE AS s, count_if(wanted)::DOUBLE AS t FROM hashed GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+),
+scored AS (
+    SELECT doc_id, eligible, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+           ('0x' || sha256('7:' || doc_id)[:8])::BIGINT::DOUBLE AS lot,
+           weight + floor(-1000 * ln(-ln((lot + 0.5) / 4294967296)))::BIGINT AS score
+    FROM (SELECT doc_id, len(words) >= 20 AS eligible FROM split WHERE NOT wanted)
+    LEFT JOIN hashed USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id, eligible
+)
+SELECT doc_id, n_features, weight, score,
+       if(eligible AND 4 * row_number() OVER best <= count(*) OVER (PARTITION BY eligible),
+          row_number() OVER best, NULL) AS rank
+FROM scored WINDOW best AS (PARTITION BY eligible ORDER BY score DESC, doc_id)
+"""
+
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+),
+levels AS (
+    SELECT (2 * sum(source_size) OVER unspent - sum(source_size) OVER () / 2) / sum(weight) OVER unspent AS level
+    FROM sources WINDOW unspent AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""

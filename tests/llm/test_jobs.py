@@ -34,11 +34,13 @@ def ruled_urls(spark, data):
         (jobs.exact_duplicate_groups, jobs_sql.EXACT_DUPLICATE_GROUPS),
         (ruled_urls, jobs_sql.URL_RULE_VERDICTS),
         (jobs.license_report, jobs_sql.BASE_NOTICE_PLACES),
+        (jobs.importance_sample, jobs_sql.IMPORTANCE_SAMPLE),
+        (jobs.source_mix, jobs_sql.SOURCE_TARGETS),
     ],
-    ids=["lines", "exact", "urls", "licenses"],
+    ids=["lines", "exact", "urls", "licenses", "importance", "mixing"],
 )
 def test_against_sql(spark, sample_data, job, sql):
-    expected = run_sql(sample_data, sql, also=["documents", "pages"])
+    expected = run_sql(sample_data, sql, also=["documents", "pages", "benchmark"])
     assert_same_rows(job(spark, sample_data).select(*expected.column_names), expected)
 
 
