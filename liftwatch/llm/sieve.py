@@ -13,7 +13,7 @@ from liftwatch.functions import named
 from liftwatch.llm.texts import TEXT_HASH
 from liftwatch.scratch import stored
 
-# The most 64-bit words in a sieve. They are broadcast packed into rows of so many, which comes to under 32 MB.
+# The most 64-bit words in a sieve. They are broadcast packed into rows of so many, which comes to 34 MB.
 SIEVE_WORDS = 3_840_000
 _PAGE_WORDS = 128
 
