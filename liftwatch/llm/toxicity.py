@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from liftwatch.functions import double, named
-from liftwatch.llm.texts import TEXT, TEXT_HASH, per_text, slices
+from liftwatch.llm.texts import TEXT, per_text, slices
 from liftwatch.llm.toxicity_features import FEATURES, Lexicon, distinct_terms, features
 from liftwatch.operators.frames import broadcast_if_small, grid
 from liftwatch.scratch import Keep, scratch_tables
@@ -98,7 +98,7 @@ def fit_toxicity(
     )
     with scratch_tables(documents.sparkSession) as keep:
         labelled = documents.select("doc_id", "text").join(broadcast_if_small(chosen, max_examples), "doc_id")
-        examples = _one_per_family(labelled, keep)
+        examples = keep(_one_per_family(labelled))
         counts = np.zeros((_FOLDS, 2))
         for fold, label, count in examples.groupBy("fold", "label").count().collect():
             counts[fold, label] = count
@@ -116,10 +116,10 @@ def fit_toxicity(
         return ToxicityModel(lexicon, fitted, calibrate(_with_raw_score(fitted, described.where(calibrates)), keep))
 
 
-def _one_per_family(labelled: DataFrame, keep: Keep) -> DataFrame:
+def _one_per_family(labelled: DataFrame) -> DataFrame:
     """One example per label and MinHash of the text, or the rare words of a much-copied text would pass for toxic.
 
-    The choice is made on serial numbers, so the texts stay where they are.
+    The shuffle is bounded by the sample, and gathers texts that would else be stored as a tiny file per input task.
     """
 
     def family(text: str) -> int:
@@ -127,11 +127,12 @@ def _one_per_family(labelled: DataFrame, keep: Keep) -> DataFrame:
         shingles = zip(*(words[skip:] for skip in range(min(len(words), 5))))
         return min(map(xxh32_intdigest, map(b" ".join, shingles)), default=0)
 
-    columns = named(text=TEXT, text_hash=TEXT_HASH, serial="monotonically_increasing_id()")
-    rows = keep(labelled.select("label", *columns, per_text(lambda: family, "bigint").alias("family")))
-    chosen = rows.groupBy("family", "label").agg(*named(serial="min_by(serial, struct(text_hash, serial))"))
-    examples = rows.join(broadcast_if_small(keep(chosen.select("serial")), rows.count()), "serial", "left_semi")
-    return examples.selectExpr("family", "label", "text", f"int(pmod(xxhash64(family), {_FOLDS})) AS fold")
+    return (
+        labelled.select("label", F.expr(f"{TEXT} AS text"), per_text(lambda: family, "bigint").alias("family"))
+        .groupBy("family", "label")
+        .agg(*named(text="min(text)"))
+        .selectExpr("*", f"int(pmod(xxhash64(family), {_FOLDS})) AS fold")
+    )
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
