@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from liftwatch.llm.texts import literal
@@ -47,13 +48,13 @@ def _laid_out(symbols: str, slots: str = "[0-9]") -> str:
     return let("symbols", f"split({symbols}, '')", f"array_join({characters}, '')")
 
 
-def _by_character(part: str) -> tuple[str, str, str]:
-    """``read``, ``radices`` and ``write`` for a part in which each character stays within its alphabet, if it has one."""
+def _by_character(part: str, alphabets: Sequence[str] = ("09", "AZ")) -> tuple[str, str, str]:
+    """``read``, ``radices`` and ``write`` for a part in which each character stays within its alphabet, or as it is."""
 
     def each(inside: str, outside: str) -> str:
         cases = (
             f"WHEN ascii(symbol) BETWEEN {first} AND {last} THEN {inside.format(first=first, size=last - first + 1)}"
-            for first, last in (map(ord, alphabet) for alphabet in ALPHABETS)
+            for first, last in (map(ord, alphabet) for alphabet in alphabets)
         )
         return f"transform(split({part}, ''), symbol -> CASE {' '.join(cases)} ELSE {outside} END)"
 
@@ -66,7 +67,7 @@ def _labelled(pattern: str, label: str, ending: str = "''") -> Format:
     """A value that is always valid, and is permuted between the ``label`` that opens it and its ``ending``."""
     opening = f"regexp_extract(value, {literal('^' + label)}, 0)"
     middle = f"substr(left(value, length(value) - length({ending})), length({opening}) + 1)"
-    read, radices, written = _by_character(middle)
+    read, radices, written = _by_character(middle, ALPHABETS)
     return Format(pattern, "true", read, radices, f"{opening} || {written} || {ending}")
 
 
@@ -198,6 +199,9 @@ def _credential() -> Format:
     return _labelled(rf"A[KS]IA[A-Z\d]{{16}}|{assigned}", r"""(?:[^=:]*[=:] ?["']?|A[KS]IA)""", closing_quote)
 
 
+# No format starts like a word of prose, so one quick look rules out most places before any pattern is tried.
+PROSE = r"[A-Za-z\x{C0}-\x{1FFF}]{0,24}+\.?[\s,](?![=:])"
+
 FORMATS = {
     "email": _email(),
     "credential": _credential(),

@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.llm.pseudonym_formats import FORMATS, Format, let
+from liftwatch.llm.pseudonym_formats import FORMATS, PROSE, Format, let
 from liftwatch.llm.texts import TEXT, literal
 
 _ROUNDS = 10
@@ -42,7 +42,7 @@ def pseudonymize(
     if not secret or not kinds or set(kinds) - set(FORMATS):
         raise ValueError(f"give a secret and some of the kinds {', '.join(FORMATS)}")
     formats = {kind: form for kind, form in FORMATS.items() if kind in kinds}
-    ahead = literal(rf"(?<!\w)(?=({'|'.join(form.pattern for form in formats.values())})(?!\w))")
+    ahead = literal(rf"(?<!\w)(?!{PROSE})(?=({'|'.join(form.pattern for form in formats.values())})(?!\w))")
     taken = "covered[at] = 0 AND match.value IS NOT NULL"
     shown = _bound(_permuted(formats, secret, reverse), kind="match.kind", value="match.value")
     rest = f"substr(chunks[at + 1], IF({taken}, length(match.value), covered[at]) + 1)"
