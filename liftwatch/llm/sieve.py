@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,7 +62,13 @@ class Sieve:
 
 
 def file_lot(documents: DataFrame) -> list[Column]:
-    """The column ``lot``, a hash of each row's file, if the rows come from files. A filter on it skips whole files."""
+    """The column ``lot``, a hash of each row's file, on which a filter skips whole files; or nothing.
+
+    The rows must come straight from their files. After a step such as ``distinct``, a row's file can vary between runs.
+    """
+    steps = re.findall(r"^\W*(\w+)", documents._jdf.queryExecution().optimizedPlan().treeString(), re.MULTILINE)
+    if not set(steps) <= {"Project", "Filter", "Relation"}:
+        return []
     try:
         return [F.xxhash64(documents.metadataColumn("_metadata")["file_path"]).alias("lot")]
     except AnalysisException:

@@ -59,6 +59,7 @@ def test_a_part_reads_only_its_own_files(filed):
     rows = filed.select("text", *sieve.file_lot(filed))
     read = [scan_figure(rows.where(f"pmod(lot, 3) = {part}"), "numFiles") for part in range(3)]
     assert sum(read) == 40 and all(read)
+    assert sieve.file_lot(filed.where("doc_id > 0").select("text")) and not sieve.file_lot(filed.distinct())
 
 
 def test_a_sieve_is_packed_and_passes_what_is_wanted_in_sql_and_in_tasks(spark):
