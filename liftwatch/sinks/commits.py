@@ -1,4 +1,4 @@
-"""A table's bookkeeping as a series of snapshots, so that opening it costs the same however long it has been written."""
+"""A table's bookkeeping as a series of snapshots, so that opening it costs the same after any number of writes."""
 
 from __future__ import annotations
 

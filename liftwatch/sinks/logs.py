@@ -74,7 +74,7 @@ class LogStore:
         self._route(lines, f"{_STREAMED}{day}", adding)
 
     def stored_lines(self) -> DataFrame:
-        """Every line that :meth:`store_lines` has written, wherever it went."""
+        """Every line in the store, wherever it went."""
         columns = {"load_id": "string", "line_id": "bigint", "received_at": "timestamp", "time": "timestamp"}
         quarantine = files.child(self.folder, "quarantine", "action_lines")
         lines = read_stored(self.spark, quarantine, ddl({**columns, "service": "string", "status": "string"}))

@@ -5,12 +5,13 @@ from datetime import date, timedelta
 
 import pytest
 
-from liftwatch import Warehouse, files
+from liftwatch import Warehouse
 from liftwatch.operators.events import with_ctr
 from liftwatch.operators.registry import Register
 from liftwatch.periods import as_utc
 from liftwatch.plans import ingestion, streams
 from liftwatch.plans.ingestion_sql import EXPERIMENT_UNITS_UPSERT
+from liftwatch.sinks.commits import CommitLog
 from liftwatch.sinks.registered import RegisteredUnits
 from tests.support import Stopped, action, assert_same_rows, feed_log, run_sql, stopping, tuples, write_tables
 
@@ -25,7 +26,7 @@ def arrivals(day):
     users = [*range(8), 100 + day, None]
     times = (noon - timedelta(days=draw.choice([0, 0, 0, 2]), minutes=draw.randrange(721)) for _ in range(40))
     kinds = ["view", "view", "like", None]
-    return [action(draw.choice(users), time, draw.choice(kinds), arm=draw.randrange(4), received=noon) for time in times]
+    return [action(draw.choice(users), at, draw.choice(kinds), arm=draw.randrange(4), received=noon) for at in times]
 
 
 @pytest.fixture
@@ -48,7 +49,7 @@ STEADY = experiment(1, 2)
 EDITS = {
     "added and withdrawn": [[], [experiment(2, 3, 9)], [], [experiment(2, 3, 9)]],
     "ended and reopened": [[experiment(2, 3)], [experiment(2, 3, 4)], [experiment(2, 3, 5)], [experiment(2, 3)]],
-    "made to run backwards": [[experiment(2, 4, 6)], [experiment(2, 4, 1)], [experiment(2, 4, 2)], [experiment(2, 4, 4)]],
+    "run backwards": [[experiment(2, 4, 6)], [experiment(2, 4, 1)], [experiment(2, 4, 2)], [experiment(2, 4, 4)]],
     "redefined": [[experiment(2, 3)], [experiment(2, 1)], [experiment(2, 1, 5, (0, 2))], [experiment(2, None)]],
 }
 
@@ -65,7 +66,7 @@ def test_a_stop_during_a_correction_neither_loses_nor_repeats_it(tables, upsert,
     data = tables(range(1, 8), experiment(1, 2, 4), experiment(2, 5))
     with stopping(RegisteredUnits, "apply", at_call=1), pytest.raises(Stopped):
         upsert(data)
-    with stopping(files, "create_marker", at_call=4), pytest.raises(Stopped):
+    with stopping(CommitLog, "commit", at_call=1), pytest.raises(Stopped):
         upsert(tables(range(1, 8)))
     assert_same_rows(upsert(data), run_sql(data, EXPERIMENT_UNITS_UPSERT))
     folders = set(tmp_path.glob("experiment_units/0*"))
@@ -84,7 +85,8 @@ def test_going_back_for_rows_that_turned_up_keeps_the_edits(tables, upsert):
 def test_edits_need_only_the_rows_of_the_days_that_they_concern(tables, upsert):
     upsert(tables(range(1, 7), STEADY))
     edited = experiment(1, 2, 4), experiment(2, 4)
-    assert_same_rows(upsert(tables(range(4, 7), *edited)), run_sql(tables(range(1, 7), *edited), EXPERIMENT_UNITS_UPSERT))
+    from_the_whole_log = run_sql(tables(range(1, 7), *edited), EXPERIMENT_UNITS_UPSERT)
+    assert_same_rows(upsert(tables(range(4, 7), *edited)), from_the_whole_log)
 
 
 def test_an_edit_that_needs_expired_rows_fails_unless_it_may_do_without(tables, upsert):
