@@ -154,9 +154,14 @@ def _phone() -> Format:
 
 
 def _international_phone() -> Format:
-    """Any other number of 8 to 15 digits after a plus sign. The first three, which hold the country code, stay."""
+    """Any other number of 8 to 15 digits after a plus sign. The first three, which hold the country code, stay.
+
+    It has no check that would tell where it ends, so it stops before what is shaped like a date, a card or the like.
+    """
     read, radices, permuted = _by_character(f"substr({_digits('value')}, 4)")
-    return Format(r"\+[2-9](?:[ ()-]{0,2}\d){7,14}", "true", read, radices, _laid_out(permuted))
+    digit, another = r"[ ()-]{0,2}\d", r"\d{1,4}[./-][\d./-]{5}|\(\d{3}\)|(?:\d{4} ){3}\d{4}(?! \d{4}\b(?!-))"
+    pattern = rf"\+[2-9](?:{digit}){{7}}(?:(?! (?:{another})){digit}){{0,7}}"
+    return Format(pattern, "true", read, radices, _laid_out(permuted))
 
 
 def _ip_address() -> Format:
