@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import atexit
 import itertools
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.files import OwnFolder, child
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+# The folders of the tables that were stored outside any scope, and of those in the current one.
+_unscoped: list[OwnFolder] = []
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch scope")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -41,8 +45,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame, name: str = "table") -> DataFrame:
     """Like :func:`materialize`, as a Parquet table: compact, readable by column, and with a true size for joins."""
     folder = OwnFolder(frame.sparkSession, scratch_root(frame.sparkSession), name)
-    if scope := _scope.get():
-        scope.enter_context(folder)
+    _scope.get(_unscoped).append(folder)
     return _written(frame, child(folder.path, "rows"))
 
 
@@ -50,15 +53,24 @@ def stored(frame: DataFrame, name: str = "table") -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends, the tables that this thread has :func:`stored` within it.
 
-    An operator's result may read such tables, so write or collect it inside the block. Outside any scope they are left
-    to the storage's retention policy.
+    An operator's result may read such tables, so write or collect it inside the block. Outside any scope they last
+    until the program ends.
     """
-    with ExitStack() as folders:
-        outer = _scope.set(folders)
-        try:
-            yield
-        finally:
-            _scope.reset(outer)
+    outer = _scope.set(folders := [])
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+@atexit.register
+def _remove_unscoped_tables() -> None:
+    """If Spark's process has gone first, they are left to the storage's retention policy."""
+    with suppress(Py4JError, OSError):
+        for folder in _unscoped:
+            folder.remove()
 
 
 @contextmanager
