@@ -14,12 +14,14 @@ SKEW_PRONE_JOBS = [
     "activation_funnel",
     "app_report_by_os",
     "arm_crossover_users",
+    "ctr_change_attribution",
     "experiment_scorecard",
     "ingest_action_lines",
     "load_feed",
     "log_quality_audit",
     "message_reply_times",
     "messenger_components",
+    "next_experiment_split",
     "report_restatements",
     "stream_line_ingest",
     "treatment_spillover_hops",
