@@ -13,8 +13,10 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from liftwatch import files
 from liftwatch.functions import named
 from liftwatch.periods import EPOCH, MICROSECOND, Moment, Period, as_utc
 from liftwatch.sinks.merged import MergedTable
@@ -41,6 +43,10 @@ class Instalment(NamedTuple):
         """The SQL that selects its rows."""
         return Period(EPOCH + self.first * MICROSECOND, EPOCH + (self.last + 1) * MICROSECOND).holds("received_at")
 
+    def is_cut_by(self, edges: Sequence[int]) -> bool:
+        """Whether these sorted cuts put any of its rows into another delivery."""
+        return not self.delivery - 1 == bisect_right(edges, self.first) == bisect_right(edges, self.last)
+
 
 def missing_instalments(
     table: MergedTable, logs: Sequence[DataFrame], cuts: Sequence[Moment], open_end: bool = True
@@ -54,7 +60,15 @@ def missing_instalments(
     edges = sorted((as_utc(cut) - EPOCH) // MICROSECOND for cut in cuts)
     merged = _merged(table)
     missing = _behind(merged, arrivals, edges)
-    sound = _sound_instalments(merged, missing, arrivals, edges)
+    growth = [0] * len(merged)
+    # Normally the count of all rows, which Parquet has at hand, tells that no merged range has changed.
+    if merged and arrivals.count() != sum(instalment.rows for instalment in [*merged, *missing]):
+        checked = _CheckedFiles(table, logs)
+        if any(instalment.is_cut_by(edges) for instalment in merged) or checked.others_reach_back(merged[-1].last):
+            growth = _growth(merged, arrivals)
+        if max(growth) <= 0:
+            checked.include_all()
+    sound = _sound_instalments(merged, growth, edges)
     if sound < len(merged):
         _log.warning("the log or its cuts have changed, so %s goes back to instalment %d", table.path, sound)
         table.rewind(merged[sound].label)
@@ -79,19 +93,55 @@ def _behind(merged: Sequence[Instalment], arrivals: DataFrame, edges: Sequence[i
     return sorted(Instalment(*row) for row in found.collect())
 
 
-def _sound_instalments(
-    merged: Sequence[Instalment], missing: Sequence[Instalment], arrivals: DataFrame, edges: Sequence[int]
-) -> int:
-    """How many of the first instalments can stay. Normally the count of all rows, which Parquet has at hand, tells."""
-    growth = [0] * len(merged)
-    if merged and arrivals.count() != sum(instalment.rows for instalment in [*merged, *missing]):
-        position = _edges_passed([instalment.last + 1 for instalment in merged])
-        counts = dict(arrivals.dropna().groupBy(*named(position=position)).count().collect())
-        growth = [counts.get(position, 0) - instalment.rows for position, instalment in enumerate(merged)]
-    for position, (delivery, first, last, _) in enumerate(merged):
-        if growth[position] > 0 or not delivery - 1 == bisect_right(edges, first) == bisect_right(edges, last):
+class _CheckedFiles(MergedTable):
+    """The files of some logs that are known to hold no unmerged row within a merged range.
+
+    Once old rows expire, the count of all rows says nothing. This spares each later run from reading every arrival.
+    """
+
+    schema = "file bigint"
+
+    def __init__(self, table: MergedTable, logs: Sequence[DataFrame]) -> None:
+        super().__init__(table.spark, files.child(table.path, "_checked_files"))
+        try:
+            rows = reduce(DataFrame.union, (log.select("received_at", log.metadataColumn("_metadata")) for log in logs))
+        except AnalysisException:
+            self._arrivals = None
+        else:
+            written = "_metadata.file_modification_time"
+            identity = f"xxhash64(_metadata.file_path, _metadata.file_size, {written})"
+            self._arrivals = rows.select("received_at", *named(file=identity, written=f"unix_micros({written})"))
+
+    def others_reach_back(self, until: int) -> bool:
+        """Whether another file has a row that had arrived by that microsecond. Logs that are not files always may."""
+        if self._arrivals is None or not self._parts:
+            return True
+        others = self._arrivals.select("file", "written").distinct().join(self.read(), "file", "left_anti")
+        (oldest,) = others.selectExpr("min(written)").first()
+        if oldest is None:
+            return False
+        early = self._arrivals.where(f"written >= {oldest} AND {_ARRIVAL} <= {until}").select("file").distinct()
+        return not early.join(self.read(), "file", "left_anti").isEmpty()
+
+    def include_all(self) -> None:
+        if self._arrivals is not None:
+            self.resumed().replace(self._arrivals.select("file").distinct(), self._merges)
+
+
+def _growth(merged: Sequence[Instalment], arrivals: DataFrame) -> list[int]:
+    """How many rows each merged range has gained or lost. This reads every arrival."""
+    position = _edges_passed([instalment.last + 1 for instalment in merged])
+    counts = dict(arrivals.dropna().groupBy(*named(position=position)).count().collect())
+    return [counts.get(position, 0) - instalment.rows for position, instalment in enumerate(merged)]
+
+
+def _sound_instalments(merged: Sequence[Instalment], growth: Sequence[int], edges: Sequence[int]) -> int:
+    """How many of the first instalments can stay."""
+    for position, instalment in enumerate(merged):
+        if growth[position] > 0 or instalment.is_cut_by(edges):
             if min(growth[position:]) < 0:
-                raise ValueError(f"delivery {delivery} has gained rows or a cut, but its earlier rows are gone")
+                problem = "has gained rows or a cut, but its earlier rows are gone"
+                raise ValueError(f"delivery {instalment.delivery} {problem}")
             return position
     return len(merged)
 

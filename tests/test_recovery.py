@@ -5,7 +5,9 @@ import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -13,14 +15,24 @@ from liftwatch import Warehouse, files, scratch
 from liftwatch.operators.frames import grid
 from liftwatch.periods import as_utc
 from liftwatch.plans import ingestion, ingestion_sql, reports
-from liftwatch.sinks import incremental
+from liftwatch.sinks import deliveries, incremental
 from liftwatch.sinks.deliveries import missing_instalments
 from liftwatch.sinks.incremental import DailyKpis, FirstEntries
 from liftwatch.sinks.merged import MergedTable
 from liftwatch.sinks.outbox import Outbox, scheduled_run_id, scheduled_run_id_sql
 from liftwatch.sinks.partitions import read_stored, write_partition
 from liftwatch.sinks.runs import RunOutput
-from tests.support import Stopped, action, assert_same_rows, feed_log, run_sql, stopping, tuples, write_tables
+from tests.support import (
+    Stopped,
+    action,
+    arrow_table,
+    assert_same_rows,
+    feed_log,
+    run_sql,
+    stopping,
+    tuples,
+    write_tables,
+)
 
 
 class Totals(MergedTable):
@@ -112,6 +124,24 @@ def test_a_new_cut_divides_a_merged_delivery_unless_its_rows_are_gone(spark, tmp
         run("too late", [4], ["2023-01-02", "2023-01-03"])
 
 
+def test_a_log_whose_old_files_expire_is_read_whole_again_only_if_a_new_file_reaches_back(spark, tmp_path):
+    log = tmp_path / "data" / "feed_actions"
+    log.mkdir(parents=True)
+
+    def views_and_whole_reads(file, *times):
+        """A file of the same name is overwritten, which expires its rows."""
+        pq.write_table(arrow_table("feed_actions", [action(1, f"2023-01-{time}") for time in times]), log / file)
+        with mock.patch.object(deliveries, "_growth", wraps=deliveries._growth) as reading:
+            table = ingestion.daily_kpi_upsert(spark, str(log.parent), cuts=[], output=str(tmp_path))
+        return table.selectExpr("sum(views)").first()[0], reading.call_count
+
+    assert views_and_whole_reads("even", "02") == (1, 0)
+    assert views_and_whole_reads("even", "04") == (2, 1)
+    assert views_and_whole_reads("odd", "05 10:00", "05 12:00") == (4, 0)
+    assert views_and_whole_reads("even", "06") == (5, 0)
+    assert views_and_whole_reads("late", "05 11:00") == (6, 1)
+
+
 def test_a_row_timed_ahead_counts_once_the_run_time_has_passed_it(spark, tmp_path):
     ahead = [action(user, "2023-01-04 12:00", received="2023-01-02") for user in (1, 5)]
     first = write_tables(tmp_path / "first", feed_actions=[action(1, "2023-01-02"), *ahead])
