@@ -7,10 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from liftwatch import files
+from liftwatch import scratch
 from liftwatch.llm.jobs import PACKING_TOKENIZER
 from liftwatch.llm.texts import tokenizer_file
-from liftwatch.scratch import scratch_root
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
 
 # The texts are made up for the test, and so is the insult.
@@ -35,14 +34,16 @@ def data(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_exactly_the_clean_text_is_packed_and_nothing_else_is_left(spark, data):
-    before = set(files.names_in(spark, scratch_root(spark)))
+def test_exactly_the_clean_text_is_packed_and_nothing_else_is_left(spark, data, tmp_path, monkeypatch):
+    # Other programs may be writing to the session's own checkpoint folder.
+    for module in (scratch, corpus_pipeline):
+        monkeypatch.setattr(module, "scratch_root", lambda session: str(tmp_path))
     tokenizer, ids = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), {}
     for piece in corpus_pipeline.run(spark, data).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     trimmed = {doc_id: prose(doc_id, 60) for doc_id in WITH_FOOTER} | {404: WITH_FOOTER[404]}
     assert {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == CLEAN | trimmed
-    assert [name.split("-")[0] for name in set(files.names_in(spark, scratch_root(spark))) - before] == ["packing"]
+    assert [folder.name.split("-")[0] for folder in tmp_path.iterdir()] == ["packing"]
 
 
 def test_labels_that_list_only_the_toxic_documents_drop_no_row(spark, tmp_path):
