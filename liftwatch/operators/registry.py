@@ -13,7 +13,7 @@ from liftwatch.operators.comparisons import welch_by_metric
 from liftwatch.operators.events import LIKES, VIEWS, with_ctr
 from liftwatch.operators.frames import attach, including
 from liftwatch.operators.inference import benjamini_hochberg, with_verdict
-from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR, arm_events, linearized_likes
+from liftwatch.operators.units import IS_CONTROL, IS_TREATMENT, PAIR, PAIR_SCHEMA, arm_events, linearized_likes
 from liftwatch.periods import ALL_TIME, DAY, Period, as_utc
 from liftwatch.scratch import materialize
 
@@ -21,6 +21,7 @@ SCORECARD_METRICS = ("views", "likes", "ctr", "linearized_likes")
 
 # The columns of the register that decide which rows belong to an experiment.
 DEFINITION = ("experiment_id", "start_date", "end_date", *PAIR)
+DEFINITION_SCHEMA = f"experiment_id bigint, start_date date, end_date date, {PAIR_SCHEMA}"
 LAST_DATE = f"coalesce(end_date, DATE '{date.max}')"
 
 _PROBLEM = """CASE WHEN start_date IS NULL THEN 'no_start_date'
@@ -47,6 +48,13 @@ class Register:
             return cls(usable, size, ALL_TIME)
         return cls(usable, size, Period(as_utc(first), None if last == date.max else as_utc(last) + DAY))
 
+    def covers(self, day: str) -> str:
+        """SQL for whether a date lies in ``period``, in a form that a scan can skip by. Without experiments none does."""
+        if not self.size:
+            return "false"
+        last = (self.period.end - DAY).date() if self.period.end else date.max
+        return f"{day} >= DATE '{self.period.start.date()}' AND {day} <= DATE '{last}'"
+
     def fingerprint(self) -> int:
         """A number that changes with any usable experiment's definition, but not with its title or the rows' order."""
         definition = f"to_json(struct({', '.join(DEFINITION)}))"
@@ -58,17 +66,18 @@ def unusable_experiments(experiments: DataFrame) -> DataFrame:
     return experiments.selectExpr("*", f"{_PROBLEM} AS problem").where("problem IS NOT NULL")
 
 
+def unit_days(feed: DataFrame, period: Period) -> DataFrame:
+    """Each unit's ``views``, ``likes`` and ``first_seen`` per date."""
+    days = arm_events(feed, period).groupBy("exp_group", "user_id", "date")
+    return days.agg(*named(views=VIEWS, likes=LIKES, first_seen="min(time)"))
+
+
 def experiment_days(feed: DataFrame, register: Register) -> DataFrame:
-    """Each unit's ``views``, ``likes`` and ``first_seen`` per date, once for every experiment that holds it.
+    """The :func:`unit_days`, once for every experiment that holds them.
 
     Events are reduced before they are copied to the experiments that overlap.
     """
-    days = (
-        arm_events(feed, register.period)
-        .groupBy("exp_group", "user_id", "date")
-        .agg(*named(views=VIEWS, likes=LIKES, first_seen="min(time)"))
-    )
-    return in_experiments(days, register)
+    return in_experiments(unit_days(feed, register.period), register)
 
 
 def in_experiments(days: DataFrame, register: Register) -> DataFrame:

@@ -16,6 +16,7 @@ from liftwatch.operators.registry import Register
 from liftwatch.operators.texts import ALERT_MESSAGE
 from liftwatch.sinks.incremental import DailyKpis
 from liftwatch.sinks.logs import LogStore
+from liftwatch.sinks.monitored import MonitoredArms
 from liftwatch.sinks.runs import output_folder
 from liftwatch.sources.tables import Warehouse
 from liftwatch.streaming import intraday, upkeep
@@ -104,11 +105,15 @@ def stream_line_ingest(
 def stream_experiment_monitor(
     spark: SparkSession, data: str, *, output: str | None = None, every: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Keep the size and CTR of both arms of every registered experiment current while it runs."""
+    """Keep the size and CTR of both arms of every registered experiment current while it runs.
+
+    An experiment that is added, edited or withdrawn is corrected from stored daily counts, without reading the log
+    again: at the next start or, with ``every``, before the next batch.
+    """
     tables, run = Warehouse(spark, data), _run(spark, output, every)
     feed = tables.stream("feed_actions", max_files, needs=["action", "exp_group"])
-    await_all(upkeep.monitor_experiments(feed, Register.of(tables.table("experiments")), run))
-    return upkeep.stored_arms(run)
+    await_all(upkeep.monitor_experiments(feed, lambda: Register.of(tables.table("experiments")), run))
+    return MonitoredArms(spark, run.folder).read()
 
 
 def stream_service_adoption(

@@ -20,7 +20,7 @@ from liftwatch.sinks.commits import CommitLog, set_aside
 _log = logging.getLogger(__name__)
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """The folder that merge number ``last`` wrote. It holds the rows of the merges from ``first`` to ``last``."""
 
     name: str
@@ -79,7 +79,7 @@ class MergedTable:
         if files.exists(spark, files.child(path, "_merged")):
             raise ValueError(f"{path} has the layout of version 0.1, which cannot be resumed; use a new folder")
         self._commits = CommitLog(spark, path)
-        self._parts = [_Part.named(name) for name in self._commits.state.get("parts", [])]
+        self._parts = [Part.named(name) for name in self._commits.state.get("parts", [])]
         self._merged = _Merged(*self._commits.state.get("merged", []))
         self._written: list[files.OwnFolder] = []
 
@@ -137,13 +137,13 @@ class MergedTable:
         return self._parts[-1].last + 1 if self._parts else 0
 
     @contextmanager
-    def _next_part(self, delivery: object, superseded: Sequence[_Part]) -> Iterator[str]:
+    def _next_part(self, delivery: object, superseded: Sequence[Part]) -> Iterator[str]:
         """Give a new folder, and commit it when the block ends."""
         previous = [part.name for part in self._current()]
         span = f"{min((part.first for part in superseded), default=self._merges)}-{self._merges}"
         folder = files.OwnFolder(self.spark, self.path, f"{self._commits.next_serial:010d}-{span}-{delivery}")
         yield folder.path
-        parts = [part for part in self._parts if not (self.tidy and part in superseded)] + [_Part.named(folder.name)]
+        parts = [part for part in self._parts if not (self.tidy and part in superseded)] + [Part.named(folder.name)]
         merged = self._merged.plus(str(delivery))
         self._commits.commit({"parts": [part.name for part in parts], "previous": previous, "merged": merged})
         _log.info("merged delivery %s into %s", delivery, self.path)
@@ -153,7 +153,7 @@ class MergedTable:
             self._remove_own_folders(but=set(previous))
             self._written.append(folder)
 
-    def _due_for_folding(self) -> list[_Part]:
+    def _due_for_folding(self) -> list[Part]:
         """The next folder holds as many merges as the greatest power of ``fan_in`` that divides their number."""
         merges = self._merges + 1
         span = merges if self.fan_in == 1 else 1
@@ -166,12 +166,12 @@ class MergedTable:
             self._written.remove(folder)
             folder.remove()
 
-    def _write(self, changes: DataFrame, folded: Sequence[_Part], folder: str) -> None:
-        stored = self._rows(folded)
+    def _write(self, changes: DataFrame, folded: Sequence[Part], folder: str) -> None:
+        stored = self._retained(self._rows(folded))
         rows = self._combined(stored.union(changes.select(*stored.columns)))
         self._arranged(rows).write.parquet(files.child(folder, "rows"))
 
-    def _current(self) -> list[_Part]:
+    def _current(self) -> list[Part]:
         """The folders that together hold every merge once, newest first."""
         parts = self._parts[-1:]
         for part in reversed(self._parts):
@@ -179,12 +179,16 @@ class MergedTable:
                 parts.append(part)
         return parts
 
-    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._read(self.schema, *(files.child(self.path, part.name, "rows") for part in parts))
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        return self._beside(parts, "rows", self.schema)
 
     def _latest(self, name: str, schema: str) -> DataFrame:
         """A small table that every merge writes whole beside its rows."""
-        return self._read(schema, *(files.child(self.path, part.name, name) for part in self._parts[-1:]))
+        return self._beside(self._parts[-1:], name, schema)
+
+    def _beside(self, parts: Sequence[Part], name: str, schema: str) -> DataFrame:
+        """One of the tables that lie side by side in every folder."""
+        return self._read(schema, *(files.child(self.path, part.name, name) for part in parts))
 
     def _read(self, schema: str, *paths: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else grid(self.spark, schema, [])
@@ -193,6 +197,10 @@ class MergedTable:
         """One row per key, from stored and delivered rows together."""
         return _by_key(rows, self.combine)
 
+    def _retained(self, stored: DataFrame) -> DataFrame:
+        """Those of the stored rows or totals that are still worth rewriting."""
+        return stored
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -214,14 +222,14 @@ class TotalledTable(MergedTable):
         """Write the new totals of the groups that a delivery touches. A retry calls this again."""
         raise NotImplementedError
 
-    def _write(self, changes: DataFrame, folded: Sequence[_Part], folder: str) -> None:
+    def _write(self, changes: DataFrame, folded: Sequence[Part], folder: str) -> None:
         if folded:
             changes = materialize(self._combined(changes.select(*self._rows([]).columns)))
         super()._write(changes, folded, folder)
         differences = self._differences(changes if folded else self._read(self.schema, files.child(folder, "rows")))
         combine = {**self.combine, **dict.fromkeys(self.per_user, "sum"), "touched": "any"}
         schema = _by_key(differences, combine).schema.toNullable().toDDL()
-        earlier = self._latest("totals", schema).withColumn("touched", F.lit(False))
+        earlier = self._retained(self._latest("totals", schema)).withColumn("touched", F.lit(False))
         totals = _by_key(differences.unionByName(earlier), combine)
         totals.write.parquet(files.child(folder, "totals"))
         self._publish(self._read(schema, files.child(folder, "totals")).where("touched"))

@@ -17,6 +17,7 @@ from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,16 @@ def write_partition(frame: DataFrame, table: str, key: str, value: object, by: E
     return spark.read.schema(frame.schema).parquet(files.child(table, partition))
 
 
-def upsert_summaries(frame: DataFrame, table: str, *keys: str) -> None:
-    """Insert or replace the partitions that ``frame`` has rows for; each has few rows and becomes one file."""
+def upsert_summaries(frame: DataFrame, table: str, *keys: str, emptied: Sequence[Sequence] = ()) -> None:
+    """Insert or replace the partitions that ``frame`` has rows for; each has few rows and becomes one file.
+
+    The partitions with the key values in ``emptied`` lose their rows in the same commit.
+    """
     with replacing(frame.sparkSession, table, len(keys)) as folder:
         write_summaries(frame, folder, *keys)
+        for values in emptied:
+            partition = (f"{key}={quote(str(value), safe='')}" for key, value in zip(keys, values, strict=True))
+            files.create_marker(frame.sparkSession, files.child(folder, *partition, "_emptied"))
 
 
 def write_summaries(frame: DataFrame, folder: str, *keys: str) -> None:

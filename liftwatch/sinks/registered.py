@@ -11,8 +11,15 @@ from liftwatch import files
 from liftwatch.functions import named
 from liftwatch.functions.clock import utc_date
 from liftwatch.operators.frames import attach
-from liftwatch.operators.registry import DEFINITION, LAST_DATE, Register, experiment_days, in_experiments
-from liftwatch.operators.units import PAIR, PAIR_SCHEMA, arm_events
+from liftwatch.operators.registry import (
+    DEFINITION,
+    DEFINITION_SCHEMA,
+    LAST_DATE,
+    Register,
+    experiment_days,
+    in_experiments,
+)
+from liftwatch.operators.units import PAIR, arm_events
 from liftwatch.periods import ALL_TIME, Period
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
@@ -20,7 +27,7 @@ from liftwatch.sinks.merged import MergedTable
 
 _log = logging.getLogger(__name__)
 
-_DEFINITIONS = f"experiment_id bigint, start_date date, end_date date, {PAIR_SCHEMA}, revision bigint"
+_DEFINITIONS = f"{DEFINITION_SCHEMA}, revision bigint"
 _CENSUS = "exp_group int, date date, rows bigint"
 
 

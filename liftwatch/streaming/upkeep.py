@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from liftwatch.functions import named
-from liftwatch.operators.events import CTR, app_events
-from liftwatch.operators.registry import Register, experiment_days
-from liftwatch.operators.units import IS_CONTROL
+from liftwatch.operators.events import app_events
+from liftwatch.operators.registry import Register
 from liftwatch.scratch import materialize
-from liftwatch.sinks.commits import CommitLog
 from liftwatch.sinks.incremental import DailyKpis
 from liftwatch.sinks.logs import LogStore
-from liftwatch.sinks.merged import MergedTable, TotalledTable
-from liftwatch.sinks.partitions import upsert_summaries
+from liftwatch.sinks.merged import MergedTable
+from liftwatch.sinks.monitored import MonitoredArms
 from liftwatch.streaming.runner import StreamRun
 
-_ARMS_SCHEMA = (
-    "experiment_id bigint, role string, exp_group int, "
-    "users bigint, views bigint, likes bigint, global_ctr double, mean_ctr double"
-)
-
 
 def keep_daily_kpis(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     """Apply each batch to :class:`DailyKpis` as one delivery."""
@@ -34,45 +29,22 @@ def ingest_lines(lines: DataFrame, run: StreamRun, compact: bool = False) -> Str
     return run.start(lines.writeStream.foreachBatch(lambda batch, _: store.append_lines(batch, compact)), "lines")
 
 
-class _MonitoredUnits(TotalledTable):
-    schema = "experiment_id bigint, role string, exp_group int, user_id bigint, views bigint, likes bigint"
-    combine = {"views": "sum", "likes": "sum"}
-    group = ("experiment_id", "role", "exp_group")
-    per_user = {"users": "1L", "viewers": "bigint(views > 0)", "ctr_sum": f"nvl({CTR}, 0)"}
-
-    def __init__(self, run: StreamRun) -> None:
-        super().__init__(run.spark, run.path("monitored_units"))
-        self.published = run.path("experiment_arms")
-
-    def _publish(self, totals: DataFrame) -> None:
-        rates = named(global_ctr=CTR, mean_ctr="try_divide(ctr_sum, viewers)")
-        arms = totals.select(*self.group, "users", "views", "likes", *rates)
-        upsert_summaries(arms, self.published, "experiment_id", "role")
+def monitor_experiments(feed: DataFrame, read_register: Callable[[], Register], run: StreamRun) -> StreamingQuery:
+    """Apply each batch to :class:`MonitoredArms`, under the register as it stands.
 
-
-def monitor_experiments(feed: DataFrame, register: Register, run: StreamRun) -> StreamingQuery:
-    """Add each batch to the stored units, and correct the figures of their arms by what it changes in them.
-
-    A stream cannot go back to earlier batches, so it refuses to resume under a register that has been edited.
+    The register is read at the start, and by a stream that keeps running also before every batch.
     """
-    units, definitions = _MonitoredUnits(run).resumed(), {"fingerprint": register.fingerprint()}
-    started_with = CommitLog(run.spark, units.path, "_register")
-    if not started_with.state:
-        started_with.commit(definitions)
-    if started_with.state != definitions:
-        raise ValueError(f"the experiments have changed since {run.folder} was started; use a new folder")
+    arms = MonitoredArms(run.spark, run.folder).resumed()
+    arms.follow(read_register())
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        role = f"IF({IS_CONTROL}, 'control', 'treatment') AS role"
-        units.merge(experiment_days(batch, register).selectExpr("*", role), batch_id)
+        if run.every:
+            arms.follow(read_register())
+        arms.apply(batch, batch_id)
 
     return run.start(feed.writeStream.foreachBatch(refresh), "experiment_arms")
 
 
-def stored_arms(run: StreamRun) -> DataFrame:
-    return run.read("experiment_arms", _ARMS_SCHEMA)
-
-
 class _Adopters(MergedTable):
     schema = "user_id bigint, first_feed_time timestamp, first_message_time timestamp"
     combine = {"first_feed_time": "min", "first_message_time": "min"}

@@ -1,9 +1,11 @@
-"""After any edit of the register, the stored units are those that a first run would give."""
+"""After any edit of the register, the stored units and arms are those that a first run would give."""
 
 import random
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from liftwatch import Warehouse
 from liftwatch.operators.events import with_ctr
@@ -11,9 +13,24 @@ from liftwatch.operators.registry import Register
 from liftwatch.periods import as_utc
 from liftwatch.plans import ingestion, streams
 from liftwatch.plans.ingestion_sql import EXPERIMENT_UNITS_UPSERT
+from liftwatch.plans.streams_sql import STREAM_EXPERIMENT_MONITOR
+from liftwatch.sinks import monitored
 from liftwatch.sinks.commits import CommitLog
+from liftwatch.sinks.monitored import MonitoredArms
 from liftwatch.sinks.registered import RegisteredUnits
-from tests.support import Stopped, action, assert_same_rows, feed_log, run_sql, stopping, tuples, write_tables
+from liftwatch.streaming.runner import StreamRun
+from liftwatch.streaming.upkeep import monitor_experiments
+from tests.support import (
+    Stopped,
+    action,
+    arrow_table,
+    assert_same_rows,
+    feed_log,
+    run_sql,
+    stopping,
+    tuples,
+    write_tables,
+)
 
 
 def experiment(number, start, end=None, arms=(1, 2)):
@@ -113,9 +130,101 @@ def test_folding_keeps_corrections_and_drops_withdrawn_counts(spark, tables, tmp
     assert tuples(spark.read.parquet(str(max(tmp_path.glob("0*/rows")))).select("experiment_id").distinct()) == [(1,)]
 
 
-def test_the_monitor_stream_refuses_an_edited_register(spark, tmp_path):
-    data = write_tables(tmp_path / "data", feed_actions=arrivals(3), experiments=[STEADY])
-    streams.stream_experiment_monitor(spark, data, output=str(tmp_path))
-    write_tables(tmp_path / "data", experiments=[experiment(2, 1)])
-    with pytest.raises(ValueError, match="the experiments have changed"):
-        streams.stream_experiment_monitor(spark, data, output=str(tmp_path))
+class Monitor:
+    """One growing log, a register that is edited in place, and the stream that watches both."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.output = spark, folder / "data", str(folder / "output")
+        self.data = write_tables(self.folder)
+
+    def receive(self, *days):
+        write_tables(self.folder, feed_actions=[row for day in days for row in arrivals(day)])
+
+    def register(self, *experiments):
+        pq.write_table(arrow_table("experiments", experiments), self.folder / "experiments" / "0001.parquet")
+
+    def run(self):
+        return streams.stream_experiment_monitor(self.spark, self.data, output=self.output)
+
+    def expected(self):
+        return run_sql(self.data, STREAM_EXPERIMENT_MONITOR)
+
+
+@pytest.fixture
+def monitor(spark, tmp_path):
+    watched = Monitor(spark, tmp_path)
+    watched.receive(1, 2, 3, 4, 5)
+    return watched
+
+
+def test_a_resumed_monitor_equals_a_fresh_one_after_every_kind_of_edit(monitor):
+    for day, versions in enumerate(zip(*EDITS.values()), 6):
+        edited = [(number, *entry[1:]) for number, version in enumerate(versions, -4) for entry in version]
+        monitor.register(STEADY, *edited)
+        monitor.receive(day)
+        assert_same_rows(monitor.run(), monitor.expected())
+
+
+def test_the_monitor_follows_an_edit_without_the_log_and_leaves_other_arms_alone(monitor, tmp_path):
+    monitor.register(experiment(1, 4), experiment(2, 4))
+    monitor.run()
+    untouched = set(tmp_path.glob("output/experiment_arms/experiment_id=1/*/*.parquet"))
+    monitor.register(experiment(1, 4), experiment(3, 1, 3, (0, 3)))
+    from_the_whole_log = monitor.expected()
+    (monitor.folder / "feed_actions" / "0002.parquet").unlink()
+    assert_same_rows(monitor.run(), from_the_whole_log)
+    assert len(untouched) == 2 and all(file.exists() for file in untouched)
+    assert not list(tmp_path.glob("output/experiment_arms/experiment_id=2/*/*.parquet"))
+    monitor.register()
+    assert monitor.run().isEmpty()
+
+
+def test_a_stop_before_or_after_an_edit_is_committed_leaves_no_stale_arm(monitor):
+    original, edited = (STEADY, experiment(2, 3)), (experiment(1, 2, 3), experiment(3, 1))
+    monitor.register(*original)
+    monitor.run()
+    for owner, step, at_call, resumed_under in [
+        (CommitLog, "commit", 1, original),
+        (monitored, "upsert_summaries", 2, edited),
+    ]:
+        monitor.register(*edited)
+        with stopping(owner, step, at_call), pytest.raises(Stopped):
+            monitor.run()
+        monitor.register(*resumed_under)
+        assert_same_rows(monitor.run(), monitor.expected())
+
+
+def test_a_stopped_batch_is_counted_once_under_the_register_of_its_retry(monitor):
+    monitor.register(STEADY, experiment(2, 3))
+    with stopping(CommitLog, "commit", at_call=1), pytest.raises(StreamingQueryException, match="Stopped"):
+        monitor.run()
+    monitor.register(experiment(1, 2, 3))
+    assert_same_rows(monitor.run(), monitor.expected())
+
+
+def test_a_running_monitor_takes_up_an_edit_with_its_next_batch(spark, monitor):
+    source, run = Warehouse(spark, monitor.data), StreamRun(spark, monitor.output, every="50 milliseconds")
+    query = monitor_experiments(source.stream("feed_actions"), lambda: Register.of(source.table("experiments")), run)
+    try:
+        query.processAllAvailable()
+        monitor.register(STEADY)
+        monitor.receive(6)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(MonitoredArms(spark, monitor.output).read(), monitor.expected())
+
+
+def test_the_monitor_folds_away_withdrawn_units_but_no_day(spark, tables, tmp_path):
+    def register(*experiments):
+        return Register.of(Warehouse(spark, tables([], *experiments)).table("experiments"))
+
+    arms = MonitoredArms(spark, str(tmp_path), fan_in=2)
+    arms.follow(register(STEADY))
+    for batch, day in enumerate([3, 4, 5]):
+        arms.apply(feed_log(spark, arrivals(day)), batch)
+    arms.follow(register(experiment(2, 1, arms=(3, 1))))
+    assert_same_rows(arms.read(), run_sql(tables([3, 4, 5], experiment(2, 1, arms=(3, 1))), STREAM_EXPERIMENT_MONITOR))
+    for table in ("rows", "totals"):
+        newest = spark.read.parquet(str(max(tmp_path.glob(f"monitored_units/0*/{table}"))))
+        assert tuples(newest.select("experiment_id").distinct()) == [(2,)]

@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from liftwatch import Warehouse, files
 from liftwatch.plans import ingestion, streams, streams_sql
-from liftwatch.sinks import incremental, logs
+from liftwatch.sinks import incremental, logs, monitored
 from liftwatch.sinks.outbox import Outbox
 from liftwatch.sources.tables import TABLES
-from liftwatch.streaming import intraday, upkeep
+from liftwatch.streaming import intraday
 from liftwatch.streaming.runner import StreamRun
 from tests import samples
 from tests.support import assert_same_rows, message, run_sql, settings, stopping, tuples, write_tables
@@ -43,7 +43,7 @@ def expected(job, data):
         (streams.stream_alerts, Outbox, "publish"),
         (streams.stream_daily_kpis, incremental, "upsert_summaries"),
         (streams.stream_line_ingest, logs, "write_partition"),
-        (streams.stream_experiment_monitor, upkeep, "upsert_summaries"),
+        (streams.stream_experiment_monitor, monitored, "upsert_summaries"),
         (streams.stream_service_adoption, files, "create_marker"),
     ],
     ids=lambda value: getattr(value, "__name__", value),
