@@ -49,11 +49,11 @@ class Register:
         return cls(usable, size, Period(as_utc(first), None if last == date.max else as_utc(last) + DAY))
 
     def covers(self, day: str) -> str:
-        """SQL for whether a date lies in ``period``, in a form that a scan can skip by. Without experiments none does."""
+        """SQL for whether a date lies in ``period``, which a scan can skip by. Without experiments none does."""
         if not self.size:
             return "false"
-        last = (self.period.end - DAY).date() if self.period.end else date.max
-        return f"{day} >= DATE '{self.period.start.date()}' AND {day} <= DATE '{last}'"
+        last = (self.period.stop - DAY).date() if self.period.stop else date.max
+        return f"{day} >= DATE '{self.period.first_date}' AND {day} <= DATE '{last}'"
 
     def fingerprint(self) -> int:
         """A number that changes with any usable experiment's definition, but not with its title or the rows' order."""
