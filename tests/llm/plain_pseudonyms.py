@@ -7,10 +7,13 @@ import hashlib
 import re
 import string
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import cache, partial
 
 from xxhash import xxh64_intdigest
 
+CYRILLIC = "".join(map(chr, range(ord("а"), ord("я") + 1)))
+SECRET_NAMES = ("password", "secret", "token", "api_key", "access_key")
+
 
 def feistel(secret, kind, numbers, radices):
     key, state = hashlib.sha256(secret.encode()).hexdigest(), list(numbers)
@@ -23,7 +26,7 @@ def feistel(secret, kind, numbers, radices):
 
 
 def by_character(permute, text):
-    known = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    known = (string.digits, string.ascii_lowercase, string.ascii_uppercase, CYRILLIC)
     alphabets = [next((alphabet for alphabet in known if symbol in alphabet), symbol) for symbol in text]
     numbers = permute(list(map(str.index, alphabets, text)), list(map(len, alphabets)))
     return "".join(alphabet[number] for alphabet, number in zip(alphabets, numbers))
@@ -90,6 +93,48 @@ def ip_address(permute, value, before, after):
         return parts and ".".join(map(str, parts))
 
 
+@cache
+def phone_layouts(prefixed):
+    gaps = ["", " ", ".", "-"] if prefixed else " .-"
+    areas = ["(999)", "(999) ", *(f"999{gap}" for gap in gaps)]
+    prefixes = [f"+9{gap}" for gap in gaps] if prefixed else [""]
+    return {f"{prefix}{area}999{gap}9999" for prefix in prefixes for area in areas for gap in gaps}
+
+
+def phone(permute, value, before, after):
+    prefixed, digits = value.startswith("+1"), re.sub(r"\D", "", value)
+    if re.sub(r"\d", "9", value) in phone_layouts(prefixed):
+        parts = [int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])]
+        choices = [range(200) if prefixed and part < 200 else range(200, 1000) for part in parts[:2]]
+        parts = by_position(permute, parts, [*choices, range(10_000)])
+        return parts and in_layout_of(value, digits[:-10] + "{:03d}{:03d}{:04d}".format(*parts))
+
+
+def international_phone(permute, value, before, after):
+    def opens_another_value(words):
+        shapes = [re.sub(r"\d", "9", word) for word in words[:5]]
+        like_a_card = " ".join(shapes).startswith("9999 9999 9999 9999") and shapes != ["9999"] * 5
+        return like_a_card or re.match(r"9{1,4}[./-][9./-]{5}|\(999\)", shapes[0])
+
+    digits = re.sub(r"\D", "", value)
+    if re.fullmatch(r"\+[2-9]([ ()-]{0,2}\d)+", value) and 8 <= len(digits) <= 15:
+        words = (value + after).split(" ")
+        optional = (at for at in range(value.count(" ") + 1) if sum(map(str.isdigit, "".join(words[:at]))) >= 8)
+        if not any(opens_another_value(words[at:]) for at in optional):
+            return in_layout_of(value, digits[:3] + by_character(permute, digits[3:]))
+
+
+def credential(permute, value, before, after):
+    if re.fullmatch(r"A[KS]IA[A-Z\d]{16}", value):
+        return value[:4] + by_character(permute, value[4:])
+    if assignment := re.fullmatch(r"""(\w+)["']? ?([=:]) ?(["']?)(.*)""", value):
+        name, sign, quote, rest = assignment.groups()
+        secret = (rest + after).split(quote)[0] if quote else (rest + after).split(" ")[0].rstrip(".,;:)")
+        unlike_prose = quote or sign == "=" or any(map(str.isdigit, secret))
+        if name.lower().endswith(SECRET_NAMES) and rest == secret + quote and len(secret) >= 6 and unlike_prose:
+            return value[: assignment.start(4)] + by_character(permute, secret) + quote
+
+
 def email(permute, value, before, after):
     if address := re.fullmatch(r"([\w.+]+)(@(\w+\.)+[a-z]{2,})", value):
         return by_character(permute, address[1]) + address[2]
@@ -102,17 +147,20 @@ READERS = {
     "social_security": social_security,
     "ip_address": ip_address,
     "email": email,
+    "phone": phone,
+    "international_phone": international_phone,
+    "credential": credential,
 }
-KINDS = tuple(READERS)
 
 
-def pseudonymized(text, secret):
+def pseudonymized(text, secret, kinds=tuple(READERS)):
     """The text with its leftmost, longest valid values replaced, and their spans."""
-    starts, stops = ([edge.start() for edge in re.finditer(rule, text)] for rule in (r"(?<!\w)\w", r"(?<=\w)(?!\w)"))
+    edges = r"(?<!\w)[\w+(]", r"(?<=\S)(?!\w)"
+    starts, stops = ([edge.start() for edge in re.finditer(rule, text)] for rule in edges)
     result, spans = "", []
     for start, stop in ((start, stop) for start in starts for stop in reversed(stops) if stop > start):
-        for kind, reader in READERS.items():
-            permute = partial(feistel, secret, kind)
+        for kind in kinds:
+            reader, permute = READERS[kind], partial(feistel, secret, kind)
             if len(result) <= start and (shown := reader(permute, text[start:stop], text[:start], text[stop:])):
                 result += text[len(result) : start] + shown
                 spans.append((kind, start, stop - start))
