@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from liftwatch.functions import named
 from liftwatch.llm.texts import TEXT_HASH
+from liftwatch.operators.frames import salted_join
 from liftwatch.scratch import stored
 
 # The most 64-bit words in a sieve. They are broadcast packed into rows of so many, which comes to 34 MB.
@@ -107,9 +109,11 @@ def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 def fetch_rows(documents: DataFrame, wanted: DataFrame, text_hash: str = TEXT_HASH) -> DataFrame:
     """Add to each row of ``wanted`` the whole ``row`` of the document that its ``doc_id`` and ``text_hash`` name.
 
-    Only documents that may be wanted are shuffled, and of repeated ones a single copy per task.
+    Only documents that may be wanted are shuffled, and of repeated ones a single copy per task. The requests for a
+    much-repeated row are dealt over many tasks, each of which gets that row once.
     """
     wanted = stored(wanted.withColumn("key", F.struct("doc_id", "text_hash")).drop("doc_id", "text_hash"), "wanted")
     rows = documents.selectExpr(f"struct(doc_id, {text_hash} AS text_hash) AS key", "struct(*) AS row")
     rows = Sieve.of(wanted, "xxhash64(key)").mark(rows, "xxhash64(key)").where("passes").drop("passes")
-    return rows.dropDuplicates(["key"]).join(wanted.hint("merge"), "key").drop("key")
+    # However few the texts are, their number says nothing about their size.
+    return salted_join(wanted, rows.dropDuplicates(["key"]), "key", size=sys.maxsize, keep=stored).drop("key")

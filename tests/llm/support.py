@@ -57,6 +57,12 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns or ["*"]).collect()))
 
 
+def busiest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task gives."""
+    per_task = Counter(task for (task,) in frame.select(F.spark_partition_id()).collect())
+    return max(per_task.values()) / per_task.total()
+
+
 def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 

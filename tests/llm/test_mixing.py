@@ -8,8 +8,10 @@ import pytest
 
 from liftwatch.llm import jobs
 from liftwatch.llm.mixing import mix_sources, mixed_documents, words_taken
+from liftwatch.llm.sieve import fetch_rows
+from liftwatch.llm.texts import TEXT_HASH
 from liftwatch.operators import frames
-from tests.llm.support import CLASHING, ODD_ROWS, bag, prose, with_clashing_columns
+from tests.llm.support import CLASHING, ODD_ROWS, bag, busiest_share, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, settings
 
 WEIGHTS = {"web": 2.0, "books": 1.5, "code": 0.7, "wiki": 3.0, None: 0.1}
@@ -95,6 +97,13 @@ def test_the_texts_come_in_the_order_of_the_stream(spark, queue):
     assert words == 3 * sum(size_of(text) for _, text, _ in ROWS) // 2
 
 
+def test_the_texts_of_a_row_that_is_most_of_the_corpus_are_fetched_by_many_tasks(spark):
+    documents = frame(spark, [*ROWS, *[(None, "the same again", "web")] * 5000])
+    with settings(spark, AS_IF_LARGE):
+        fetched = fetch_rows(documents, documents.selectExpr("doc_id", f"{TEXT_HASH} AS text_hash"))
+        assert bag(fetched, "row.*") == bag(documents) and busiest_share(fetched) < 1 / 3
+
+
 def test_the_job_deals_weights_by_code_point_with_null_last(spark, sample_data, tmp_path):
     rows = spark.read.parquet(f"{sample_data}/documents.parquet").select("doc_id", "text", "source").collect()
     rows += [(-at, prose(at, 30_000), source) for at, source in enumerate([None, "", "Z", "￮", "😀"], 1)]
