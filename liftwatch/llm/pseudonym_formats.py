@@ -23,6 +23,7 @@ class Format(NamedTuple):
     """One kind of personal data: a regular expression, and SQL over the ``value`` that it matched.
 
     ``read`` gives the value's numbers and ``radices`` their bounds. ``write`` makes a value of permuted ``numbers``.
+    Where a pattern reaches beyond the value to see what follows, ``own`` is the part of the match that belongs to it.
     """
 
     pattern: str
@@ -30,6 +31,7 @@ class Format(NamedTuple):
     read: str
     radices: str
     write: str
+    own: str = "value"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -156,12 +158,19 @@ def _phone() -> Format:
 def _international_phone() -> Format:
     """Any other number of 8 to 15 digits after a plus sign. The first three, which hold the country code, stay.
 
-    It has no check that would tell where it ends, so it stops before what is shaped like a date, a card or the like.
+    It has no check that would tell where it ends, so it stops before what is shaped like a date or the like. A last
+    group of four digits is given up if it opens a valid card.
     """
     read, radices, permuted = _by_character(f"substr({_digits('value')}, 4)")
-    digit, another = r"[ ()-]{0,2}\d", r"\d{1,4}[./-][\d./-]{5}|\(\d{3}\)|(?:\d{4} ){3}\d{4}(?! \d{4}\b(?!-))"
-    pattern = rf"\+[2-9](?:{digit}){{7}}(?:(?! (?:{another})){digit}){{0,7}}"
-    return Format(pattern, "true", read, radices, _laid_out(permuted))
+    digit, another = r"[ ()-]{0,2}\d", r"\d{1,4}[./-][\d./-]{5}|\(\d{3}\)|[2-9]\d\d [2-9]\d\d[ .-]\d{4}\b"
+    card, rest_of_card = _card(), r"(?:(?: \d{4}){3}| \d{6} \d{4,5})"
+    pattern = rf"\+[2-9](?:{digit}){{7}}(?:(?! (?:{another})){digit}){{0,7}}(?:(?<= \d{{4}}){rest_of_card})?"
+    is_card = f"value RLIKE {literal(f'^(?:{card.pattern})$')} AND {card.valid}"
+    opens_card = let("value", "substr(value, length(number) - 3)", is_card)
+    shortened = f"IF(length({_digits('number')}) - 4 >= 8 AND {opens_card}, left(number, length(number) - 5), number)"
+    number = let("number", f"regexp_replace(value, {literal(rest_of_card + '$')}, '')", shortened)
+    own = f"IF(length({_digits('value')}) > 15, {number}, value)"
+    return Format(pattern, "true", read, radices, _laid_out(permuted), own)
 
 
 def _ip_address() -> Format:

@@ -95,7 +95,8 @@ def _longest_valid(formats: Mapping[str, Format]) -> str:
     valid = _by_kind({kind: f"IF({fits[kind]}, {form.valid}, false)" for kind, form in formats.items()})
     attempt = let("value", "substring_index(value, ' ', words)", f"IF({valid}, value, NULL)")
     longest = f"aggregate(sequence(size(split(value, ' ')), 1), string(NULL), (best, words) -> nvl(best, {attempt}))"
-    return let("kind", kind, f"named_struct('kind', kind, 'value', {longest})")
+    own = _by_kind({kind: form.own for kind, form in formats.items()})
+    return _bound(f"named_struct('kind', kind, 'value', {longest})", kind=kind, value=own)
 
 
 def _permuted(formats: Mapping[str, Format], secret: str, reverse: bool) -> str:

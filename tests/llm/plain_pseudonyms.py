@@ -43,7 +43,8 @@ def passes_luhn(digits):
 
 def card(permute, value, before, after):
     digits = re.sub(r"\D", "", value)
-    layouts = ["9999 9999 9999 9999", "9999-9999-9999-9999", "9999-999999-99999", *("9" * n for n in range(13, 20))]
+    layouts = ["9999 9999 9999 9999", "9999-9999-9999-9999", "9999-999999-99999", "9999 999999 99999"]
+    layouts += ["9" * length for length in range(13, 20)]
     plausible = re.sub(r"\d", "9", value) in layouts and value[0] in "23456" and not re.match(r"20\d\d\D", value)
     if plausible and passes_luhn(digits) and not re.search(r"\d[.,]$", before):
         payload = digits[:2] + by_character(permute, digits[2:-1])
@@ -112,9 +113,10 @@ def phone(permute, value, before, after):
 
 def international_phone(permute, value, before, after):
     def opens_another_value(words):
-        shapes = [re.sub(r"\d", "9", word) for word in words[:5]]
-        like_a_card = " ".join(shapes).startswith("9999 9999 9999 9999") and shapes != ["9999"] * 5
-        return like_a_card or re.match(r"9{1,4}[./-][9./-]{5}|\(999\)", shapes[0])
+        rest = " ".join(words[:4])
+        beginnings = [rest[: edge.end()] for edge in re.finditer(r"\d\b", rest)]
+        valid = any(reader(permute, beginning, "", "") for reader in (card, phone) for beginning in beginnings)
+        return valid or re.match(r"9{1,4}[./-][9./-]{5}|\(999\)", re.sub(r"\d", "9", rest))
 
     digits = re.sub(r"\D", "", value)
     if re.fullmatch(r"\+[2-9]([ ()-]{0,2}\d)+", value) and 8 <= len(digits) <= 15:
