@@ -28,6 +28,15 @@ _PROBLEM = """CASE WHEN start_date IS NULL THEN 'no_start_date'
                    WHEN control_group IS NULL OR treatment_group IS NULL THEN 'missing_arm'
                    WHEN control_group = treatment_group THEN 'same_arm' END"""
 
+_CHANGE = """CASE WHEN old IS NULL THEN 'added'
+                  WHEN new IS NULL THEN 'withdrawn'
+                  WHEN old.design != new.design THEN 'redefined'
+                  WHEN old.last_date < new.last_date THEN 'extended'
+                  WHEN old.last_date > new.last_date THEN 'shortened' END"""
+
+_RESTATED = [(figure, side) for figure in ("units", "views", "likes") for side in ("before", "after")]
+RESTATEMENT_SCHEMA = "experiment_id bigint, change string" + "".join(f", {'_'.join(name)} bigint" for name in _RESTATED)
+
 
 @dataclass(frozen=True)
 class Register:
@@ -66,6 +75,26 @@ def unusable_experiments(experiments: DataFrame) -> DataFrame:
     return experiments.selectExpr("*", f"{_PROBLEM} AS problem").where("problem IS NOT NULL")
 
 
+def register_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The experiments that differ between two tables of usable ones, each with its ``change``.
+
+    One is ``added``, ``withdrawn``, ``redefined`` by another start or other arms, ``extended`` or ``shortened``.
+    """
+    definition = f"struct(struct(start_date, {', '.join(PAIR)}) AS design, {LAST_DATE} AS last_date)"
+    old = before.select("experiment_id", *named(old=definition))
+    new = after.select("experiment_id", *named(new=definition))
+    changes = old.join(new, "experiment_id", "full").select("experiment_id", *named(change=_CHANGE))
+    return changes.where("change IS NOT NULL")
+
+
+def restatement(changes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each of the :func:`register_changes` with its experiment's units, views and likes in two tables of units."""
+    sides = before.selectExpr("*", "'before' AS side").unionByName(after.selectExpr("*", "'after' AS side"))
+    units = attach(sides.selectExpr("*", "1 AS units"), changes, ["experiment_id"])
+    sums = {f"{figure}_{side}": f"nvl(sum({figure}) FILTER (WHERE side = '{side}'), 0)" for figure, side in _RESTATED}
+    return including(units, changes).groupBy("experiment_id", "change").agg(*named(**sums))
+
+
 def unit_days(feed: DataFrame, period: Period) -> DataFrame:
     """Each unit's ``views``, ``likes`` and ``first_seen`` per date."""
     days = arm_events(feed, period).groupBy("exp_group", "user_id", "date")

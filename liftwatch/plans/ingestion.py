@@ -18,7 +18,7 @@ from liftwatch.operators.events import with_ctr
 from liftwatch.operators.registry import Register, unusable_experiments
 from liftwatch.periods import Period
 from liftwatch.plans.defaults import AS_OF, DELIVERY_CUTS
-from liftwatch.sinks.deliveries import merged_rows, missing_instalments
+from liftwatch.sinks.deliveries import missing_instalments
 from liftwatch.sinks.incremental import DailyKpis, FirstEntries
 from liftwatch.sinks.logs import LogStore
 from liftwatch.sinks.registered import RegisteredUnits
@@ -136,16 +136,15 @@ def experiment_units_upsert(
     """Bring the stored per-user counts of all experiments up to date, delivery by delivery, and return them.
 
     Experiments that were added, edited or withdrawn since the last run are corrected first. That fails if it needs
-    rows which have left the log, unless ``allow_expired``. Also writes the register's entries that cannot be used.
+    rows which have left the log, unless ``allow_expired``. Also writes the register's entries that cannot be used, and
+    in ``restatements`` how far each edit moved its experiment's figures.
     """
     tables, run = Warehouse(spark, data), RunOutput(spark, output)
     feed, experiments = tables.feed("action", "exp_group", "received_at"), tables.table("experiments")
     run.save("unusable_experiments", unusable_experiments(experiments))
     table = RegisteredUnits(spark, files.child(run.folder, "experiment_units"))
-    missing = missing_instalments(table, [feed], cuts, open_end)
-    table.follow(Register.of(experiments), merged_rows(table, feed), allow_expired)
-    for instalment in missing:
-        table.apply(feed.where(instalment.arrived), instalment.label)
+    table.catch_up(feed, Register.of(experiments), cuts, open_end, allow_expired)
+    table.publish_restatements(files.child(run.folder, "restatements"))
     return with_ctr(table.read())
 
 

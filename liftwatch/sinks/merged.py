@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from functools import reduce
 from typing import ClassVar, NamedTuple, Self
 
@@ -136,6 +137,12 @@ class MergedTable:
     def _merges(self) -> int:
         return self._parts[-1].last + 1 if self._parts else 0
 
+    def _as_of(self, merges: int) -> Self:
+        """For reading only: a table that is not ``tidy``, as it was after so many merges."""
+        earlier = copy(self)
+        earlier._parts = self._parts[:merges]
+        return earlier
+
     @contextmanager
     def _next_part(self, delivery: object, superseded: Sequence[Part]) -> Iterator[str]:
         """Give a new folder, and commit it when the block ends."""

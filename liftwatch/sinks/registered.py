@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,20 @@ from liftwatch.operators.registry import (
     DEFINITION,
     DEFINITION_SCHEMA,
     LAST_DATE,
+    RESTATEMENT_SCHEMA,
     Register,
     experiment_days,
     in_experiments,
+    register_changes,
+    restatement,
 )
 from liftwatch.operators.units import PAIR, arm_events
-from liftwatch.periods import ALL_TIME, Period
+from liftwatch.periods import ALL_TIME, Moment, Period
 from liftwatch.scratch import materialize
 from liftwatch.session import concurrently
+from liftwatch.sinks.deliveries import merged_rows, missing_instalments
 from liftwatch.sinks.merged import MergedTable
+from liftwatch.sinks.partitions import read_stored, write_partition
 
 _log = logging.getLogger(__name__)
 
@@ -60,6 +66,35 @@ class RegisteredUnits(MergedTable):
         units = _counted_under(self.definitions(), super().read()).where(f"{utc_date('first_seen')} <= {LAST_DATE}")
         return units.select("experiment_id", "exp_group", "user_id", *self.combine)
 
+    def catch_up(
+        self,
+        feed: DataFrame,
+        register: Register,
+        cuts: Sequence[Moment],
+        open_end: bool = True,
+        allow_expired: bool = False,
+    ) -> None:
+        """:meth:`follow` the register, and then :meth:`apply` each of the log's :func:`missing_instalments`."""
+        missing = missing_instalments(self, [feed], cuts, open_end)
+        self.follow(register, merged_rows(self, feed), allow_expired)
+        for instalment in missing:
+            self.apply(feed.where(instalment.arrived), instalment.label)
+
+    def publish_restatements(self, table: str) -> DataFrame:
+        """Record in a Parquet table what each edit of the register did to the figures, and return that table.
+
+        An edit is a partition ``revision``, with a row per changed experiment. Both sides of a row count the same
+        deliveries, so their difference is the edit's alone. The rows come from the stored versions and not from the
+        log, so an edit that a stopped run did not record is made up for by the next call.
+        """
+        recorded = set(files.names_in(self.spark, table))
+        for position, part in enumerate(self._parts):
+            if position and part.delivery.isdecimal() and f"revision={part.delivery}" not in recorded:
+                before, after = self._as_of(position), self._as_of(position + 1)
+                changes = register_changes(before.definitions(), after.definitions())
+                write_partition(restatement(changes, before.read(), after.read()), table, "revision", part.delivery)
+        return read_stored(self.spark, table, f"revision bigint, {RESTATEMENT_SCHEMA}")
+
     def apply(self, feed: DataFrame, label: str) -> None:
         """Add a delivery to every experiment, unless it is already in."""
         if not self.has(label):

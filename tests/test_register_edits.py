@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from liftwatch.periods import as_utc
 from liftwatch.plans import ingestion, streams
 from liftwatch.plans.ingestion_sql import EXPERIMENT_UNITS_UPSERT
 from liftwatch.plans.streams_sql import STREAM_EXPERIMENT_MONITOR
-from liftwatch.sinks import monitored
+from liftwatch.sinks import monitored, registered
 from liftwatch.sinks.commits import CommitLog
 from liftwatch.sinks.monitored import MonitoredArms
 from liftwatch.sinks.registered import RegisteredUnits
@@ -91,6 +92,45 @@ def test_a_stop_during_a_correction_neither_loses_nor_repeats_it(tables, upsert,
     assert set(tmp_path.glob("experiment_units/0*")) == folders
 
 
+def totals(data):
+    """Each experiment's units, views and likes in a first run."""
+    sums = "count(*), sum(views)::BIGINT, sum(likes)::BIGINT"
+    rows = tuples(run_sql(data, f"SELECT experiment_id, {sums} FROM ({EXPERIMENT_UNITS_UPSERT}) GROUP BY ALL"))
+    return {number: figures for number, *figures in rows}
+
+
+def restated(changes, before, after):
+    sides = totals(before), totals(after)
+    pairs = {number: zip(*(side.get(number, [0, 0, 0]) for side in sides)) for number in changes}
+    return [(number, change, *chain.from_iterable(pairs[number])) for number, change in changes.items()]
+
+
+def test_every_kind_of_edit_is_recorded_with_its_own_effect(spark, tables, upsert, tmp_path):
+    old = experiment(3, 1), experiment(4, 3), experiment(5, 2, 3), experiment(6, 2), experiment(8, 1)
+    new = experiment(2, 3), experiment(4, 3, 4, (0, 2)), experiment(5, 2), experiment(6, 2, 4), experiment(7, 20)
+    before, after = tables(range(1, 7), STEADY, *old), tables(range(1, 7), STEADY, *new)
+    upsert(before)
+    assert not (tmp_path / "restatements").exists()
+    upsert(tables(range(1, 9), STEADY, *new, experiment(8, None)))
+    kinds = ["added", "withdrawn", "redefined", "extended", "shortened", "added", "withdrawn"]
+    recorded = spark.read.parquet(str(tmp_path / "restatements"))
+    assert tuples(recorded.drop("revision")) == restated(dict(enumerate(kinds, 2)), before, after)
+
+
+def test_an_edit_that_a_stopped_run_did_not_record_is_recorded_later_and_once(spark, tables, upsert, tmp_path):
+    running, ended, withdrawn = (tables(range(1, 7), *register) for register in ([STEADY], [experiment(1, 2, 4)], []))
+    upsert(running)
+    with stopping(registered, "write_partition", at_call=1), pytest.raises(Stopped):
+        upsert(ended)
+    upsert(withdrawn)
+    written = set(tmp_path.glob("restatements/*/*.parquet"))
+    upsert(withdrawn)
+    assert set(tmp_path.glob("restatements/*/*.parquet")) == written
+    recorded = spark.read.parquet(str(tmp_path / "restatements")).orderBy("revision").drop("revision")
+    expected = restated({1: "shortened"}, running, ended) + restated({1: "withdrawn"}, ended, withdrawn)
+    assert list(map(tuple, recorded.collect())) == expected
+
+
 def test_going_back_for_rows_that_turned_up_keeps_the_edits(tables, upsert):
     upsert(tables([1, 3, 5], STEADY, experiment(2, 1)), cuts=[])
     upsert(tables([1, 3, 5, 7], experiment(1, 2, 4), experiment(3, 1)), cuts=[])
