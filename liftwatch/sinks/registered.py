@@ -85,7 +85,8 @@ class RegisteredUnits(MergedTable):
 
         An edit is a partition ``revision``, with a row per changed experiment. Both sides of a row count the same
         deliveries, so their difference is the edit's alone. The rows come from the stored versions and not from the
-        log, so an edit that a stopped run did not record is made up for by the next call.
+        log, so an edit that a stopped run did not record is made up for by the next call. One that is made again after
+        a :meth:`rewind` is recorded again, under its new revision.
         """
         recorded = set(files.names_in(self.spark, table))
         for position, part in enumerate(self._parts):
