Bound what each task of log_quality_audit holds in memory

Symptom: log_quality_audit kept every distinct log row, with its strings and three counters, in hash tables on both sides of a shuffle of fixed width, so tasks grew with the log until they spilled.
Evidence: On 0.13 GB the aggregation before the shuffle folded 14.95 million feed rows into 14.82 million and held 117 MB a task for it; the one after the shuffle held 218 MB.
Fix: Count faults straight from a scan, and seek repeats among narrower rows in one task per 500,000 rows; only much-repeated rows are still folded before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 792 s, shuffle 3.66 -> 2.75 GB, spill 1.70 -> 0.00 GB, read 1.33 -> 2.32 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 940 -> 436 MB; at 6 GB of input CPU 4354 -> 3331 s, shuffle 22.03 -> 16.76 GB, spill 10.95 -> 0.00 GB, read 7.99 -> 13.95 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 1137 -> 854 s, shuffle 3.53 -> 2.64 GB, spill 1.88 -> 0.00 GB, read 1.31 -> 2.28 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 885 -> 436 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,10 @@ BROADCAST_ROWS = 1_000_000
 HOT_GROUPS = 100_000
 SMALL_GROUP = 100
 
+# How many values :func:`key_bucket` has, and the number of rows up to which a bucket is never hot.
+KEY_BUCKETS = 4096
+SMALL_BUCKET = 10_000
+
 
 def grid(spark: SparkSession, schema: str, *axes: Iterable) -> DataFrame:
     """Every combination of a job's parameters, such as pairs of arms by dates; a tuple fills several columns."""
@@ -98,6 +102,17 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, size: int, keep: Ke
     return dealt.drop("_shards").join(copied.drop("_shards"), [key, "_salt"]).drop("_salt")
 
 
+def key_bucket(*key: str) -> str:
+    """SQL for a key's bucket, which is never null. Counting rows by bucket finds hot keys without a row per key."""
+    return f"pmod(xxhash64({', '.join(key)}), {KEY_BUCKETS})"
+
+
+def hot_buckets(sizes: Mapping[int, int]) -> list[int]:
+    """Given the number of rows in each :func:`key_bucket`, those so far above the mean that they may hold a hot key."""
+    limit = SMALL_BUCKET + 1.25 * sum(sizes.values()) / KEY_BUCKETS
+    return [bucket for bucket, size in sizes.items() if size > limit]
+
+
 def metric_series(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Turn metric columns into ``(keys..., metric, value)`` rows, the form that charts, tests and bands take."""
     cells = ", ".join(f"'{metric}', double({metric})" for metric in metrics)

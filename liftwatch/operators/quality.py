@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftwatch.functions import named
 from liftwatch.functions.clock import bin_start, utc_date
 from liftwatch.operators.events import ACTIONS, ARMS, SYSTEMS, USERS
+from liftwatch.operators.frames import hot_buckets, key_bucket
 from liftwatch.operators.series import bin_deadline
 from liftwatch.periods import HOUR
+from liftwatch.scratch import materialize
 
+# About the most rows that one task compares with each other in the search for repeats.
+ROWS_PER_TASK = 500_000
+
+_MOMENT = ("user_id", "time")
 _FAULTS = ("no_user", "bad_action", "bad_os", "bad_arm", "no_receiver")
 _FEED_CHECKS = {
     "no_user": "user_id IS NULL",
@@ -28,7 +37,8 @@ def audit_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
     ``repeated`` rows equal an earlier one but for their arrival, ``late`` ones missed the deadline of their quarter
     hour, and those ``ahead`` are timed after their own arrival. One row can have several faults.
     """
-    return _audit(feed, "feed", _FEED_CHECKS).union(_audit(messages, "message", _MESSAGE_CHECKS))
+    of_feed = _audit(feed, "feed", _FEED_CHECKS, compared=_with_numbered_kinds(feed))
+    return of_feed.union(_audit(messages, "message", _MESSAGE_CHECKS, compared=messages))
 
 
 def load_summary(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -44,15 +54,44 @@ def line_summary(lines: DataFrame) -> DataFrame:
     return hours.agg(*named(lines="count(*)", first_time="min(time)", last_time="max(time)"))
 
 
-def _audit(log: DataFrame, service: str, checks: Mapping[str, str]) -> DataFrame:
-    distinct_rows = log.groupBy(*(name for name in log.columns if name != "received_at")).agg(
-        *named(
-            copies="count(*)",
-            late=f"count_if(received_at >= {bin_deadline()})",
-            ahead="count_if(time > received_at)",
-        )
+def _audit(log: DataFrame, service: str, checks: Mapping[str, str], compared: DataFrame) -> DataFrame:
+    """Every fault but a repeat shows on the row itself. Repeats are sought in ``compared``, a form of the same rows."""
+    faults = {name: checks.get(name, "false") for name in _FAULTS}
+    flags = {**faults, "late": f"received_at >= {bin_deadline()}", "ahead": "time > received_at"}
+    tallies = materialize(
+        log.select(*named(date=utc_date("time"), bucket=key_bucket(*_MOMENT), **flags))
+        .groupingSets([["date"], ["bucket"]], "date", "bucket")
+        .agg(*named(row_count="count(*)", **{name: f"count_if({name})" for name in flags}))
+    )
+    sizes = dict(tallies.where("bucket IS NOT NULL").select("bucket", "row_count").collect())
+    distinct_rows = _distinct(compared.drop("received_at"), sizes)
+    originals = distinct_rows.groupBy(*named(date=utc_date("time"))).agg(*named(originals="count(*)"))
+    totals = {name: f"sum({name})" for name in ("row_count", *_FAULTS)}
+    figures = named(**totals, repeated="sum(row_count) - sum(originals)", late="sum(late)", ahead="sum(ahead)")
+    days = tallies.where("bucket IS NULL").unionByName(originals, allowMissingColumns=True)
+    return days.groupBy("date").agg(*figures).selectExpr(f"'{service}' AS service", "*")
+
+
+def _with_numbered_kinds(feed: DataFrame) -> DataFrame:
+    """Narrower rows that are equal exactly where the feed's are: a known arm, action and system become one number."""
+    cases = " ".join(
+        f"WHEN exp_group = {arm} AND action = '{action}' AND os = '{system}' THEN {number}"
+        for number, (arm, action, system) in enumerate(itertools.product(ARMS, ACTIONS, SYSTEMS))
+    )
+    return (
+        feed.selectExpr("*", f"CASE {cases} END AS _kind")
+        .selectExpr("*", "IF(_kind IS NULL, struct(exp_group, action, os), NULL) AS _unknown_kind")
+        .drop("exp_group", "action", "os")
     )
-    faults = {name: f"sum(IF({checks.get(name, 'false')}, copies, 0))" for name in _FAULTS}
-    figures = named(row_count="sum(copies)", **faults, repeated="sum(copies - 1)", late="sum(late)", ahead="sum(ahead)")
-    days = distinct_rows.groupBy(*named(date=utc_date("time"))).agg(*figures)
-    return days.selectExpr(f"'{service}' AS service", "*")
+
+
+def _distinct(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """The distinct rows of a log, given the ``sizes`` of its buckets of users and times.
+
+    Few rows repeat, so folding copies before the shuffle would make each task hold its whole input for nothing. That
+    is only done in the hot buckets. The other rows go straight to as many tasks as their number calls for.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(sum(sizes.values()) / ROWS_PER_TASK))
+    hot = F.expr(key_bucket(*_MOMENT)).isin(hot_buckets(sizes))
+    return rows.where(~hot).repartition(tasks, *_MOMENT).distinct().union(rows.where(hot).distinct())
