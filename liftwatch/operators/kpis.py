Read each log once in app_report_by_os

Symptom: app_report_by_os scanned the feed once for each user's system and again for the week's counts, and counted the systems twice; above a million users its joins computed both logs' daily rows again.
Evidence: On 0.13 GB, with 16.9 million rows in the two logs, it read 31.9 million rows in 3 scans; the two feed scans were its costliest stages.
Fix: Reduce the feed once to a row per user and day of the week plus one for all other history, and take counts and systems from that; store the conversations, count the systems once, and skip hot-key handling for the readers, who have one row per user and day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 576 -> 535 s, shuffle 0.75 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.07 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 239 -> 170 MB; at 6 GB of input CPU 1949 -> 1520 s, shuffle 4.88 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 6.40 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 856 -> 579 MB; with hot keys, at 1 GB of input CPU 611 -> 483 s, shuffle 0.74 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 271 -> 235 MB.

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 
 from liftwatch.functions import named
 from liftwatch.operators.events import CTR, LIKES, SYSTEMS, USERS, VIEWS, events, with_ctr
-from liftwatch.operators.frames import attach, look_up, metric_series
+from liftwatch.operators.frames import attach, broadcast_if_small, look_up, metric_series
 from liftwatch.operators.units import GLOBAL_CTR
 from liftwatch.periods import Moment, Period
+from liftwatch.scratch import materialize
 
 FEED_METRICS = ("views", "likes", "ctr", "dau")
 MAIN_METRICS = ("likes", "views", "ctr", "messages_sent")
@@ -30,9 +31,9 @@ def feed_kpis_yesterday(feed: DataFrame, as_of: Moment) -> DataFrame:
     return feed_kpis(feed, Period.days_before(as_of, 1))
 
 
-def daily_readers(feed: DataFrame, period: Period) -> DataFrame:
-    """The ``views`` and ``likes`` of each user on each date on which they have feed events."""
-    return events(feed, period).groupBy("date", "user_id").agg(*named(views=VIEWS, likes=LIKES))
+def daily_readers(feed: DataFrame, period: Period, **extra: str) -> DataFrame:
+    """The ``views``, ``likes`` and ``extra`` aggregates of each user on each date on which they have feed events."""
+    return events(feed, period).groupBy("date", "user_id").agg(*named(views=VIEWS, likes=LIKES, **extra))
 
 
 def feed_engagement(readers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -82,12 +83,34 @@ def current_systems(feed: DataFrame, as_of: Moment) -> DataFrame:
     )
 
 
-def with_system(rows: DataFrame, systems: DataFrame) -> DataFrame:
+def readers_and_systems(feed: DataFrame, period: Period, as_of: Moment) -> tuple[DataFrame, DataFrame]:
+    """The :func:`daily_readers` of days before ``as_of`` and the :func:`current_systems`, from one scan of the feed.
+
+    Events outside the period only tell a user's system. They are all dated to its eve, so that they take one row per
+    user however long the history is.
+    """
+    history, inside, eve = Period.until(as_of), period.holds("time"), period.reaching_back(1).first_date
+    dated = named(date=f"IF({inside}, date, DATE '{eve}')", action=f"IF({inside}, action, NULL)")
+    rows = events(feed, history).select("user_id", "time", "os", *dated)
+    last_seen = {system: f"max(IF(os = '{system}', time, NULL))" for system in SYSTEMS}
+    days = materialize(daily_readers(rows, history, **last_seen))
+    systems = current_systems(days.unpivot("user_id", list(SYSTEMS), "os", "time"), as_of)
+    return days.where(period.holds_date("date")).drop(*SYSTEMS), materialize(systems)
+
+
+def with_system(rows: DataFrame, systems: DataFrame, size: int | None = None, skewed: bool = True) -> DataFrame:
     """Add the user's ``os`` from :func:`current_systems`, or ``unknown``.
 
-    Pass materialized ``systems``, since they are counted first. A spammer's conversations stay spread over the tasks.
+    Pass materialized ``systems``, since they are counted first unless their ``size`` is given. A spammer's
+    conversations stay spread over the tasks. That takes several passes over the rows, which are spared if they cannot
+    be ``skewed``, as with one row per user and date.
     """
-    return look_up(rows, systems, "user_id", systems.count()).fillna("unknown", "os")
+    size = systems.count() if size is None else size
+    if skewed:
+        joined = look_up(rows, systems, "user_id", size)
+    else:
+        joined = rows.join(broadcast_if_small(systems, size), "user_id", "left")
+    return joined.fillna("unknown", "os")
 
 
 def kpi_slices(feed: DataFrame, period: Period) -> DataFrame:

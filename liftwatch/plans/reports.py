@@ -117,10 +117,11 @@ def app_report_by_os(
     """
     week = Period.days_before(as_of, days)
     feed, messages = Warehouse(spark, data).logs("action", "os", "receiver_id")
-    systems = materialize(kpis.current_systems(feed, as_of))
+    readers, systems = kpis.readers_and_systems(feed, week, as_of)
+    users = systems.count()
     metrics = kpis.app_metrics(
-        kpis.with_system(kpis.daily_readers(feed, week), systems),
-        kpis.with_system(kpis.daily_conversations(messages, week), systems),
+        kpis.with_system(readers, systems, users, skewed=False),
+        kpis.with_system(materialize(kpis.daily_conversations(messages, week)), systems, users),
         by=["os"],
         require_both=False,
     )
