@@ -2,6 +2,7 @@
 
 A robot can own a third of a log, so no window here runs over all events of a user. Each timeline is cut into slots
 of time, the slots are solved independently, and one summary row per slot is stitched to its neighbours.
+Conversations that were counted and found short need no cutting.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from liftwatch.functions import named
 from liftwatch.functions.clock import bin_start, later_by, seconds_between, utc_date
 from liftwatch.operators.events import LIKES, VIEWS, app_events, events
-from liftwatch.operators.frames import BROADCAST_ROWS
+from liftwatch.operators.frames import BROADCAST_ROWS, hot_buckets, key_bucket
 from liftwatch.operators.ranking import exact_quantile, with_ranks
 from liftwatch.operators.units import arm_events
 from liftwatch.periods import ALL_TIME, DAY, QUARTER_HOUR, Period
@@ -99,14 +100,54 @@ def reply_waits(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
     """The ``wait`` in seconds for a reply, null if none came, for the ``messages`` one user sent another at a ``time``.
 
     The reply is the recipient's earliest message back that is strictly later and no more than ``within`` later. Both
-    directions share one timeline, *up* being from the smaller id to the greater, which replaces a self-join.
+    directions share one timeline, *up* being from the smaller id to the greater, which replaces a self-join. Copies of
+    a message may share a row or have one each.
     """
+    pair = named(low="least(user_id, receiver_id)", high="greatest(user_id, receiver_id)")
+    sent = events(messages).where("user_id != receiver_id").select(*pair, "time", *named(is_up="user_id < receiver_id"))
+    # Most slots would hold a single message, so only the conversations that may be too long for one task are cut.
+    bucket = F.expr(key_bucket("low", "high"))
+    hot = hot_buckets(dict(sent.groupBy(bucket).count().collect()))
+    replies = _replies_by_conversation(sent.where(~bucket.isin(hot)))
+    if hot:
+        replies = replies.unionByName(_replies_by_slot(sent.where(bucket.isin(hot))))
+    return replies.selectExpr(
+        "time",
+        "messages",
+        f"IF(reply <= {later_by('time', within)}, {seconds_between('time', 'reply')}, NULL) AS wait",
+    )
+
+
+def daily_reply_times(waits: DataFrame) -> DataFrame:
+    """Per date: how many messages were answered, and the mean and exact median of :func:`reply_waits`."""
+    values = waits.groupBy(*named(date=utc_date("time"), value="wait")).agg(
+        *named(messages="sum(messages)", weight="sum(IF(wait IS NULL, 0, messages))")
+    )
+    figures = named(
+        messages="sum(messages)",
+        replied="sum(weight)",
+        reply_rate="sum(weight) / sum(messages)",
+        mean_wait="try_divide(sum(value * weight), sum(weight))",
+        median_wait=exact_quantile(0.5),
+    )
+    return with_ranks(values, ["date"]).groupBy("date").agg(*figures)
+
+
+def _replies_by_conversation(sent: DataFrame) -> DataFrame:
+    """The time of each message's ``reply``, from one shuffle that gathers whole conversations."""
+    strictly_later = "DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later = f"OVER (PARTITION BY low, high ORDER BY unix_micros(time) {strictly_later})"
+    reply = f"IF(is_up, min(IF(is_up, NULL, time)) {later}, min(IF(is_up, time, NULL)) {later})"
+    # The window's own shuffle would also carry the three copies of the time that it derives.
+    return sent.repartition("low", "high").selectExpr("time", "1L AS messages", f"{reply} AS reply")
+
+
+def _replies_by_slot(sent: DataFrame) -> DataFrame:
+    """The same for conversations of any length, whose copies are folded and whose slots are solved apart."""
     slot = ["low", "high", "slot"]
     moments = materialize(
-        events(messages)
-        .where("user_id != receiver_id")
-        .groupBy(*named(low="least(user_id, receiver_id)", high="greatest(user_id, receiver_id)", slot=_SLOT), "time")
-        .agg(*named(up="count_if(user_id < receiver_id)", down="count_if(user_id > receiver_id)"))
+        sent.groupBy("low", "high", *named(slot=_SLOT), "time")
+        .agg(*named(up="count_if(is_up)", down="count_if(NOT is_up)"))
         .selectExpr("*", "IF(up > 0, time, NULL) AS up_time", "IF(down > 0, time, NULL) AS down_time")
     )
     strictly_later = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -128,24 +169,4 @@ def reply_waits(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
         )
         .selectExpr("time", "stack(2, up, next_down, down, next_up) AS (messages, reply)")
         .where("messages > 0")
-        .selectExpr(
-            "time",
-            "messages",
-            f"IF(reply <= {later_by('time', within)}, {seconds_between('time', 'reply')}, NULL) AS wait",
-        )
     )
-
-
-def daily_reply_times(waits: DataFrame) -> DataFrame:
-    """Per date: how many messages were answered, and the mean and exact median of :func:`reply_waits`."""
-    values = waits.groupBy(*named(date=utc_date("time"), value="wait")).agg(
-        *named(messages="sum(messages)", weight="sum(IF(wait IS NULL, 0, messages))")
-    )
-    figures = named(
-        messages="sum(messages)",
-        replied="sum(weight)",
-        reply_rate="sum(weight) / sum(messages)",
-        mean_wait="try_divide(sum(value * weight), sum(weight))",
-        median_wait=exact_quantile(0.5),
-    )
-    return with_ranks(values, ["date"]).groupBy("date").agg(*figures)
