Shuffle messages once, in bounded tasks, in message_reply_times

Symptom: message_reply_times shuffled eight times its input, because it cut every conversation into quarter hours and joined them back, though most hold a single message.
Evidence: On 0.03 GB five shuffles each moved 1.6 to 1.9 million rows, 241 MB written in all; the previous commit, which takes short conversations whole, left 41 MB and tasks of 61 MB that grew with the log.
Fix: Send only sender, recipient and time through the one remaining shuffle, in a task per 500,000 messages; only conversations counted as long are still cut into quarter hours.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 590 -> 328 s, shuffle 2.68 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 411 -> 76 MB; at 6 GB of input CPU 2161 -> 629 s, shuffle 16.42 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.50 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 632 -> 372 s, shuffle 2.63 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.60 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 407 -> 106 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -113,6 +114,11 @@ def hot_buckets(sizes: Mapping[int, int]) -> list[int]:
     return [bucket for bucket, size in sizes.items() if size > limit]
 
 
+def task_count(spark: SparkSession, rows: int, per_task: int) -> int:
+    """The session's number of shuffle partitions, or more if each would get over ``per_task`` of the rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / per_task))
+
+
 def metric_series(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Turn metric columns into ``(keys..., metric, value)`` rows, the form that charts, tests and bands take."""
     cells = ", ".join(f"'{metric}', double({metric})" for metric in metrics)

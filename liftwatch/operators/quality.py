@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from liftwatch.functions import named
 from liftwatch.functions.clock import bin_start, utc_date
 from liftwatch.operators.events import ACTIONS, ARMS, SYSTEMS, USERS
-from liftwatch.operators.frames import hot_buckets, key_bucket
+from liftwatch.operators.frames import hot_buckets, key_bucket, task_count
 from liftwatch.operators.series import bin_deadline
 from liftwatch.periods import HOUR
 from liftwatch.scratch import materialize
@@ -91,7 +90,6 @@ def _distinct(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     Few rows repeat, so folding copies before the shuffle would make each task hold its whole input for nothing. That
     is only done in the hot buckets. The other rows go straight to as many tasks as their number calls for.
     """
-    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(least, math.ceil(sum(sizes.values()) / ROWS_PER_TASK))
+    tasks = task_count(rows.sparkSession, sum(sizes.values()), ROWS_PER_TASK)
     hot = F.expr(key_bucket(*_MOMENT)).isin(hot_buckets(sizes))
     return rows.where(~hot).repartition(tasks, *_MOMENT).distinct().union(rows.where(hot).distinct())

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from liftwatch.functions import named
 from liftwatch.functions.clock import bin_start, later_by, seconds_between, utc_date
 from liftwatch.operators.events import LIKES, VIEWS, app_events, events
-from liftwatch.operators.frames import BROADCAST_ROWS, hot_buckets, key_bucket
+from liftwatch.operators.frames import BROADCAST_ROWS, hot_buckets, key_bucket, task_count
 from liftwatch.operators.ranking import exact_quantile, with_ranks
 from liftwatch.operators.units import arm_events
 from liftwatch.periods import ALL_TIME, DAY, QUARTER_HOUR, Period
 from liftwatch.scratch import materialize
 
+# About the most messages of whole conversations that one task sorts in the search for replies.
+MESSAGES_PER_TASK = 500_000
+
 _SLOT = bin_start("time", QUARTER_HOUR)
+_LOW, _HIGH = "least(user_id, receiver_id)", "greatest(user_id, receiver_id)"
 
 
 def sessions(
@@ -103,12 +107,13 @@ def reply_waits(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
     directions share one timeline, *up* being from the smaller id to the greater, which replaces a self-join. Copies of
     a message may share a row or have one each.
     """
-    pair = named(low="least(user_id, receiver_id)", high="greatest(user_id, receiver_id)")
-    sent = events(messages).where("user_id != receiver_id").select(*pair, "time", *named(is_up="user_id < receiver_id"))
+    sent = events(messages).where("user_id != receiver_id").select("user_id", "receiver_id", "time")
     # Most slots would hold a single message, so only the conversations that may be too long for one task are cut.
-    bucket = F.expr(key_bucket("low", "high"))
-    hot = hot_buckets(dict(sent.groupBy(bucket).count().collect()))
-    replies = _replies_by_conversation(sent.where(~bucket.isin(hot)))
+    bucket = F.expr(key_bucket(_LOW, _HIGH))
+    sizes = dict(sent.groupBy(bucket).count().collect())
+    hot = hot_buckets(sizes)
+    tasks = task_count(sent.sparkSession, sum(sizes.values()), MESSAGES_PER_TASK)
+    replies = _replies_by_conversation(sent.where(~bucket.isin(hot)), tasks)
     if hot:
         replies = replies.unionByName(_replies_by_slot(sent.where(bucket.isin(hot))))
     return replies.selectExpr(
@@ -133,21 +138,25 @@ def daily_reply_times(waits: DataFrame) -> DataFrame:
     return with_ranks(values, ["date"]).groupBy("date").agg(*figures)
 
 
-def _replies_by_conversation(sent: DataFrame) -> DataFrame:
-    """The time of each message's ``reply``, from one shuffle that gathers whole conversations."""
+def _replies_by_conversation(sent: DataFrame, tasks: int) -> DataFrame:
+    """The time of each message's ``reply``, from one shuffle that gathers whole conversations in so many ``tasks``."""
     strictly_later = "DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     later = f"OVER (PARTITION BY low, high ORDER BY unix_micros(time) {strictly_later})"
     reply = f"IF(is_up, min(IF(is_up, NULL, time)) {later}, min(IF(is_up, time, NULL)) {later})"
-    # The window's own shuffle would also carry the three copies of the time that it derives.
-    return sent.repartition("low", "high").selectExpr("time", "1L AS messages", f"{reply} AS reply")
+    # The window's own shuffle would also carry every column that is derived for it.
+    return (
+        sent.repartition(tasks, F.expr(_LOW), F.expr(_HIGH))
+        .select("time", *named(low=_LOW, high=_HIGH, is_up="user_id < receiver_id"))
+        .selectExpr("time", "1L AS messages", f"{reply} AS reply")
+    )
 
 
 def _replies_by_slot(sent: DataFrame) -> DataFrame:
     """The same for conversations of any length, whose copies are folded and whose slots are solved apart."""
     slot = ["low", "high", "slot"]
     moments = materialize(
-        sent.groupBy("low", "high", *named(slot=_SLOT), "time")
-        .agg(*named(up="count_if(is_up)", down="count_if(NOT is_up)"))
+        sent.groupBy(*named(low=_LOW, high=_HIGH, slot=_SLOT), "time")
+        .agg(*named(up="count_if(user_id < receiver_id)", down="count_if(user_id > receiver_id)"))
         .selectExpr("*", "IF(up > 0, time, NULL) AS up_time", "IF(down > 0, time, NULL) AS down_time")
     )
     strictly_later = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -44,6 +44,21 @@ def test_short_conversations_are_shuffled_once(spark, awkward_data, capsys):
     assert re.findall("Exchange|Join|ExistingRDD", plan) == ["Exchange"]
 
 
+def test_a_longer_log_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(timelines, "MESSAGES_PER_TASK", 50)
+    data = write_tables(tmp_path, message_actions=[message(user, -1, START) for user in range(1000)])
+    assert timelines.reply_waits(Warehouse(spark, data).messages("receiver_id")).rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize(
+    "sent",
+    [[], [message(1, 1, START), message(None, 1, START), message(1, None, START), message(1, 2, None, START)]],
+    ids=["empty", "nothing usable"],
+)
+def test_a_log_without_conversations_gives_no_days(spark, tmp_path, sent):
+    assert reports.message_reply_times(spark, write_tables(tmp_path, message_actions=sent)).collect() == []
+
+
 def test_a_long_conversation_stays_spread_over_the_tasks(spark):
     sent = spark.range(40_000, numPartitions=8).selectExpr(
         "id % 2 AS user_id", "IF(id < 20000, 1 - id % 2, id) AS receiver_id", "timestamp_seconds(id * 10) AS time"
